@@ -40,6 +40,11 @@ OPEN_COST_BYTES = 256 << 10
 _ENTRY = "stored_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
 
 
+def is_hidden() -> Column:
+    """Whether Spark's listings leave a file out, for its own name or that of a folder above it."""
+    return F.expr(r"stored_path RLIKE r'(\A|/)(\.|_[^/=]*+(/|\z))'")
+
+
 def needs_fetching() -> Column:
     """Whether Spark's own file sources would skip a file or fail on it."""
     return F.expr(r"size_bytes = 0 OR stored_path RLIKE r'(\A|/)[_.]|:[^/]*\z'")

@@ -12,16 +12,22 @@ The zone only grows: withdrawing a file from the drop folder doesn't remove its
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import DEFAULT_BATCH, table_name_of
 from tallydock.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
-from tallydock.sources.drop_folder import DropFolder
-from tallydock.storage import Folder
+from tallydock.sources.drop_folder import DropFolder, is_hidden
+from tallydock.storage import Folder, for_each_file
 
 _TAG_LENGTH = len("root-")
 
+# No table name has a dash, so this folder is no table's.
+_NOTICES = "hidden-files"
+_NOTICE = "file_path string, stored_path string, size_bytes bigint"
+
 
 class LandingZone:
     """The landing zone at ``path``."""
@@ -37,7 +43,9 @@ class LandingZone:
         Landing a file again rewrites the same copy. A copy that fails, fails the job.
         """
         path = F.col("file_path")
-        return files.copy_to(self.folder, landed_path(path)).select(
+        copies = files.copy_to(self.folder, landed_path(path))
+        self._announce(copies.selectExpr("file_path", "copy_path AS stored_path", "size_bytes").where(is_hidden()))
+        return copies.select(
             "file_path",
             table_name_of(path).alias("table_name"),
             F.concat_ws("/", table_name_of(path), _batch_folders(path)).alias("landed_folder"),
@@ -50,6 +58,22 @@ class LandingZone:
         """The files that have landed so far, under the paths that they were delivered with."""
         return LandedFiles(self.spark, self.folder.uri, self.whole_file_limit)
 
+    def hidden_arrivals(self) -> DataFrame:
+        """A stream of the landed files that a file stream on the zone itself would never list."""
+        return self.spark.readStream.schema(_NOTICE).json((self.folder / _NOTICES).create().pattern)
+
+    def _announce(self, hidden: DataFrame) -> None:
+        """Leave a notice for each such copy, named after it, so that landing it again adds none."""
+        notices = self.folder / _NOTICES
+
+        def announce(name: str, notice: str) -> Iterator[tuple]:
+            notices.write(f"{name}.json", [notice.encode()])
+            yield (name,)
+
+        if not hidden.isEmpty():
+            named = hidden.select(F.sha2("stored_path", 256), F.to_json(F.struct("*")))
+            for_each_file(named, announce, "name string").count()
+
 
 class LandedFiles(DropFolder):
     """Files in a landing zone. One that got there by other means keeps its own path."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallydock.operators.csv_scan import check_by_position
 from tallydock.operators.inference import column_evidence, merge_evidence
 from tallydock.sinks.warehouse import Warehouse, rejects_of
-from tallydock.sources.csv_files import split_texts, with_fields
+from tallydock.sources.csv_files import identified, split_texts, with_fields
 from tallydock.sources.drop_folder import SCAN_OPTIONS, needs_fetching
 from tallydock.sources.landing import LandingZone
 from tallydock.sources.large_files import stitch_lines
@@ -69,7 +69,8 @@ def _follow(
     source = files.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     source = source.options(**SCAN_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
     arrivals = files.located(source.load(watched.pattern))
-    deferred = arrivals.where(files.is_large() | needs_fetching()).select("file_path", "stored_path", "size_bytes")
+    hidden = identified(landing.hidden_arrivals(), [table] if table else [])
+    deferred = arrivals.where(files.is_large() | needs_fetching()).select(hidden.columns).union(hidden)
     stream = split_texts(files.ordinary_texts(arrivals)).unionByName(deferred, allowMissingColumns=True)
 
     def on_batch(batch: MicroBatch) -> None:
