@@ -1,70 +1,85 @@
-"""Patterns that cut CSV text into records and fields.
+"""SQL that cuts CSV text into records and fields.
 
 Spark's CSV reader binds every file to one schema by position, and pads or cuts records that don't
 match it. Auditing deliveries needs what it throws away: each file's own header, and each record's
 field count, position and original text. These expressions keep all of that and run in the JVM.
 
 A quote opens a quoted field only at the start of a field, so an inch mark in unquoted text is
-plain text. All repetition is possessive, which keeps matching linear in the length of the text.
+plain text. No pattern backtracks, which keeps matching linear in the length of the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallydock.functions.names import sql_text
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-LINE_END = r"\r\n|\r|\n"
 
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+# The delimiters that exports use. The earlier one wins a tie.
+DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
+COMMA = DELIMITERS["comma"]
+ANY_DELIMITER = "".join(DELIMITERS.values())
 
+# A doubled quote reads as two quoted stretches in a row. The last may lack its closing quote.
+_QUOTED = r'(?:"[^"]*"?)'
 
-def without_bom(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
+def record_pattern(delimiters: str) -> str:
+    """A regular expression for one record, without its line end."""
+    return rf'(?:[^"\r\n]+|(?<![^{delimiters}\r\n]){_QUOTED}++|")++'
 
-def count_line_ends(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(LINE_END)).cast("bigint")
 
+def without_bom_sql(text: str) -> str:
+    return f"IF(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
 
-def count_lines(text: Column) -> Column:
-    """Physical lines. A last line needs no ending, unless it is empty."""
-    ends_cleanly = (text == "") | text.endswith("\n") | text.endswith("\r")
-    return count_line_ends(text) + F.when(ends_cleanly, 0).otherwise(1)
 
+def occurrences_sql(text: str, part: str) -> str:
+    """How often the SQL expression ``part`` occurs in ``text``; faster than a regular expression."""
+    return f"((octet_length({text}) - octet_length(replace({text}, {part}))) div octet_length({part}))"
 
-def records_of(text: Column) -> Column:
-    """The records of a file as written, without their line ends. Empty lines are no records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
+def line_ends_sql(text: str) -> str:
+    """How many LF, CRLF and CR line ends ``text`` has."""
+    lf, cr, crlf = (occurrences_sql(text, ending) for ending in (r"'\n'", r"'\r'", r"'\r\n'"))
+    return f"({lf} + {cr} - {crlf})"
 
-def first_record_of(text: Column) -> Column:
-    """A file's first record as written, or null if it has none."""
-    return F.regexp_substr(text, F.lit(_RECORD))
 
+def lines_sql(text: str) -> str:
+    """How many physical lines ``text`` has. A last line needs no ending, unless it is empty."""
+    ends_cleanly = rf"{text} = '' OR endswith({text}, '\n') OR endswith({text}, '\r')"
+    return f"({line_ends_sql(text)} + IF({ends_cleanly}, 0, 1))"
 
-def fields_of(record: Column) -> Column:
-    """The values of a record, unquoted. An empty field, quoted or not, is null."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, _value_of)
 
+def records_sql(text: str, delimiters: str = COMMA) -> str:
+    """The records of a file as written, without their line ends. Empty lines are no records."""
+    return f"regexp_extract_all({text}, {sql_text(record_pattern(delimiters))}, 0)"
 
-def _value_of(field: Column) -> Column:
-    is_quoted = field.like('"%"')
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
+def first_record_sql(text: str, delimiters: str = COMMA) -> str:
+    """A file's first record as written, or null if it has none."""
+    return f"regexp_substr({text}, {sql_text(record_pattern(delimiters))})"
 
-def header_of(record: Column) -> Column:
-    """The column names that a first record gives: its values in lower case."""
-    return F.transform(fields_of(record), lambda name: F.lower(name))
 
+def unquoted_part_sql(line: str) -> str:
+    """The characters of ``line`` that have an even number of double quotes before them."""
+    return f"regexp_replace({line}, {sql_text(_QUOTED)}, '')"
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a physical line."""
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), ~text.rlike(_CLOSED_RECORD)).otherwise(starts_in_quotes)
+
+def delimiter_sql(line: str, delimiters: str) -> str:
+    """Which of ``delimiters`` is the most frequent in ``line``, outside quotes."""
+    if len(delimiters) == 1:
+        return sql_text(delimiters)
+    tallies = (
+        f"named_struct('count', {occurrences_sql(unquoted_part_sql(line), delimiter)},"
+        f" 'preference', {-place}, 'delimiter', {delimiter})"
+        for place, delimiter in enumerate(map(sql_text, delimiters))
+    )
+    return f"greatest({', '.join(tallies)}).delimiter"
+
+
+def fields_sql(record: str, delimiter: str) -> str:
+    """The values of a record, unquoted. An empty field, quoted or not, is null."""
+    pattern = f"replace({sql_text(f'[,]({_QUOTED}*+[^,]*)')}, ',', {delimiter})"
+    return f'''transform(regexp_extract_all({delimiter} || {record}, {pattern}, 1), field -> CASE
+        WHEN field = '' OR field = '""' THEN NULL
+        WHEN field LIKE '"%"' THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+        ELSE field END)'''

@@ -8,9 +8,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 CSV_SUFFIX = ".csv"
 DEFAULT_BATCH = "data"
 
@@ -21,8 +18,13 @@ def quoted(*parts: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a Spark SQL string literal, in which no ``${variable}`` is expanded."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def sql_array(values: Iterable[str]) -> str:
+    """``values`` as a Spark SQL array of string literals."""
+    return f"array({', '.join(map(sql_text, values))})"
 
 
 def repeated(names: Iterable[str]) -> list[str]:
@@ -30,21 +32,21 @@ def repeated(names: Iterable[str]) -> list[str]:
     return [name for name, count in Counter(names).items() if count > 1]
 
 
-def source_stem(path: Column) -> Column:
+def source_stem_sql(path: str) -> str:
     """The part of a path that names its table: the first folder, else the name less ``.csv``."""
-    return F.regexp_extract(path, r"\A([^/]*)(?:/|\.csv\z)", 1)
+    return rf"regexp_extract({path}, r'\A([^/]*)(?:/|\.csv\z)', 1)"
 
 
-def table_name_of(path: Column) -> Column:
+def table_name_sql(path: str) -> str:
     """The table that a file feeds: its stem, reduced to ``a-z``, ``0-9`` and ``_``."""
-    return F.lower(F.regexp_replace(source_stem(path), "[^A-Za-z0-9]", "_"))
+    return f"lower(regexp_replace({source_stem_sql(path)}, '[^A-Za-z0-9]', '_'))"
 
 
-def folder_below_table(path: Column, level: int) -> Column:
+def folder_below_table_sql(path: str, level: int) -> str:
     """The folder ``level`` steps (from 0) below the table's own, or null if there is none."""
-    return F.nullif(F.regexp_extract(path, rf"\A(?:[^/]*/){{{level + 1}}}([^/]*)/", 1), F.lit(""))
+    return rf"nullif(regexp_extract({path}, r'\A(?:[^/]*/){{{level + 1}}}([^/]*)/', 1), '')"
 
 
-def batch_of(path: Column) -> Column:
+def batch_sql(path: str) -> str:
     """The delivery that a file belongs to."""
-    return F.coalesce(folder_below_table(path, 0), F.lit(DEFAULT_BATCH))
+    return f"coalesce({folder_below_table_sql(path, 0)}, '{DEFAULT_BATCH}')"

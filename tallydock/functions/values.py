@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# Spreadsheets wrap ids in apostrophes to keep them from being shown as numbers.
 ID_PATTERN = f"{INTEGER_PATTERN}|'{INTEGER_PATTERN}'"
-DAY_FIRST_PATTERN = r"\d\d/\d\d/(?!0000)\d\d\d\d"
-ISO_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+DATE_PATTERN = r"\d\d/\d\d/(?!0000)\d{4}|(?!0000)\d{4}-\d\d-\d\d"
 
 DAY_FIRST = "dd/MM/yyyy"
 ISO = "yyyy-MM-dd"
@@ -26,45 +26,58 @@ ISO = "yyyy-MM-dd"
 
 @dataclass(frozen=True)
 class ValueFormat:
-    """A way to write values of ``sql_type`` as text. ``reader`` is SQL over ``{text}``."""
+    """A way to write values of ``sql_type`` as text.
+
+    A text is in the format if ``pattern`` matches all of it and ``conversion``, which is SQL over
+    ``{text}``, isn't null. The methods take the text as a column name or any SQL expression.
+    """
 
     name: str
     sql_type: str
-    reader: str
+    pattern: str | None = None
+    conversion: str = "{text}"
 
-    def sql(self, text: str) -> str:
-        """SQL that reads the SQL expression ``text``, giving null unless it is in this format."""
-        return self.reader.format(text=text)
+    def convert_sql(self, text: str) -> str:
+        """SQL for the value of a text that is known to be in this format."""
+        return self.conversion.format(text=text)
+
+    def read_sql(self, text: str) -> str:
+        """SQL for the value of any text; null unless it is in this format."""
+        if self.pattern is None:
+            return text
+        return f"IF({_matches_sql(text, self.pattern)}, {self.convert_sql(text)}, NULL)"
+
+    def accepts_sql(self, text: str) -> str:
+        """SQL for whether a text is in this format. It is quick to say no to words."""
+        may_match = "true" if self.pattern is None else _is_no_word_sql(text)
+        return f"({may_match} AND {self.read_sql(text)} IS NOT NULL)"
 
     def read(self, text: str) -> Column:
-        """The value of the column or SQL expression ``text``; null unless it is in this format."""
-        return F.expr(self.sql(text))
+        return F.expr(self.read_sql(text))
 
     def accepts(self, text: str) -> Column:
-        return F.expr(f"{self.sql(text)} IS NOT NULL")
+        return F.expr(self.accepts_sql(text))
 
 
-def _whole(pattern: str) -> str:
-    return rf'{{text}} RLIKE r"\A(?:{pattern})\z"'
+def _matches_sql(text: str, pattern: str) -> str:
+    return rf'{text} RLIKE r"\A(?:{pattern})\z"'
 
 
-TEXT = ValueFormat("text", "string", "{text}")
-INTEGER = ValueFormat(
-    "integer", "bigint", f"try_cast(IF({_whole(INTEGER_PATTERN)}, {{text}}, NULL) AS BIGINT)"
-)
-NUMBER = ValueFormat(
-    "number", "double", f"try_cast(IF({_whole(NUMBER_PATTERN)}, {{text}}, NULL) AS DOUBLE)"
-)
-# Spreadsheets wrap ids in apostrophes to keep them from being shown as numbers.
-ID = ValueFormat(
-    "id", "bigint", f"""try_cast(IF({_whole(ID_PATTERN)}, btrim({{text}}, "'"), NULL) AS BIGINT)"""
-)
+def _is_no_word_sql(text: str) -> str:
+    """Digits, signs, the point and the apostrophe sort before the colon, and all letters after it."""
+    return f"{text} < ':'"
+
+
+TEXT = ValueFormat("text", "string")
+INTEGER = ValueFormat("integer", "bigint", INTEGER_PATTERN, "try_cast({text} AS BIGINT)")
+NUMBER = ValueFormat("number", "double", NUMBER_PATTERN, "try_cast({text} AS DOUBLE)")
+ID = ValueFormat("id", "bigint", ID_PATTERN, """try_cast(replace({text}, "'") AS BIGINT)""")
 DATE = ValueFormat(
     "date",
     "date",
-    f"try_cast(CASE WHEN octet_length({{text}}) != 10 THEN NULL WHEN {_whole(DAY_FIRST_PATTERN)}"
-    " THEN concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2))"
-    f" WHEN {_whole(ISO_PATTERN)} THEN {{text}} END AS DATE)",
+    DATE_PATTERN,
+    "try_cast(IF(contains({text}, '/'),"
+    " concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2)), {text}) AS DATE)",
 )
 
 FORMATS = {form.name: form for form in (TEXT, INTEGER, NUMBER, ID, DATE)}
@@ -74,7 +87,7 @@ FORMAT_OF_TYPE = {"bigint": INTEGER, "double": NUMBER, "string": TEXT}
 
 def date_format_of(text: str) -> Column:
     """Which of the two date formats ``text`` is written in; null if it is no date."""
-    return F.when(DATE.accepts(text), F.when(F.expr(text).contains("/"), DAY_FIRST).otherwise(ISO))
+    return F.when(DATE.accepts(text), F.expr(f"IF(contains({text}, '/'), '{DAY_FIRST}', '{ISO}')"))
 
 
 def type_rank_sql(text: str) -> str:
@@ -83,15 +96,15 @@ def type_rank_sql(text: str) -> str:
     A column needs the greatest rank of its values, so ranks merge across files and runs.
     """
     return (
-        f"CASE WHEN {text} IS NULL THEN 0"
-        f" WHEN NOT {_whole(NUMBER_PATTERN).format(text=text)} THEN 3"
-        f" WHEN {INTEGER.sql(text)} IS NULL THEN 2 ELSE 1 END"
+        f"CASE WHEN {text} IS NULL THEN 0 WHEN NOT {_is_no_word_sql(text)} THEN 3"
+        f" WHEN {INTEGER.read_sql(text)} IS NOT NULL THEN 1"
+        f" WHEN {_matches_sql(text, NUMBER_PATTERN)} THEN 2 ELSE 3 END"
     )
 
 
-def type_of_rank(rank: Column) -> Column:
-    """The type name for a rank. A column without values is a string."""
-    return F.when(rank == 1, "bigint").when(rank == 2, "double").otherwise("string")
+def type_of_rank_sql(rank: str) -> str:
+    """SQL for the type name of a rank. A column without values is a string."""
+    return f"CASE {rank} WHEN 1 THEN 'bigint' WHEN 2 THEN 'double' ELSE 'string' END"
 
 
 def finite(number: str) -> Column:
@@ -101,9 +114,9 @@ def finite(number: str) -> Column:
 
 def currency_code(text: str) -> Column:
     """A currency as written in a sale, without stray case or spaces."""
-    return F.upper(F.trim(text))
+    return F.expr(f"upper(trim({text}))")
 
 
 def folded(text: str) -> Column:
     """Text in lower case and without outer spaces; null if nothing is left."""
-    return F.nullif(F.lower(F.trim(text)), F.lit(""))
+    return F.expr(f"nullif(lower(trim({text})), '')")

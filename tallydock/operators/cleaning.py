@@ -35,7 +35,7 @@ def clean_keys(rows: DataFrame, column: str) -> DataFrame:
 def parse_dates(rows: DataFrame, column: str, parsed: str) -> DataFrame:
     """Put the date column ``parsed`` right after the text ``column``. Bad dates become null."""
     columns = [quoted(name) for name in rows.columns]
-    columns.insert(rows.columns.index(column) + 1, f"{DATE.sql(quoted(column))} AS {quoted(parsed)}")
+    columns.insert(rows.columns.index(column) + 1, f"{DATE.read_sql(quoted(column))} AS {quoted(parsed)}")
     return rows.selectExpr(*columns)
 
 

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import BYTE_ORDER_MARK, count_line_ends, without_bom
-from tallydock.functions.names import folder_below_table, source_stem
+from tallydock.functions import csv_text
+from tallydock.functions.names import folder_below_table_sql, source_stem_sql, sql_text
 from tallydock.operators.scaling import with_group_totals
-from tallydock.sources.csv_files import is_ragged
+from tallydock.sources.csv_files import data_record_count
 from tallydock.tables import BATCH
-
-# The delimiters that exports use. The earlier one wins a tie.
-DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
+from tallydock.workspace import materialize
 
 
 def file_manifest(manifest: DataFrame) -> DataFrame:
     """Each file's table, batch and size, and whether another spelling feeds the same table."""
-    stem = source_stem(F.col("file_path"))
+    stem = F.expr(source_stem_sql("file_path"))
     spellings = {"first_stem": ("min", stem), "last_stem": ("max", stem)}
     return with_group_totals(manifest, ["table_name"], "file_path", spellings).selectExpr(
         "file_path",
@@ -30,86 +28,77 @@ def file_manifest(manifest: DataFrame) -> DataFrame:
 
 
 def path_partitions(rows: DataFrame, levels: int = 2) -> DataFrame:
-    """Add ``partition_1`` and so on to files or records: the folders below the batch's, as text."""
-    path = F.col("file_path")
-    return rows.withColumns(
-        {f"partition_{level}": folder_below_table(path, level) for level in range(1, levels)}
-    )
+    """Add ``partition_1`` and so on to files, chunks or records: the folders below the batch's, as text."""
+    folders = (f"{folder_below_table_sql('file_path', level)} AS partition_{level}" for level in range(1, levels))
+    return rows.selectExpr("*", *folders)
 
 
-def partition_sizes(manifest: DataFrame, records: DataFrame) -> DataFrame:
+def partition_sizes(chunks: DataFrame) -> DataFrame:
     """The files and data records in each table's first two levels of folders."""
-    keys = ["table_name", BATCH, "partition_1"]
-    files = path_partitions(manifest).selectExpr(*keys, "true AS is_file")
-    data = path_partitions(records.where("record_no > 0")).selectExpr(*keys, "false AS is_file")
     return (
-        files.unionByName(data)
-        .groupBy(keys)
-        .agg(F.expr("count_if(is_file) AS files"), F.expr("count_if(NOT is_file) AS data_records"))
+        path_partitions(chunks)
+        .groupBy("table_name", BATCH, "partition_1")
+        .agg(F.count_if("starts_file").alias("files"), F.sum(data_record_count()).alias("data_records"))
     )
 
 
-def source_counts(line_counts: DataFrame, records: DataFrame) -> DataFrame:
+def source_counts(chunks: DataFrame) -> DataFrame:
     """Each file's lines and records, and the blank lines and quoted breaks that set them apart."""
-    parsed = records.groupBy("file_path").agg(
-        F.count("*").alias("records"), F.sum(count_line_ends(F.col("raw_record"))).alias("quoted_breaks")
-    )
-    return (
-        line_counts.join(parsed, "file_path", "left")
-        .fillna(0, ["records", "quoted_breaks"])
-        .selectExpr(
-            "file_path",
-            "table_name",
-            "lines - 1 AS lines_less_header",
-            "greatest(records - 1, 0) AS data_records",
-            # A quote that is never closed swallows the file's last line end too.
-            "greatest(lines - records - quoted_breaks, 0) AS blank_lines",
-            "quoted_breaks",
+    counts = (
+        chunks.withColumn("joined", F.array_join("raw_records", ","))
+        .groupBy("file_path", "table_name")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum(F.size("raw_records")).alias("records"),
+            F.expr(f"sum({csv_text.line_ends_sql('joined')}) AS quoted_breaks"),
         )
     )
+    return counts.selectExpr(
+        "file_path",
+        "table_name",
+        "lines - 1 AS lines_less_header",
+        "greatest(records - 1, 0) AS data_records",
+        # A quote that is never closed swallows the file's last line end too.
+        "greatest(lines - records - quoted_breaks, 0) AS blank_lines",
+        "quoted_breaks",
+    )
 
 
 def classify_dialects(edges: DataFrame) -> DataFrame:
     """Each file's byte order mark, delimiter and line end, judged from its first line."""
-    line = without_bom(F.col("first_line"))
-    lines = edges.withColumn("unquoted", F.regexp_replace(line, '"[^"]*+"?', ""))
-    tallies = (
-        F.struct(
-            F.regexp_count("unquoted", F.lit(f"[{character}]")).alias("count"),
-            F.lit(-place).alias("preference"),
-            F.lit(name).alias("name"),
+    names = ", ".join(f"{sql_text(delimiter)}, '{name}'" for name, delimiter in csv_text.DELIMITERS.items())
+    delimiter_count = csv_text.occurrences_sql(csv_text.unquoted_part_sql("line"), "delimiter")
+    return (
+        edges.selectExpr("*", f"{csv_text.without_bom_sql('first_line')} AS line")
+        .selectExpr("*", f"{csv_text.delimiter_sql('line', csv_text.ANY_DELIMITER)} AS delimiter")
+        .selectExpr(
+            "file_path",
+            "line != first_line AS has_bom",
+            f"map({names})[delimiter] AS delimiter_name",
+            rf"IF(line RLIKE r'\A[^\r\n]', int({delimiter_count}) + 1, 0) AS header_fields",
+            r"CASE WHEN endswith(line, '\r\n') THEN 'CRLF' WHEN endswith(line, '\n') THEN 'LF'"
+            r" WHEN endswith(line, '\r') THEN 'CR' END AS line_end",
+            "ends_with_break",
         )
-        for place, (name, character) in enumerate(DELIMITERS.items())
-    )
-    line_end = (
-        F.when(line.endswith("\r\n"), "CRLF").when(line.endswith("\n"), "LF").when(line.endswith("\r"), "CR")
-    )
-    return lines.withColumn("delimiter", F.greatest(*tallies)).select(
-        "file_path",
-        F.col("first_line").startswith(BYTE_ORDER_MARK).alias("has_bom"),
-        F.col("delimiter.name").alias("delimiter_name"),
-        F.when(line.rlike(r"\A[^\r\n]"), F.col("delimiter.count") + 1).otherwise(0).alias("header_fields"),
-        line_end.alias("line_end"),
-        "ends_with_break",
     )
 
 
 def ragged_records(records: DataFrame) -> DataFrame:
     """The records with too few or too many fields, with their place and original text."""
-    return records.where(is_ragged()).selectExpr(
+    return records.where("is_ragged").selectExpr(
         "file_path", "record_no", "size(header) AS expected_fields", "size(fields) AS found_fields", "raw_record"
     )
 
 
-def redelivered_files(digests: DataFrame, records: DataFrame) -> DataFrame:
+def redelivered_files(digests: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each file, the earliest file of its table with the same bytes, and the rows it would double.
 
-    Files are compared by SHA-256 digest, so their text is never shuffled. A file without data
+    Files are compared by SHA-256 digest, so their text is never grouped. A file without data
     records doubles nothing and is never a copy.
     """
-    sizes = records.where("record_no > 0").groupBy("file_path").agg(F.count("*").alias("data_records"))
-    files = digests.join(sizes, "file_path", "left").withColumn(
-        "loner", F.expr("IF(data_records IS NULL, file_path, NULL)")
+    sizes = chunks.groupBy("file_path").agg(F.sum(data_record_count()).alias("data_records"))
+    files = materialize(digests.join(sizes, "file_path")).withColumn(
+        "loner", F.expr("IF(data_records = 0, file_path, NULL)")
     )
     totals = {"original": ("min", F.struct("modified_at", "file_path")), "copies": ("sum", F.lit(1))}
     return with_group_totals(files, ["table_name", "sha256", "loner"], "file_path", totals).selectExpr(

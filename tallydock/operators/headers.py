@@ -7,52 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import sql_text
+from tallydock.functions.names import sql_array, sql_text
 from tallydock.functions.values import DATE, ID, NUMBER
-from tallydock.sources.csv_files import is_ragged
+from tallydock.sources.csv_files import has_header_sql, records_in
 from tallydock.tables import TableSpec
 
 # A position counts as typed if at least this many of a hundred values there are.
 TYPED_PERCENT = 90
 
 
-def _array_sql(names: Sequence[str]) -> str:
-    return f"array({', '.join(map(sql_text, names))})"
-
-
-def has_header(names: Sequence[str]) -> Column:
-    """Whether a record's file starts with exactly these lower-case names."""
-    return F.expr(f"header = {_array_sql(names)}")
-
-
 def has_usable_names() -> Column:
     """Whether the header could name a table's columns: no name is null or repeated."""
-    return F.expr("size(array_distinct(array_compact(header))) = size(header)")
+    return F.expr("size(array_distinct(array_compact(header))) = size(header) AND header IS NOT NULL")
 
 
-def offending_names(declared: Sequence[str]) -> Column:
-    """The header's names that are null, undeclared or a repeat of an earlier one."""
-    return F.expr(
-        f"filter(header, (name, i) -> name IS NULL OR name NOT IN ({', '.join(map(sql_text, declared))})"
+def offending_names_sql(declared: Sequence[str]) -> str:
+    """SQL for the header's names that are null, undeclared or a repeat of an earlier one."""
+    return (
+        f"filter(header, (name, i) -> name IS NULL OR NOT array_contains({sql_array(declared)}, name)"
         " OR array_position(header, name) <= i)"
     )
 
 
 def files_with_another_header(headers: DataFrame, table: TableSpec) -> DataFrame:
     """The files that can't be read by position."""
-    return headers.where(~has_header(table.column_names)).select("file_path", "header")
+    return headers.where(f"NOT {has_header_sql(table.column_names)}").select("file_path", "header")
 
 
 def refused_files(headers: DataFrame, table: TableSpec) -> DataFrame:
     """The files that can't be read by name, with the names that prevent it."""
-    names = offending_names(table.column_names)
-    return headers.where(F.size(names) > 0).select("file_path", names.alias("offending_names"))
+    names = headers.selectExpr("file_path", f"{offending_names_sql(table.column_names)} AS offending_names")
+    return names.where("size(offending_names) > 0")
 
 
 def column_name_map(headers: DataFrame) -> DataFrame:
     """Each spelling of each header position, its warehouse name, and whether that name collides."""
-    spellings = headers.groupBy("table_name", "fields", "header").agg(F.count("*").alias("files"))
-    names = spellings.selectExpr("*", "posexplode(fields) AS (position, source_name)").selectExpr(
+    spellings = headers.groupBy("table_name", "header_names", "header").agg(F.count("*").alias("files"))
+    names = spellings.selectExpr("*", "posexplode_outer(header_names) AS (position, source_name)")
+    columns = names.where("position IS NOT NULL").selectExpr(
         "table_name",
         "position + 1 AS column_no",
         "source_name",
@@ -60,56 +52,56 @@ def column_name_map(headers: DataFrame) -> DataFrame:
         "files",
         "size(filter(header, name -> name = header[position])) > 1 AS collides",
     )
-    return names.groupBy("table_name", "column_no", "source_name", "column_name").agg(
+    return columns.groupBy("table_name", "column_no", "source_name", "column_name").agg(
         F.sum("files").alias("files"), F.bool_or("collides").alias("collides")
     )
 
 
-def detect_headers(manifest: DataFrame, records: DataFrame) -> DataFrame:
+def detect_headers(chunks: DataFrame) -> DataFrame:
     """Judge each file's first record: a header puts words above columns of numbers, ids or dates.
 
     Ids wrapped in apostrophes count as typed; taking them for text is what makes dimension exports
     look all-text and lose their header. A file without a typed column stays ``undecided``.
     """
-    cells = records.select(
-        "file_path",
-        "record_no",
-        F.posexplode_outer(F.when(~is_ragged(), F.col("fields"))).alias("position", "value"),
-    ).withColumn("is_typed", NUMBER.accepts("value") | DATE.accepts("value") | ID.accepts("value"))
+    is_typed_value = " OR ".join(form.accepts_sql("value") for form in (NUMBER, DATE, ID))
+    cells = (
+        records_in(chunks, keep_empty=True)
+        .selectExpr("file_path", "record_no", "posexplode_outer(IF(is_ragged, NULL, fields)) AS (position, value)")
+        .selectExpr("*", f"value IS NOT NULL AND ({is_typed_value}) AS is_typed")
+    )
     positions = cells.groupBy("file_path", "position").agg(
         F.expr("count_if(record_no > 0 AND value IS NOT NULL) AS filled"),
         F.expr("count_if(record_no > 0 AND is_typed) AS typed"),
         F.expr("bool_or(record_no = 0 AND value IS NOT NULL AND NOT is_typed) AS starts_with_word"),
-        F.count("*").alias("cells"),
+        F.count("record_no").alias("cells"),
     )
     is_typed = f"filled > 0 AND typed * 100 >= filled * {TYPED_PERCENT}"
     files = positions.groupBy("file_path").agg(
-        F.expr(f"count_if({is_typed}) AS typed_columns"),
+        F.expr(f"int(count_if({is_typed})) AS typed_columns"),
         F.expr(f"bool_or({is_typed} AND starts_with_word) AS has_header"),
         # Each record has one cell at position 0 or, if it is ragged, one without a position.
         F.expr("sum(IF(coalesce(position, 0) = 0, cells, 0)) AS records"),
     )
-    return manifest.join(files, "file_path", "left").selectExpr(
+    return files.selectExpr(
         "file_path",
-        "int(coalesce(typed_columns, 0)) AS typed_columns",
-        "CASE WHEN has_header THEN 'header' WHEN typed_columns > 0 THEN 'no_header'"
-        " ELSE 'undecided' END AS verdict",
-        "coalesce(records - int(has_header), 0) AS data_rows",
+        "typed_columns",
+        "CASE WHEN has_header THEN 'header' WHEN typed_columns > 0 THEN 'no_header' ELSE 'undecided' END AS verdict",
+        "records - int(has_header) AS data_rows",
     )
 
 
-def header_drift(manifest: DataFrame, headers: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+def header_drift(headers: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """How the header of each file of ``tables`` departs from the expected column names."""
-    expected = ", ".join(f"{sql_text(table.name)}, {_array_sql(table.column_names)}" for table in tables)
-    files = (
-        manifest.selectExpr("file_path", "table_name", f"map({expected})[table_name] AS expected")
-        .where("expected IS NOT NULL")
-        .join(headers.select("file_path", "header"), "file_path", "left")
-        .withColumn("names", F.expr("coalesce(transform(header, name -> coalesce(name, '')), array())"))
-    )
+    expected = ", ".join(f"{sql_text(table.name)}, {sql_array(table.column_names)}" for table in tables)
+    files = headers.selectExpr(
+        "file_path",
+        "table_name",
+        f"map({expected})[table_name] AS expected",
+        "coalesce(transform(header, name -> coalesce(name, '')), array()) AS names",
+    ).where("expected IS NOT NULL")
     missing, extra = F.array_except("expected", "names"), F.array_except("names", "expected")
     status = (
-        F.when(F.col("header").isNull(), "empty")
+        F.when(F.size("names") == 0, "empty")
         .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated")
         .when(F.size(extra) > 0, "extra")
         .when(F.size(missing) > 0, "missing")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import quoted, sql_text
-from tallydock.functions.values import DATE, DAY_FIRST, INTEGER, ISO, NUMBER, type_of_rank, type_rank_sql
+from tallydock.functions.values import DATE, DAY_FIRST, INTEGER, ISO, NUMBER, type_of_rank_sql, type_rank_sql
 from tallydock.operators.frames import summarize_columns
 from tallydock.tables import BATCH, TEXT_WIDTH
 
@@ -20,50 +20,53 @@ MAX_SAMPLE_ROWS = 50_000
 # Spark types whose standard SQL name isn't just the upper-cased one.
 SQL_TYPE_NAMES = {"double": "DOUBLE PRECISION", "float": "REAL", "timestamp_ntz": "TIMESTAMP"}
 
-_LAYOUT = ["table_name", "header"]
+HEADER_OF_LAYOUT = "from_json(layout, 'array<string>') AS header"
+
+_LAYOUT = ["table_name", "layout"]
 
 
 def column_evidence(records: DataFrame) -> DataFrame:
     """What the files say about each position of each table's headers, in a form that adds up.
 
-    One row per table, header, batch and position, with the widest ``type_rank`` seen there and the
-    header's ``files``, their ``first_path`` and their regular ``data_rows``. Records are first
-    reduced to their distinct patterns of ranks, so few rows reach the shuffle.
+    Each row gives, for a table, layout, batch and position, a ``type_rank`` seen there and a share
+    of the layout's ``files``, their ``first_path`` and their regular ``data_rows``. Records are
+    reduced to their distinct patterns of ranks before the shuffle, so few rows reach it.
     """
     ranks = f"transform(fields, value -> {type_rank_sql('value')})"
     patterns = (
-        records.where("size(fields) = size(header)")
+        records.where("NOT is_ragged")
         .groupBy(
             *_LAYOUT,
             BATCH,
             F.expr("IF(record_no = 0, file_path, NULL) AS first_path"),
-            F.expr(f"IF(record_no = 0, array_repeat(0, size(header)), {ranks}) AS ranks"),
+            F.expr(f"IF(record_no = 0, array_repeat(0, size(fields)), {ranks}) AS ranks"),
         )
         .agg(F.expr("count_if(record_no = 0) AS files"), F.expr("count_if(record_no > 0) AS data_rows"))
     )
-    return merge_evidence(patterns.selectExpr("*", "posexplode(ranks) AS (position, type_rank)"))
+    # Unlike a plain explode, an outer one brings no filter with it that would rank the values again.
+    return patterns.selectExpr("* EXCEPT (ranks)", "posexplode_outer(ranks) AS (position, type_rank)")
 
 
 def merge_evidence(evidence: DataFrame) -> DataFrame:
-    """Add up evidence from different files, such as a stored register and new arrivals."""
+    """Add evidence up to one row per table, layout, batch and position."""
     return evidence.groupBy(*_LAYOUT, BATCH, "position").agg(*_evidence_totals())
 
 
-def _evidence_totals():
-    return (
-        F.max("type_rank").alias("type_rank"),
-        F.sum("files").alias("files"),
-        F.min("first_path").alias("first_path"),
-        F.sum("data_rows").alias("data_rows"),
-    )
+def _evidence_totals() -> list[Column]:
+    totals = {"type_rank": "max", "files": "sum", "first_path": "min", "data_rows": "sum"}
+    return [F.expr(f"{function}({name}) AS {name}") for name, function in totals.items()]
 
 
 def file_layouts(evidence: DataFrame) -> DataFrame:
-    """One row per table and header, with its ``column_types`` and the files that use it."""
-    columns = evidence.groupBy(*_LAYOUT, "position").agg(*_evidence_totals(), F.count("*").alias("batches"))
-    typed = F.struct("position", type_of_rank(F.col("type_rank")).alias("type"))
-    return columns.groupBy(*_LAYOUT, "first_path", "files", "batches", "data_rows").agg(
-        F.array_sort(F.collect_list(typed))["type"].alias("column_types")
+    """One row per table and ``header``, with its ``column_types`` and the files that use it."""
+    columns = (
+        merge_evidence(evidence).groupBy(*_LAYOUT, "position").agg(*_evidence_totals(), F.count("*").alias("batches"))
+    )
+    typed = f"struct(position, {type_of_rank_sql('type_rank')} AS type)"
+    return (
+        columns.groupBy(*_LAYOUT, "first_path", "files", "batches", "data_rows")
+        .agg(F.expr(f"sort_array(collect_list({typed})).type AS column_types"))
+        .selectExpr("*", HEADER_OF_LAYOUT)
     )
 
 
@@ -82,8 +85,8 @@ def infer_schema(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         value = quoted(name)
         return {
             "non_null_values": f"count({value})",
-            "integer_values": f"count({INTEGER.sql(value)})",
-            "number_values": f"count({NUMBER.sql(value)})",
+            "integer_values": f"count_if({INTEGER.accepts_sql(value)})",
+            "number_values": f"count_if({NUMBER.accepts_sql(value)})",
         }
 
     return summarize_columns(rows, columns, measures).selectExpr(
@@ -112,7 +115,7 @@ def preview_formats(
     def measures(name: str) -> dict[str, str]:
         value = quoted(name)
         counts = {"null": f"count_if({value} IS NULL)"}
-        counts |= {form.name: f"count({form.sql(value)})" for form in (INTEGER, NUMBER, DATE)}
+        counts |= {form.name: f"count_if({form.accepts_sql(value)})" for form in (INTEGER, NUMBER, DATE)}
         shares = {f"{kind}_share": f"{count} / greatest(count(*), 1)" for kind, count in counts.items()}
         return {"sampled_rows": "count(*)", **shares}
 
@@ -126,8 +129,8 @@ def infer_date_columns(rows: DataFrame) -> DataFrame:
         value = quoted(name)
         return {
             "non_null_values": f"count({value})",
-            "day_first_values": f"count(IF(contains({value}, '/'), {DATE.sql(value)}, NULL))",
-            "iso_values": f"count(IF(contains({value}, '-'), {DATE.sql(value)}, NULL))",
+            "day_first_values": f"count_if(contains({value}, '/') AND {DATE.accepts_sql(value)})",
+            "iso_values": f"count_if(contains({value}, '-') AND {DATE.accepts_sql(value)})",
         }
 
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]

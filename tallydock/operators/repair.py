@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import quoted, sql_text
-from tallydock.operators.csv_scan import fields_by_name
-from tallydock.operators.headers import offending_names
+from tallydock.operators.csv_scan import as_columns, fields_by_name, locate_names
+from tallydock.operators.headers import offending_names_sql
 from tallydock.operators.profiling import value_counts
 from tallydock.operators.scaling import Lookup, spread
-from tallydock.operators.validation import REASONS, with_declared_types, with_reasons
-from tallydock.sources.csv_files import is_ragged
+from tallydock.operators.validation import REASONS, Binding, reasons_sql
+from tallydock.sources.csv_files import records_in
 from tallydock.tables import TableSpec
 from tallydock.workspace import materialize
 
@@ -53,7 +53,7 @@ def column_traits(loaded: DataFrame, table: TableSpec) -> Lookup:
     return Lookup(shares.groupBy("trait").agg(by_column.alias("shares")), ["trait"])
 
 
-def match_columns(records: DataFrame, traits: Lookup, table: TableSpec) -> DataFrame:
+def match_columns(chunks: DataFrame, traits: Lookup, table: TableSpec) -> DataFrame:
     """Map each column of the files that can't be read by name to a declared column, or to none.
 
     A column that bears a declared name keeps it. The others compete for the remaining names by
@@ -61,7 +61,8 @@ def match_columns(records: DataFrame, traits: Lookup, table: TableSpec) -> DataF
     name is given twice in a file. A first record without any declared name is taken for data.
     """
     files = materialize(
-        records.where((F.size(offending_names(table.column_names)) > 0) & ~is_ragged())
+        records_in(chunks.where(f"size({offending_names_sql(table.column_names)}) > 0"))
+        .where("NOT is_ragged")
         .withColumn("declared", F.lit(table.column_names))
         .withColumn("is_headed", F.expr("arrays_overlap(header, declared) IS TRUE"))
         .select(*_RECORD, "header", "fields", "declared", "is_headed")
@@ -136,22 +137,31 @@ def repair_records(records: DataFrame, traits: Lookup, table: TableSpec) -> Data
     ``at_field`` is where the repair starts, from 1. A record is ``recovered`` if it then fits the
     declared types and widths; otherwise ``reasons`` says what is still wrong.
     """
-    ragged = materialize(records.where(is_ragged()).select(*_RECORD, "header", "fields", "raw_record"))
+    ragged = materialize(records.where("is_ragged").select(*_RECORD, "header", "fields", "raw_record"))
     rejoined = materialize(_rejoined(ragged, table))
     realigned = _likeliest(_realignments(spread(ragged, *_RECORD).join(rejoined, _RECORD, "anti")), traits)
     repairs = ragged.selectExpr(*_RECORD, "header", "raw_record", "size(fields) AS found_fields").join(
         realigned.unionByName(rejoined), _RECORD
     )
-    refusal = F.when(F.size(offending_names(table.column_names)) > 0, "header")
-    checked = with_reasons(fields_by_name(repairs, table.column_names), table, refusal)
-    return with_declared_types(checked, table).selectExpr(
-        *_RECORD,
-        *("found_fields", "repair", "at_field", f"{REASONS} IS NULL AS recovered", REASONS),
-        *map(quoted, table.column_names),
-        "raw_record",
+    bindings = _bindings(table)
+    reasons = f"IF(size({offending_names_sql(table.column_names)}) > 0, 'header', {reasons_sql(bindings)})"
+    return (
+        locate_names(repairs, table.column_names)
+        .selectExpr("*", f"{reasons} AS {REASONS}")
+        .selectExpr(
+            *_RECORD,
+            *("found_fields", "repair", "at_field", f"{REASONS} IS NULL AS recovered", REASONS),
+            *as_columns({bound.field.name: bound.typed_sql for bound in bindings}),
+            "raw_record",
+        )
     )
 
 
+def _bindings(table: TableSpec) -> list[Binding]:
+    texts = fields_by_name(table.column_names)
+    return [Binding(field, texts[field.name]) for field in table.fields]
+
+
 def _rejoined(ragged: DataFrame, table: TableSpec) -> DataFrame:
     """Both halves of each record that fits the table once a line break is put back into it."""
     tails = ragged.selectExpr("file_path", "record_no - 1 AS record_no", "fields AS tail")
@@ -166,7 +176,7 @@ def _rejoined(ragged: DataFrame, table: TableSpec) -> DataFrame:
             f"slice(fields, 1, size(fields) - 1) || array({seam}) || slice(tail, 2, size(tail)) AS fields",
         )
     )
-    fitting = with_reasons(fields_by_name(wholes, table.column_names), table).where(f"{REASONS} IS NULL")
+    fitting = locate_names(wholes, table.column_names).where(f"{reasons_sql(_bindings(table))} IS NULL")
     # A record that completes one record can't also start the next.
     heads = fitting.join(fitting.selectExpr("file_path", "record_no + 1 AS record_no"), _RECORD, "anti")
     return heads.selectExpr(

@@ -27,15 +27,6 @@ def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
     return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a one-row generator, for a ``select``.
-
-    Catalyst copies a projected expression into every later filter that mentions it. It can't push
-    a filter through a generator, so a costly expression is evaluated once per row.
-    """
-    return F.explode(F.array(value))
-
-
 def _salt() -> Column:
     """Unlike a row hash it parts identical rows, and unlike ``rand`` it is stable under retries."""
     return F.spark_partition_id() % SALTS

@@ -6,10 +6,11 @@ latter unchanged and with its reasons. All of it is row-wise, so a load never sh
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallydock.functions.names import quoted, repeated, sql_text
 from tallydock.functions.values import TEXT
@@ -23,6 +24,51 @@ class Checked(NamedTuple):
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class Binding:
+    """A declared ``field``, and the SQL expression ``value``, of ``value_type``, that is to fill it."""
+
+    field: Field
+    value: str
+    value_type: str = "string"
+
+    @property
+    def typed_sql(self) -> str:
+        """The value in its declared type; null if it has no exact equivalent there."""
+        target_type = self.field.format.sql_type
+        if self.value_type == target_type:
+            return self.value
+        if self.value_type == "string":
+            return self.field.format.read_sql(self.value)
+        converted = f"try_cast({self.value} AS {target_type})"
+        # A cast to bigint would cut off a fraction.
+        return f"IF({converted} = {self.value}, {converted}, NULL)" if target_type == "bigint" else converted
+
+    @property
+    def accepted_sql(self) -> str:
+        """Like ``typed_sql``, without a second look at a value that is known to fit."""
+        return self.field.format.convert_sql(self.value) if self.value_type == "string" else self.typed_sql
+
+    @property
+    def faults(self) -> dict[str, str]:
+        """Each reason for which the value could be refused, with SQL (never null) for whether it is."""
+        field, is_given = self.field, f"{self.value} IS NOT NULL"
+        faults = {f"{field.name}:missing": f"{self.value} IS NULL"} if field.required else {}
+        if field.format is TEXT:
+            # Counting bytes is free, and spares nearly all values the counting of code points.
+            lengths = (f"{length}({self.typed_sql}) > {field.width}" for length in ("octet_length", "length"))
+            faults[f"{field.name}:width"] = " AND ".join([is_given, *lengths])
+        elif self.value_type != field.format.sql_type:
+            faults[f"{field.name}:type"] = f"{is_given} AND {self.typed_sql} IS NULL"
+        return faults
+
+
+def reasons_sql(bindings: Iterable[Binding]) -> str:
+    """SQL that is null if every value fits, and else a list like ``description:width,quantity:type``."""
+    entries = [f"IF({test}, {sql_text(reason)}, NULL)" for bound in bindings for reason, test in bound.faults.items()]
+    return f"nullif(concat_ws(',', {', '.join(entries or ['NULL'])}), '')"
+
+
 def normalize_names(rows: DataFrame) -> DataFrame:
     """Lower-case the column names, keeping spaces and punctuation. Names must stay distinct."""
     names = [name.lower() for name in rows.columns]
@@ -50,53 +96,28 @@ def conform_schema(rows: DataFrame, table: TableSpec) -> Checked:
     return validate_rows(named.selectExpr(*columns), table)
 
 
-def validate_rows(rows: DataFrame, table: TableSpec, refusal: Column | None = None) -> Checked:
-    """Split ``rows`` by :func:`with_reasons`. Columns that ``table`` doesn't declare pass through."""
-    judged = with_reasons(rows, table, refusal)
-    accepted = judged.where(f"{REASONS} IS NULL").drop(REASONS)
-    return Checked(with_declared_types(accepted, table), judged.where(f"{REASONS} IS NOT NULL"))
-
+def validate_rows(rows: DataFrame, table: TableSpec) -> Checked:
+    """The rows that fit, typed, and the others with their ``reasons``. Undeclared columns pass through."""
+    bindings = _by_name(rows, table)
+    is_faulty = " OR ".join(test for bound in bindings for test in bound.faults.values()) or "false"
+    accepted = _replaced(rows.where(f"NOT ({is_faulty})"), {bound.field.name: bound.accepted_sql for bound in bindings})
+    return Checked(accepted, with_reasons(rows.where(is_faulty), table))
 
-def with_reasons(rows: DataFrame, table: TableSpec, refusal: Column | None = None) -> DataFrame:
-    """Add ``reasons``: null if the row fits, else entries like ``description:width,quantity:type``.
 
-    Where ``refusal`` isn't null, it is the reason and the values aren't looked at.
-    """
-    types = dict(rows.dtypes)
-    faults = (_fault_sql(field, types[field.name]) for field in table.fields)
-    reasons = F.expr(f"nullif(concat_ws(',', {', '.join(faults)}), '')")
-    return rows.withColumn(REASONS, reasons if refusal is None else F.coalesce(refusal, reasons))
+def with_reasons(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Add each row's ``reasons``; see :func:`reasons_sql`."""
+    return rows.selectExpr("*", f"{reasons_sql(_by_name(rows, table))} AS {REASONS}")
 
 
 def with_declared_types(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Convert the declared columns in place. A value that isn't in its format becomes null."""
-    fields = {field.name: field for field in table.fields}
-    return rows.selectExpr(
-        *(
-            f"{_typed_sql(fields[name], sql_type)} AS {quoted(name)}" if name in fields else quoted(name)
-            for name, sql_type in rows.dtypes
-        )
-    )
+    return _replaced(rows, {bound.field.name: bound.typed_sql for bound in _by_name(rows, table)})
+
+
+def _by_name(rows: DataFrame, table: TableSpec) -> list[Binding]:
+    types = dict(rows.dtypes)
+    return [Binding(field, quoted(field.name), types[field.name]) for field in table.fields]
 
 
-def _typed_sql(field: Field, source_type: str) -> str:
-    value, target_type = quoted(field.name), field.format.sql_type
-    if source_type == target_type:
-        return value
-    if source_type == "string":
-        return field.format.sql(value)
-    converted = f"try_cast({value} AS {target_type})"
-    # A cast to bigint would cut off a fraction.
-    return f"IF({converted} = {value}, {converted}, NULL)" if target_type == "bigint" else converted
-
-
-def _fault_sql(field: Field, source_type: str) -> str:
-    value, typed = quoted(field.name), _typed_sql(field, source_type)
-    if_null = sql_text(f"{field.name}:missing") if field.required else "NULL"
-    if field.format is TEXT:
-        # Counting bytes is free, and spares nearly all values the counting of code points.
-        is_faulty = f"octet_length({typed}) > {field.width} AND length({typed}) > {field.width}"
-        fault = f"{field.name}:width"
-    else:
-        is_faulty, fault = f"{typed} IS NULL", f"{field.name}:type"
-    return f"CASE WHEN {value} IS NULL THEN {if_null} WHEN {is_faulty} THEN {sql_text(fault)} END"
+def _replaced(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*(f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))

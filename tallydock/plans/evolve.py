@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import quoted
-from tallydock.operators.csv_scan import field_named_sql
+from tallydock.operators.csv_scan import as_columns, fields_by_name, locate_names
 from tallydock.operators.headers import has_usable_names
 from tallydock.operators.profiling import describe_columns
 from tallydock.session import literal_rows
 from tallydock.sinks.warehouse import Warehouse, storable_name
-from tallydock.sources.csv_files import is_header, is_regular_data
+from tallydock.sources.csv_files import CsvFiles, is_regular_data, records_in
 from tallydock.tables import BATCH
 
 
@@ -20,30 +19,33 @@ def sightings_of(table: str) -> str:
     return f"{table}_columns"
 
 
-def append_delivery(
-    warehouse: Warehouse, name: str, records: DataFrame, required_column: str, delivery_id: str
-) -> None:
-    """Append the regular records by header name. A new name adds a column; no old file is rewritten.
+def append_delivery(warehouse: Warehouse, name: str, files: CsvFiles, required_column: str, delivery_id: str) -> None:
+    """Append a table's regular records by header name. A new name adds a column; no old file is rewritten.
 
     Only files with ``required_column`` are taken, which keeps a headerless file's first record from
     becoming columns. Appending a ``delivery_id`` again changes nothing.
     """
-    taken = records.where(has_usable_names() & F.array_contains("header", required_column))
+    if warehouse.has_load(name, delivery_id):
+        return
+    is_taken = has_usable_names() & F.array_contains("header", required_column)
     seen = (
-        taken.where(is_header())
-        .select(BATCH, F.posexplode("header").alias("position", "column_name"))
+        files.headers(name)
+        .groupBy("header")
+        .agg(F.count("*").alias("files"), F.min(BATCH).alias("first_batch"))
+        .select("*", F.posexplode(F.when(is_taken, F.col("header"))).alias("position", "column_name"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("files"), F.min(BATCH).alias("first_batch"), F.min("position").alias("position"))
+        .agg(*map(F.expr, ("sum(files) AS files", "min(first_batch) AS first_batch", "min(position) AS position")))
     )
     columns = sorted(seen.collect(), key=lambda column: (column.position, column.column_name))
-    values = (f"{field_named_sql(c.column_name)} AS {quoted(storable_name(c.column_name))}" for c in columns)
-    warehouse.append(name, taken.where(is_regular_data()).selectExpr(BATCH, *values), delivery_id)
+    names = [column.column_name for column in columns]
+    records = records_in(locate_names(files.chunks(name).where(is_taken), names)).where(is_regular_data())
+    rows = records.selectExpr(BATCH, *as_columns(fields_by_name([storable_name(column) for column in names])))
     sightings = literal_rows(
         warehouse.spark,
         [(c.column_name, storable_name(c.column_name), c.files, c.first_batch) for c in columns],
         "column_name string, stored_as string, files bigint, first_batch string",
     )
-    warehouse.append(sightings_of(name), sightings.coalesce(1), delivery_id)
+    warehouse.publish_appended(warehouse.stage_all({sightings_of(name): sightings.coalesce(1), name: rows}), delivery_id)
 
 
 def column_history(warehouse: Warehouse, name: str) -> DataFrame:

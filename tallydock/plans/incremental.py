@@ -14,12 +14,9 @@ from tallydock.operators.reconcile import reconcile_batches
 from tallydock.operators.scaling import Lookup, greatest_per_key
 from tallydock.operators.validation import conform_schema, validate_rows
 from tallydock.sinks.warehouse import Warehouse, part_name_sql, rejects_of
-from tallydock.tables import BATCH, SALE_KEY, SALES, SALES_WITH_IDS, TableSpec
+from tallydock.tables import BATCH, RECORD_VERSION, SALE_KEY, SALES, SALES_WITH_IDS, TableSpec
 from tallydock.workspace import materialize
 
-# Of two records of one sale, the one that is greater in these columns is the newer.
-RECORD_VERSION = ("received_at", "record_id")
-
 
 def store_by_batch(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Store ``rows`` with one folder per batch. A batch too large for one task is split."""
@@ -82,7 +79,7 @@ def merge_rows(
 
 def _ensure_stored_by_batch(warehouse: Warehouse, name: str) -> None:
     """A full refresh writes a table in one piece; the first incremental change has to cut it up."""
-    if warehouse.split_by(name) != BATCH:
+    if warehouse.describe(name).split_by != BATCH:
         store_by_batch(warehouse, name, warehouse.read(name))
 
 

@@ -1,23 +1,35 @@
-"""Full refreshes: copy cataloged tables into the warehouse or an external SQL database."""
+"""Full refreshes: copy cataloged tables or checked files into the warehouse or a SQL database."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-
-from tallydock.operators.validation import Checked, conform_schema
+from pyspark.sql import functions as F
+
+from tallydock.functions.names import sql_text
+from tallydock.operators.csv_scan import REJECT_COLUMNS, judge_by_name
+from tallydock.operators.headers import refused_files
+from tallydock.operators.reconcile import count_rows
+from tallydock.operators.validation import REASONS, Checked, conform_schema
+from tallydock.session import results_in_order, run_together, session_defaults
 from tallydock.sinks.sql_database import SqlDatabase
-from tallydock.sinks.warehouse import Warehouse, rejects_of
+from tallydock.sinks.warehouse import TableFiles, Warehouse, rejects_of
 from tallydock.sources.catalog import catalog_scan, catalog_table_names
-from tallydock.tables import DECLARED_TABLES, TableSpec
+from tallydock.sources.csv_files import CsvFiles
+from tallydock.tables import BATCH, DECLARED_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
 
 LOADED, SKIPPED, MISSING_SOURCE = "loaded", "skipped", "missing_source"
 
+# Whole-stage code generation puts the checks of all columns into one Java method, which for a wide
+# table is too long for the JVM to compile. Without it Spark generates many short ones.
+_WIDE_ROWS = {"spark.sql.codegen.wholeStage": "false"}
+
 
 class DatabaseLoad(NamedTuple):
     table_name: str
@@ -26,14 +38,47 @@ class DatabaseLoad(NamedTuple):
     target_rows: int
 
 
-def store_checked(warehouse: Warehouse, name: str, rows: Checked, load_id: str | None = None) -> None:
-    """Replace a table and its rejects. The table comes last, so its ``load_id`` vouches for both."""
-    warehouse.replace_all({rejects_of(name): rows.rejected, name: rows.accepted}, load_id)
+def refusals_of(table: str) -> str:
+    """The table that lists the files that couldn't be matched to the columns of ``table``."""
+    return f"{table}_refused_files"
+
+
+def stage_checked(warehouse: Warehouse, name: str, rows: Checked) -> list[TableFiles]:
+    """Stage a table's rejects and the table. It comes last, so that its ``load_id`` vouches for both."""
+    return warehouse.stage_all({rejects_of(name): rows.rejected, name: rows.accepted})
+
+
+def stage_judged(
+    warehouse: Warehouse, table: TableSpec, judged: DataFrame, lineage: Sequence[str] = ()
+) -> list[TableFiles]:
+    """Like :func:`stage_checked`, in one pass over judged records. Both tables keep the ``lineage`` columns."""
+    rejects = rejects_of(table.name)
+    route = F.expr(f"IF({REASONS} IS NULL, {sql_text(table.name)}, {sql_text(rejects)})")
+    columns = {
+        rejects: list(dict.fromkeys([*REJECT_COLUMNS, *lineage])),
+        table.name: [*table.column_names, BATCH, *lineage],
+    }
+    with session_defaults(judged.sparkSession, _WIDE_ROWS):
+        return warehouse.stage_routed(judged, route, columns)
+
 
+def stage_together(warehouse: Warehouse, writes: Iterable[Callable[[], list[TableFiles]]]) -> list[TableFiles]:
+    """Run several of the ``stage`` functions at once, and return all that they staged, in order."""
+    with session_defaults(warehouse.spark, _WIDE_ROWS):
+        return [table for staged in run_together(warehouse.spark, writes) for table in staged]
 
-def replace_table(warehouse: Warehouse, table: TableSpec, rows: DataFrame, load_id: str | None = None) -> None:
+
+def replace_table(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> None:
     """Rebuild one declared table from ``rows``. If the write fails, the old table stays readable."""
-    store_checked(warehouse, table.name, conform_schema(rows, table.with_batch()), load_id)
+    warehouse.publish(_stage_conformed(warehouse, table, rows))
+
+
+def load_files_by_name(files: CsvFiles, warehouse: Warehouse, table: TableSpec) -> None:
+    """Rebuild one declared table from files that may reorder, capitalize or omit its columns."""
+    judged = judge_by_name(files.chunks(table.name), table)
+    refused = {refusals_of(table.name): refused_files(files.headers(table.name), table)}
+    writes = [partial(warehouse.stage_all, refused), partial(stage_judged, warehouse, table, judged)]
+    warehouse.publish(stage_together(warehouse, writes))
 
 
 def load_tables(
@@ -42,30 +87,36 @@ def load_tables(
     tables: Sequence[TableSpec] = DECLARED_TABLES,
     load_id: str | None = None,
 ) -> dict[str, str]:
-    """Rebuild each declared table, in order, from the table of that name in the catalog ``database``.
+    """Rebuild each declared table from the table of that name in the catalog ``database``.
 
-    Returns what happened to each: ``loaded``, ``missing_source``, or ``skipped``. To resume a load
-    that stopped midway, call again with the same ``load_id``: it is stored with each finished
-    table, and those are skipped. Undeclared tables are ignored.
+    The tables are written side by side but published in order, up to the first that fails. To
+    resume, call again with the same ``load_id``: it is stored with each finished table, and those
+    are skipped. Undeclared tables are ignored.
+
+    Returns what happened to each table: ``loaded``, ``missing_source``, or ``skipped``.
     """
-    cataloged = catalog_table_names(warehouse.spark, database)
-    actions = {}
+    spark = warehouse.spark
+    cataloged = catalog_table_names(spark, database)
+    actions, writes = {}, []
     for table in tables:
-        if load_id is not None and warehouse.load_id(table.name) == load_id:
+        if load_id is not None and warehouse.has_load(table.name, load_id):
             actions[table.name] = SKIPPED
         elif table.name in cataloged:
-            replace_table(warehouse, table, catalog_scan(warehouse.spark, database, table.name), load_id)
+            writes.append(partial(_stage_conformed, warehouse, table, catalog_scan(spark, database, table.name)))
             actions[table.name] = LOADED
         else:
             log.warning("%s has no table %s; the warehouse keeps what it has", database, table.name)
             actions[table.name] = MISSING_SOURCE
+    for staged in results_in_order(spark, writes):
+        warehouse.publish(staged, load_id)
     return actions
 
 
 def load_inferred(database: str, warehouse: Warehouse) -> list[str]:
     """Rebuild one warehouse table per table of the catalog ``database``, with the catalog's schema."""
     names = catalog_table_names(warehouse.spark, database)
-    warehouse.replace_all({name: catalog_scan(warehouse.spark, database, name) for name in names})
+    with session_defaults(warehouse.spark, _WIDE_ROWS):
+        warehouse.replace_all({name: catalog_scan(warehouse.spark, database, name) for name in names})
     return names
 
 
@@ -83,10 +134,15 @@ def load_sql_database(
     sources = {table.name: catalog_scan(target.spark, database, table.name) for table in tables}
     checked = {table.name: conform_schema(sources[table.name], table.with_batch()) for table in tables}
     quarantine.replace_all({rejects_of(name): rows.rejected for name, rows in checked.items()})
+    rejects = {name: quarantine.read(rejects_of(name)) for name in sources}
+    counts = {row.table_name: row for row in count_rows(target.spark, source=sources, rejected=rejects).collect()}
     report = []
     for table in tables:
-        source_rows = sources[table.name].count()
-        rejected_rows = quarantine.read(rejects_of(table.name)).count()
-        target_rows = target.replace(table.with_batch(), checked[table.name].accepted, source_rows - rejected_rows)
-        report.append(DatabaseLoad(table.name, source_rows, rejected_rows, target_rows))
+        rows = counts[table.name]
+        target_rows = target.replace(table.with_batch(), checked[table.name].accepted, rows.source - rows.rejected)
+        report.append(DatabaseLoad(table.name, rows.source, rows.rejected, target_rows))
     return report
+
+
+def _stage_conformed(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> list[TableFiles]:
+    return stage_checked(warehouse, table.name, conform_schema(rows, table.with_batch()))

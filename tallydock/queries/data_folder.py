@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.functions.names import quoted, sql_text
 from tallydock.operators.sales import SalesDimensions
-from tallydock.sources.archive import FileArchive
+from tallydock.sources.archive import ARCHIVED_FILE, FileArchive
 from tallydock.sources.catalog import Catalog
 from tallydock.sources.drop_folder import DropFolder
 from tallydock.sources.landing import LandingZone
 from tallydock.storage import Folder
-from tallydock.tables import COUNTRIES, CUSTOMERS, DECLARED_TABLES, RATES
+from tallydock.tables import COUNTRIES, CUSTOMERS, DECLARED_TABLES, RATES, RAW_RECORD, SALES
 from tallydock.workspace import scratch_folder, unique_name
 
+SNAPSHOT_SCHEMAS = {
+    "source_files": ARCHIVED_FILE,
+    **{table.name: table.with_batch().plain_schema for table in DECLARED_TABLES},
+    "sales_staging": RAW_RECORD,
+    "warehouse_sales": SALES.with_batch().plain_schema,
+}
+
 # Jobs that handle arrivals replay the files as two deliveries: those before this, then the rest.
 SECOND_DELIVERY = datetime(2026, 3, 30)
 
@@ -28,7 +35,7 @@ class DataFolder:
         self.folder = Folder.at(spark, path)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet((self.folder / f"{name}.parquet").pattern)
+        return self.spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").pattern)
 
     def declared_tables(self) -> dict[str, DataFrame]:
         return {table.name: self.table(table.name) for table in DECLARED_TABLES}
@@ -41,24 +48,20 @@ class DataFolder:
         database = unique_name("snapshot")
         self.spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(scratch_folder(self.spark, 'snapshot'))}")
         for table in DECLARED_TABLES:
-            location = (self.folder / f"{table.name}.parquet").uri
-            self.spark.catalog.createTable(quoted(database, table.name), location, "parquet")
+            name, location = quoted(database, table.name), sql_text((self.folder / f"{table.name}.parquet").uri)
+            self.spark.sql(f"CREATE TABLE {name} ({SNAPSHOT_SCHEMAS[table.name]}) USING parquet LOCATION {location}")
         return database
 
     def archive(self) -> FileArchive:
         return FileArchive(self.table("source_files"))
 
-    def drop_folder(self) -> DropFolder:
-        """The archived files, unpacked into a new folder."""
-        path = scratch_folder(self.spark, "drop")
-        self.archive().unpack(path)
-        return DropFolder(self.spark, path)
-
-    def landed_files(self) -> DropFolder:
-        """The archived CSV files, landed in a new landing zone."""
-        landing = scratch_landing(self.spark)
-        landing.land(self.archive())
-        return landing.files()
+    def drop_folder(self, *tables: str) -> DropFolder:
+        """The archived files of ``tables``, or all of them, unpacked into a new folder."""
+        return self.archive().only(*tables).unpack(scratch_folder(self.spark, "drop"))
+
+    def landed_files(self, *tables: str) -> DropFolder:
+        """The archived CSV files of ``tables``, or all of them, landed in a new landing zone."""
+        return scratch_landing(self.spark).receive(self.archive().only(*tables))
 
 
 def scratch_landing(spark: SparkSession) -> LandingZone:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators import costs, csv_scan, file_audit, headers, repair
+from tallydock.plans.load import load_files_by_name
 from tallydock.queries.data_folder import DataFolder, scratch_landing
-from tallydock.sinks.warehouse import Warehouse, rejects_of
+from tallydock.sinks.warehouse import Warehouse
 from tallydock.tables import CLEANED_TABLES, COSTS, COUNTRIES, CUSTOMERS, SALES, SALES_WITH_IDS
 
 
@@ -22,13 +23,12 @@ def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions that each table's subfolders form, with their files and records."""
-    files = DataFolder(spark, data_dir).drop_folder()
-    return file_audit.partition_sizes(files.manifest(), files.records())
+    return file_audit.partition_sizes(DataFolder(spark, data_dir).drop_folder().chunks())
 
 
 def csv_scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales exports as text. Files with another header are listed in ``unread_files`` instead."""
-    files = DataFolder(spark, data_dir).drop_folder()
+    files = DataFolder(spark, data_dir).drop_folder(SALES.name)
     unread = headers.files_with_another_header(files.headers(SALES.name), SALES)
     Warehouse.scratch(spark).replace("unread_files", unread)
     return csv_scan.csv_scan(files.records(SALES.name), SALES)
@@ -36,28 +36,21 @@ def csv_scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location and customer exports by position, with each file's first record as data."""
-    records = DataFolder(spark, data_dir).drop_folder().records(COUNTRIES.name, CUSTOMERS.name)
+    records = DataFolder(spark, data_dir).drop_folder(COUNTRIES.name, CUSTOMERS.name).records()
     return csv_scan.csv_scan_headerless(records, [COUNTRIES, CUSTOMERS])
 
 
 def conform_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales files by column name; refused files and rejected records are stored beside them."""
-    files, warehouse = DataFolder(spark, data_dir).drop_folder(), Warehouse.scratch(spark)
-    accepted, rejected = csv_scan.check_by_name(files.records(SALES.name), SALES)
-    warehouse.replace_all(
-        {
-            "refused_files": headers.refused_files(files.headers(SALES.name), SALES),
-            rejects_of(SALES.name): rejected,
-            SALES.name: accepted.drop("file_path"),
-        }
-    )
+    warehouse = Warehouse.scratch(spark)
+    load_files_by_name(DataFolder(spark, data_dir).drop_folder(SALES.name), warehouse, SALES)
     return warehouse.read(SALES.name)
 
 
 def load_cost_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cost cross-tabs as one row per account, month and instance type."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace("instance_costs", costs.long_costs(DataFolder(spark, data_dir).drop_folder().records(COSTS.name)))
+    files, warehouse = DataFolder(spark, data_dir).drop_folder(COSTS.name), Warehouse.scratch(spark)
+    warehouse.replace("instance_costs", costs.long_costs(files.records()))
     return warehouse.read("instance_costs")
 
 
@@ -68,14 +61,12 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file counted in lines and in records, with what explains the difference."""
-    files = DataFolder(spark, data_dir).archive()
-    return file_audit.source_counts(files.line_counts(), files.records())
+    return file_audit.source_counts(DataFolder(spark, data_dir).archive().chunks())
 
 
 def detect_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file starts with a header, judged by the values below it."""
-    files = DataFolder(spark, data_dir).archive()
-    return headers.detect_headers(files.manifest(), files.records())
+    return headers.detect_headers(DataFolder(spark, data_dir).archive().chunks())
 
 
 def classify_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +76,13 @@ def classify_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, extra, doubled or reordered columns in each file of a declared table."""
-    files = DataFolder(spark, data_dir).archive()
-    return headers.header_drift(files.manifest(), files.headers(), CLEANED_TABLES)
+    return headers.header_drift(DataFolder(spark, data_dir).archive().headers(), CLEANED_TABLES)
 
 
 def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files repeat an earlier one under another path, and how many rows they would double."""
     files = DataFolder(spark, data_dir).archive()
-    return file_audit.redelivered_files(files.digests(), files.records())
+    return file_audit.redelivered_files(files.digests(), files.chunks())
 
 
 def quarantine_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +96,7 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For sales files with unknown or no column names, the declared column that each one resembles."""
     data = DataFolder(spark, data_dir)
     traits = repair.column_traits(data.table(SALES.name), SALES)
-    return repair.match_columns(data.archive().records(SALES.name), traits, SALES)
+    return repair.match_columns(data.archive().chunks(SALES.name), traits, SALES)
 
 
 def repair_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:

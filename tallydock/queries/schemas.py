@@ -36,7 +36,7 @@ def recrawl_catalog(spark: SparkSession, data_dir: str, since: datetime = SECOND
 def catalog_scan_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the landed rate files under their declared schema, and read them by name."""
     catalog = scratch_catalog(spark)
-    catalog.index(DataFolder(spark, data_dir).landed_files(), RATES.name)
+    catalog.index(DataFolder(spark, data_dir).landed_files(RATES.name))
     catalog.publish([FileTable.declared(RATES)])
     return catalog_scan(spark, catalog.database, RATES.name).toDF(*RATES.with_batch().plain_names)
 
@@ -45,7 +45,7 @@ def evolve_sales_schema(spark: SparkSession, data_dir: str, since: datetime = SE
     """Append the sales files before and from ``since`` to one widening table; one row per column."""
     warehouse = Warehouse.scratch(spark)
     for number, delivery in enumerate(DataFolder(spark, data_dir).archive().split_at(since), start=1):
-        evolve.append_delivery(warehouse, SALES.name, delivery.records(SALES.name), "sales_order_id", f"delivery-{number}")
+        evolve.append_delivery(warehouse, SALES.name, delivery, "sales_order_id", f"delivery-{number}")
     declared = F.col("column_name").isin(*SALES_COLUMNS).alias("declared")
     return evolve.column_history(warehouse, SALES.name).select(
         "column_name", declared, "files", "first_batch", "non_null_values", "null_values"

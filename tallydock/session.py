@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -18,14 +18,16 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = (
         SparkSession.builder.appName("tallydock")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config(map=settings or {})
+        # Recording the call site of every column expression takes longer than building it.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -37,27 +39,47 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if before is None:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Tune the session for a ``with`` block, leaving alone whatever its owner has set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
             spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def results_in_order(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
     """Submit independent Spark actions at once, so that small ones don't leave executors idle.
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+    Yields each result as soon as it and all before it are there, and raises at the first failure.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in pending]
+        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            yield future.result()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Like :func:`results_in_order`, but wait for all of the results."""
+    return list(results_in_order(spark, actions))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -65,3 +87,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute ``rows`` on the executors and discard them."""
+    rows.write.format("noop").mode("append").save()

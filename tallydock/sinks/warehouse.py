@@ -1,12 +1,12 @@
-"""The warehouse: external Parquet tables in one catalog database, changed by write-then-publish.
+"""The warehouse: external Parquet tables in one catalog database, changed by stage-then-publish.
 
-Overwriting a table in place loses it if the write fails. Here rows always go to a new folder, and
-only when that write has succeeded is the table pointed at it. The pointer is kept twice: in the
-Spark catalog, for SQL users, and in a note beside the data, so that a new session finds the table
-even without a metastore::
+Overwriting a table in place loses it if the write fails. Here rows are always *staged* in a new
+folder, and only when that write has succeeded is the table pointed at it. The pointer is kept
+twice: in the Spark catalog, for SQL users, and in a note beside the data, so that a new session
+finds the table even without a metastore::
 
     <root>/<table>/_table.json
-    <root>/<table>/write_<id>/[load_part=<batch>/]part-*.parquet
+    <root>/<table>/write_<id>/[load_part=<part>/]part-*.parquet
 
 Nothing is ever deleted, so a running reader is never disturbed. :meth:`Warehouse.retired_folders`
 tells a retention policy what may go. Each table must have one writer at a time.
@@ -15,11 +15,11 @@ tells a retention policy what may go. Each table must have one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,7 +32,7 @@ from tallydock.workspace import scratch_folder, unique_name
 # The partition column of tables whose parts can be replaced or added one by one.
 PART = "load_part"
 
-_WHOLE = "all"
+_WHOLE = ""
 _NOTE = "_table.json"
 
 
@@ -53,11 +53,16 @@ def storable_name(column: str) -> str:
 
 
 @dataclass(frozen=True)
-class _Published:
-    """What a table's note says. ``folders`` maps each part to its folder below the table's."""
+class TableFiles:
+    """The files that make up a table, or will once published.
 
-    schema: dict
-    folders: dict[str, str]
+    ``folders`` maps each part to its folder below the warehouse's root. Parts are the values of
+    ``split_by``, or the ids of appended loads.
+    """
+
+    name: str
+    schema: StructType
+    folders: Mapping[str, str]
     split_by: str | None = None
     load_id: str | None = None
 
@@ -81,124 +86,152 @@ class Warehouse:
         return sorted(name for name in folders if (self.root / name).exists(_NOTE))
 
     def exists(self, name: str) -> bool:
-        return self._published(name) is not None
+        return self._home(name).exists(_NOTE)
 
-    def load_id(self, name: str) -> str | None:
-        """The id of the load that last changed a table. It is published together with the rows."""
-        table = self._published(name)
-        return table.load_id if table else None
+    def describe(self, name: str) -> TableFiles:
+        """A table as it is published now."""
+        note = self._home(name).read_note(_NOTE)
+        if note is None:
+            raise LookupError(f"There is no table {name} in {self.root.uri}")
+        return TableFiles(**{**note, "schema": StructType.fromJson(note["schema"])})
 
-    def split_by(self, name: str) -> str | None:
-        """The column by which a table is stored in parts, if any."""
-        return self._require(name).split_by
+    def has_load(self, name: str, load_id: str) -> bool:
+        """Whether a table was last replaced by that load, or has it appended.
+
+        The id is published together with the rows, so the two can't disagree after a crash.
+        """
+        if not self.exists(name):
+            return False
+        table = self.describe(name)
+        return load_id == table.load_id or (table.split_by is None and load_id in table.folders)
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts, as it is now; later writes don't change the result."""
-        table = self._require(name)
+        return self.read_staged(self.describe(name), parts)
+
+    def read_staged(self, table: TableFiles, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows in a table's files, published or not."""
         wanted = table.folders.keys() if parts is None else table.folders.keys() & set(parts)
-        paths = [(self._home(name) / table.folders[part]).pattern for part in sorted(wanted)]
-        schema = StructType.fromJson(table.schema)
+        paths = [(self.root / table.folders[part]).pattern for part in sorted(wanted)]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def replace(
-        self, name: str, rows: DataFrame, split_by: str | None = None, load_id: str | None = None
-    ) -> None:
+    def stage(self, name: str, rows: DataFrame, split_by: str | None = None) -> TableFiles:
+        """Write ``rows`` for a table, whole or with one part per value of ``split_by``."""
+        folder = self._new_folder(name)
+        if split_by is None:
+            rows.write.parquet((self.root / folder).uri)
+            return TableFiles(name, _storable(rows.schema), {_WHOLE: folder})
+        folders = self._write_parts(folder, rows, F.expr(part_name_sql(quoted(split_by))))
+        return TableFiles(name, _storable(rows.schema), folders, split_by)
+
+    def stage_routed(self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]) -> list[TableFiles]:
+        """Write for several tables in one pass: ``route`` names each row's, which has those ``columns``."""
+        *_, last = columns
+        folder = self._new_folder(last)
+        self._write_parts(folder, rows, route)
+        staged = []
+        for name, names in columns.items():
+            part = f"{folder}/{PART}={name}"
+            (self.root / part).create()
+            staged.append(TableFiles(name, _storable(rows.schema[column] for column in names), {_WHOLE: part}))
+        return staged
+
+    def publish(self, staged: Iterable[TableFiles], load_id: str | None = None) -> None:
+        """Make staged rows their whole tables, in order."""
+        for table in staged:
+            self._write_note(replace(table, load_id=load_id))
+            self._register(table)
+
+    def publish_appended(self, staged: Iterable[TableFiles], load_id: str) -> None:
+        """Add staged rows to their tables, in order, except where ``load_id`` has already been added.
+
+        New columns join a table; they read as null in its earlier rows.
+        """
+        for addition in staged:
+            name, added = addition.name, {load_id: addition.folders[_WHOLE]}
+            if not self.exists(name):
+                self.publish([replace(addition, folders=added)], load_id)
+            elif not self.has_load(name, load_id):
+                old = self.describe(name)
+                if old.split_by is not None:
+                    raise ValueError(f"Table {name} is stored by {old.split_by}; replace its parts instead")
+                new = TableFiles(name, _widened(old.schema, addition.schema), {**old.folders, **added}, None, load_id)
+                self.publish([new], load_id)
+
+    def replace(self, name: str, rows: DataFrame, split_by: str | None = None, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table. If the write fails, the old table stays as it was."""
-        folders = self._write(name, rows, split_by)
-        self._publish(name, _Published(_stored_schema(rows.schema), folders, split_by, load_id))
+        self.publish([self.stage(name, rows, split_by)], load_id)
 
-    def replace_all(self, tables: Mapping[str, DataFrame], load_id: str | None = None) -> None:
-        """Write several tables at once, and publish them in order only if every write succeeded."""
-        writes = [partial(self._write, name, rows, None) for name, rows in tables.items()]
-        for (name, rows), folders in zip(tables.items(), run_together(self.spark, writes), strict=True):
-            self._publish(name, _Published(_stored_schema(rows.schema), folders, None, load_id))
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> list[TableFiles]:
+        """Write the rows of several tables at once."""
+        return run_together(self.spark, [partial(self.stage, name, rows) for name, rows in tables.items()])
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, in order, but only if every write succeeds."""
+        self.publish(self.stage_all(tables))
 
     def replace_parts(self, name: str, parts: Collection[str], rows: DataFrame) -> None:
         """Exchange some parts of a split table for ``rows``; a part without rows is dropped."""
-        table = self._require(name)
+        table, replaced = self.describe(name), set(parts)
         if table.split_by is None:
             raise ValueError(f"Table {name} isn't stored in parts")
-        written = self._write(name, rows.to(StructType.fromJson(table.schema)), table.split_by)
-        replaced = set(parts)
+        written = self.stage(name, rows.to(table.schema), table.split_by).folders
         if stray := written.keys() - replaced:
             raise ValueError(f"Rows for {name} fall outside the parts being replaced: {sorted(stray)}")
         kept = {part: folder for part, folder in table.folders.items() if part not in replaced}
-        self._publish(name, _Published(table.schema, kept | written, table.split_by))
+        self.publish([replace(table, folders={**kept, **written})])
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> bool:
-        """Add ``rows`` and return True, unless ``load_id`` has already been added.
-
-        New columns join the table; they read as null in earlier rows.
-        """
-        table = self._published(name) or _Published(StructType().jsonValue(), {})
-        if table.split_by is not None:
-            raise ValueError(f"Table {name} is stored by {table.split_by}; replace its parts instead")
-        if load_id in table.folders:
+        """Add ``rows`` and return True, unless ``load_id`` has already been added."""
+        if self.has_load(name, load_id):
             return False
-        schema = _widened(StructType.fromJson(table.schema), rows.schema)
-        folders = table.folders | {load_id: self._write(name, rows, None)[_WHOLE]}
-        self._publish(name, _Published(_stored_schema(schema), folders, None, load_id))
+        self.publish_appended([self.stage(name, rows)], load_id)
         return True
 
     def attach(self) -> None:
         """Register every table in the Spark catalog, for a session whose catalog starts empty."""
         for name in self.table_names():
-            self._register(name, self._require(name))
+            self._register(self.describe(name))
 
-    def retired_folders(self, name: str) -> list[str]:
-        """Folders of replaced or failed writes, which the table no longer reads."""
-        in_use = {folder.split("/")[0] for folder in self._require(name).folders.values()}
-        home = self._home(name)
-        unused = (e.path for e in home.entries() if not e.is_file and e.path not in in_use)
-        return sorted((home / folder).uri for folder in unused)
+    def retired_folders(self) -> list[str]:
+        """Folders of replaced or failed writes, which no table reads. Ask only while no load runs."""
+        names = self.table_names()
+        folders = (folder for name in names for folder in self.describe(name).folders.values())
+        in_use = {"/".join(folder.split("/")[:2]) for folder in folders}
+        writes = (entry.path for name in names for entry in self.root.entries(name) if not entry.is_file)
+        return sorted((self.root / folder).uri for folder in writes if folder not in in_use)
 
     def _home(self, name: str) -> Folder:
-        if not re.fullmatch(r"[a-z0-9_]+", name):
-            raise ValueError(f"A table name may hold only a-z, 0-9 and _, unlike {name!r}")
-        return self.root / name
+        return self.root / _plain_name(name)
 
-    def _published(self, name: str) -> _Published | None:
-        note = self._home(name).read_note(_NOTE)
-        return _Published(**note) if note else None
+    def _new_folder(self, name: str) -> str:
+        return f"{_plain_name(name)}/{unique_name('write')}"
 
-    def _require(self, name: str) -> _Published:
-        table = self._published(name)
-        if table is None:
-            raise LookupError(f"There is no table {name} in {self.root.uri}")
-        return table
-
-    def _write(self, name: str, rows: DataFrame, split_by: str | None) -> dict[str, str]:
-        folder = unique_name("write")
-        target = (self._home(name) / folder).uri
-        if split_by is None:
-            rows.write.parquet(target)
-            return {_WHOLE: folder}
-        rows.withColumn(PART, F.expr(part_name_sql(split_by))).write.partitionBy(PART).parquet(target)
-        parts = (entry.path for entry in self._home(name).entries(folder) if f"/{PART}=" in entry.path)
+    def _write_parts(self, folder: str, rows: DataFrame, part: Column) -> dict[str, str]:
+        rows.withColumn(PART, part).write.partitionBy(PART).parquet((self.root / folder).uri)
+        parts = (entry.path for entry in self.root.entries(folder) if f"/{PART}=" in entry.path)
         return {path.partition("=")[2]: path for path in parts}
 
-    def _publish(self, name: str, table: _Published) -> None:
-        self._home(name).write_note(_NOTE, asdict(table))
-        self._register(name, table)
+    def _write_note(self, table: TableFiles) -> None:
+        self._home(table.name).write_note(_NOTE, {**vars(table), "schema": table.schema.jsonValue()})
 
-    def _register(self, name: str, table: _Published) -> None:
+    def _register(self, table: TableFiles) -> None:
         """Define the table under a staging name, then swap it in. External tables keep their files."""
-        final = quoted(self.database, name)
+        final = quoted(self.database, table.name)
         is_new = not self.spark.catalog.tableExists(final)
         staged = final if is_new else quoted(self.database, unique_name("staged"))
-        home, schema = self._home(name), StructType.fromJson(table.schema)
-        if table.split_by is None and list(table.folders) == [_WHOLE]:
-            self.spark.catalog.createTable(staged, (home / table.folders[_WHOLE]).uri, "parquet", schema)
+        if list(table.folders) == [_WHOLE]:
+            self.spark.catalog.createTable(staged, (self.root / table.folders[_WHOLE]).uri, "parquet", table.schema)
         else:
-            columns = StructType([*schema, StructField(PART, StringType())]).toDDL()
+            columns = StructType([*table.schema, StructField(PART, StringType())]).toDDL()
             self.spark.sql(
                 f"CREATE TABLE {staged} ({columns}) USING parquet"
-                f" PARTITIONED BY ({PART}) LOCATION {sql_text(home.uri)}"
+                f" PARTITIONED BY ({PART}) LOCATION {sql_text(self._home(table.name).uri)}"
             )
             partitions = " ".join(
-                f"PARTITION ({PART} = {sql_text(part)}) LOCATION {sql_text((home / folder).uri)}"
+                f"PARTITION ({PART} = {sql_text(part or '_')}) LOCATION {sql_text((self.root / folder).uri)}"
                 for part, folder in table.folders.items()
             )
             if partitions:
@@ -208,15 +241,20 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {staged} RENAME TO {final}")
 
 
-def _stored_schema(schema: StructType) -> dict:
-    plain = StructType([StructField(field.name, field.dataType) for field in schema])
-    return plain.toNullable().jsonValue()
+def _plain_name(name: str) -> str:
+    if not re.fullmatch(r"[a-z0-9_]+", name):
+        raise ValueError(f"A table name may hold only a-z, 0-9 and _, unlike {name!r}")
+    return name
+
+
+def _storable(fields: Iterable[StructField]) -> StructType:
+    return StructType([StructField(field.name, field.dataType) for field in fields]).toNullable()
 
 
 def _widened(stored: StructType, arriving: StructType) -> StructType:
     fields = {field.name: field for field in stored}
     for field in arriving:
         known = fields.setdefault(field.name, field)
-        if known.dataType.simpleString() != field.dataType.simpleString():
+        if known.dataType != field.dataType:
             raise TypeError(f"Can't append {field.simpleString()} to {known.simpleString()}")
     return StructType(list(fields.values()))

@@ -8,83 +8,114 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import LINE_END
+from tallydock.functions.csv_text import without_bom_sql
 from tallydock.operators.scaling import spread
+from tallydock.session import run_for_effect
 from tallydock.sources.csv_files import (
     COPY_REPORT,
+    DEFAULT_OPTIONS,
     FILE_IDENTITY,
-    WHOLE_FILE_LIMIT,
     CsvFiles,
-    count_text_lines,
+    ReadOptions,
+    as_chunks,
     identified,
-    split_texts,
-    with_fields,
 )
+from tallydock.sources.drop_folder import DropFolder
 from tallydock.storage import Folder, for_each_file
 from tallydock.workspace import materialize
 
+ARCHIVED_FILE = "file_path string, modified_at timestamp_ntz, file_text string"
+
 
 class FileArchive(CsvFiles):
     """``files`` has a unique ``file_path``, ``modified_at`` and the whole ``file_text``."""
 
-    def __init__(self, files: DataFrame, whole_file_limit: int = WHOLE_FILE_LIMIT):
+    def __init__(self, files: DataFrame, options: ReadOptions = DEFAULT_OPTIONS):
         self.files = files
-        self.whole_file_limit = whole_file_limit
+        self.options = options
 
     def split_at(self, moment: datetime) -> tuple[FileArchive, FileArchive]:
         """The files modified before ``moment``, and the others."""
         is_earlier = F.expr(f"modified_at < TIMESTAMP_NTZ '{moment.isoformat()}'")
-        return (
-            FileArchive(self.files.where(is_earlier), self.whole_file_limit),
-            FileArchive(self.files.where(~is_earlier), self.whole_file_limit),
-        )
+        earlier, later = self.files.where(is_earlier), self.files.where(~is_earlier)
+        return FileArchive(earlier, self.options), FileArchive(later, self.options)
+
+    def only(self, *tables: str) -> FileArchive:
+        """The files that feed ``tables``, or all files if none is named."""
+        return FileArchive(identified(self.files, tables).select(self.files.columns), self.options) if tables else self
 
     def manifest(self) -> DataFrame:
-        size = F.octet_length("file_text").cast("bigint").alias("size_bytes")
-        return identified(self.files).select(*FILE_IDENTITY, size, "modified_at")
+        size = "bigint(octet_length(file_text)) AS size_bytes"
+        return identified(self.files).selectExpr(*FILE_IDENTITY, size, "modified_at")
 
-    def records(self, *tables: str) -> DataFrame:
-        is_large = F.octet_length("file_text") > self.whole_file_limit
-        small = split_texts(self._texts(tables).where(~is_large))
-        large = split_texts(identified(self.files, tables).where(is_large))
-        return with_fields(small.unionByName(large.repartition("file_path", "record_no")))
+    def chunks(self, *tables: str) -> DataFrame:
+        is_large = F.expr(f"octet_length(file_text) > {self.options.chunk_bytes}")
+        small = self._whole_files(self._spread_files.where(~is_large), tables)
+        return small.unionByName(_dealt_out(self._whole_files(self.files.where(is_large), tables)))
+
+    def headers(self, *tables: str) -> DataFrame:
+        return self._whole_files(self.files, tables)
 
     def line_counts(self) -> DataFrame:
-        return count_text_lines(self._texts())
+        return self._whole_files(self.files).select(*FILE_IDENTITY, "starts_file", "lines")
 
     def digests(self) -> DataFrame:
-        digest = F.sha2("file_text", 256).alias("sha256")
-        return identified(self.files).select(*FILE_IDENTITY, "modified_at", digest)
+        return identified(self.files).selectExpr(*FILE_IDENTITY, "modified_at", "sha2(file_text, 256) AS sha256")
 
     def edges(self) -> DataFrame:
-        text = F.col("file_text")
-        return identified(self.files).select(
+        return identified(self.files).selectExpr(
             *FILE_IDENTITY,
-            F.regexp_extract(text, rf"\A[^\r\n]*+(?:{LINE_END})?", 0).alias("first_line"),
-            (text.endswith("\n") | text.endswith("\r")).alias("ends_with_break"),
+            r"regexp_extract(file_text, r'\A[^\r\n]*(?:\r\n|\r|\n)?', 0) AS first_line",
+            r"endswith(file_text, '\n') OR endswith(file_text, '\r') AS ends_with_break",
         )
 
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
-        return _write_texts(self._texts(), folder, copy_path)
+        def copy(file_path: str, target: str, content: bytes) -> Iterator[tuple]:
+            folder.write(target, [content])
+            yield file_path, target, *folder.measure(target)
 
-    def unpack(self, path: str) -> DataFrame:
-        """Write every file, CSV or not, under its own path below the folder ``path``."""
-        folder = Folder.at(self.files.sparkSession, path)
-        return _write_texts(spread(self.files, "file_path"), folder, F.col("file_path"))
+        folder.create()
+        files = identified(self._spread_files).withColumn("target", copy_path)
+        return materialize(for_each_file(files.selectExpr("file_path", "target", "binary(file_text)"), copy, COPY_REPORT))
 
-    def _texts(self, tables: Sequence[str] = ()) -> DataFrame:
-        return identified(spread(self.files, "file_path"), tables)
-
-
-def _write_texts(texts: DataFrame, folder: Folder, copy_path: Column) -> DataFrame:
-    def write(file_path: str, target: str, content: bytes) -> Iterator[tuple]:
-        folder.write(target, [content])
-        yield file_path, target, *folder.measure(target)
-
-    folder.create()
-    files = texts.select("file_path", copy_path.alias("target"), F.col("file_text").cast("binary"))
-    return materialize(for_each_file(files, write, COPY_REPORT))
+    def unpack(self, path: str) -> DropFolder:
+        """Write every file, CSV or not, under its own path below the folder ``path``."""
+        spark = self.files.sparkSession
+        folder = Folder.at(spark, path).create()
+
+        def write(file_path: str, content: bytes) -> Iterator[tuple]:
+            folder.write(file_path, [content])
+            yield (file_path,)
+
+        contents = self._spread_files.selectExpr("file_path", "binary(file_text)")
+        run_for_effect(for_each_file(contents, write, "file_path string"))
+        return DropFolder(spark, folder.uri, self.options)
+
+    @cached_property
+    def _spread_files(self) -> DataFrame:
+        return spread(self.files, "file_path")
+
+    def _whole_files(self, files: DataFrame, tables: Sequence[str] = ()) -> DataFrame:
+        """Each file as a single chunk."""
+        texts = identified(files, tables).selectExpr(*FILE_IDENTITY, f"{without_bom_sql('file_text')} AS text")
+        pieces = texts.selectExpr("*", "text AS beginning", "true AS starts_file", "0L AS first_record_no")
+        return as_chunks(pieces, self.options.delimiters)
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Cut whole-file chunks into one slice per core, and shuffle those."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    length = f"int(size(raw_records) div {cores} + 1)"
+    slices = (
+        f"transform(sequence(0, greatest(size(raw_records) - 1, 0), {length}),"
+        f" start -> struct(bigint(start) AS first_record_no, slice(raw_records, start + 1, {length}) AS raw_records))"
+    )
+    sliced = files.selectExpr("* EXCEPT (first_record_no, raw_records)", f"inline({slices})")
+    is_first = "first_record_no = 0"
+    marked = sliced.withColumns({"starts_file": F.expr(is_first), "lines": F.expr(f"IF({is_first}, lines, 0)")})
+    return marked.repartition(cores, "file_path", "first_record_no")

@@ -3,22 +3,25 @@
 Files of one table may differ in header, and hold ragged records, so a plain CSV table over a
 landing folder would put values in the wrong columns. The catalog instead parses the landed files
 once into a Parquet index of records. Each of its tables is a view that picks and types the records
-with the right header, so changing a schema moves no data, and no later step parses CSV again.
+with the right header, so changing a schema moves no data, and no later step opens millions of small
+files again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.functions.names import quoted, sql_text
-from tallydock.functions.values import FORMATS
-from tallydock.session import session_setting
+from tallydock.session import run_together, session_settings
 from tallydock.sinks.warehouse import PART, Warehouse, part_name_sql
-from tallydock.sources.csv_files import CsvFiles
-from tallydock.tables import BATCH, Field, TableSpec
+from tallydock.sources.csv_files import FILE_IDENTITY, CsvFiles, has_header_sql
+from tallydock.tables import BATCH, TableSpec
+
+INDEX_COLUMNS = (*FILE_IDENTITY, "layout", "record_no", "fields", "is_ragged")
 
 _RECORDS = "records"
 _NOTE = "_tables.json"
@@ -36,15 +39,6 @@ class FileTable:
         """The files that have exactly the declared header."""
         return cls(spec, tuple(spec.column_names))
 
-    @classmethod
-    def from_note(cls, name: str, note: dict) -> FileTable:
-        fields = tuple(Field(column, FORMATS[form]) for column, form in note["columns"].items())
-        return cls(TableSpec(name, fields, note["headed"]), tuple(note["header"]))
-
-    def as_note(self) -> dict:
-        columns = {field.name: field.format.name for field in self.spec.fields}
-        return {"columns": columns, "headed": self.spec.headed, "header": self.header}
-
 
 class Catalog:
     """The catalog ``database``. Its record index and crawl reports lie in the folder ``root``."""
@@ -58,20 +52,20 @@ class Catalog:
 
     def index(self, files: CsvFiles, *tables: str) -> None:
         """Replace the record index by the records of ``tables``, or of all tables."""
-        self.store.replace(_RECORDS, files.records(*tables).drop("raw_record"), split_by="table_name")
+        self.store.replace(_RECORDS, files.records(*tables).select(*INDEX_COLUMNS), split_by="table_name")
 
     def records(self, table: str | None = None) -> DataFrame:
-        """The indexed records of one table name, or all. They lack ``raw_record``."""
+        """The ``INDEX_COLUMNS`` of the indexed records of one table name, or of all."""
         records = self.spark.table(quoted(self.store.database, _RECORDS))
         return (records if table is None else records.where(_is_part_of(table))).drop(PART)
 
     def tables(self) -> list[FileTable]:
         notes = self.store.root.read_note(_NOTE) or {}
-        return [FileTable.from_note(name, note) for name, note in notes.items()]
+        return [FileTable(TableSpec.from_dict(note["table"]), tuple(note["header"])) for note in notes.values()]
 
     def publish(self, tables: Sequence[FileTable]) -> None:
         """Make ``tables`` the catalog's tables, in place of those published before."""
-        notes = {table.spec.name: table.as_note() for table in tables}
+        notes = {table.spec.name: {"table": table.spec.as_dict(), "header": table.header} for table in tables}
         for old in self.tables():
             if old.spec.name not in notes:
                 self.spark.sql(f"DROP VIEW IF EXISTS {quoted(self.database, old.spec.name)}")
@@ -85,21 +79,19 @@ class Catalog:
 
     def _create_views(self, tables: Sequence[FileTable]) -> None:
         # Column names come from files; a name like ${env:HOME} must not be expanded.
-        with session_setting(self.spark, "spark.sql.variable.substitute", "false"):
-            for table in tables:
-                view = quoted(self.database, table.spec.name)
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._view_query(table)}")
+        with session_settings(self.spark, {"spark.sql.variable.substitute": "false"}):
+            run_together(self.spark, [partial(self.spark.sql, self._view_statement(table)) for table in tables])
 
-    def _view_query(self, table: FileTable) -> str:
+    def _view_statement(self, table: FileTable) -> str:
         columns = ", ".join(
-            f"{field.format.sql(f'get(r.fields, {position})')} AS {quoted(field.name)}"
+            f"{field.format.read_sql(f'get(r.fields, {position})')} AS {quoted(field.name)}"
             for position, field in enumerate(table.spec.fields)
         )
         return (
-            f"SELECT {columns}, r.{BATCH} FROM {quoted(self.store.database, _RECORDS)} r"
-            f" WHERE {_is_part_of(table.spec.name)}"
-            f" AND header = array({', '.join(map(sql_text, table.header))})"
-            f" AND size(fields) = {len(table.header)} AND record_no >= {int(table.spec.headed)}"
+            f"CREATE OR REPLACE VIEW {quoted(self.database, table.spec.name)} AS"
+            f" SELECT {columns}, r.{BATCH} FROM {quoted(self.store.database, _RECORDS)} r"
+            f" WHERE {_is_part_of(table.spec.name)} AND {has_header_sql(table.header)}"
+            f" AND NOT is_ragged AND record_no >= {int(table.spec.headed)}"
         )
 
 

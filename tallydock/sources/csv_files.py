@@ -1,53 +1,81 @@
-"""A set of delivered CSV files, seen as DataFrames of files and of records.
+"""A set of delivered CSV files, seen as DataFrames of files, of chunks and of records.
 
 Every DataFrame here starts with the file's identity: ``file_path`` (relative to the drop folder),
-``table_name`` and ``partition_0`` (its batch). A *records* DataFrame continues with:
+``table_name`` and ``partition_0`` (its batch).
+
+A **chunk** is a run of whole records of one file. Most files are a single chunk, even empty ones;
+a large file is many, so that many tasks share it. Whatever depends only on a file's header is best
+computed on chunks, because that is once per thousands of records. A chunk has:
+
+``starts_file``
+    True for exactly one chunk of each file.
+``delimiter``, ``header_names``, ``header``
+    The file's delimiter, the values of its first record, and those in lower case.
+``layout``
+    ``header`` as one string, which is cheaper to compare, group by and store.
+``lines``, ``raw_records``, ``first_record_no``
+    Its physical lines, its records as written, and the number of the first of them.
+
+A **record** has its file's columns, and:
 
 ``record_no``
     0 for the file's first record, then 1, 2, ... for its data records.
-``header``
-    The lower-cased values of the file's first record.
-``fields``
-    The record's own values, however many there are; null for an empty field.
-``raw_record``
-    The record as written, without its line end.
+``raw_record``, ``fields``
+    Its text without the line end, and its values, however many. An empty field is null.
+``is_ragged``
+    Whether it has more or fewer fields than the header.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions import csv_text
-from tallydock.functions.names import CSV_SUFFIX, batch_of, table_name_of
-from tallydock.operators.scaling import computed_once
+from tallydock.functions.names import CSV_SUFFIX, batch_sql, sql_array, table_name_sql
 from tallydock.storage import Folder
 from tallydock.tables import BATCH
 
 FILE_IDENTITY = ("file_path", "table_name", BATCH)
 COPY_REPORT = "file_path string, copy_path string, size_bytes bigint, sha256 string"
 
-# One task parses a file up to this size by itself. The work on a larger file is shared.
-WHOLE_FILE_LIMIT = 32 << 20
+
+@dataclass(frozen=True)
+class ReadOptions:
+    """How files are read.
+
+    Each file is split at whichever of ``delimiters`` is the most frequent in its first record. One
+    of more than ``chunk_bytes`` is cut into chunks of about that size.
+    """
+
+    delimiters: str = csv_text.COMMA
+    chunk_bytes: int = 8 << 20
+
+    def __post_init__(self):
+        if not self.delimiters or not set(self.delimiters) <= set(csv_text.ANY_DELIMITER):
+            raise ValueError(f"Delimiters must be among {csv_text.ANY_DELIMITER!r}, unlike {self.delimiters!r}")
+
+
+DEFAULT_OPTIONS = ReadOptions()
 
 
 class CsvFiles(ABC):
-    """The files whose path ends in lower-case ``.csv``, wherever they are kept."""
+    """The files whose path ends in lower-case ``.csv``, wherever they are kept.
+
+    Methods that take table names cover the files of those tables, or all files if none is named.
+    """
 
     @abstractmethod
     def manifest(self) -> DataFrame:
         """One row per file, empty ones included, with ``size_bytes`` and ``modified_at``."""
 
     @abstractmethod
-    def records(self, *tables: str) -> DataFrame:
-        """The records of the named tables' files, or of all files if none is named."""
-
-    @abstractmethod
-    def line_counts(self) -> DataFrame:
-        """One row per file, with its physical ``lines``."""
+    def chunks(self, *tables: str) -> DataFrame:
+        """The files' content, in chunks."""
 
     @abstractmethod
     def digests(self) -> DataFrame:
@@ -64,48 +92,81 @@ class CsvFiles(ABC):
         The copying is done on return; the result has the columns of ``COPY_REPORT``.
         """
 
+    def table_names(self) -> list[str]:
+        """The tables that have at least one file."""
+        return sorted(row.table_name for row in self.manifest().select("table_name").distinct().collect())
+
+    def records(self, *tables: str) -> DataFrame:
+        return records_in(self.chunks(*tables))
+
     def headers(self, *tables: str) -> DataFrame:
-        """The first record of each file that has one."""
-        return self.records(*tables).where(is_header())
+        """One row per file, with the header columns of its chunks. They are null if it has no record."""
+        return self.chunks(*tables).where("starts_file")
+
+    def line_counts(self) -> DataFrame:
+        """One or more rows per file, whose ``lines`` add up to the file's; one has ``starts_file``."""
+        return self.chunks().select(*FILE_IDENTITY, "starts_file", "lines")
 
 
 def is_header() -> Column:
     return F.expr("record_no = 0")
 
 
-def is_ragged() -> Column:
-    """Whether a record has more or fewer fields than its file's header."""
-    return F.expr("size(fields) != size(header)")
-
-
 def is_regular_data() -> Column:
     """Whether a record comes after the header and has as many fields."""
-    return F.expr("record_no > 0 AND size(fields) = size(header)")
+    return F.expr("record_no > 0 AND NOT is_ragged")
 
 
-def identified(files: DataFrame, tables: Sequence[str] = ()) -> DataFrame:
-    """The CSV files among ``files`` that feed ``tables`` (all, if empty), with table and batch."""
-    path = F.col("file_path")
-    named = files.where(path.endswith(CSV_SUFFIX)).withColumns(
-        {"table_name": table_name_of(path), BATCH: batch_of(path)}
-    )
-    return named.where(F.col("table_name").isin(*tables)) if tables else named
+def has_header_sql(names: Sequence[str]) -> str:
+    """SQL for whether a chunk's or record's file starts with exactly these lower-case names."""
+    return f"layout = to_json({sql_array(names)})"
 
 
-def split_texts(texts: DataFrame) -> DataFrame:
-    """Cut each ``file_text`` into records, without a shuffle. Their fields are not yet split."""
-    text = csv_text.without_bom(F.col("file_text"))
-    headed = texts.withColumn("header", csv_text.header_of(csv_text.first_record_of(text)))
-    numbered = F.posexplode(csv_text.records_of(text)).alias("record_no", "raw_record")
-    records = headed.select(*FILE_IDENTITY, "header", numbered)
-    return records.withColumn("record_no", F.col("record_no").cast("bigint"))
+def data_record_count() -> Column:
+    """How many of a chunk's records come after its file's first."""
+    return F.expr("greatest(size(raw_records) - IF(first_record_no = 0, 1L, 0L), 0)")
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    fields = csv_text.fields_of(F.col("raw_record"))
-    return records.select("*", computed_once(fields).alias("fields"))
+def identified(files: DataFrame, tables: Sequence[str] = ()) -> DataFrame:
+    """The CSV files among ``files`` that feed ``tables`` (all, if empty), with table and batch."""
+    identity = {"table_name": F.expr(table_name_sql("file_path")), BATCH: F.expr(batch_sql("file_path"))}
+    return of_tables(files.where(f"endswith(file_path, '{CSV_SUFFIX}')").withColumns(identity), tables)
+
+
+def of_tables(rows: DataFrame, tables: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("table_name").isin(*tables)) if tables else rows
+
+
+def as_chunks(texts: DataFrame, delimiters: str) -> DataFrame:
+    """Turn pieces of files into chunks.
+
+    ``texts`` has the file's identity, ``starts_file``, ``first_record_no``, the piece's ``text`` and
+    the file's ``beginning`` up to at least the end of its first record, both without byte order mark.
+    """
+    kept = [*FILE_IDENTITY, "starts_file", "first_record_no"]
+    return (
+        texts.selectExpr(
+            *kept,
+            f"{csv_text.first_record_sql('beginning', delimiters)} AS first_record",
+            f"{csv_text.lines_sql('text')} AS lines",
+            f"{csv_text.records_sql('text', delimiters)} AS raw_records",
+        )
+        .selectExpr("*", f"{csv_text.delimiter_sql('first_record', delimiters)} AS delimiter")
+        .selectExpr("*", f"{csv_text.fields_sql('first_record', 'delimiter')} AS header_names")
+        .selectExpr("* EXCEPT (first_record)", "transform(header_names, name -> lower(name)) AS header")
+        .selectExpr("*", "to_json(header) AS layout")
+    )
 
 
-def count_text_lines(texts: DataFrame) -> DataFrame:
-    lines = csv_text.count_lines(csv_text.without_bom(F.col("file_text")))
-    return texts.select(*FILE_IDENTITY, lines.alias("lines"))
+def records_in(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The records of ``chunks``. With ``keep_empty``, a chunk without any gives one row of nulls."""
+    # Catalyst copies an expression into every filter on its result, including the one that it adds
+    # below a plain explode. An outer explode gets no such filter, and none can pass a generator, so
+    # each text is searched only once.
+    numbered = chunks.selectExpr("* EXCEPT (raw_records)", "posexplode_outer(raw_records) AS (place, raw_record)")
+    split = (numbered if keep_empty else numbered.where("place IS NOT NULL")).selectExpr(
+        "* EXCEPT (starts_file, lines, first_record_no, place)",
+        "first_record_no + place AS record_no",
+        f"explode(array({csv_text.fields_sql('raw_record', 'delimiter')})) AS fields",
+    )
+    return split.selectExpr("*", "size(fields) != size(header) AS is_ragged")

@@ -1,110 +1,116 @@
-"""A folder of CSV files on any file system that Spark can reach, subfolders included.
+"""A folder of CSV files on shared storage, subfolders included.
 
-Ordinary files are read whole by Spark's ``binaryFile`` source and parsed where they are read.
-Large files are split by its ``text`` source. Spark's sources pass over empty files and names that
-start with ``_`` or ``.``, and can't open a name with a colon; tasks fetch those few themselves, so
-that no delivered file goes uncounted.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and keep the
+whole listing in one process. A count check can't afford to miss a file, and a drop folder can hold
+hundreds of millions. So here the listing is itself a DataFrame, which Spark deals out by size to
+tasks that fetch the bytes. Everything done with those bytes is Spark SQL.
 """
 
 from __future__ import annotations
 
-import re
+import codecs
+import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import CSV_SUFFIX
-from tallydock.session import literal_rows
 from tallydock.sources.csv_files import (
     COPY_REPORT,
+    DEFAULT_OPTIONS,
     FILE_IDENTITY,
-    WHOLE_FILE_LIMIT,
     CsvFiles,
-    count_text_lines,
+    ReadOptions,
+    as_chunks,
     identified,
-    split_texts,
-    with_fields,
+    of_tables,
 )
-from tallydock.sources.large_files import stitch_lines
+from tallydock.sources.large_files import cut_between_records, uncut
 from tallydock.storage import Entry, Folder, for_each_file
 from tallydock.workspace import materialize
 
-SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*" + CSV_SUFFIX}
-
-# Sizing of tasks that copy or digest files. Opening a file costs about as much as reading this much.
-TASK_BYTES = 256 << 20
-OPEN_COST_BYTES = 256 << 10
+# The work that a task gets, in bytes. Opening a file costs about as much as reading OPEN_COST_BYTES.
+MIN_TASK_BYTES = 2 << 20
+MAX_TASK_BYTES = 256 << 20
+OPEN_COST_BYTES = 32 << 10
+# Only a quote that is never closed makes a record this long.
+MAX_RECORD_BYTES = 512 << 20
 
 _ENTRY = "stored_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
 
 
-def is_hidden() -> Column:
-    """Whether Spark's listings leave a file out, for its own name or that of a folder above it."""
-    return F.expr(r"stored_path RLIKE r'(\A|/)(\.|_[^/=]*+(/|\z))'")
-
-
-def needs_fetching() -> Column:
-    """Whether Spark's own file sources would skip a file or fail on it."""
-    return F.expr(r"size_bytes = 0 OR stored_path RLIKE r'(\A|/)[_.]|:[^/]*\z'")
-
-
 class DropFolder(CsvFiles):
-    """The CSV files below ``path``. The folder is listed once, when first needed."""
+    """The CSV files below ``path``. The folder is listed once, when first needed.
+
+    A ``listing`` of ``stored_path`` (below the folder), ``size_bytes`` and ``modified_at`` takes the
+    place of that, and so restricts the folder to those files.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT):
+    def __init__(
+        self, spark: SparkSession, path: str, options: ReadOptions = DEFAULT_OPTIONS, listing: DataFrame | None = None
+    ):
         self.spark = spark
         self.folder = Folder.at(spark, path)
-        self.whole_file_limit = whole_file_limit
+        self.options = options
+        self._given_listing = listing
+
+    def delivered_path(self) -> Column:
+        """The path under which the file now at ``stored_path`` was delivered."""
+        return F.expr("stored_path")
 
     def manifest(self) -> DataFrame:
         return self._listing.select(*FILE_IDENTITY, "size_bytes", "modified_at")
 
-    def records(self, *tables: str) -> DataFrame:
-        records = split_texts(self._texts(tables))
-        if self._summary.large_files:
-            records = records.unionByName(stitch_lines(self.large_file_lines(tables)))
-        return with_fields(records)
+    def table_names(self) -> list[str]:
+        return sorted(self._table_sizes)
+
+    def chunks(self, *tables: str) -> DataFrame:
+        folder, longest = self.folder, self.options.chunk_bytes + MAX_RECORD_BYTES
+
+        def text_at(stored_path: str, start: int, end: int) -> bytes:
+            if end - start > longest:
+                raise ValueError(f"{stored_path} has a record that never ends, after byte {start}")
+            content = b"".join(folder.read(stored_path, start, end))
+            return content.removeprefix(codecs.BOM_UTF8) if start == 0 else content
+
+        def fetch(file_path, stored_path, start, end, header_end, first_record_no) -> Iterator[tuple]:
+            beginning = None if header_end is None else text_at(stored_path, 0, header_end)
+            yield file_path, start == 0, first_record_no, beginning, text_at(stored_path, start, end)
 
-    def line_counts(self) -> DataFrame:
-        counts = count_text_lines(self._texts())
-        if self._summary.large_files:
-            lines = self.large_file_lines().groupBy(*FILE_IDENTITY)
-            counts = counts.unionByName(lines.agg(F.count("*").alias("lines")))
-        return counts
+        files = of_tables(self._listing, tables)
+        pieces = uncut(files.where(~self._is_large()))
+        if any(size.large_files for size in self._sizes_of(tables)):
+            pieces = pieces.unionByName(identified(self._large_pieces, tables).select(pieces.columns))
+        schema = "file_path string, starts_file boolean, first_record_no bigint, beginning binary, text binary"
+        fetched = for_each_file(pieces.repartition(self._task_count(tables), "stored_path", "start"), fetch, schema)
+        texts = {"beginning": F.expr("string(coalesce(beginning, text))"), "text": F.expr("string(text)")}
+        return as_chunks(identified(fetched).withColumns(texts), self.options.delimiters)
 
     def digests(self) -> DataFrame:
         folder = self.folder
 
-        def digest(file_path: str, stored_path: str, modified_at) -> Iterator[tuple]:
+        def digest(file_path, stored_path, modified_at) -> Iterator[tuple]:
             yield file_path, modified_at, folder.measure(stored_path)[1]
 
         files = self._dealt_out().select("file_path", "stored_path", "modified_at")
-        schema = "file_path string, modified_at timestamp, sha256 string"
-        return identified(for_each_file(files, digest, schema))
+        return identified(for_each_file(files, digest, "file_path string, modified_at timestamp, sha256 string"))
 
     def edges(self) -> DataFrame:
         folder = self.folder
 
-        def peek(file_path: str, stored_path: str, size: int) -> Iterator[tuple]:
-            start = b""
-            for chunk in folder.read(stored_path):
-                start += chunk
-                if re.search(rb"[\r\n].", start, re.DOTALL):
-                    break
-            first_line = re.match(rb"[^\r\n]*(\r\n|\r|\n)?", start).group()
+        def peek(file_path, stored_path, size) -> Iterator[tuple]:
+            first_line = b"".join(folder.read(stored_path, 0, folder.next_line_start(stored_path, 0)))
             last_byte = b"".join(folder.read(stored_path, max(size - 1, 0)))
             yield file_path, first_line.decode(errors="replace"), last_byte in (b"\r", b"\n")
 
         files = self._dealt_out().select("file_path", "stored_path", "size_bytes")
-        schema = "file_path string, first_line string, ends_with_break boolean"
-        return identified(for_each_file(files, peek, schema))
+        return identified(for_each_file(files, peek, "file_path string, first_line string, ends_with_break boolean"))
 
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
         source = self.folder
 
-        def copy(file_path: str, stored_path: str, target: str) -> Iterator[tuple]:
+        def copy(file_path, stored_path, target) -> Iterator[tuple]:
             folder.write(target, source.read(stored_path))
             yield file_path, target, *folder.measure(target)
 
@@ -112,101 +118,53 @@ class DropFolder(CsvFiles):
         folder.create()
         return materialize(for_each_file(files, copy, COPY_REPORT))
 
-    def delivered_path(self, stored_path: Column) -> Column:
-        """The path under which the file now at ``stored_path`` was delivered."""
-        return stored_path
-
-    def is_large(self) -> Column:
-        return (F.col("size_bytes") > self.whole_file_limit) & ~needs_fetching()
-
-    def located(self, scan: DataFrame, tables: Sequence[str] = ()) -> DataFrame:
-        """Add the identity, ``stored_path`` and ``size_bytes`` of its file to each row of a scan.
-
-        They derive from file metadata only, so a filter on them skips files without opening them.
-        """
-        root = rf"\A[^:]+:(//[^/]*)?+(/[^/]+){{{self.folder.path.count('/')}}}/"
-        escaped = F.regexp_replace("_metadata.file_path", root, "")
-        stored_path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        columns = {
-            "stored_path": stored_path,
-            "file_path": self.delivered_path(stored_path),
-            "size_bytes": F.col("_metadata.file_size"),
-        }
-        return identified(scan.withColumns(columns), tables)
-
-    def fetch_texts(self, files: DataFrame) -> DataFrame:
-        """The ``file_text`` of listed files, read by tasks instead of by a Spark source."""
-        folder = self.folder
-
-        def fetch(file_path: str, stored_path: str) -> Iterator[tuple]:
-            yield file_path, b"".join(folder.read(stored_path)).decode(errors="replace")
-
-        paths = files.select("file_path", "stored_path")
-        return identified(for_each_file(paths, fetch, "file_path string, file_text string", 1))
-
-    def large_file_lines(self, tables: Sequence[str] = (), paths: Sequence[str] = ()) -> DataFrame:
-        """The lines of the large files, or of those at the stored ``paths`` if any are given."""
-        patterns = [(self.folder / path).pattern for path in paths] or [self.folder.pattern]
-        scan = self.spark.read.options(**SCAN_OPTIONS).format("text").load(patterns)
-        return (
-            self.located(scan.withColumn("block", F.col("_metadata.file_block_start")), tables)
-            .where(self.is_large())
-            .select(
-                *FILE_IDENTITY,
-                "block",
-                F.monotonically_increasing_id().alias("line_no"),
-                F.col("value").alias("line"),
-            )
-        )
-
-    def ordinary_texts(self, scan: DataFrame) -> DataFrame:
-        """The ``file_text`` of the files in a located ``binaryFile`` scan that it can read whole."""
-        ordinary = scan.where(~self.is_large() & ~needs_fetching())
-        return ordinary.select(*FILE_IDENTITY, F.col("content").cast("string").alias("file_text"))
-
-    def _texts(self, tables: Sequence[str] = ()) -> DataFrame:
-        scan = self.spark.read.options(**SCAN_OPTIONS).format("binaryFile").load(self.folder.pattern)
-        listed = identified(self._listing, tables)
-        empty = listed.where("size_bytes = 0").select(*FILE_IDENTITY, F.lit("").alias("file_text"))
-        texts = self.ordinary_texts(self.located(scan, tables)).unionByName(empty)
-        if self._summary.hidden_files:
-            hidden = identified(self._dealt_out(), tables).where(needs_fetching())
-            texts = texts.unionByName(self.fetch_texts(hidden.where("size_bytes > 0")))
-        return texts
-
     @cached_property
     def _listing(self) -> DataFrame:
-        """List on the executors: the root, then each table's folder, then each batch's subtree."""
+        if self._given_listing is not None:
+            return identified(self._given_listing.withColumn("file_path", self.delivered_path()))
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no folder {self.folder.uri}")
-        cores = self.spark.sparkContext.defaultParallelism
-        root = literal_rows(self.spark, [Entry("", False, None, None)], _ENTRY)
-        tables = self._open_folders(root, recursive=False)
-        batches = self._open_folders(tables.repartition("stored_path"), recursive=False)
-        entries = self._open_folders(batches.repartition(cores, "stored_path"), recursive=True)
-        files = entries.where("is_file")
-        return materialize(
-            identified(files.withColumn("file_path", self.delivered_path(F.col("stored_path"))))
-        )
+        return materialize(identified(self._list_files().withColumn("file_path", self.delivered_path())))
 
-    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
+    def _list_files(self) -> DataFrame:
+        """One task finds the batch folders of all tables; then all tasks share the listing of those."""
         folder = self.folder
 
-        def contents(*values) -> Iterator[Entry]:
+        def batches(_) -> Iterator[Entry]:
+            for entry in folder.entries():
+                yield from [entry] if entry.is_file else folder.entries(entry.path)
+
+        def files(*values) -> Iterator[Entry]:
             entry = Entry(*values)
-            yield from [entry] if entry.is_file else folder.entries(entry.path, recursive)
+            yield from [entry] if entry.is_file else folder.entries(entry.path, recursive=True)
+
+        found = for_each_file(self.spark.range(1, numPartitions=1), batches, _ENTRY)
+        shared = found.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
+        return for_each_file(shared, files, _ENTRY).where("is_file")
 
-        return for_each_file(entries, contents, _ENTRY)
+    def _is_large(self) -> Column:
+        return F.expr(f"size_bytes > {self.options.chunk_bytes}")
 
     @cached_property
-    def _summary(self):
-        return self._listing.agg(
-            F.count_if(self.is_large()).alias("large_files"),
-            F.count_if(needs_fetching() & (F.col("size_bytes") > 0)).alias("hidden_files"),
-            F.zeroifnull(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).alias("work_bytes"),
-        ).first()
+    def _large_pieces(self) -> DataFrame:
+        large = self._listing.where(self._is_large())
+        return materialize(cut_between_records(large, self.folder, self.options, self._task_count()))
 
-    def _dealt_out(self) -> DataFrame:
-        """The listing in as many partitions as reading all of its files deserves."""
+    @cached_property
+    def _table_sizes(self) -> dict[str, Row]:
+        sizes = self._listing.groupBy("table_name").agg(
+            F.count_if(self._is_large()).alias("large_files"),
+            F.expr(f"sum(size_bytes + {OPEN_COST_BYTES}) AS work_bytes"),
+        )
+        return {size.table_name: size for size in sizes.collect()}
+
+    def _sizes_of(self, tables: Sequence[str]) -> list[Row]:
+        return [size for name, size in self._table_sizes.items() if name in tables or not tables]
+
+    def _task_count(self, tables: Sequence[str] = ()) -> int:
+        work = sum(size.work_bytes for size in self._sizes_of(tables))
         cores = self.spark.sparkContext.defaultParallelism
-        return self._listing.repartition(max(cores, self._summary.work_bytes // TASK_BYTES), "file_path")
+        return max(1, min(cores, math.ceil(work / MIN_TASK_BYTES)), math.ceil(work / MAX_TASK_BYTES))
+
+    def _dealt_out(self) -> DataFrame:
+        return self._listing.repartition(self._task_count(), "stored_path")

@@ -17,53 +17,78 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import DEFAULT_BATCH, table_name_of
-from tallydock.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
-from tallydock.sources.drop_folder import DropFolder, is_hidden
+from tallydock.functions.names import CSV_SUFFIX, DEFAULT_BATCH, sql_text, table_name_sql
+from tallydock.session import run_for_effect
+from tallydock.sources.csv_files import DEFAULT_OPTIONS, CsvFiles, ReadOptions
+from tallydock.sources.drop_folder import DropFolder
 from tallydock.storage import Folder, for_each_file
 
 _TAG_LENGTH = len("root-")
 
+# Spark's listings leave out a file for its own name, or that of a folder above it.
+_IS_HIDDEN = r"stored_path RLIKE r'(\A|/)(\.|_[^/=]*+(/|\z))'"
 # No table name has a dash, so this folder is no table's.
 _NOTICES = "hidden-files"
-_NOTICE = "file_path string, stored_path string, size_bytes bigint"
+_NOTICE = "stored_path string, size_bytes bigint, modified_at timestamp"
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A stream ignores files older than this. One that is moved in keeps its old time, and must not be lost.
+_MAX_FILE_AGE = "36500d"
 
 
 class LandingZone:
     """The landing zone at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT):
+    def __init__(self, spark: SparkSession, path: str, options: ReadOptions = DEFAULT_OPTIONS):
         self.spark = spark
         self.folder = Folder.at(spark, path)
-        self.whole_file_limit = whole_file_limit
+        self.options = options
 
     def land(self, files: CsvFiles) -> DataFrame:
         """Copy ``files`` in, and report each copy's place, size and digest as read back.
 
         Landing a file again rewrites the same copy. A copy that fails, fails the job.
         """
-        path = F.col("file_path")
-        copies = files.copy_to(self.folder, landed_path(path))
-        self._announce(copies.selectExpr("file_path", "copy_path AS stored_path", "size_bytes").where(is_hidden()))
-        return copies.select(
+        copies = files.copy_to(self.folder, _landed_path()).selectExpr(
             "file_path",
-            table_name_of(path).alias("table_name"),
-            F.concat_ws("/", table_name_of(path), _batch_folders(path)).alias("landed_folder"),
-            _file_name(F.col("copy_path")).alias("landed_name"),
+            f"{table_name_sql('file_path')} AS table_name",
+            f"{table_name_sql('file_path')} || '/' || {_batch_folders_sql('file_path')} AS landed_folder",
+            f"{_file_name_sql('copy_path')} AS landed_name",
             "size_bytes",
             "sha256",
         )
-
-    def files(self) -> LandedFiles:
-        """The files that have landed so far, under the paths that they were delivered with."""
-        return LandedFiles(self.spark, self.folder.uri, self.whole_file_limit)
-
-    def hidden_arrivals(self) -> DataFrame:
-        """A stream of the landed files that a file stream on the zone itself would never list."""
-        return self.spark.readStream.schema(_NOTICE).json((self.folder / _NOTICES).create().pattern)
+        self._announce(_as_listing(copies).where(_IS_HIDDEN))
+        return copies
+
+    def receive(self, files: CsvFiles) -> LandedFiles:
+        """Land ``files``, and return just their copies."""
+        return self.files(_as_listing(self.land(files)))
+
+    def files(self, listing: DataFrame | None = None) -> LandedFiles:
+        """All files that have landed so far, or those of a micro-batch of :meth:`arrivals`."""
+        return LandedFiles(self.spark, self.folder.uri, self.options, listing)
+
+    def arrivals(self, table: str | None, files_per_batch: int) -> DataFrame:
+        """A stream that lists each landed file once, of one table or of all."""
+        watched = (self.folder / table if table else self.folder).create()
+        visible = (
+            self.spark.readStream.format("binaryFile")
+            .schema(_BINARY_FILE)
+            .options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+            .load(watched.pattern)
+        )
+        root = rf"\A[^:]+:(//[^/]*)?+(/[^/]+){{{self.folder.path.count('/')}}}/"
+        listing = visible.selectExpr(
+            f"regexp_replace(path, {sql_text(root)}, '') AS stored_path",
+            "length AS size_bytes",
+            "modificationTime AS modified_at",
+        )
+        hidden = self.spark.readStream.schema(_NOTICE).json((self.folder / _NOTICES).create().pattern)
+        return listing.unionByName(hidden.where(F.col("stored_path").startswith(f"{table}/")) if table else hidden)
 
     def _announce(self, hidden: DataFrame) -> None:
-        """Leave a notice for each such copy, named after it, so that landing it again adds none."""
+        """Leave a notice for each copy that a stream can't see, so named that landing it again adds none."""
         notices = self.folder / _NOTICES
 
         def announce(name: str, notice: str) -> Iterator[tuple]:
@@ -71,43 +96,51 @@ class LandingZone:
             yield (name,)
 
         if not hidden.isEmpty():
-            named = hidden.select(F.sha2("stored_path", 256), F.to_json(F.struct("*")))
-            for_each_file(named, announce, "name string").count()
+            named = hidden.selectExpr("sha2(stored_path, 256) AS name", "to_json(struct(*)) AS notice")
+            run_for_effect(for_each_file(named, announce, "name string"))
 
 
 class LandedFiles(DropFolder):
-    """Files in a landing zone. One that got there by other means keeps its own path."""
+    """Files in a landing zone, under their delivered paths. One that got there otherwise keeps its own."""
 
-    def delivered_path(self, stored_path: Column) -> Column:
-        name = _file_name(stored_path)
-        untagged = F.substr(name, F.lit(_TAG_LENGTH + 1))
+    def delivered_path(self) -> Column:
+        name = _file_name_sql("stored_path")
+        untagged = f"substr({name}, {_TAG_LENGTH + 1})"
         # A table's name is exactly as long as the folder name that it was made from.
-        stem_length = F.length(_first_folder(stored_path))
-        stem, own_name = F.left(untagged, stem_length), F.substr(untagged, stem_length + 2)
-        return (
-            F.when(name.startswith("root-"), untagged)
-            .when(name.startswith("flat-"), F.concat_ws("/", stem, own_name))
-            .when(name.startswith("from-"), F.concat_ws("/", stem, _batch_folders(stored_path), own_name))
-            .otherwise(stored_path)
+        stem_length = f"length({_first_folder_sql('stored_path')})"
+        stem, own_name = f"left({untagged}, {stem_length})", f"substr({untagged}, {stem_length} + 2)"
+        return F.expr(
+            f"""CASE left({name}, {_TAG_LENGTH})
+                WHEN 'root-' THEN {untagged}
+                WHEN 'flat-' THEN concat_ws('/', {stem}, {own_name})
+                WHEN 'from-' THEN concat_ws('/', {stem}, {_batch_folders_sql("stored_path")}, {own_name})
+                ELSE stored_path END"""
         )
 
 
-def landed_path(path: Column) -> Column:
-    """Where in the zone the file delivered as ``path`` belongs."""
-    depth = F.regexp_count(path, F.lit("/"))
-    tag = F.when(depth == 0, "root").when(depth == 1, "flat").otherwise("from")
-    name = F.concat_ws("-", tag, F.when(depth > 0, _first_folder(path)), _file_name(path))
-    return F.concat_ws("/", F.nullif(table_name_of(path), F.lit("")), _batch_folders(path), name)
+def _landed_path() -> Column:
+    """Where in the zone the file delivered as ``file_path`` belongs."""
+    first_folder, own_name = _first_folder_sql("file_path"), _file_name_sql("file_path")
+    name = f"""CASE regexp_count(file_path, '/')
+        WHEN 0 THEN concat_ws('-', 'root', {own_name})
+        WHEN 1 THEN concat_ws('-', 'flat', {first_folder}, {own_name})
+        ELSE concat_ws('-', 'from', {first_folder}, {own_name}) END"""
+    table = f"nullif({table_name_sql('file_path')}, '')"
+    return F.expr(f"concat_ws('/', {table}, {_batch_folders_sql('file_path')}, {name})")
+
+
+def _as_listing(copies: DataFrame) -> DataFrame:
+    stored_path = "trim(LEADING '/' FROM landed_folder || '/' || landed_name) AS stored_path"
+    return copies.selectExpr(stored_path, "size_bytes", "timestamp(NULL) AS modified_at")
 
 
-def _first_folder(path: Column) -> Column:
-    return F.substring_index(path, "/", 1)
+def _first_folder_sql(path: str) -> str:
+    return f"substring_index({path}, '/', 1)"
 
 
-def _batch_folders(path: Column) -> Column:
-    between = F.regexp_extract(path, r"(?s)\A[^/]*/(.*)/", 1)
-    return F.when(between == "", DEFAULT_BATCH).otherwise(between)
+def _batch_folders_sql(path: str) -> str:
+    return rf"coalesce(nullif(regexp_extract({path}, r'(?s)\A[^/]*/(.*)/', 1), ''), '{DEFAULT_BATCH}')"
 
 
-def _file_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
+def _file_name_sql(path: str) -> str:
+    return f"substring_index({path}, '/', -1)"

@@ -1,106 +1,118 @@
-"""Records of CSV files that are too large for one task.
+"""Where to cut a CSV file that is too large for one task.
 
-Spark splits a text file into blocks of lines, but a line break may lie inside quotes, and a block
-alone can't tell whether it starts in them. So each block is summarized for both cases. Chaining a
-file's summaries tells each block how it really starts and how many records precede it. After that
-only the lines of multi-line records have to find each other.
+A line break may lie inside quotes, and a block of lines alone can't tell whether it starts in
+them. So each block is summarized for both cases. Chaining a file's summaries then tells each block
+how it really starts, where its first record begins and how many records precede it. Only these
+summaries are shuffled, never the text.
 
-A line break inside quotes comes back as LF, however it was written.
+A **piece** is the bytes from ``start`` to ``end`` of the file at ``stored_path``: whole records,
+from ``first_record_no`` on. ``header_end`` is where the file's first record ends; it is null if
+the piece is the whole file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+import codecs
+from collections.abc import Iterator
 
-from tallydock.functions.csv_text import ends_in_quotes, header_of
-from tallydock.operators.scaling import Lookup
-from tallydock.sources.csv_files import FILE_IDENTITY, identified
-from tallydock.workspace import materialize
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-_BLOCK = ["file_path", "block"]
+from tallydock.functions.csv_text import record_pattern, records_sql
+from tallydock.functions.names import sql_text
+from tallydock.sources.csv_files import ReadOptions
+from tallydock.storage import Folder, for_each_file
 
+_FILE = ["file_path", "stored_path"]
 
-def stitch_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into records whose fields are not yet split.
 
-    ``lines`` has ``file_path``, ``block`` (its offset), ``line_no`` (rising within it) and ``line``.
-    """
-    numbered = materialize(_number_records(lines))
-    single = numbered.where("is_whole").selectExpr("file_path", "record_no", "line AS raw_record")
-    in_order = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = (
-        numbered.where("NOT is_whole")
-        .groupBy("file_path", "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("raw_record"))
-    )
-    records = single.unionByName(joined)
-    headers = records.where("record_no = 0").select(
-        "file_path", header_of(F.col("raw_record")).alias("header")
+def uncut(files: DataFrame) -> DataFrame:
+    """Each listed file as a single piece."""
+    return files.selectExpr(
+        *_FILE, "0L AS start", "size_bytes AS end", "bigint(NULL) AS header_end", "0L AS first_record_no"
     )
-    headed = Lookup(headers, ["file_path"]).attach(records)
-    return identified(headed).select(*FILE_IDENTITY, "header", "record_no", "raw_record")
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the ``record_no`` that it is part of, and drop empty lines outside quotes."""
-    line = F.col("line")
-    in_block = Window.partitionBy(_BLOCK).orderBy("line_no")
-    effects = lines.withColumns(
-        {"from_outside": ends_in_quotes(line, False), "from_inside": ends_in_quotes(line, True)}
+def cut_between_records(files: DataFrame, folder: Folder, options: ReadOptions, tasks: int) -> DataFrame:
+    """Each listed file as pieces of about ``options.chunk_bytes``."""
+    blocks = _summarize(_read_blocks(files, folder, options.chunk_bytes, tasks), options.delimiters)
+    starts = _with_entry_state(blocks).selectExpr(
+        "*",
+        "IF(enters_in_quotes, records_from_inside, records_from_outside) AS records",
+        "IF(block = 0, 0, offset + IF(enters_in_quotes, first_end_from_inside, 0)) AS start",
     )
-    chained = _chain(effects, in_block)
-    entry = F.col("enters_in_quotes")
-    starts = F.count_if(_starts_record(entry)).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        chained.join(_block_entries(chained), _BLOCK)
-        .withColumn("record_no", F.col("records_before") + starts - 1)
-        .withColumn("is_whole", ~_open_before(entry) & ~_open_after(entry))
-        .where((line != "") | _open_before(entry))
-        .select(*_BLOCK, "line_no", "line", "record_no", "is_whole")
-    )
-
-
-def _block_entries(chained: DataFrame) -> DataFrame:
-    """One row per block: whether it ``enters_in_quotes``, and the ``records_before`` it."""
-    outside, inside = F.lit(False), F.lit(True)
-    blocks = chained.groupBy(_BLOCK).agg(
-        F.max_by(_open_after(outside), "line_no").alias("from_outside"),
-        F.max_by(_open_after(inside), "line_no").alias("from_inside"),
-        F.count_if(_starts_record(outside)).alias("starts_from_outside"),
-        F.count_if(_starts_record(inside)).alias("starts_from_inside"),
+    pieces = starts.where("records > 0 OR block = 0").withColumns(
+        {
+            "end": F.coalesce(F.lead("start").over(_in_file()), "size_bytes"),
+            "first_record_no": F.zeroifnull(F.sum("records").over(_earlier_blocks())),
+        }
     )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    entry = _open_before(outside)
-    starts = F.when(entry, F.col("starts_from_inside")).otherwise(F.col("starts_from_outside"))
-    earlier = F.sum(starts).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return _chain(blocks, in_file).select(
-        *_BLOCK, entry.alias("enters_in_quotes"), F.zeroifnull(earlier).alias("records_before")
+    # A first record that is alone in its block may run on, up to the end of its piece.
+    first_end = "IF(records = 1, end, offset + first_end_from_outside)"
+    header_end = F.expr(f"max(IF(first_record_no = 0 AND records > 0, {first_end}, 0))")
+    return pieces.withColumn("header_end", header_end.over(Window.partitionBy("stored_path"))).select(
+        *_FILE, "start", "end", "header_end", "first_record_no"
     )
 
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Summarize what all earlier steps (lines or blocks) do to the state "a quote is open".
+def _read_blocks(files: DataFrame, folder: Folder, block_bytes: int, tasks: int) -> DataFrame:
+    """The lines that start in each ``block`` of bytes, as ``text`` from ``offset`` on.
 
-    ``from_outside`` and ``from_inside`` are the state after a step for either state before it. A
-    step thus keeps the state, flips it, or resets it to a fixed value. The state at any point is
-    that of the last reset, flipped once for each flip since.
+    The text has one character per byte, so that its lengths are distances in the file.
     """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(earlier)
-    reset = F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)")
-    return steps.withColumn("flipped", flips % 2 == 1).withColumn(
-        "last_reset", F.last(reset, ignorenulls=True).over(earlier)
-    )
 
+    def read(file_path, stored_path, size, block) -> Iterator[tuple]:
+        start = folder.next_line_start(stored_path, block - 1) if block else 0
+        end = folder.next_line_start(stored_path, min(block + block_bytes, size) - 1)
+        content = b"".join(folder.read(stored_path, start, end))
+        content = content if block else content.removeprefix(codecs.BOM_UTF8)
+        yield file_path, stored_path, size, block, end - len(content), content
+
+    blocks = files.selectExpr(*_FILE, "size_bytes", f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS block")
+    schema = "file_path string, stored_path string, size_bytes bigint, block bigint, offset bigint, text binary"
+    contents = for_each_file(blocks.repartition(tasks, "stored_path", "block"), read, schema)
+    return contents.withColumn("text", F.decode("text", "ISO-8859-1"))
+
+
+def _summarize(blocks: DataFrame, delimiters: str) -> DataFrame:
+    """What each block holds if it is entered outside quotes, and if inside.
 
-def _open_before(entry: Column) -> Column:
-    return F.coalesce("last_reset", entry) != F.col("flipped")
+    That is the ``records`` that start in it, whether a quote is ``open`` at its end, and the
+    ``first_end`` of a record in it, line end included.
+    """
+    first_record = sql_text(rf"\A[\r\n]*+(?:{record_pattern(delimiters)})?+(?:\r\n|\r|\n)?")
+    for side, opening in (("outside", ""), ("inside", '"')):
+        text = f"{sql_text(opening)} || text"
+        # A line added at the end is a record of its own, unless an open quote swallows it.
+        probed = records_sql(rf"{text} || '\nx'", delimiters)
+        is_open = "element_at(probed, -1) != 'x'"
+        blocks = blocks.selectExpr("*", f"{probed} AS probed").selectExpr(
+            "* EXCEPT (probed)",
+            f"{is_open} AS open_from_{side}",
+            f"size(probed) - IF({is_open}, 0, 1) - {len(opening)} AS records_from_{side}",
+            f"length(regexp_extract({text}, {first_record}, 0)) - {len(opening)} AS first_end_from_{side}",
+        )
+    return blocks.drop("text")
+
+
+def _with_entry_state(blocks: DataFrame) -> DataFrame:
+    """Add whether each block ``enters_in_quotes``.
+
+    A block keeps the state "a quote is open", flips it, or resets it to a fixed value. So the state
+    at any point is that of the last reset, flipped once for each flip since.
+    """
+    flips = F.expr("count_if(open_from_outside AND NOT open_from_inside)").over(_earlier_blocks())
+    reset = F.expr("IF(open_from_outside = open_from_inside, open_from_outside != flipped, NULL)")
+    return (
+        blocks.withColumn("flipped", flips % 2 == 1)
+        .withColumn("last_reset", F.last(reset, ignorenulls=True).over(_earlier_blocks()))
+        .withColumn("enters_in_quotes", F.expr("coalesce(last_reset, false) != flipped"))
+    )
 
 
-def _open_after(entry: Column) -> Column:
-    return F.when(_open_before(entry), F.col("from_inside")).otherwise(F.col("from_outside"))
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("stored_path").orderBy("block")
 
 
-def _starts_record(entry: Column) -> Column:
-    return ~_open_before(entry) & (F.col("line") != "")
+def _earlier_blocks() -> WindowSpec:
+    return _in_file().rowsBetween(Window.unboundedPreceding, -1)

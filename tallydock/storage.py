@@ -1,8 +1,8 @@
 """Single files on shared storage, for the few things that Spark's readers and writers can't do.
 
-Those are byte-for-byte copies, digests, listings that include empty and hidden files, and the
-small JSON notes in which jobs record their progress. Everything here also runs inside tasks, so
-the module depends on nothing else in the package and travels with the task that uses it.
+Those are byte-for-byte copies, digests, byte ranges, listings that include empty and hidden files,
+and the small JSON notes in which jobs record their progress. Everything here also runs inside
+tasks, so the module depends on nothing else in the package and travels with the task that uses it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import cached_property
+from itertools import chain, starmap
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -28,7 +29,12 @@ from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_BYTES = 1 << 20
+READ_BYTES = 8 << 20
+LINE_SEARCH_BYTES = 16 << 10
+
+# A task hands its rows to Spark whenever they reach either of these.
+BATCH_ROWS = 4096
+BATCH_BYTES = 1 << 20
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -96,13 +102,24 @@ class Folder:
             if info.type in (fs.FileType.File, fs.FileType.Directory):
                 yield Entry(info.path[start:], info.is_file, info.size, info.mtime)
 
-    def read(self, relative: str, offset: int = 0) -> Iterator[bytes]:
-        """Yield a file's bytes in chunks, so that its size doesn't matter."""
+    def read(self, relative: str, start: int = 0, end: int | None = None, step: int = READ_BYTES) -> Iterator[bytes]:
+        """Yield a file's bytes from ``start`` to ``end``, some at a time, so that its size doesn't matter."""
         file_system, path = self._resolve(relative)
         with file_system.open_input_file(path) as stream:
-            stream.seek(offset)
-            while chunk := stream.read(CHUNK_BYTES):
-                yield chunk
+            end = stream.size() if end is None else end
+            if end > stream.size():
+                raise OSError(f"{relative} has shrunk since it was listed")
+            for offset in range(start, end, step):
+                yield stream.read_at(min(step, end - offset), offset)
+
+    def next_line_start(self, relative: str, offset: int) -> int:
+        """Where the line that holds the byte at ``offset`` is over, its LF, CRLF or CR included."""
+        carried = b""
+        for chunk in self.read(relative, offset, step=LINE_SEARCH_BYTES):
+            if ending := re.search(rb"\r?\n|\r(?=[^\n])", carried + chunk):
+                return offset - len(carried) + ending.end()
+            offset, carried = offset + len(chunk), chunk[-1:]
+        return offset
 
     def write(self, relative: str, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and rename, so that a lost task leaves no half-written file."""
@@ -137,31 +154,27 @@ def _inside(relative: str) -> str:
     return relative
 
 
-def for_each_file(
-    files: DataFrame,
-    action: Callable[..., Iterable[tuple]],
-    schema: str,
-    rows_per_batch: int = 4096,
-) -> DataFrame:
+def for_each_file(files: DataFrame, action: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``action`` on the executors with the values of each row, and gather the rows it yields.
 
     Tasks may be run again, so an action that writes must be repeatable.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[tuple] = []
-        for batch in batches:
-            for file in batch.to_pylist():
-                for row in action(*file.values()):
-                    pending.append(row)
-                    if len(pending) == rows_per_batch:
-                        yield as_batch(pending)
-                        pending = []
+        pending, pending_bytes = [], 0
+        arguments = (values for batch in batches for values in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for row in chain.from_iterable(starmap(action, arguments)):
+            pending.append(row)
+            pending_bytes += sum(len(value) for value in row if isinstance(value, bytes))
+            if len(pending) >= BATCH_ROWS or pending_bytes >= BATCH_BYTES:
+                yield as_batch(pending)
+                pending, pending_bytes = [], 0
         if pending:
             yield as_batch(pending)
 
-    return files.mapInArrow(run, schema)
+    return files.mapInArrow(run, fields)

@@ -1,4 +1,8 @@
-"""Follow the landing zone, and handle each file once however often the job is restarted."""
+"""Follow the landing zone, and handle each file once however often the job is restarted.
+
+The stream's checkpoint remembers which files it has taken. Each micro-batch reads its new files
+just as a batch job would, so that a large one is shared among tasks and many small ones are pooled.
+"""
 
 from __future__ import annotations
 
@@ -6,24 +10,19 @@ from collections.abc import Callable
 
 from pyspark.sql import functions as F
 
-from tallydock.operators.csv_scan import check_by_position
+from tallydock.operators.csv_scan import judge_by_position
 from tallydock.operators.inference import column_evidence, merge_evidence
-from tallydock.sinks.warehouse import Warehouse, rejects_of
-from tallydock.sources.csv_files import identified, split_texts, with_fields
-from tallydock.sources.drop_folder import SCAN_OPTIONS, needs_fetching
+from tallydock.plans.load import stage_judged
+from tallydock.session import session_defaults
+from tallydock.sinks.warehouse import Warehouse
+from tallydock.sources.drop_folder import OPEN_COST_BYTES
 from tallydock.sources.landing import LandingZone
-from tallydock.sources.large_files import stitch_lines
 from tallydock.streaming.progress import MicroBatch, accumulate, drain
 from tallydock.tables import TableSpec
-from tallydock.workspace import materialize
 
 SCHEMA_REGISTER = "schema_register"
 FILES_PER_BATCH = 100_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark ignores files older than this. One that is moved in keeps its old time, and must not be lost.
-_MAX_FILE_AGE = "36500d"
-
 
 def load_incremental(
     landing: LandingZone, warehouse: Warehouse, table: TableSpec, files_per_batch: int = FILES_PER_BATCH
@@ -31,9 +30,9 @@ def load_incremental(
     """Append the table's newly landed files, with each row's ``file_path`` and ``run_no``."""
 
     def append(batch: MicroBatch) -> None:
-        accepted, rejected = check_by_position(batch.rows, table)
-        for name, rows in ((rejects_of(table.name), rejected), (table.name, accepted)):
-            warehouse.append(name, rows.withColumn("run_no", F.lit(batch.run_no)), batch.load_id)
+        if not warehouse.has_load(table.name, batch.load_id):
+            judged = judge_by_position(batch.rows, table).withColumn("run_no", F.lit(batch.run_no))
+            warehouse.publish_appended(stage_judged(warehouse, table, judged, ["file_path", "run_no"]), batch.load_id)
 
     _follow(landing, table.name, warehouse, f"load_{table.name}", append, files_per_batch)
 
@@ -59,29 +58,15 @@ def _follow(
     handle: Callable[[MicroBatch], None],
     files_per_batch: int,
 ) -> None:
-    """Hand ``handle`` the records of the new files of one table, or of all tables.
-
-    Ordinary files are cut into records within the stream. A file that the source can't read whole
-    passes through as a single row with its ``stored_path``, and is read in the micro-batch.
-    """
-    files = landing.files()
-    watched = (files.folder / table if table else files.folder).create()
-    source = files.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    source = source.options(**SCAN_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
-    arrivals = files.located(source.load(watched.pattern))
-    hidden = identified(landing.hidden_arrivals(), [table] if table else [])
-    deferred = arrivals.where(files.is_large() | needs_fetching()).select(hidden.columns).union(hidden)
-    stream = split_texts(files.ordinary_texts(arrivals)).unionByName(deferred, allowMissingColumns=True)
-
-    def on_batch(batch: MicroBatch) -> None:
-        rows = materialize(batch.rows)
-        records = rows.where("stored_path IS NULL").drop("stored_path", "size_bytes")
-        unread = rows.where("stored_path IS NOT NULL")
-        if not unread.isEmpty():
-            records = records.unionByName(split_texts(files.fetch_texts(unread.where(needs_fetching()))))
-            large = [row[0] for row in unread.where(files.is_large()).select("stored_path").collect()]
-            if large:
-                records = records.unionByName(stitch_lines(files.large_file_lines(paths=large)))
-        handle(batch._replace(rows=with_fields(records)))
-
-    drain(stream, warehouse, job, on_batch)
+    """Hand ``handle`` the records of the new files of one table, or of all tables."""
+
+    def read_files(batch: MicroBatch) -> None:
+        handle(batch._replace(rows=landing.files(batch.rows).records()))
+
+    # Left alone, Spark would spend a task on looking up each new file, and on every 32 that it scans.
+    many_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(landing.spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+    }
+    with session_defaults(landing.spark, many_small_files):
+        drain(landing.arrivals(table, files_per_batch), warehouse, job, read_files)

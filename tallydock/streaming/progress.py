@@ -61,7 +61,7 @@ def accumulate(
     load_id: str,
 ) -> None:
     """Fold a micro-batch's totals into a stored summary, unless this batch is already in it."""
-    if warehouse.load_id(name) == load_id:
+    if warehouse.has_load(name, load_id):
         return
     both = batch_totals.unionByName(warehouse.read(name)) if warehouse.exists(name) else batch_totals
     warehouse.replace(name, combine(both), load_id=load_id)

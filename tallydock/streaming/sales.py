@@ -14,16 +14,12 @@ from tallydock.functions.values import DATE, currency_code
 from tallydock.operators.sales import SalesDimensions, with_revenue
 from tallydock.operators.scaling import greatest_per_key
 from tallydock.operators.validation import REASONS, validate_rows, with_declared_types, with_reasons
-from tallydock.plans.incremental import RECORD_VERSION, merge_rows
-from tallydock.session import run_together, session_setting
+from tallydock.plans.incremental import merge_rows
+from tallydock.session import run_for_effect, run_together, session_defaults
 from tallydock.sinks.warehouse import Warehouse, rejects_of
 from tallydock.storage import Folder
 from tallydock.streaming.progress import MicroBatch, accumulate, drain
-from tallydock.tables import BATCH, SALE_KEY, SALES, SALES_COLUMNS, SALES_WITH_IDS, TableSpec
-
-RAW_RECORD = ", ".join(
-    ["record_id bigint", "received_at timestamp_ntz", *(f"{name} string" for name in (*SALES_COLUMNS, BATCH))]
-)
+from tallydock.tables import RAW_RECORD, RECORD_VERSION, SALE_KEY, SALES, SALES_COLUMNS, SALES_WITH_IDS, TableSpec
 
 ACCEPTED_SALES = "accepted_sales"
 HOURLY_INTAKE = "hourly_intake"
@@ -99,10 +95,9 @@ def drop_resent_records(records: DataFrame, warehouse: Warehouse) -> None:
     def append(batch: MicroBatch) -> None:
         if not warehouse.append(FIRST_SEEN_RECORDS, batch.rows, batch.load_id):
             # The rows of a replayed batch are stored already, but its state is saved only if it runs.
-            batch.rows.write.format("noop").mode("append").save()
+            run_for_effect(batch.rows)
 
-    spark = records.sparkSession
-    with session_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, None) or _ROCKSDB):
+    with session_defaults(records.sparkSession, {_STATE_STORE: _ROCKSDB}):
         drain(digested.dropDuplicates(["digest"]).drop("digest"), warehouse, "drop_resent_records", append)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from tallydock.functions.values import DATE, ID, INTEGER, NUMBER, TEXT, ValueFormat
+from tallydock.functions.names import repeated
+from tallydock.functions.values import DATE, FORMATS, ID, INTEGER, NUMBER, TEXT, ValueFormat
 
 # The column that names the folder in which a row was delivered. Greater text is later.
 BATCH = "partition_0"
@@ -26,14 +27,42 @@ class Field:
     alias: str | None = None
     required: bool = False
 
+    @classmethod
+    def from_dict(cls, column: Mapping) -> Field:
+        """A field from its attributes, with ``format`` given by name."""
+        form = column.get("format", TEXT.name)
+        if form not in FORMATS:
+            raise ValueError(f"Column {column['name']!r} has the format {form!r}; choose among {list(FORMATS)}")
+        return cls(**{**column, "name": column["name"].lower(), "format": FORMATS[form]})
+
+    def as_dict(self) -> dict:
+        return {**vars(self), "format": self.format.name}
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table. Unless ``headed``, its files are read by position, first record included."""
+    """A declared table.
+
+    Unless ``headed``, its files are read by position, first record included. A cleaned load takes
+    the records whose first field is ``total_label`` for totals, and stores them apart.
+    """
 
     name: str
     fields: tuple[Field, ...]
     headed: bool = True
+    total_label: str | None = None
+
+    def __post_init__(self):
+        if doubled := repeated(self.column_names):
+            raise ValueError(f"{self.name} declares the columns {doubled} twice")
+
+    @classmethod
+    def from_dict(cls, table: Mapping) -> TableSpec:
+        """A table from its attributes, as in a JSON file of declarations."""
+        return cls(**{**table, "fields": tuple(map(Field.from_dict, table["fields"]))})
+
+    def as_dict(self) -> dict:
+        return {**vars(self), "fields": [field.as_dict() for field in self.fields]}
 
     @property
     def column_names(self) -> list[str]:
@@ -43,6 +72,11 @@ class TableSpec:
     def plain_names(self) -> list[str]:
         return [field.alias or field.name for field in self.fields]
 
+    @property
+    def plain_schema(self) -> str:
+        """The columns under their plain names, as DDL."""
+        return ", ".join(f"{field.alias or field.name} {field.format.sql_type}" for field in self.fields)
+
     def with_batch(self) -> TableSpec:
         """The table as the warehouse stores it, with the batch as its last column."""
         return replace(self, fields=(*self.fields, Field(BATCH)))
@@ -133,17 +167,21 @@ SALE_KEY = ("sales_order_id", "serial")
 PRODUCT_HIERARCHY = ("category", "subcategory", "product_family", "key_product")
 SALES_WITH_IDS = SALES.with_formats({"country_id": ID, "customer_id": ID})
 
+# A sales record that is split into fields but not yet typed, numbered on receipt.
+RAW_RECORD = ", ".join(
+    ["record_id bigint", "received_at timestamp_ntz", *(f"{name} string" for name in (*SALES_COLUMNS, BATCH))]
+)
+# Of two records of one sale, the one that is greater in these columns is the newer.
+RECORD_VERSION = ("received_at", "record_id")
+
 # The plain load copies files as they are, in this order.
 DECLARED_TABLES = (COSTS, COUNTRIES, CUSTOMERS, RATES, SALES)
 
 # The cleaned load gives the same tables real headers, integer keys and real dates.
 CLEANED_TABLES = (
-    COSTS.with_formats({COST_LABEL.name: DATE}),
+    replace(COSTS.with_formats({COST_LABEL.name: DATE}), total_label=COST_TOTAL_LABEL),
     COUNTRIES.with_header(["id", "city", "country", "sales_channel"]).with_formats({"id": ID}),
     CUSTOMERS.with_header(["id", "customer_name"]).with_formats({"id": ID}),
     RATES.with_formats({"date": DATE}),
     SALES_WITH_IDS.with_formats({"sales_date": DATE}),
 )
-
-# For tables that embed total rows, the first field of such a row.
-TOTAL_LABELS = {COSTS.name: COST_TOTAL_LABEL}
