@@ -13,8 +13,10 @@ DEFAULT_BATCH = "data"
 
 
 def quoted(*parts: str) -> str:
-    """A possibly qualified identifier, safe for names such as ``db.r5.large($)``."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    """A possibly qualified identifier for SQL text, safe for names such as ``db.r5.large($)``."""
+    identifier = ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    # Names come from files, and Spark would expand one like ${env:HOME} even between backticks.
+    return f"IDENTIFIER({sql_text(identifier)})" if "${" in identifier else identifier
 
 
 def sql_text(value: str) -> str:

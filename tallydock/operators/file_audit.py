@@ -1,13 +1,16 @@
-"""Reports on delivered files, to be read before anything is loaded."""
+"""Reports on delivered files: what they hold, and what their senders should fix."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions import csv_text
 from tallydock.functions.names import folder_below_table_sql, source_stem_sql, sql_text
 from tallydock.operators.scaling import with_group_totals
+from tallydock.operators.validation import REASONS
 from tallydock.sources.csv_files import data_record_count
 from tallydock.tables import BATCH
 from tallydock.workspace import materialize
@@ -42,24 +45,34 @@ def partition_sizes(chunks: DataFrame) -> DataFrame:
     )
 
 
-def source_counts(chunks: DataFrame) -> DataFrame:
-    """Each file's lines and records, and the blank lines and quoted breaks that set them apart."""
+def line_census(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``files`` and ``headers`` of each group of chunks, and what its ``lines`` are.
+
+    A line starts one of the ``records``, follows one of the ``quoted_breaks``, or is one of the
+    ``blank_lines``.
+    """
     counts = (
         chunks.withColumn("joined", F.array_join("raw_records", ","))
-        .groupBy("file_path", "table_name")
+        .groupBy(*keys)
         .agg(
-            F.sum("lines").alias("lines"),
-            F.sum(F.size("raw_records")).alias("records"),
-            F.expr(f"sum({csv_text.line_ends_sql('joined')}) AS quoted_breaks"),
+            F.expr("count_if(starts_file) AS files"),
+            F.expr("count_if(first_record_no = 0 AND size(raw_records) > 0) AS headers"),
+            F.expr("sum(lines) AS lines"),
+            F.expr("sum(size(raw_records)) AS records"),
+            F.expr(f"sum(greatest({csv_text.lines_sql('joined')} - 1, 0)) AS quoted_breaks"),
         )
     )
-    return counts.selectExpr(
+    return counts.selectExpr("*", "lines - records - quoted_breaks AS blank_lines")
+
+
+def source_counts(chunks: DataFrame) -> DataFrame:
+    """Each file's lines and records, and the blank lines and quoted breaks that set them apart."""
+    return line_census(chunks, ["file_path", "table_name"]).selectExpr(
         "file_path",
         "table_name",
         "lines - 1 AS lines_less_header",
-        "greatest(records - 1, 0) AS data_records",
-        # A quote that is never closed swallows the file's last line end too.
-        "greatest(lines - records - quoted_breaks, 0) AS blank_lines",
+        "records - headers AS data_records",
+        "blank_lines",
         "quoted_breaks",
     )
 
@@ -90,6 +103,24 @@ def ragged_records(records: DataFrame) -> DataFrame:
     )
 
 
+def summarize_rejects(rejects: DataFrame) -> DataFrame:
+    """For each ``table_name`` and reason, the rejected records, their files, and where to find the first.
+
+    A record with several faulty values counts under each of its reasons.
+    """
+    per_file = (
+        rejects.withColumn("reason", F.explode(F.split(REASONS, ",")))
+        .groupBy("table_name", "reason", "file_path")
+        .agg(F.count("*").alias("records"), F.min("record_no").alias("record_no"))
+    )
+    return per_file.groupBy("table_name", "reason").agg(
+        F.sum("records").alias("records"),
+        F.count("*").alias("files"),
+        F.min("file_path").alias("first_file"),
+        F.min_by("record_no", "file_path").alias("first_record_no"),
+    )
+
+
 def redelivered_files(digests: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each file, the earliest file of its table with the same bytes, and the rows it would double.
 

@@ -13,6 +13,8 @@ from tallydock.tables import PRODUCT_HIERARCHY
 from tallydock.workspace import materialize
 
 PRICE_FACTORS = (*PRODUCT_HIERARCHY, "grade", "sold_currency")
+# Medians are taken of prices rounded to steps of about this share, so a task keeps few of them.
+PRICE_STEP = 0.02
 MAX_PRICE_FEATURES = 1 << 22
 PRICE_SHRINKAGE = 1e-4
 PRICE_FIT_ITERATIONS = 25
@@ -30,14 +32,15 @@ def estimate_prices(sales: DataFrame, records: DataFrame) -> DataFrame:
     and keeps mistyped prices out of it.
     """
     factors = {f"_{name}": folded(name) for name in PRICE_FACTORS}
-    cells = materialize(
+    histograms = (
         sales.where("price_sold_per_device > 0")
-        .withColumns(factors)
+        .groupBy(*PRICE_FACTORS, F.expr(f"rint(ln(price_sold_per_device) / {PRICE_STEP}D) * {PRICE_STEP}D AS _step"))
+        .agg(F.count("*").alias("_sales"))
+    )
+    cells = materialize(
+        histograms.withColumns(factors)
         .groupBy(*factors)
-        .agg(
-            F.percentile_approx(F.log("price_sold_per_device"), 0.5, 100).alias("_log_price"),
-            F.count("*").alias("_sales"),
-        )
+        .agg(F.expr("percentile(_step, 0.5, _sales) AS _log_price"), F.sum("_sales").alias("_sales"))
     )
     cell_count, *levels = cells.agg(F.count("*"), *map(F.approx_count_distinct, factors)).first()
     if cell_count == 0:
@@ -104,9 +107,12 @@ def fill_categories(sales: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _clues() -> Column:
-    """A description's words and pairs of words, and the empty clue, which every description has."""
+    """A description's words and pairs of words, and the empty clue, which every description has.
+
+    A number counts only as part of a pair: alone it could be a model, a size or a length.
+    """
     text = F.lower("description")
-    word, gap = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++"
-    words = F.regexp_extract_all(text, F.lit(word), 0)
-    pairs = F.regexp_extract_all(text, F.lit(f"(?=({word}{gap}{word})|){word}"), 1)
+    token, gap = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++"
+    words = F.regexp_extract_all(text, F.lit(rf"\p{{N}}++(?!\p{{L}})|({token})"), 1)
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=({token}{gap}{token})|){token}"), 1)
     return F.array_distinct(F.concat(words, pairs, F.array(F.lit(""))))

@@ -173,3 +173,15 @@ def derive_column_definitions(rows: DataFrame, declared_widths: Mapping[str, int
         "int(max_bytes) AS max_bytes",
         "bigint(over_width_rows) AS over_width_rows",
     )
+
+
+def create_statements(definitions: DataFrame) -> DataFrame:
+    """One standard SQL ``CREATE TABLE`` ``statement`` per ``table_name`` of stacked column definitions."""
+
+    def identifier(name: str) -> str:
+        return f"""'"' || replace({name}, '"', '""') || '"'"""
+
+    column = f"struct(column_no, {identifier('column_name')} || ' ' || sql_type AS definition)"
+    columns = f"array_join(sort_array(collect_list({column})).definition, ', ')"
+    statement = f"'CREATE TABLE ' || {identifier('table_name')} || ' (' || {columns} || ')' AS statement"
+    return definitions.groupBy("table_name").agg(F.expr(statement))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import quoted, sql_text
 from tallydock.operators.csv_scan import as_columns, fields_by_name, locate_names
 from tallydock.operators.headers import offending_names_sql
 from tallydock.operators.profiling import value_counts
@@ -15,14 +14,12 @@ from tallydock.sources.csv_files import records_in
 from tallydock.tables import TableSpec
 from tallydock.workspace import materialize
 
+# The shape of "TYR-28749" is "A-99999": its digits, and its runs of capital and of other letters.
+_SHAPE = r"""regexp_replace(regexp_replace(regexp_replace(
+    value, '[0-8]', '9'), r'\p{Lu}+', 'A'), r'[\p{Ll}\p{Lo}]+', 'a')"""
 # What a value is recognized by, as SQL over `value`, and how much each trait counts.
-# The shape of "TYR-28749" is "A-99999".
-TRAITS = {
-    "shape": (r"regexp_replace(regexp_replace(translate(value, '012345678', '999999999'), r'\p{Lu}+', 'A'), r'[\p{Ll}\p{Lo}]+', 'a')", 0.5),
-    "start": ("left(value, 2)", 0.25),
-    "whole": ("value", 0.25),
-}
-# A trait on less of a column's values than this says nothing about the column.
+TRAITS = {"shape": (_SHAPE, 0.5), "start": ("left(value, 2)", 0.25), "whole": ("value", 0.25)}
+# A trait on less of the loaded rows than this says nothing about the column.
 MIN_TRAIT_SHARE = 1e-4
 
 MIN_RESEMBLANCE = 0.25
@@ -32,23 +29,26 @@ SAME_PLACE_BONUS = 0.15
 _RECORD = ["file_path", "record_no"]
 
 
-def _with_traits(cells: DataFrame) -> DataFrame:
+def _with_traits(cells: DataFrame, *more: str) -> DataFrame:
     """One row per non-null ``value`` and trait, with the ``trait`` hashed and its ``weight``."""
-    traits = ", ".join(f"xxhash64('{name}', {sql}), {weight}D" for name, (sql, weight) in TRAITS.items())
-    return cells.where("value IS NOT NULL").selectExpr("*", f"stack({len(TRAITS)}, {traits}) AS (trait, weight)")
+    traits = [*(f"xxhash64('{name}', {sql}), {weight}D" for name, (sql, weight) in TRAITS.items()), *more]
+    stacked = f"stack({len(traits)}, {', '.join(traits)}) AS (trait, weight)"
+    return cells.where("value IS NOT NULL").selectExpr("*", stacked)
 
 
 def column_traits(loaded: DataFrame, table: TableSpec) -> Lookup:
     """For each ``trait``, its ``shares``: a map from column name to the share of values that have it."""
-    names = table.column_names
-    filled = loaded.selectExpr(*(f"count({quoted(name)})" for name in names)).first()
-    totals = ", ".join(f"{sql_text(name)}, {count}L" for name, count in zip(names, filled, strict=True))
-    shares = (
-        _with_traits(value_counts(loaded, names))
+    values = value_counts(loaded, table.column_names).where("value IS NOT NULL")
+    # The null trait is one that every value has, so its count is the column's.
+    counts = (
+        _with_traits(values, "NULL, 0D")
         .groupBy("trait", "column_name")
-        .agg(F.expr(f"sum(occurrences) / map({totals})[column_name] AS share"))
-        .where(F.col("share") >= MIN_TRAIT_SHARE)
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .where(F.col("occurrences") >= loaded.count() * MIN_TRAIT_SHARE)
     )
+    # That threshold leaves a column a fixed number of traits at most, however large the table.
+    share = F.col("occurrences") / F.max("occurrences").over(Window.partitionBy("column_name"))
+    shares = counts.withColumn("share", share).where("trait IS NOT NULL")
     by_column = F.map_from_entries(F.collect_list(F.struct("column_name", "share")))
     return Lookup(shares.groupBy("trait").agg(by_column.alias("shares")), ["trait"])
 
@@ -202,7 +202,8 @@ def _realignments(ragged: DataFrame) -> DataFrame:
     return (
         ragged.withColumn("surplus", F.expr("size(fields) - size(header)"))
         .selectExpr("*", "explode(IF(surplus < 0, array('padded'), array('joined', 'dropped'))) AS repair")
-        .selectExpr("*", "explode(sequence(1, least(size(fields), size(header)) + int(repair != 'joined'))) AS at_field")
+        .withColumn("last_place", F.expr("least(size(fields), size(header)) + int(repair != 'joined')"))
+        .selectExpr("*", "explode(sequence(1, last_place)) AS at_field")
         .select(*_RECORD, "header", "repair", "at_field", repaired.alias("fields"))
     )
 

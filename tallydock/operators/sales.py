@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +12,26 @@ from tallydock.functions.values import DATE
 from tallydock.operators.currency import UsdRates
 from tallydock.operators.dimensions import LOCATION_COLUMNS, current_locations, customer_dimension
 from tallydock.operators.scaling import Lookup, top_per_group
+from tallydock.session import run_together
 from tallydock.tables import BATCH, PRODUCT_HIERARCHY, SALE_KEY
 
 
+@dataclass(frozen=True)
 class SalesDimensions:
-    """The loaded customer, location and rate tables. Each is prepared once, when first needed."""
-
-    def __init__(self, customers: DataFrame, countries: DataFrame, rates: DataFrame):
-        self._customers, self._countries, self._rates = customers, countries, rates
-
-    @cached_property
-    def customers(self) -> Lookup:
-        names = customer_dimension(self._customers).select("customer_id", "customer_name")
-        return Lookup(names, ["customer_id"])
-
-    @cached_property
-    def locations(self) -> Lookup:
-        return Lookup(current_locations(self._countries), ["country_id"])
-
-    @cached_property
-    def usd(self) -> UsdRates:
-        return UsdRates(self._rates)
+    """What sales are joined to, each reduced to one row per key and measured."""
+
+    usd: UsdRates
+    locations: Lookup
+    customers: Lookup | None = None
+
+    @classmethod
+    def prepare(cls, rates: DataFrame, countries: DataFrame, customers: DataFrame | None = None) -> SalesDimensions:
+        """From the loaded tables. ``customers``, the only large one, is for jobs that need their names."""
+        steps = [partial(UsdRates, rates), partial(Lookup, current_locations(countries), ["country_id"])]
+        if customers is not None:
+            names = customer_dimension(customers).select("customer_id", "customer_name")
+            steps.append(partial(Lookup, names, ["customer_id"]))
+        return cls(*run_together(rates.sparkSession, steps))
 
 
 def with_revenue(sales: DataFrame, usd: UsdRates) -> DataFrame:

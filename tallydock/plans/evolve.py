@@ -45,7 +45,8 @@ def append_delivery(warehouse: Warehouse, name: str, files: CsvFiles, required_c
         [(c.column_name, storable_name(c.column_name), c.files, c.first_batch) for c in columns],
         "column_name string, stored_as string, files bigint, first_batch string",
     )
-    warehouse.publish_appended(warehouse.stage_all({sightings_of(name): sightings.coalesce(1), name: rows}), delivery_id)
+    staged = warehouse.stage_all({sightings_of(name): sightings.coalesce(1), name: rows})
+    warehouse.publish_appended(staged, delivery_id)
 
 
 def column_history(warehouse: Warehouse, name: str) -> DataFrame:

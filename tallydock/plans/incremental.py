@@ -6,6 +6,7 @@ Each job publishes all of its changes at once, so a failure leaves the old table
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 from tallydock.operators.reconcile import reconcile_batches
 from tallydock.operators.scaling import Lookup, greatest_per_key
 from tallydock.operators.validation import conform_schema, validate_rows
+from tallydock.session import run_together
 from tallydock.sinks.warehouse import Warehouse, part_name_sql, rejects_of
 from tallydock.tables import BATCH, RECORD_VERSION, SALE_KEY, SALES, SALES_WITH_IDS, TableSpec
 from tallydock.workspace import materialize
 
+UNUSABLE_RECORDS = rejects_of("sales_staging")
+
 
 def store_by_batch(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Store ``rows`` with one folder per batch. A batch too large for one task is split."""
-    warehouse.replace(name, rows.hint("rebalance", BATCH), split_by=BATCH)
+    """Store ``rows`` with one folder per batch."""
+    warehouse.replace(name, _by_batch(rows), split_by=BATCH)
 
 
 def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataFrame) -> DataFrame:
@@ -36,10 +40,17 @@ def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataF
         " WHEN 'match' THEN 'kept' ELSE 'replaced' END AS outcome"
     )
     comparison = reconcile_batches(accepted, warehouse.read(table.name))
-    outcomes = materialize(comparison.selectExpr(BATCH, outcome, "target_rows AS rows_before"))
-    changed = outcomes.where("outcome != 'kept'").select(BATCH)
-    warehouse.replace(rejects_of(table.name), rejected)
-    _rewrite(warehouse, table.name, _parts_of(changed), Lookup(changed, [BATCH]).attach(accepted, "semi"))
+    outcomes, rejects = run_together(
+        warehouse.spark,
+        [
+            partial(materialize, comparison.selectExpr(BATCH, outcome, "target_rows AS rows_before")),
+            partial(warehouse.stage, rejects_of(table.name), rejected),
+        ],
+    )
+    if parts := _parts_of(outcomes.where("outcome != 'kept'")):
+        changed = accepted.where(F.col(BATCH).isin(list(parts)))
+        warehouse.replace_parts(table.name, parts.values(), _by_batch(changed))
+    warehouse.publish([rejects])
     after = warehouse.read(table.name).groupBy(BATCH).agg(F.count("*").alias("rows_after"))
     return outcomes.join(after, BATCH, "left").fillna({"rows_after": 0})
 
@@ -50,9 +61,12 @@ def upsert_sales(warehouse: Warehouse, records: DataFrame) -> None:
     Records without a key, or with a value that doesn't fit, go to ``sales_staging_rejects``.
     """
     usable, unusable = validate_rows(records, SALES_WITH_IDS.requiring(SALE_KEY))
-    warehouse.replace(rejects_of("sales_staging"), unusable)
     winners = greatest_per_key(usable, SALE_KEY, RECORD_VERSION).drop(*RECORD_VERSION)
-    merge_rows(warehouse, SALES.name, winners, SALE_KEY)
+    writes = [
+        partial(warehouse.replace, UNUSABLE_RECORDS, unusable),
+        partial(merge_rows, warehouse, SALES.name, winners, SALE_KEY),
+    ]
+    run_together(warehouse.spark, writes)
 
 
 def merge_rows(
@@ -71,10 +85,20 @@ def merge_rows(
     changed_keys = Lookup(changes.select(*key), key)
     matches = changed_keys.attach(warehouse.read(name).select(*key, BATCH), "semi")
     parts = _parts_of(matches.select(BATCH).union(changes.select(BATCH)))
-    touched = warehouse.read(name, parts)
+    if not parts:
+        return
+    touched = warehouse.read(name, parts.values())
     if version:
         changes = greatest_per_key(changes.unionByName(changed_keys.attach(touched, "semi")), key, version)
-    _rewrite(warehouse, name, parts, changed_keys.attach(touched, "anti").unionByName(changes))
+    kept = changed_keys.attach(touched, "anti")
+    # After a broadcast join the kept rows still lie by batch, and go back to storage without a shuffle.
+    rows = kept.unionByName(_by_batch(changes)) if changed_keys.is_small else _by_batch(kept.unionByName(changes))
+    warehouse.replace_parts(name, parts.values(), rows)
+
+
+def _by_batch(rows: DataFrame) -> DataFrame:
+    """Gather the rows of each batch for writing. A batch too large for one task is split."""
+    return rows.hint("rebalance", BATCH)
 
 
 def _ensure_stored_by_batch(warehouse: Warehouse, name: str) -> None:
@@ -83,10 +107,6 @@ def _ensure_stored_by_batch(warehouse: Warehouse, name: str) -> None:
         store_by_batch(warehouse, name, warehouse.read(name))
 
 
-def _parts_of(batches: DataFrame) -> list[str]:
-    return [row[0] for row in batches.distinct().selectExpr(part_name_sql(BATCH)).collect()]
-
-
-def _rewrite(warehouse: Warehouse, name: str, parts: Sequence[str], rows: DataFrame) -> None:
-    if parts:
-        warehouse.replace_parts(name, parts, rows.hint("rebalance", BATCH))
+def _parts_of(rows: DataFrame) -> dict[str, str]:
+    """The batches among ``rows``, each with the name of its part of a stored table."""
+    return dict(rows.select(BATCH).distinct().selectExpr(BATCH, part_name_sql(BATCH)).collect())

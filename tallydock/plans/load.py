@@ -5,20 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import sql_text
-from tallydock.operators.csv_scan import REJECT_COLUMNS, judge_by_name
+from tallydock.operators.csv_scan import REJECT_COLUMNS, judge_by_name, judge_by_position
 from tallydock.operators.headers import refused_files
 from tallydock.operators.reconcile import count_rows
 from tallydock.operators.validation import REASONS, Checked, conform_schema
-from tallydock.session import results_in_order, run_together, session_defaults
+from tallydock.session import literal_rows, results_in_order, run_together, session_defaults
 from tallydock.sinks.sql_database import SqlDatabase
 from tallydock.sinks.warehouse import TableFiles, Warehouse, rejects_of
-from tallydock.sources.catalog import catalog_scan, catalog_table_names
+from tallydock.sources.catalog import Catalog, catalog_scan, catalog_table_names
 from tallydock.sources.csv_files import CsvFiles
 from tallydock.tables import BATCH, DECLARED_TABLES, TableSpec
 
@@ -31,13 +30,6 @@ LOADED, SKIPPED, MISSING_SOURCE = "loaded", "skipped", "missing_source"
 _WIDE_ROWS = {"spark.sql.codegen.wholeStage": "false"}
 
 
-class DatabaseLoad(NamedTuple):
-    table_name: str
-    source_rows: int
-    rejected_rows: int
-    target_rows: int
-
-
 def refusals_of(table: str) -> str:
     """The table that lists the files that couldn't be matched to the columns of ``table``."""
     return f"{table}_refused_files"
@@ -73,6 +65,23 @@ def replace_table(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> No
     warehouse.publish(_stage_conformed(warehouse, table, rows))
 
 
+def load_files(files: CsvFiles | Catalog, warehouse: Warehouse, tables: Sequence[TableSpec]) -> None:
+    """Rebuild declared tables from the records of their files. None changes unless all could be written."""
+    judged = {table: judge_by_position(files.records(table.name), table) for table in tables}
+    writes = [partial(stage_judged, warehouse, table, records) for table, records in judged.items()]
+    warehouse.publish(stage_together(warehouse, writes))
+
+
+def count_loaded_rows(warehouse: Warehouse, loaded: Sequence[str], listed: Sequence[str] = ()) -> DataFrame:
+    """The ``target_rows`` and ``rejected_rows`` of the ``loaded`` tables; null for those merely ``listed``."""
+    return count_rows(
+        warehouse.spark,
+        listed,
+        target_rows={name: warehouse.read(name) for name in loaded},
+        rejected_rows={name: warehouse.read(rejects_of(name)) for name in loaded},
+    )
+
+
 def load_files_by_name(files: CsvFiles, warehouse: Warehouse, table: TableSpec) -> None:
     """Rebuild one declared table from files that may reorder, capitalize or omit its columns."""
     judged = judge_by_name(files.chunks(table.name), table)
@@ -125,11 +134,13 @@ def load_sql_database(
     target: SqlDatabase,
     quarantine: Warehouse,
     tables: Sequence[TableSpec] = DECLARED_TABLES,
-) -> list[DatabaseLoad]:
+) -> DataFrame:
     """Drop, recreate and fill each declared table in ``target`` from the catalog ``database``.
 
     A database aborts a load at the first overlong value, when the old table is already gone. So
     every table is checked, and its rejects are stored in ``quarantine``, before any is dropped.
+
+    Returns each table's ``source_rows``, ``rejected_rows`` and, as the database counts, ``target_rows``.
     """
     sources = {table.name: catalog_scan(target.spark, database, table.name) for table in tables}
     checked = {table.name: conform_schema(sources[table.name], table.with_batch()) for table in tables}
@@ -140,8 +151,9 @@ def load_sql_database(
     for table in tables:
         rows = counts[table.name]
         target_rows = target.replace(table.with_batch(), checked[table.name].accepted, rows.source - rows.rejected)
-        report.append(DatabaseLoad(table.name, rows.source, rows.rejected, target_rows))
-    return report
+        report.append((table.name, rows.source, rows.rejected, target_rows))
+    schema = "table_name string, source_rows bigint, rejected_rows bigint, target_rows bigint"
+    return literal_rows(target.spark, report, schema)
 
 
 def _stage_conformed(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> list[TableFiles]:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from tallydock.functions.names import quoted
 from tallydock.operators import cleaning, costs, currency, dimensions
 from tallydock.operators.sales import SalesDimensions, sales_fact
+from tallydock.session import run_together
 from tallydock.sinks.warehouse import Warehouse, rejects_of
 from tallydock.tables import COSTS, COUNTRIES, CUSTOMERS, RATES, SALES, TableSpec
 
@@ -55,17 +59,27 @@ def build_cost_tables(warehouse: Warehouse, bills: DataFrame) -> DataFrame:
     return costs.check_column_totals(warehouse.read("cost_detail").union(warehouse.read("cost_totals")))
 
 
+def loaded_table(warehouse: Warehouse, table: TableSpec) -> DataFrame:
+    """A table of a plain load, with its declared columns under their plain names."""
+    stored = table.with_batch()
+    return warehouse.read(table.name).selectExpr(*map(quoted, stored.column_names)).toDF(*stored.plain_names)
+
+
+def loaded_dimensions(warehouse: Warehouse) -> SalesDimensions:
+    """The rates, locations and customers of a plain load, ready to be joined to sales."""
+    return SalesDimensions.prepare(*(loaded_table(warehouse, table) for table in (RATES, COUNTRIES, CUSTOMERS)))
+
+
 def build_star(warehouse: Warehouse) -> None:
     """Build all of the above from the five tables of a plain load in the same warehouse."""
-
-    def loaded(table: TableSpec) -> DataFrame:
-        return warehouse.read(table.name).toDF(*table.with_batch().plain_names)
-
-    sales, customers, countries, rates = map(loaded, (SALES, CUSTOMERS, COUNTRIES, RATES))
-    build_customer_dimension(warehouse, customers)
-    build_customer_history(warehouse, customers)
-    build_location_dimension(warehouse, countries)
-    build_product_dimension(warehouse, sales)
-    build_daily_rates(warehouse, rates)
-    build_cost_tables(warehouse, loaded(COSTS))
-    build_sales_fact(warehouse, sales, SalesDimensions(customers, countries, rates))
+    builders = [
+        (build_customer_dimension, CUSTOMERS),
+        (build_customer_history, CUSTOMERS),
+        (build_location_dimension, COUNTRIES),
+        (build_product_dimension, SALES),
+        (build_daily_rates, RATES),
+        (build_cost_tables, COSTS),
+        (partial(build_sales_fact, lookups=loaded_dimensions(warehouse)), SALES),
+    ]
+    builds = [partial(build, warehouse, loaded_table(warehouse, source)) for build, source in builders]
+    run_together(warehouse.spark, builds)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.operators import dimensions, profiling, reconcile
-from tallydock.plans import ingest
+from tallydock.operators import dimensions, file_audit, profiling, reconcile
+from tallydock.operators.frames import stack_tables
+from tallydock.plans import ingest, load
 from tallydock.queries.data_folder import DataFolder
+from tallydock.sinks.warehouse import Warehouse, rejects_of
+from tallydock.sources.csv_files import CsvFiles
 from tallydock.tables import BATCH, COUNTRIES, CUSTOMERS, DECLARED_TABLES, SALE_KEY, SALES, SALES_COLUMNS
 
 CANDIDATE_KEYS = (("serial",), ("sales_order_id",), ("sales_order_id", "sku"), SALE_KEY, (*SALE_KEY, BATCH))
@@ -23,6 +26,19 @@ def check_record_counts(spark: SparkSession, data_dir: str, strict: bool = False
     return ingest.check_record_counts(data.archive(), counts, ingest.uncountable(DECLARED_TABLES), strict)
 
 
+def explain_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files, then trace each table's gap between lines and rows to its causes."""
+    files = DataFolder(spark, data_dir).archive()
+    return ingest.explain_count_gaps(files, _loaded_from(spark, files))
+
+
+def summarize_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files, then count the rejected records by table and reason, with a first example."""
+    warehouse = _loaded_from(spark, DataFolder(spark, data_dir).archive())
+    rejects = {table.name: warehouse.read(rejects_of(table.name)) for table in DECLARED_TABLES}
+    return file_audit.summarize_rejects(stack_tables(rejects))
+
+
 def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sales batch, whether the warehouse has the same rows and units as the source."""
     data = DataFolder(spark, data_dir)
@@ -65,7 +81,8 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual price range per currency and category, for limits that catch mistyped prices."""
     sales = DataFolder(spark, data_dir).table(SALES.name)
-    quantiles = profiling.estimate_quantiles(sales, ["sold_currency", "category"], "price_sold_per_device", PRICE_QUANTILES)
+    groups = ["sold_currency", "category"]
+    quantiles = profiling.estimate_quantiles(sales, groups, "price_sold_per_device", PRICE_QUANTILES)
     return quantiles.withColumnRenamed("value_count", "priced_rows")
 
 
@@ -78,3 +95,9 @@ def audit_sample_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of the raw records of every batch, for checking by hand."""
     sample = profiling.audit_sample(DataFolder(spark, data_dir).table("sales_staging"), "record_id", AUDIT_SAMPLE_SIZE)
     return sample.select("record_id", BATCH, "draw_no", "batch_rows", *SALES_COLUMNS)
+
+
+def _loaded_from(spark: SparkSession, files: CsvFiles) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    load.load_files(files, warehouse, DECLARED_TABLES)
+    return warehouse

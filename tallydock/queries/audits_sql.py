@@ -1,8 +1,10 @@
 """The exact results of :mod:`tallydock.queries.audits`, stated in DuckDB SQL."""
 
 from tallydock.queries.audits import CANDIDATE_KEYS
-from tallydock.queries.sql_terms import FILES, SALES_LIST, date, id_value, integer
-from tallydock.tables import DECLARED_TABLES, SALES_COLUMNS
+from tallydock.queries.files_sql import LINE_AND_RECORD_COUNTS
+from tallydock.queries.loads_sql import INGEST_COUNTS
+from tallydock.queries.sql_terms import FILES, RECORDS, SALES_LIST, date, fault, has_header, id_value, integer
+from tallydock.tables import DECLARED_TABLES, SALES_COLUMNS, TableSpec
 
 RECORD_COUNTS = f"""
 WITH {FILES},
@@ -15,6 +17,33 @@ SELECT table_name, coalesce(file_count, 0) AS files, source_rows, target_rows,
             WHEN source_rows = target_rows THEN 'match' ELSE 'mismatch' END AS status
 FROM sources FULL JOIN targets USING (table_name)"""
 
+COUNT_GAPS = f"""
+WITH per_file AS (
+    SELECT *, lines_less_header + 1 > blank_lines AS has_header FROM ({LINE_AND_RECORD_COUNTS}))
+SELECT table_name, source_rows, target_rows,
+       sum(blank_lines)::BIGINT AS blank_lines, sum(quoted_breaks)::BIGINT AS quoted_breaks, rejected_rows,
+       count(*) FILTER (NOT has_header) AS files_without_header,
+       count(*) FILTER (has_header AND status = 'exempt') AS headers_as_rows, 0::BIGINT AS unexplained
+FROM ({INGEST_COUNTS}) JOIN per_file USING (table_name)
+WHERE target_rows IS NOT NULL
+GROUP BY table_name, source_rows, target_rows, rejected_rows"""
+
+
+def _refusals(table: TableSpec) -> str:
+    faults = ", ".join(fault(field, f"fields[{place}]") for place, field in enumerate(table.fields, start=1))
+    return f"""
+    SELECT table_name, file_path, record_no,
+           unnest(CASE WHEN {table.headed} AND NOT {has_header(table)} THEN ['header']
+                       WHEN len(fields) <> {len(table.fields)} THEN ['field_count'] ELSE [{faults}] END) AS reason
+    FROM records WHERE table_name = '{table.name}' AND record_no >= {int(table.headed)}"""
+
+
+REJECT_SUMMARY = f"""
+WITH {RECORDS}
+SELECT table_name, reason, count(*) AS records, count(DISTINCT file_path) AS files, min(file_path) AS first_file,
+       first(record_no ORDER BY file_path, record_no) AS first_record_no
+FROM ({" UNION ALL ".join(map(_refusals, DECLARED_TABLES))}) WHERE reason IS NOT NULL GROUP BY ALL"""
+
 _COPIES = f"""
 copies AS (
     SELECT {SALES_LIST}, partition_0,
@@ -86,6 +115,7 @@ COLUMN_PROFILES = " UNION ALL ".join(
 
 AUDIT_SAMPLE = f"""
 SELECT record_id, partition_0,
-       (row_number() OVER (PARTITION BY partition_0 ORDER BY sha256(record_id::VARCHAR), record_id))::INTEGER AS draw_no,
+       (row_number() OVER (PARTITION BY partition_0 ORDER BY sha256(record_id::VARCHAR), record_id))::INTEGER
+           AS draw_no,
        count(*) OVER (PARTITION BY partition_0) AS batch_rows, {SALES_LIST}
 FROM sales_staging QUALIFY draw_no <= 100"""

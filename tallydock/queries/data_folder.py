@@ -10,6 +10,7 @@ from tallydock.functions.names import quoted, sql_text
 from tallydock.operators.sales import SalesDimensions
 from tallydock.sources.archive import ARCHIVED_FILE, FileArchive
 from tallydock.sources.catalog import Catalog
+from tallydock.sources.csv_files import DEFAULT_OPTIONS, ReadOptions
 from tallydock.sources.drop_folder import DropFolder
 from tallydock.sources.landing import LandingZone
 from tallydock.storage import Folder
@@ -40,8 +41,9 @@ class DataFolder:
     def declared_tables(self) -> dict[str, DataFrame]:
         return {table.name: self.table(table.name) for table in DECLARED_TABLES}
 
-    def dimensions(self) -> SalesDimensions:
-        return SalesDimensions(*(self.table(table.name) for table in (CUSTOMERS, COUNTRIES, RATES)))
+    def dimensions(self, with_customers: bool = True) -> SalesDimensions:
+        customers = self.table(CUSTOMERS.name) if with_customers else None
+        return SalesDimensions.prepare(self.table(RATES.name), self.table(COUNTRIES.name), customers)
 
     def as_database(self) -> str:
         """Register the declared tables, in place, in a new catalog database, and return its name."""
@@ -64,8 +66,8 @@ class DataFolder:
         return scratch_landing(self.spark).receive(self.archive().only(*tables))
 
 
-def scratch_landing(spark: SparkSession) -> LandingZone:
-    return LandingZone(spark, scratch_folder(spark, "landing"))
+def scratch_landing(spark: SparkSession, options: ReadOptions = DEFAULT_OPTIONS) -> LandingZone:
+    return LandingZone(spark, scratch_folder(spark, "landing"), options)
 
 
 def scratch_catalog(spark: SparkSession) -> Catalog:

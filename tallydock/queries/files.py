@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators import costs, csv_scan, file_audit, headers, repair
-from tallydock.plans.load import load_files_by_name
+from tallydock.plans.load import load_files_by_name, stage_judged
 from tallydock.queries.data_folder import DataFolder, scratch_landing
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.tables import CLEANED_TABLES, COSTS, COUNTRIES, CUSTOMERS, SALES, SALES_WITH_IDS
@@ -99,6 +99,14 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.match_columns(data.archive().chunks(SALES.name), traits, SALES)
 
 
+def load_matched_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales files that a load by name refuses, with the columns that their values resemble."""
+    mapping, warehouse = match_renamed_columns(spark, data_dir), Warehouse.scratch(spark)
+    judged = csv_scan.judge_by_mapping(DataFolder(spark, data_dir).archive().chunks(SALES.name), mapping, SALES)
+    warehouse.publish(stage_judged(warehouse, SALES, judged, lineage=["file_path"]))
+    return warehouse.read(SALES.name)
+
+
 def repair_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ragged sales record with its likeliest repair, and whether it then fits the table."""
     data = DataFolder(spark, data_dir)

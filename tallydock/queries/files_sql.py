@@ -71,7 +71,8 @@ FROM names GROUP BY ALL"""
 LINE_AND_RECORD_COUNTS = rf"""
 WITH {FILES},
 parts AS (
-    SELECT *, regexp_extract_all(regexp_replace(body, '"[^"]*"', 'q', 'g'), '[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+') AS outer_lines,
+    SELECT *, regexp_replace(body, '"[^"]*"', 'q', 'g') AS unquoted,
+           regexp_extract_all(unquoted, '[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+') AS outer_lines,
            len(list_filter(outer_lines, lambda line: regexp_full_match(line, '[\r\n]+'))) AS blank_lines
     FROM files)
 SELECT file_path, table_name, lines - 1 AS lines_less_header,
@@ -90,7 +91,8 @@ typed_positions AS (
     FROM judged GROUP BY ALL
     HAVING bool_or(is_regular) AND count_if(is_regular AND is_typed) * 10 >= count_if(is_regular) * 9)
 SELECT file_path, count(column_no)::INTEGER AS typed_columns,
-       CASE WHEN typed_columns = 0 THEN 'undecided' WHEN bool_or(has_word) THEN 'header' ELSE 'no_header' END AS verdict,
+       CASE WHEN typed_columns = 0 THEN 'undecided' WHEN bool_or(has_word) THEN 'header'
+            ELSE 'no_header' END AS verdict,
        coalesce(any_value(record_count), 0) - (verdict = 'header')::INTEGER AS data_rows
 FROM files
 LEFT JOIN typed_positions USING (file_path)

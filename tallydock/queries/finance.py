@@ -29,7 +29,7 @@ def fx_fill_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_margin_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, cost and margin in USD by country and sales channel."""
     data = DataFolder(spark, data_dir)
-    return sales.monthly_margin(data.table(SALES.name), data.dimensions())
+    return sales.monthly_margin(data.table(SALES.name), data.dimensions(with_customers=False))
 
 
 def product_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

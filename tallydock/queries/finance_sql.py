@@ -53,7 +53,7 @@ SELECT *, revenue_usd - cost_usd AS margin_usd FROM (
 PRODUCT_ROLLUP = f"WITH {PRICED_SALES}" + " UNION ALL ".join(
     f"""
     SELECT {depth} AS depth,
-           {", ".join(f"CASE WHEN {level < depth} THEN {name} END AS {name}" for level, name in enumerate(PRODUCT_HIERARCHY))},
+           {", ".join(f"IF({n < depth}, {name}, NULL) AS {name}" for n, name in enumerate(PRODUCT_HIERARCHY))},
            count(*) AS sale_rows, sum(quantity)::BIGINT AS units, count(DISTINCT sales_order_id) AS order_count,
            sum(revenue_usd) AS revenue_usd
     FROM priced GROUP BY 2, 3, 4, 5"""

@@ -1,6 +1,6 @@
 """The results of :mod:`tallydock.queries.loads`, stated in DuckDB SQL."""
 
-from tallydock.queries.sql_terms import RECORDS, SALES_LIST, crawl, date, fields_fit, fits, has_header, typed
+from tallydock.queries.sql_terms import RECORDS, SALES_LIST, crawl, date, fault, fields_fit, fits, has_header, typed
 from tallydock.tables import CLEANED_TABLES, DECLARED_TABLES, SALES, SALES_WITH_IDS, TableSpec
 
 
@@ -105,10 +105,7 @@ UNION ALL
 SELECT {SALES_LIST}, partition_0 FROM usable
 QUALIFY row_number() OVER (PARTITION BY sales_order_id, serial ORDER BY received_at DESC, record_id DESC) = 1"""
 
-_FAULTS = ", ".join(
-    f"CASE WHEN NOT {fits(f, f.name)} THEN '{f.name}:{'width' if f.format.name == 'text' else 'type'}' END"
-    for f in SALES.fields
-)
+_FAULTS = ", ".join(fault(field, field.name) for field in SALES.fields)
 
 RECORD_VERDICTS = f"""
 SELECT record_id, reasons IS NULL AS accepted, reasons

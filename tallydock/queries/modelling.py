@@ -31,7 +31,8 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales, rates and costs with real date columns; how each distinct text was read."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
     warehouse.replace_all({name: cleaning.parse_dates(data.table(name), *pair) for name, pair in DATE_COLUMNS.items()})
-    return stack_tables({name: cleaning.date_readings(warehouse.read(name), *pair) for name, pair in DATE_COLUMNS.items()})
+    readings = {name: cleaning.date_readings(warehouse.read(name), *pair) for name, pair in DATE_COLUMNS.items()}
+    return stack_tables(readings)
 
 
 def latest_sales_versions(spark: SparkSession, data_dir: str) -> DataFrame:

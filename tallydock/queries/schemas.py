@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.functions.csv_text import ANY_DELIMITER
 from tallydock.operators import inference
 from tallydock.operators.frames import stack_tables
 from tallydock.plans import crawl, evolve
 from tallydock.queries.data_folder import SECOND_DELIVERY, DataFolder, scratch_catalog, scratch_landing
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.sources.catalog import FileTable, catalog_scan
+from tallydock.sources.csv_files import ReadOptions
 from tallydock.tables import DECLARED_TABLES, RATES, SALES, SALES_COLUMNS
 
 
@@ -23,6 +25,13 @@ def crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawled_columns(catalog)
 
 
+def crawl_mixed_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`crawl_catalog`, but each file is split at its own delimiter, and every header is kept."""
+    landing, catalog = scratch_landing(spark, ReadOptions(delimiters=ANY_DELIMITER)), scratch_catalog(spark)
+    crawl.crawl_catalog(landing.receive(DataFolder(spark, data_dir).archive()), catalog, crawl.always_a_header)
+    return crawl.crawled_columns(catalog)
+
+
 def recrawl_catalog(spark: SparkSession, data_dir: str, since: datetime = SECOND_DELIVERY) -> DataFrame:
     """How the catalog changes when the files modified from ``since`` on are crawled with the rest."""
     earlier, later = DataFolder(spark, data_dir).archive().split_at(since)
@@ -72,4 +81,10 @@ def derive_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column definitions wide enough for the cataloged data, and where the declared widths aren't."""
     tables = DataFolder(spark, data_dir).declared_tables()
     widths = {table.name: {field.name: field.width for field in table.fields} for table in DECLARED_TABLES}
-    return stack_tables({name: inference.derive_column_definitions(rows, widths[name]) for name, rows in tables.items()})
+    definitions = {name: inference.derive_column_definitions(rows, widths[name]) for name, rows in tables.items()}
+    return stack_tables(definitions)
+
+
+def derive_create_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ``CREATE TABLE`` statement for each cataloged table, so that none is written by hand."""
+    return inference.create_statements(derive_target_schema(spark, data_dir))

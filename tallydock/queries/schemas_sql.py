@@ -91,3 +91,9 @@ TARGET_SCHEMA = " UNION ALL ".join(
            '{"BIGINT" if field.format.sql_type == "bigint" else "DOUBLE PRECISION"}', NULL, NULL, NULL"""
     for table, column_no, name, field in _COLUMNS
 )
+
+CREATE_STATEMENTS = f"""
+SELECT table_name,
+       printf('CREATE TABLE "%s" (%s)', table_name,
+              string_agg(printf('"%s" %s', column_name, sql_type), ', ' ORDER BY column_no)) AS statement
+FROM ({TARGET_SCHEMA}) GROUP BY table_name"""

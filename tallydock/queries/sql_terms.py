@@ -52,6 +52,12 @@ def fits(field: Field, text: str) -> str:
     return f"({text} IS NULL OR {test})"
 
 
+def fault(field: Field, text: str) -> str:
+    """Why a value doesn't fit its column; null if it does."""
+    kind = "width" if field.format.name == "text" else "type"
+    return f"CASE WHEN NOT {fits(field, text)} THEN '{field.name}:{kind}' END"
+
+
 def fields_fit(table: TableSpec) -> str:
     """Whether a record's ``fields`` are as many as the table's columns, and each fits its own."""
     values = (fits(field, f"fields[{place}]") for place, field in enumerate(table.fields, start=1))

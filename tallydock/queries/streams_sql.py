@@ -28,7 +28,8 @@ SCHEMA_REGISTER = f"""
 WITH {RECORDS},
 positions AS (
     SELECT table_name, header, column_no, min(file_path) AS first_path, count(DISTINCT file_path) AS files,
-           count(*) FILTER (is_regular) AS data_rows, {column_type("CASE WHEN is_regular THEN value END")} AS column_type
+           count(*) FILTER (is_regular) AS data_rows,
+           {column_type("CASE WHEN is_regular THEN value END")} AS column_type
     FROM cells GROUP BY ALL)
 SELECT table_name, first_path, list(coalesce(header[column_no], '') ORDER BY column_no) AS column_names,
        list(column_type ORDER BY column_no) AS column_types, files, data_rows

@@ -33,6 +33,7 @@ from tallydock.workspace import scratch_folder, unique_name
 PART = "load_part"
 
 _WHOLE = ""
+_MERGED = "_merged"
 _NOTE = "_table.json"
 
 
@@ -57,7 +58,8 @@ class TableFiles:
     """The files that make up a table, or will once published.
 
     ``folders`` maps each part to its folder below the warehouse's root. Parts are the values of
-    ``split_by``, or the ids of appended loads.
+    ``split_by``, or the ids of appended loads; those that compaction has since made one part are
+    remembered in ``merged_loads``.
     """
 
     name: str
@@ -65,6 +67,7 @@ class TableFiles:
     folders: Mapping[str, str]
     split_by: str | None = None
     load_id: str | None = None
+    merged_loads: Sequence[str] = ()
 
 
 class Warehouse:
@@ -103,7 +106,7 @@ class Warehouse:
         if not self.exists(name):
             return False
         table = self.describe(name)
-        return load_id == table.load_id or (table.split_by is None and load_id in table.folders)
+        return load_id in (table.load_id, *table.merged_loads) or (table.split_by is None and load_id in table.folders)
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts, as it is now; later writes don't change the result."""
@@ -157,7 +160,7 @@ class Warehouse:
                 old = self.describe(name)
                 if old.split_by is not None:
                     raise ValueError(f"Table {name} is stored by {old.split_by}; replace its parts instead")
-                new = TableFiles(name, _widened(old.schema, addition.schema), {**old.folders, **added}, None, load_id)
+                new = replace(old, schema=_widened(old.schema, addition.schema), folders={**old.folders, **added})
                 self.publish([new], load_id)
 
     def replace(self, name: str, rows: DataFrame, split_by: str | None = None, load_id: str | None = None) -> None:
@@ -190,6 +193,17 @@ class Warehouse:
         self.publish_appended([self.stage(name, rows)], load_id)
         return True
 
+    def compact(self, name: str) -> None:
+        """Rewrite the loads appended since the last compaction as one part with well-sized files."""
+        table = self.describe(name)
+        loads = [part for part in table.folders if part != _WHOLE and not part.startswith(_MERGED)]
+        if table.split_by is not None or len(loads) < 2:
+            return
+        merged = self.stage(name, self.read_staged(table, loads).hint("rebalance")).folders[_WHOLE]
+        kept = {part: table.folders[part] for part in table.folders.keys() - loads}
+        folders, merged_loads = {**kept, unique_name(_MERGED): merged}, [*table.merged_loads, *loads]
+        self.publish([replace(table, folders=folders, merged_loads=merged_loads)], table.load_id)
+
     def attach(self) -> None:
         """Register every table in the Spark catalog, for a session whose catalog starts empty."""
         for name in self.table_names():

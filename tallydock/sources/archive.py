@@ -81,7 +81,8 @@ class FileArchive(CsvFiles):
 
         folder.create()
         files = identified(self._spread_files).withColumn("target", copy_path)
-        return materialize(for_each_file(files.selectExpr("file_path", "target", "binary(file_text)"), copy, COPY_REPORT))
+        contents = files.selectExpr("file_path", "target", "binary(file_text)")
+        return materialize(for_each_file(contents, copy, COPY_REPORT))
 
     def unpack(self, path: str) -> DropFolder:
         """Write every file, CSV or not, under its own path below the folder ``path``."""

@@ -49,7 +49,7 @@ class LandingZone:
 
         Landing a file again rewrites the same copy. A copy that fails, fails the job.
         """
-        copies = files.copy_to(self.folder, _landed_path()).selectExpr(
+        return self._copy(files).selectExpr(
             "file_path",
             f"{table_name_sql('file_path')} AS table_name",
             f"{table_name_sql('file_path')} || '/' || {_batch_folders_sql('file_path')} AS landed_folder",
@@ -57,12 +57,10 @@ class LandingZone:
             "size_bytes",
             "sha256",
         )
-        self._announce(_as_listing(copies).where(_IS_HIDDEN))
-        return copies
 
     def receive(self, files: CsvFiles) -> LandedFiles:
         """Land ``files``, and return just their copies."""
-        return self.files(_as_listing(self.land(files)))
+        return self.files(_as_listing(self._copy(files)))
 
     def files(self, listing: DataFrame | None = None) -> LandedFiles:
         """All files that have landed so far, or those of a micro-batch of :meth:`arrivals`."""
@@ -87,6 +85,11 @@ class LandingZone:
         hidden = self.spark.readStream.schema(_NOTICE).json((self.folder / _NOTICES).create().pattern)
         return listing.unionByName(hidden.where(F.col("stored_path").startswith(f"{table}/")) if table else hidden)
 
+    def _copy(self, files: CsvFiles) -> DataFrame:
+        copies = files.copy_to(self.folder, _landed_path())
+        self._announce(_as_listing(copies).where(_IS_HIDDEN))
+        return copies
+
     def _announce(self, hidden: DataFrame) -> None:
         """Leave a notice for each copy that a stream can't see, so named that landing it again adds none."""
         notices = self.folder / _NOTICES
@@ -130,8 +133,7 @@ def _landed_path() -> Column:
 
 
 def _as_listing(copies: DataFrame) -> DataFrame:
-    stored_path = "trim(LEADING '/' FROM landed_folder || '/' || landed_name) AS stored_path"
-    return copies.selectExpr(stored_path, "size_bytes", "timestamp(NULL) AS modified_at")
+    return copies.selectExpr("copy_path AS stored_path", "size_bytes", "timestamp(NULL) AS modified_at")
 
 
 def _first_folder_sql(path: str) -> str:

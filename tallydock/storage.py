@@ -167,7 +167,7 @@ def for_each_file(files: DataFrame, action: Callable[..., Iterable[tuple]], sche
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_bytes = [], 0
-        arguments = (values for batch in batches for values in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        arguments = (file.values() for batch in batches for file in batch.to_pylist())
         for row in chain.from_iterable(starmap(action, arguments)):
             pending.append(row)
             pending_bytes += sum(len(value) for value in row if isinstance(value, bytes))

@@ -61,7 +61,8 @@ def _follow(
     """Hand ``handle`` the records of the new files of one table, or of all tables."""
 
     def read_files(batch: MicroBatch) -> None:
-        handle(batch._replace(rows=landing.files(batch.rows).records()))
+        files = landing.files(batch.rows)
+        handle(batch._replace(rows=files.records(table) if table else files.records()))
 
     # Left alone, Spark would spend a task on looking up each new file, and on every 32 that it scans.
     many_small_files = {
