@@ -19,8 +19,8 @@ NAN, INFINITY = float("nan"), float("inf")
 LARGEST = 2**63 - 1
 MARCH, APRIL = datetime(2026, 3, 29, 23, 59, 59), datetime(2026, 3, 30)
 
-ODD_NUMBERS = ["", "007", "+5", "-0", " 7", "7\n", "2.5", "1.", ".5", "7E+14", "12d", "NaN", "٣", "'12'", "'12", "''12''"]
-ODD_NUMBERS += [str(LARGEST + 1), "0" * 30 + "1", None]
+ODD_NUMBERS = ["", "007", "+5", "-0", " 7", "7\n", "2.5", "1.", ".5", "7E+14", "12d", "NaN", "٣"]
+ODD_NUMBERS += ["'12'", "'12", "''12''", str(LARGEST + 1), "0" * 30 + "1", None]
 ODD_DATES = ["29/02/2024", "29/02/2025", "2025-01-02", "3/9/2025", "01/01/0001", "31/12/9999", "0000-01-01"]
 ODD_DATES += ["1582-10-10", "2025-01-02 ", "2025-01-02\n", "02-01-2025", "", None]
 ODD_TEXTS = ["", " ", " pad ", "NULL", "\\N", '"', '""', 'a "b", c', "back\\", "a\nb", "a\r\nb", "a\rb", "#note", BOM]
@@ -32,7 +32,9 @@ SCHEMAS = {
     for table in DECLARED_TABLES
 }
 SCHEMAS["warehouse_sales"] = SCHEMAS[SALES.name]
-SCHEMAS["source_files"] = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_text": pa.string()})
+SCHEMAS["source_files"] = pa.schema(
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_text": pa.string()}
+)
 SCHEMAS["sales_staging"] = pa.schema(
     {"record_id": pa.int64(), "received_at": pa.timestamp("us"), **dict.fromkeys(PLAIN_SALE, pa.string())}
 )
@@ -60,6 +62,8 @@ def _source_files() -> list[tuple]:
         "," * 18,
     )
     cost_header = ",".join(f'"{name.capitalize()}"' for name in COSTS.column_names)
+    bill = _lines(cost_header, '"Instance type total"' + ',"x"' * 11, "15/02/2025" + ",-1e2" * 11)
+    odd_bill = "Month,,A($)($),Total Costs($)\n2025-01-01,1,2,3\nInstance type total,1,2,3\n,1,2,3"
     rate_header = ",".join(RATES.column_names).upper()
     return [
         ("salesdata/2026-03-02/a.csv", MARCH, plain),
@@ -84,13 +88,13 @@ def _source_files() -> list[tuple]:
         ("salesdata/007/x.CSV", MARCH, plain),
         ("salesdata/007/x.csv.tmp", MARCH, plain),
         ("Customer-Table.csv", MARCH, "id,customer_name\n'12',\"O'Neil, Sons\"\n13\n14,a,b\n,\n'15,x\n"),
-        ("costs/acct 1/r.csv", MARCH, BOM + _lines(cost_header, '"Instance type total"' + ',"x"' * 11, "15/02/2025" + ",-1e2" * 11)),
-        ("costs/acct 2/r.csv", APRIL, "Month,,A($)($),Total Costs($)\n2025-01-01,1,2,3\nInstance type total,1,2,3\n,1,2,3"),
+        ("costs/acct 1/r.csv", MARCH, BOM + bill),
+        ("costs/acct 2/r.csv", APRIL, odd_bill),
         ("FX_Table/w1/r.csv", MARCH, _lines(rate_header, "06/06/2022" + ",1.5" * 28, ",N/A" + ",0" * 27, "x,1")),
         ("Ties.csv", APRIL, "a,b\n1,x\n"),
         ("Ties/0/t.csv", MARCH, "c\n1\n"),
-        ("widen/1/a.csv", MARCH, "n,m,o,${env:HOME}\n1,,9007199254740993,1\n"),
-        ("widen/2/a.csv", APRIL, "N,m,o,${env:HOME}\n1.5,3,-1,1\n"),
+        ("widen/1/a.csv", MARCH, "n,m,o,${system:java.home}\n1,,9007199254740993,1\n"),
+        ("widen/2/a.csv", APRIL, "N,m,o,${system:java.home}\n1.5,3,-1,1\n"),
         ("words.csv.csv", MARCH, "a,b\nx,y\n"),
         ("folder.csv/inner.csv", MARCH, 'a;b;"c;d",e|f\r1;2'),
         ("9 Läger😀.csv", APRIL, "fields\n1\n"),
@@ -166,6 +170,7 @@ def _costs() -> list[dict]:
     return [dict(zip(names, row, strict=True)) for row in rows]
 
 
+CLOSE_NAMES = ["", " ", "a", "b", "aa", "😀", "a😀", "bollt", "blot", "bölt"]
 CUSTOMER_ROWS = [
     ("id", "customer_name", "q1"),
     ("12", "Acme  Ltd", "q1"),
@@ -178,7 +183,7 @@ CUSTOMER_ROWS = [
     ("14", "bolt", "q1"),
     ("-1", None, "q1"),
     ("-1", None, "q2"),
-    *((str(20 + n), name, "q1") for n, name in enumerate(["", " ", "a", "b", "aa", "😀", "a😀", "bollt", "blot", "bölt"])),
+    *((str(20 + n), name, "q1") for n, name in enumerate(CLOSE_NAMES)),
     *((text, "Odd id", "q1") for text in ODD_NUMBERS),
 ]
 
@@ -197,7 +202,8 @@ COUNTRY_ROWS = [
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write a data folder. Rows are tuples or dicts; a table that isn't given is empty."""
     for name, schema in SCHEMAS.items():
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        given = tables.get(name, [])
+        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in given]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 

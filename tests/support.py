@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -13,9 +15,9 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.session import literal_rows
-from tallydock.sources.archive import FileArchive
-from tallydock.streaming.sales import RAW_RECORD
-from tallydock.tables import SALES, SALES_COLUMNS
+from tallydock.sources.archive import ARCHIVED_FILE, FileArchive
+from tallydock.sources.csv_files import DEFAULT_OPTIONS, ReadOptions
+from tallydock.tables import RAW_RECORD, SALES, SALES_COLUMNS
 
 DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -23,7 +25,8 @@ DUCKDB_TYPES = {
     "VARCHAR[]": "array<string>",
 }
 
-TYPED_SALE = ", ".join(f"{field.name} {field.format.sql_type}" for field in SALES.with_batch().fields)
+FAILURE = "failed on purpose"
+TYPED_SALE = SALES.with_batch().plain_schema
 SALES_HEADER = ",".join(SALES_COLUMNS)
 
 # A made-up sale that fits the declared table; tests vary single columns of it.
@@ -75,9 +78,27 @@ def sale_line(**change) -> str:
     return ",".join(str({**PLAIN_SALE, **change}[name]) for name in SALES_COLUMNS)
 
 
-def archive_of(spark: SparkSession, texts: Mapping[str, str], **options) -> FileArchive:
+def sales_file(*changes: Mapping) -> str:
+    """The text of a sales export with one line per mapping of changed columns."""
+    return "".join(f"{line}\n" for line in (SALES_HEADER, *(sale_line(**change) for change in changes)))
+
+
+def archive_of(spark: SparkSession, texts: Mapping[str, str], options: ReadOptions = DEFAULT_OPTIONS) -> FileArchive:
     rows = [(path, datetime(2026, 3, 1), text) for path, text in texts.items()]
-    return FileArchive(literal_rows(spark, rows, "file_path string, modified_at timestamp_ntz, file_text string"), **options)
+    return FileArchive(literal_rows(spark, rows, ARCHIVED_FILE), options)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more, which raises ``FAILURE`` in the task that computes it."""
+    first, *others = rows.dtypes
+    values = [f"CAST(raise_error('{FAILURE} ' || id) AS {first[1]})", *(f"CAST(NULL AS {t})" for _, t in others)]
+    return rows.union(rows.sparkSession.range(1, numPartitions=1).selectExpr(*values))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def write_files(folder: Path, texts: Mapping[str, str]) -> str:
