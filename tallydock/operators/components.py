@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.scaling import Lookup
+from tallydock.operators.scaling import Lookup, fits_broadcast
 from tallydock.workspace import materialize
 
 
@@ -20,25 +20,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("a", "b").where("a != b")
     links = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    are_few = fits_broadcast(links)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links, are_few), are_few))
     return links
 
 
-def _smallest_roots(links: DataFrame, key: str) -> Lookup:
-    smallest = links.groupBy("node").agg(F.min("root")).toDF(key, "smallest")
-    return Lookup(smallest, [key])
+def _with_smallest_root(links: DataFrame, of: str, are_few: bool) -> DataFrame:
+    """Give each link the ``smallest`` root that its end ``of`` is linked to, if any."""
+    smallest = links.groupBy("node").agg(F.min("root")).toDF(of, "smallest")
+    return Lookup(smallest, [of], known_small=are_few).attach(links)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, are_few: bool) -> DataFrame:
     """Move each link on to the smallest id that its root is linked to."""
-    onward = _smallest_roots(links, "root").attach(links)
-    return onward.selectExpr("node", "coalesce(smallest, root) AS root")
+    return _with_smallest_root(links, "root", are_few).selectExpr("node", "coalesce(smallest, root) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, are_few: bool) -> DataFrame:
     """Link each node, and all of its other roots, to the smallest of its roots."""
-    rivals = _smallest_roots(links, "node").attach(links)
+    rivals = _with_smallest_root(links, "node", are_few)
     return rivals.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 

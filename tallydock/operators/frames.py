@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import quoted, sql_text
+from tallydock.functions.names import quoted, sql_array, sql_text
+from tallydock.session import literal_rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,3 +34,22 @@ def summarize_columns(
         values = {"column_no": str(number), "column_name": sql_text(name), **measures(name)}
         summaries.append(f"struct({', '.join(f'{sql} AS {quoted(key)}' for key, sql in values.items())})")
     return rows.selectExpr(f"array({', '.join(summaries)}) AS summaries").selectExpr("inline(summaries)")
+
+
+def count_texts(rows: DataFrame, columns: Sequence[str], conditions: Mapping[str, str]) -> DataFrame:
+    """Like :func:`summarize_columns`: how many rows meet each condition on the ``value`` of each text column.
+
+    The columns are stacked first, so the code for a costly condition is generated only once.
+    """
+    texts = f"CAST(array({', '.join(map(quoted, columns))}) AS array<string>) AS texts"
+    # A row that counts for nothing gives an empty table the same result rows.
+    filler = literal_rows(rows.sparkSession, [([None] * len(columns), False)], "texts array<string>, counts boolean")
+    return (
+        rows.selectExpr(texts, "true AS counts")
+        .union(filler)
+        .selectExpr("counts", "posexplode_outer(texts) AS (position, value)")
+        .where("position IS NOT NULL")
+        .groupBy("position")
+        .agg(*(F.expr(f"count_if(counts AND {condition}) AS {name}") for name, condition in conditions.items()))
+        .selectExpr("position + 1 AS column_no", f"string({sql_array(columns)}[position]) AS column_name", *conditions)
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,8 @@ from tallydock.operators.scaling import Lookup, greatest_per_key
 from tallydock.tables import PRODUCT_HIERARCHY
 from tallydock.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 PRICE_FACTORS = (*PRODUCT_HIERARCHY, "grade", "sold_currency")
 # Medians are taken of prices rounded to steps of about this share, so a task keeps few of them.
 PRICE_STEP = 0.02
@@ -42,13 +46,24 @@ def estimate_prices(sales: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy(*factors)
         .agg(F.expr("percentile(_step, 0.5, _sales) AS _log_price"), F.sum("_sales").alias("_sales"))
     )
+    stated = INTEGER.read("price_sold_per_device")
+    return _predict_log_prices(cells, records.withColumns(factors), list(factors)).select(
+        *records.columns,
+        F.when(stated > 0, stated).alias("stated_price"),
+        F.exp("_estimate").alias("estimated_price"),
+    )
+
+
+def _predict_log_prices(cells: DataFrame, records: DataFrame, factors: list[str]) -> DataFrame:
+    """Fit the ``_log_price`` of ``cells``, and add the model's ``_estimate`` to ``records``."""
     cell_count, *levels = cells.agg(F.count("*"), *map(F.approx_count_distinct, factors)).first()
     if cell_count == 0:
-        raise ValueError("There is no sale with a positive price to learn from")
+        log.warning("There is no sale with a positive price to learn from; every estimate is 1")
+        return records.withColumn("_estimate", F.lit(0.0))
     # Sixty-four slots for each level keep hash collisions rare.
     slots = min(64 * (sum(levels) + 1), MAX_PRICE_FEATURES)
-    hasher = FeatureHasher(inputCols=list(factors), outputCol="_features", numFeatures=slots)
-    model = LinearRegression(
+    hasher = FeatureHasher(inputCols=factors, outputCol="_features", numFeatures=slots)
+    regression = LinearRegression(
         featuresCol="_features",
         labelCol="_log_price",
         weightCol="_sales",
@@ -56,13 +71,8 @@ def estimate_prices(sales: DataFrame, records: DataFrame) -> DataFrame:
         solver="l-bfgs",
         regParam=PRICE_SHRINKAGE,
         maxIter=PRICE_FIT_ITERATIONS,
-    ).fit(hasher.transform(cells))
-    stated = INTEGER.read("price_sold_per_device")
-    return model.transform(hasher.transform(records.withColumns(factors))).select(
-        *records.columns,
-        F.when(stated > 0, stated).alias("stated_price"),
-        F.exp("_estimate").alias("estimated_price"),
     )
+    return regression.fit(hasher.transform(cells)).transform(hasher.transform(records))
 
 
 def fill_categories(sales: DataFrame, records: DataFrame) -> DataFrame:

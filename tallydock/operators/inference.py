@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.names import quoted, sql_text
 from tallydock.functions.values import DATE, DAY_FIRST, INTEGER, ISO, NUMBER, type_of_rank_sql, type_rank_sql
-from tallydock.operators.frames import summarize_columns
+from tallydock.operators.frames import count_texts, summarize_columns
 from tallydock.tables import BATCH, TEXT_WIDTH
 
 # A text column is a date column if at least this many of a hundred values are dates.
@@ -80,16 +80,12 @@ def main_layouts(layouts: DataFrame) -> DataFrame:
 
 def infer_schema(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The narrowest of bigint, double and string that holds every value of each text column."""
-
-    def measures(name: str) -> dict[str, str]:
-        value = quoted(name)
-        return {
-            "non_null_values": f"count({value})",
-            "integer_values": f"count_if({INTEGER.accepts_sql(value)})",
-            "number_values": f"count_if({NUMBER.accepts_sql(value)})",
-        }
-
-    return summarize_columns(rows, columns, measures).selectExpr(
+    conditions = {
+        "non_null_values": "value IS NOT NULL",
+        "integer_values": INTEGER.accepts_sql("value"),
+        "number_values": NUMBER.accepts_sql("value"),
+    }
+    return count_texts(rows, columns, conditions).selectExpr(
         "column_no",
         "column_name",
         "CASE non_null_values WHEN 0 THEN 'string' WHEN integer_values THEN 'bigint'"
@@ -111,36 +107,29 @@ def preview_formats(
     table_rows = rows.count()
     if table_rows > max_rows:
         rows = rows.sample(0.9 * max_rows / table_rows, seed).limit(max_rows)
-
-    def measures(name: str) -> dict[str, str]:
-        value = quoted(name)
-        counts = {"null": f"count_if({value} IS NULL)"}
-        counts |= {form.name: f"count_if({form.accepts_sql(value)})" for form in (INTEGER, NUMBER, DATE)}
-        shares = {f"{kind}_share": f"{count} / greatest(count(*), 1)" for kind, count in counts.items()}
-        return {"sampled_rows": "count(*)", **shares}
-
-    return summarize_columns(rows, columns, measures).drop("column_no")
+    kinds = {"null_share": "value IS NULL"}
+    kinds |= {f"{form.name}_share": form.accepts_sql("value") for form in (INTEGER, NUMBER, DATE)}
+    shares = (f"{kind} / greatest(sampled_rows, 1) AS {kind}" for kind in kinds)
+    counts = count_texts(rows, columns, {"sampled_rows": "true", **kinds})
+    return counts.selectExpr("column_name", "sampled_rows", *shares)
 
 
 def infer_date_columns(rows: DataFrame) -> DataFrame:
     """For each text column, whether it really holds dates, and in which format mostly."""
 
-    def measures(name: str) -> dict[str, str]:
-        value = quoted(name)
-        return {
-            "non_null_values": f"count({value})",
-            "day_first_values": f"count_if(contains({value}, '/') AND {DATE.accepts_sql(value)})",
-            "iso_values": f"count_if(contains({value}, '-') AND {DATE.accepts_sql(value)})",
-        }
+    def is_date_with(separator: str) -> str:
+        return f"octet_length(value) = {len(ISO)} AND contains(value, '{separator}') AND {DATE.accepts_sql('value')}"
 
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    enough = f"(day_first_values + iso_values) * 100 >= non_null_values * {DATE_PERCENT}"
-    main_format = F.when(F.expr("day_first_values > iso_values"), DAY_FIRST).otherwise(ISO)
-    return (
-        summarize_columns(rows, texts, measures)
-        .drop("column_no")
-        .withColumn("is_date", F.expr(f"non_null_values > 0 AND {enough}"))
-        .withColumn("main_format", F.when(F.col("is_date"), main_format))
+    conditions = {
+        "non_null_values": "value IS NOT NULL",
+        "day_first_values": is_date_with("/"),
+        "iso_values": is_date_with("-"),
+    }
+    is_date = f"non_null_values > 0 AND (day_first_values + iso_values) * 100 >= non_null_values * {DATE_PERCENT}"
+    main_format = f"IF(day_first_values > iso_values, '{DAY_FIRST}', '{ISO}')"
+    return count_texts(rows, texts, conditions).selectExpr(
+        "column_name", *conditions, f"{is_date} AS is_date", f"IF({is_date}, {main_format}, NULL) AS main_format"
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.operators.csv_scan import as_columns, fields_by_name, locate_names
+from tallydock.functions.names import sql_array
+from tallydock.operators.csv_scan import as_columns
 from tallydock.operators.headers import offending_names_sql
 from tallydock.operators.profiling import value_counts
 from tallydock.operators.scaling import Lookup, spread
@@ -146,7 +147,7 @@ def repair_records(records: DataFrame, traits: Lookup, table: TableSpec) -> Data
     bindings = _bindings(table)
     reasons = f"IF(size({offending_names_sql(table.column_names)}) > 0, 'header', {reasons_sql(bindings)})"
     return (
-        locate_names(repairs, table.column_names)
+        _in_declared_order(repairs, table)
         .selectExpr("*", f"{reasons} AS {REASONS}")
         .selectExpr(
             *_RECORD,
@@ -157,9 +158,14 @@ def repair_records(records: DataFrame, traits: Lookup, table: TableSpec) -> Data
     )
 
 
+def _in_declared_order(records: DataFrame, table: TableSpec) -> DataFrame:
+    """Add ``ordered``: the fields by declared name. As a generator, it isn't copied into later filters."""
+    ordered = f"transform({sql_array(table.column_names)}, name -> get(fields, int(array_position(header, name)) - 1))"
+    return records.selectExpr("*", f"explode(array({ordered})) AS ordered")
+
+
 def _bindings(table: TableSpec) -> list[Binding]:
-    texts = fields_by_name(table.column_names)
-    return [Binding(field, texts[field.name]) for field in table.fields]
+    return [Binding(field, f"get(ordered, {position})") for position, field in enumerate(table.fields)]
 
 
 def _rejoined(ragged: DataFrame, table: TableSpec) -> DataFrame:
@@ -176,7 +182,7 @@ def _rejoined(ragged: DataFrame, table: TableSpec) -> DataFrame:
             f"slice(fields, 1, size(fields) - 1) || array({seam}) || slice(tail, 2, size(tail)) AS fields",
         )
     )
-    fitting = locate_names(wholes, table.column_names).where(f"{reasons_sql(_bindings(table))} IS NULL")
+    fitting = _in_declared_order(wholes, table).where(f"{reasons_sql(_bindings(table))} IS NULL")
     # A record that completes one record can't also start the next.
     heads = fitting.join(fitting.selectExpr("file_path", "record_no + 1 AS record_no"), _RECORD, "anti")
     return heads.selectExpr(

@@ -37,13 +37,13 @@ class Lookup:
 
     The table is computed once and measured. If it is small enough it is broadcast. Otherwise it is
     joined by shuffle, with the rows of hot keys salted; only their lookup rows are replicated.
+    ``known_small`` skips the measuring, for rows that can't outgrow others which :func:`fits_broadcast`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], known_small: bool = False):
         self.keys = list(keys)
-        self.rows = materialize(rows)
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = _size_in_bytes(self.rows) <= int(limit)
+        self.rows = rows if known_small else materialize(rows)
+        self.is_small = known_small or fits_broadcast(self.rows)
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the table on its keys: ``left``, ``inner``, ``semi`` or ``anti``."""
@@ -58,15 +58,16 @@ class Lookup:
         return salted.join(replicas.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """A generous estimate of the room that ``rows`` take in a hash table."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``: is a generous estimate of their room in a hash table within the limit?"""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     sizes = [f"{32 + 16 * len(rows.columns)}L"]
     for name, sql_type in rows.dtypes:
         if sql_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif sql_type.startswith(("array", "map", "struct")):
             sizes.append(f"coalesce(4L * octet_length(to_json({quoted(name)})), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()[0][0] <= limit
 
 
 def with_group_totals(

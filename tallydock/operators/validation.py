@@ -17,6 +17,7 @@ from tallydock.functions.values import TEXT
 from tallydock.tables import Field, TableSpec
 
 REASONS = "reasons"
+AS_GIVEN = "_as_given"
 
 
 class Checked(NamedTuple):
@@ -78,7 +79,12 @@ def normalize_names(rows: DataFrame) -> DataFrame:
 
 
 def conform_schema(rows: DataFrame, table: TableSpec) -> Checked:
-    """Bring ``rows`` into the declared columns, order and types.
+    """Bring ``rows`` into the declared columns, order and types."""
+    return validate_rows(align_columns(rows, table), table)
+
+
+def align_columns(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Give ``rows`` the declared column names and order.
 
     Columns are matched by name or alias, in any case. Missing ones are null; undeclared ones are
     an error, since loading would lose them.
@@ -93,7 +99,7 @@ def conform_schema(rows: DataFrame, table: TableSpec) -> Checked:
         else f"CAST(NULL AS {field.format.sql_type}) AS {quoted(field.name)}"
         for field in table.fields
     )
-    return validate_rows(named.selectExpr(*columns), table)
+    return named.selectExpr(*columns)
 
 
 def validate_rows(rows: DataFrame, table: TableSpec) -> Checked:
@@ -104,6 +110,26 @@ def validate_rows(rows: DataFrame, table: TableSpec) -> Checked:
     return Checked(accepted, with_reasons(rows.where(is_faulty), table))
 
 
+def judge_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Both results of :func:`validate_rows` in one DataFrame, so that one scan can store them.
+
+    A column that changes type is null in rejected rows; :func:`as_given` restores it.
+    """
+    converted = [bound for bound in _by_name(rows, table) if bound.value_type != bound.field.format.sql_type]
+    judged = with_reasons(rows, table)
+    if not converted:
+        return judged
+    originals = f"IF({REASONS} IS NULL, NULL, struct({', '.join(bound.value for bound in converted)})) AS {AS_GIVEN}"
+    values = {bound.field.name: f"IF({REASONS} IS NULL, {bound.accepted_sql}, NULL)" for bound in converted}
+    return _replaced(judged.selectExpr("*", originals), values)
+
+
+def as_given(rejected: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`judge_rows`, with the values that they came with."""
+    originals = {name: f"{AS_GIVEN}.{quoted(name)}" for name in rejected.schema[AS_GIVEN].dataType.names}
+    return _replaced(rejected, originals).drop(AS_GIVEN)
+
+
 def with_reasons(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Add each row's ``reasons``; see :func:`reasons_sql`."""
     return rows.selectExpr("*", f"{reasons_sql(_by_name(rows, table))} AS {REASONS}")

@@ -13,7 +13,7 @@ from tallydock.functions.names import sql_text
 from tallydock.operators.csv_scan import REJECT_COLUMNS, judge_by_name, judge_by_position
 from tallydock.operators.headers import refused_files
 from tallydock.operators.reconcile import count_rows
-from tallydock.operators.validation import REASONS, Checked, conform_schema
+from tallydock.operators.validation import AS_GIVEN, REASONS, align_columns, as_given, conform_schema, judge_rows
 from tallydock.session import literal_rows, results_in_order, run_together, session_defaults
 from tallydock.sinks.sql_database import SqlDatabase
 from tallydock.sinks.warehouse import TableFiles, Warehouse, rejects_of
@@ -35,23 +35,24 @@ def refusals_of(table: str) -> str:
     return f"{table}_refused_files"
 
 
-def stage_checked(warehouse: Warehouse, name: str, rows: Checked) -> list[TableFiles]:
-    """Stage a table's rejects and the table. It comes last, so that its ``load_id`` vouches for both."""
-    return warehouse.stage_all({rejects_of(name): rows.rejected, name: rows.accepted})
+def stage_rows(warehouse: Warehouse, name: str, rows: DataFrame, table: TableSpec) -> list[TableFiles]:
+    """Check ``rows`` against ``table``, and stage the rejects and the table ``name`` from one scan.
+
+    The table comes last, so that once it is published its ``load_id`` vouches for both.
+    """
+    judged = judge_rows(rows, table)
+    rejects, accepted = _stage_by_verdict(warehouse, name, judged, rows.columns, judged.columns)
+    if AS_GIVEN in judged.columns:
+        rejects = warehouse.stage(rejects.name, as_given(warehouse.read_staged(rejects)))
+    return [rejects, accepted]
 
 
 def stage_judged(
     warehouse: Warehouse, table: TableSpec, judged: DataFrame, lineage: Sequence[str] = ()
 ) -> list[TableFiles]:
-    """Like :func:`stage_checked`, in one pass over judged records. Both tables keep the ``lineage`` columns."""
-    rejects = rejects_of(table.name)
-    route = F.expr(f"IF({REASONS} IS NULL, {sql_text(table.name)}, {sql_text(rejects)})")
-    columns = {
-        rejects: list(dict.fromkeys([*REJECT_COLUMNS, *lineage])),
-        table.name: [*table.column_names, BATCH, *lineage],
-    }
-    with session_defaults(judged.sparkSession, _WIDE_ROWS):
-        return warehouse.stage_routed(judged, route, columns)
+    """Like :func:`stage_rows`, for the judged records of files. Both tables keep the ``lineage`` columns."""
+    reject_columns = list(dict.fromkeys([*REJECT_COLUMNS, *lineage]))
+    return _stage_by_verdict(warehouse, table.name, judged, [*table.column_names, BATCH, *lineage], reject_columns)
 
 
 def stage_together(warehouse: Warehouse, writes: Iterable[Callable[[], list[TableFiles]]]) -> list[TableFiles]:
@@ -157,4 +158,13 @@ def load_sql_database(
 
 
 def _stage_conformed(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> list[TableFiles]:
-    return stage_checked(warehouse, table.name, conform_schema(rows, table.with_batch()))
+    stored = table.with_batch()
+    return stage_rows(warehouse, table.name, align_columns(rows, stored), stored)
+
+
+def _stage_by_verdict(
+    warehouse: Warehouse, name: str, judged: DataFrame, columns: Sequence[str], reject_columns: Sequence[str]
+) -> list[TableFiles]:
+    route = F.expr(f"IF({REASONS} IS NULL, {sql_text(name)}, {sql_text(rejects_of(name))})")
+    with session_defaults(warehouse.spark, _WIDE_ROWS):
+        return warehouse.stage_routed(judged, route, {rejects_of(name): reject_columns, name: columns})

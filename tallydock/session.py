@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +20,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+_tuning_lock = Lock()
+_tuning_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -27,6 +33,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the call site of every column expression takes longer than building it.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A task writes accepted and rejected rows side by side instead of sorting them apart.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -40,15 +48,24 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Tune the session for a ``with`` block, leaving alone whatever its owner has set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
+    """Tune the session for a ``with`` block, leaving alone whatever its owner has set.
+
+    Blocks may overlap in several threads; a setting is undone when the last that uses it ends.
+    """
+    with _tuning_lock:
+        users = _tuning_users.setdefault(spark, Counter())
+        tuned = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        for key in tuned:
             spark.conf.set(key, settings[key])
+        users.update(tuned)
+    try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _tuning_lock:
+            users.subtract(tuned)
+            for key in tuned:
+                if not users[key]:
+                    spark.conf.unset(key)
 
 
 def results_in_order(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:

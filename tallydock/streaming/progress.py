@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallydock.session import literal_rows
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.workspace import unique_name
 
@@ -41,16 +42,19 @@ def drain(
     note = home.read_note(_NOTE) or {"stream_id": unique_name("stream"), "runs": 0}
     note["runs"] += 1
     home.write_note(_NOTE, note)
+    no_rows = literal_rows(warehouse.spark, [], stream.schema.toDDL())
     handled = []
 
     def on_batch(rows: DataFrame, epoch: int | str) -> None:
-        handle(MicroBatch(rows, f"{note['stream_id']}-{epoch}", note["runs"]))
+        # Each run of a stream gets a new session, with Python workers and compiled code of its own.
+        # A union belongs to the session of its left side, so this one reuses the warehouse's.
+        handle(MicroBatch(no_rows.union(rows), f"{note['stream_id']}-{epoch}", note["runs"]))
         handled.append(epoch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", (home / "checkpoint").uri).start().awaitTermination()
     if not handled and note["runs"] == 1:
-        on_batch(warehouse.spark.createDataFrame([], stream.schema).limit(0), "start")
+        on_batch(no_rows, "start")
 
 
 def accumulate(

@@ -6,6 +6,8 @@ uses a watermark: a record counts however late it comes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from tallydock.functions.fingerprints import row_digest
 from tallydock.functions.values import DATE, currency_code
 from tallydock.operators.sales import SalesDimensions, with_revenue
 from tallydock.operators.scaling import greatest_per_key
-from tallydock.operators.validation import REASONS, validate_rows, with_declared_types, with_reasons
+from tallydock.operators.validation import REASONS, validate_rows, with_declared_types
 from tallydock.plans.incremental import merge_rows
+from tallydock.plans.load import stage_rows
 from tallydock.session import run_for_effect, run_together, session_defaults
 from tallydock.sinks.warehouse import Warehouse, rejects_of
 from tallydock.storage import Folder
@@ -52,18 +55,16 @@ def validate_sales(records: DataFrame, warehouse: Warehouse) -> None:
         return counts.groupBy(hour).agg(*(F.sum(name).alias(name) for name in tallies))
 
     def route(batch: MicroBatch) -> None:
-        accepted, rejected = validate_rows(batch.rows, SALES)
-        counts = with_reasons(batch.rows, SALES).selectExpr(
+        staged = stage_rows(warehouse, ACCEPTED_SALES, batch.rows, SALES)
+        rejected, accepted = map(warehouse.read_staged, staged)
+        verdicts = rejected.select("received_at", REASONS).union(accepted.selectExpr("received_at", "NULL"))
+        counts = verdicts.selectExpr(
             "date(received_at) AS received_day",
             "hour(received_at) AS received_hour",
             *(f"IF({condition}, 1L, 0L) AS {name}" for name, condition in tallies.items()),
         )
-        writes = [
-            lambda: warehouse.append(ACCEPTED_SALES, accepted, batch.load_id),
-            lambda: warehouse.append(rejects_of(ACCEPTED_SALES), rejected, batch.load_id),
-            lambda: accumulate(warehouse, HOURLY_INTAKE, counts, add_up, batch.load_id),
-        ]
-        run_together(warehouse.spark, writes)
+        accumulate(warehouse, HOURLY_INTAKE, counts, add_up, batch.load_id)
+        warehouse.publish_appended(staged, batch.load_id)
 
     drain(records, warehouse, "validate_sales", route)
 
@@ -77,9 +78,12 @@ def upsert_sales(records: DataFrame, warehouse: Warehouse) -> None:
 
     def merge(batch: MicroBatch) -> None:
         keyed, keyless = validate_rows(batch.rows, key)
-        warehouse.append(rejects_of(CURRENT_SALES), keyless, batch.load_id)
         newest = greatest_per_key(with_declared_types(keyed, SALES_WITH_IDS), SALE_KEY, RECORD_VERSION)
-        merge_rows(warehouse, CURRENT_SALES, newest, SALE_KEY, RECORD_VERSION)
+        writes = [
+            partial(warehouse.append, rejects_of(CURRENT_SALES), keyless, batch.load_id),
+            partial(merge_rows, warehouse, CURRENT_SALES, newest, SALE_KEY, RECORD_VERSION),
+        ]
+        run_together(warehouse.spark, writes)
 
     drain(records, warehouse, "upsert_sales", merge)
 

@@ -108,6 +108,12 @@ def test_a_price_is_estimated_for_any_record_and_ignores_its_own(spark):
     assert all(0 < record.estimated_price < math.inf for record in unseen)
 
 
+@pytest.mark.parametrize("known", [[], [{}]], ids=["no sale", "one sale"])
+def test_too_few_sales_still_give_a_positive_estimate(spark, known):
+    estimate = imputation.estimate_prices(sales(spark, *known), raw_records(spark, {})).first()
+    assert 0 < estimate.estimated_price < math.inf
+
+
 def test_nine_in_ten_predicted_categories_are_the_stated_ones(spark):
     filled = modelling.fill_missing_categories(spark, data_dir("sf0.01"))
     assert filled.selectExpr("avg(int(predicted_category = stated_category))").first()[0] >= 0.9

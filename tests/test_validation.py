@@ -5,6 +5,7 @@ import pytest
 from tallydock.functions.values import INTEGER, NUMBER
 from tallydock.operators.csv_scan import judge_by_name, judge_by_position
 from tallydock.operators.validation import conform_schema, normalize_names, validate_rows
+from tallydock.plans.load import stage_rows
 from tallydock.session import literal_rows
 from tallydock.tables import Field, TableSpec, positional_table
 from tests.support import archive_of, assert_rows
@@ -14,13 +15,18 @@ STOCK = TableSpec(
 )
 
 
-def test_rows_are_accepted_typed_or_rejected_unchanged(spark):
+def test_rows_are_accepted_typed_or_rejected_unchanged(spark, warehouse):
     texts = [(1, "😀😀😀", "007", "1e2"), (2, None, None, None), (3, "four", "2.5", "3"), (4, "", "", "$1")]
     rows = literal_rows(spark, texts, "n int, sku string, units string, `unit.cost($)` string")
     accepted, rejected = validate_rows(rows, STOCK)
     assert_rows(accepted, [(1, "😀😀😀", 7, 100.0), (2, None, None, None)])
     assert_rows(rejected, [(*texts[2], "sku:width,units:type"), (*texts[3], "units:type,unit.cost($):type")])
 
+    warehouse.publish(stage_rows(warehouse, "stock", rows, STOCK))
+    for name, expected in (("stock", accepted), ("stock_rejects", rejected)):
+        assert warehouse.read(name).dtypes == expected.dtypes
+        assert_rows(warehouse.read(name), expected)
+
 
 def test_a_required_value_may_not_be_null(spark):
     rows = literal_rows(spark, [("a", None), ("b", "1")], "sku string, units string")
