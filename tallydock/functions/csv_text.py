@@ -19,13 +19,15 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 COMMA = DELIMITERS["comma"]
 ANY_DELIMITER = "".join(DELIMITERS.values())
 
+# A physical line, or what is left of one, with its line end.
+LINE_PATTERN = r"[^\r\n]*(?:\r\n|\r|\n)?"
 # A doubled quote reads as two quoted stretches in a row. The last may lack its closing quote.
 _QUOTED = r'(?:"[^"]*"?)'
 
 
 def record_pattern(delimiters: str) -> str:
     """A regular expression for one record, without its line end."""
-    return rf'(?:[^"\r\n]+|(?<![^{delimiters}\r\n]){_QUOTED}++|")++'
+    return rf'(?=[^\r\n]){_QUOTED}*+(?:[^"\r\n]+|(?<=[{delimiters}]){_QUOTED}++|")*+'
 
 
 def without_bom_sql(text: str) -> str:

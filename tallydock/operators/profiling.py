@@ -166,8 +166,12 @@ def estimate_quantiles(
             F.max(value).alias("highest"),
         )
     )
-    # The sketch holds doubles, which can carry a huge placeholder value out of the group's range.
-    picks = (f"least(greatest(estimates[{i}], lowest), highest) AS {name}" for i, name in enumerate(quantiles))
+    # The sketch holds doubles, which would turn a huge placeholder value into one that never occurs.
+    picks = (
+        f"CASE double(estimates[{i}]) WHEN double(highest) THEN highest WHEN double(lowest) THEN lowest"
+        f" ELSE estimates[{i}] END AS {name}"
+        for i, name in enumerate(quantiles)
+    )
     return groups.selectExpr(*keys, "value_count", *picks)
 
 

@@ -139,10 +139,9 @@ def repair_records(records: DataFrame, traits: Lookup, table: TableSpec) -> Data
     declared types and widths; otherwise ``reasons`` says what is still wrong.
     """
     ragged = materialize(records.where("is_ragged").select(*_RECORD, "header", "fields", "raw_record"))
-    rejoined = materialize(_rejoined(ragged, table))
-    realigned = _likeliest(_realignments(spread(ragged, *_RECORD).join(rejoined, _RECORD, "anti")), traits)
-    repairs = ragged.selectExpr(*_RECORD, "header", "raw_record", "size(fields) AS found_fields").join(
-        realigned.unionByName(rejoined), _RECORD
+    guesses = ragged.join(_field_evidence(spread(ragged, *_RECORD), traits), _RECORD, "left")
+    repairs = _realigned(guesses).join(_rejoined(ragged, table), _RECORD, "left").selectExpr(
+        *_RECORD, "header", "raw_record", "size(fields) AS found_fields", "inline(array(coalesce(rejoined, realigned)))"
     )
     bindings = _bindings(table)
     reasons = f"IF(size({offending_names_sql(table.column_names)}) > 0, 'header', {reasons_sql(bindings)})"
@@ -182,45 +181,67 @@ def _rejoined(ragged: DataFrame, table: TableSpec) -> DataFrame:
             f"slice(fields, 1, size(fields) - 1) || array({seam}) || slice(tail, 2, size(tail)) AS fields",
         )
     )
-    fitting = _in_declared_order(wholes, table).where(f"{reasons_sql(_bindings(table))} IS NULL")
+    fitting = _in_declared_order(wholes, table).where(f"{reasons_sql(_bindings(table))} IS NULL").drop("ordered")
+    fitting = materialize(fitting)
     # A record that completes one record can't also start the next.
     heads = fitting.join(fitting.selectExpr("file_path", "record_no + 1 AS record_no"), _RECORD, "anti")
-    return heads.selectExpr(
-        "file_path",
-        "stack(2, record_no, 'rejoined', at_field, fields, record_no + 1, 'continuation', NULL, NULL)"
-        " AS (record_no, repair, at_field, fields)",
-    )
-
+    head, tail = _repair_sql("'rejoined'", "at_field", "fields"), _repair_sql("'continuation'", "NULL", "NULL")
+    halves = heads.selectExpr(*_RECORD, f"posexplode(array({head}, {tail})) AS (half, rejoined)")
+    return halves.selectExpr("file_path", "record_no + half AS record_no", "rejoined")
 
-def _realignments(ragged: DataFrame) -> DataFrame:
-    """Every way to reach the header's field count by one repair at one place."""
 
-    def spliced(insert: str, remove: str) -> Column:
-        return F.expr(f"slice(fields, 1, at_field - 1) || {insert} || slice(fields, at_field + {remove}, size(fields))")
+def _field_evidence(ragged: DataFrame, traits: Lookup) -> DataFrame:
+    """Each record's ``evidence``: how usual its values would be in the columns that they could belong to.
 
-    joined = "array(array_join(slice(fields, at_field, surplus + 1), ',', ''))"
-    repair = F.col("repair")
-    repaired = (
-        F.when(repair == "padded", spliced("array_repeat(string(NULL), -surplus)", "0"))
-        .when(repair == "joined", spliced(joined, "surplus + 1"))
-        .otherwise(spliced("array()", "surplus"))
+    A field before the damage ``stays`` in its column, and one after it ``shifts`` by the surplus.
+    With a surplus, each run of fields that could be one value is weighed too, marked ``is_run``.
+    """
+    run = "array_join(slice(fields, i + 1, surplus + 1), ',', '')"
+    values = (
+        "transform(fields, (field, i) -> struct(false AS is_run, i + 1 AS place, field AS value)) || IF(surplus > 0,"
+        f" transform(header, (name, i) -> struct(true AS is_run, i + 1 AS place, {run} AS value)), array())"
     )
+    cells = ragged.withColumn("surplus", _surplus()).selectExpr(*_RECORD, "header", "surplus", f"inline({values})")
+
+    def usual_in(position: str) -> Column:
+        return F.expr(f"sum(weight * ln(coalesce(shares[get(header, {position})] / {MIN_TRAIT_SHARE}, 1)))")
+
     return (
-        ragged.withColumn("surplus", F.expr("size(fields) - size(header)"))
-        .selectExpr("*", "explode(IF(surplus < 0, array('padded'), array('joined', 'dropped'))) AS repair")
-        .withColumn("last_place", F.expr("least(size(fields), size(header)) + int(repair != 'joined')"))
-        .selectExpr("*", "explode(sequence(1, last_place)) AS at_field")
-        .select(*_RECORD, "header", "repair", "at_field", repaired.alias("fields"))
+        traits.attach(_with_traits(cells), "inner")
+        .groupBy(*_RECORD, "is_run", "place")
+        .agg(usual_in("place - 1").alias("stays"), usual_in("place - 1 - surplus").alias("shifts"))
+        .groupBy(_RECORD)
+        .agg(F.expr("sort_array(collect_list(struct(is_run, place, stays, shifts))) AS evidence"))
     )
 
 
-def _likeliest(candidates: DataFrame, traits: Lookup) -> DataFrame:
-    """Each record's candidate whose values are most usual in the columns that it puts them in."""
-    candidate = [*_RECORD, "repair", "at_field"]
-    cells = candidates.selectExpr(*candidate, "inline(arrays_zip(header, fields)) AS (column_name, value)")
-    evidence = f"weight * ln(coalesce(shares[column_name] / {MIN_TRAIT_SHARE}, 1))"
-    scores = traits.attach(_with_traits(cells)).groupBy(candidate).agg(F.expr(f"round(sum({evidence}), 6) AS score"))
+def _realigned(guesses: DataFrame) -> DataFrame:
+    """Add ``realigned``: of all ways to reach the header's field count at one place, the best supported."""
+    # The first field after those that a repair consumes.
+    resumes = "at_field + CASE repair WHEN 'padded' THEN 0 WHEN 'dropped' THEN surplus ELSE surplus + 1 END"
+    support = f"""round(aggregate(evidence, 0D, (total, e) -> total + CASE
+        WHEN e.is_run THEN IF(repair = 'joined' AND e.place = at_field, e.stays, 0)
+        WHEN e.place < at_field THEN e.stays
+        WHEN e.place >= {resumes} THEN e.shifts ELSE 0 END), 6)"""
     # Of equally likely repairs take the last: records are more often cut short or trailed by notes.
-    best = F.max(F.struct("score", "at_field", "repair", "fields")).alias("best")
-    chosen = candidates.join(scores, candidate, "left").groupBy(_RECORD).agg(best)
-    return chosen.select(*_RECORD, "best.repair", "best.at_field", "best.fields")
+    best = f"""array_max(transform(IF(surplus < 0, array('padded'), array('joined', 'dropped')), repair -> array_max(
+        transform(sequence(1, least(size(fields), size(header)) + int(repair != 'joined')),
+            at_field -> struct({support} AS support, at_field, repair)))))"""
+    inserted = """CASE repair
+        WHEN 'padded' THEN array_repeat(string(NULL), -surplus)
+        WHEN 'joined' THEN array(array_join(slice(fields, at_field, surplus + 1), ',', ''))
+        ELSE array() END"""
+    fields = f"slice(fields, 1, at_field - 1) || {inserted} || slice(fields, {resumes}, size(fields))"
+    return (
+        guesses.withColumn("surplus", _surplus())
+        .selectExpr("*", f"inline(array({best}))")
+        .selectExpr(*guesses.columns, f"{_repair_sql('repair', 'at_field', fields)} AS realigned")
+    )
+
+
+def _surplus() -> Column:
+    return F.expr("size(fields) - size(header)")
+
+
+def _repair_sql(repair: str, at_field: str, fields: str) -> str:
+    return f"struct({repair} AS repair, int({at_field}) AS at_field, CAST({fields} AS array<string>) AS fields)"

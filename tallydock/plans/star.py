@@ -2,54 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallydock.functions.names import quoted
 from tallydock.operators import cleaning, costs, currency, dimensions
+from tallydock.operators.frames import stack_tables
 from tallydock.operators.sales import SalesDimensions, sales_fact
 from tallydock.session import run_together
 from tallydock.sinks.warehouse import Warehouse, rejects_of
+from tallydock.sources.csv_files import CsvFiles
 from tallydock.tables import COSTS, COUNTRIES, CUSTOMERS, RATES, SALES, TableSpec
 
-
-def _stored(warehouse: Warehouse, name: str, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
-    set_apart = {} if rejects is None else {rejects_of(name): rejects}
-    warehouse.replace_all({**set_apart, name: rows})
-    return warehouse.read(name)
+# For each table with dates, the text column and the date column that it gets.
+DATE_COLUMNS = {
+    SALES: ("sales_date", "sale_day"),
+    RATES: ("rate_date", "rate_day"),
+    COSTS: ("instance_type", "cost_day"),
+}
 
 
 def build_customer_dimension(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Store and return ``dim_customer``; rows without an id go to its rejects."""
-    rows = dimensions.customer_dimension(customers)
-    return _stored(warehouse, "dim_customer", rows, dimensions.rows_without_id(customers))
+    return _store_dimension(warehouse, "dim_customer", dimensions.customer_dimension(customers), customers)
 
 
 def build_customer_history(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Store and return ``dim_customer_history``."""
-    return _stored(warehouse, "dim_customer_history", dimensions.customer_name_history(customers))
+    return warehouse.store("dim_customer_history", dimensions.customer_name_history(customers))
 
 
 def build_location_dimension(warehouse: Warehouse, countries: DataFrame) -> DataFrame:
     """Store and return ``dim_location``; rows without an id go to its rejects."""
-    rows = dimensions.location_dimension(countries)
-    return _stored(warehouse, "dim_location", rows, dimensions.rows_without_id(countries))
+    return _store_dimension(warehouse, "dim_location", dimensions.location_dimension(countries), countries)
 
 
 def build_product_dimension(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Store and return ``dim_product``."""
-    return _stored(warehouse, "dim_product", dimensions.product_dimension(sales))
+    return warehouse.store("dim_product", dimensions.product_dimension(sales))
 
 
 def build_daily_rates(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
     """Store and return ``daily_rates``."""
-    return _stored(warehouse, "daily_rates", currency.daily_rates(rates))
+    return warehouse.store("daily_rates", currency.daily_rates(rates))
 
 
 def build_sales_fact(warehouse: Warehouse, sales: DataFrame, lookups: SalesDimensions) -> DataFrame:
     """Store and return ``fact_sales``."""
-    return _stored(warehouse, "fact_sales", sales_fact(sales, lookups))
+    return warehouse.store("fact_sales", sales_fact(sales, lookups))
+
+
+def build_dated_tables(warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Store each table as ``<table>_dated``, with a date beside its date text; return how each text was read."""
+    dated = {f"{table.name}_dated": cleaning.parse_dates(rows, *DATE_COLUMNS[table]) for table, rows in tables.items()}
+    warehouse.replace_all(dated)
+    stored = zip(tables, map(warehouse.read, dated), strict=True)
+    return stack_tables({table.name: cleaning.date_readings(rows, *DATE_COLUMNS[table]) for table, rows in stored})
+
+
+def build_instance_costs(warehouse: Warehouse, files: CsvFiles) -> DataFrame:
+    """Store and return ``instance_costs``: the cost reports as one row per account, month and instance type."""
+    return warehouse.store("instance_costs", costs.long_costs(files.records(COSTS.name)))
 
 
 def build_cost_tables(warehouse: Warehouse, bills: DataFrame) -> DataFrame:
@@ -71,7 +86,7 @@ def loaded_dimensions(warehouse: Warehouse) -> SalesDimensions:
 
 
 def build_star(warehouse: Warehouse) -> None:
-    """Build all of the above from the five tables of a plain load in the same warehouse."""
+    """Build the dimensions, rates, cost tables and sales fact from a plain load in the same warehouse."""
     builders = [
         (build_customer_dimension, CUSTOMERS),
         (build_customer_history, CUSTOMERS),
@@ -83,3 +98,8 @@ def build_star(warehouse: Warehouse) -> None:
     ]
     builds = [partial(build, warehouse, loaded_table(warehouse, source)) for build, source in builders]
     run_together(warehouse.spark, builds)
+
+
+def _store_dimension(warehouse: Warehouse, name: str, rows: DataFrame, export: DataFrame) -> DataFrame:
+    warehouse.replace_all({rejects_of(name): dimensions.rows_without_id(export), name: rows})
+    return warehouse.read(name)

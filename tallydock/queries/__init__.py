@@ -7,6 +7,8 @@ A data folder holds Parquet snapshots, ``<name>.parquet``, of a deployment:
 - ``sales_staging``: raw sales records, split into fields but not yet typed;
 - ``warehouse_sales``: the warehouse's sales table as earlier loads left it.
 
+A warehouse's folder will do as well for the reports that read only the five declared tables.
+
 Every query takes ``(spark, data_dir)``. It never changes the data folder: whatever it lands, catalogs
 or loads goes to new folders below ``spark.checkpoint.dir``, which makes it a safe trial of the job.
 Each ``*_sql`` module states the results of its sibling in DuckDB SQL, and the tests compare the two.

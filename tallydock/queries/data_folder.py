@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.functions.names import quoted, sql_text
 from tallydock.operators.sales import SalesDimensions
+from tallydock.plans.star import loaded_table
+from tallydock.sinks.warehouse import Warehouse
 from tallydock.sources.archive import ARCHIVED_FILE, FileArchive
 from tallydock.sources.catalog import Catalog
 from tallydock.sources.csv_files import DEFAULT_OPTIONS, ReadOptions
 from tallydock.sources.drop_folder import DropFolder
 from tallydock.sources.landing import LandingZone
-from tallydock.storage import Folder
 from tallydock.tables import COUNTRIES, CUSTOMERS, DECLARED_TABLES, RATES, RAW_RECORD, SALES
 from tallydock.workspace import scratch_folder, unique_name
 
@@ -29,13 +30,17 @@ SECOND_DELIVERY = datetime(2026, 3, 30)
 
 
 class DataFolder:
-    """The Parquet snapshots in the folder ``path``."""
+    """The Parquet snapshots in the folder ``path``, or the declared tables of a warehouse there."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = Folder.at(spark, path)
+        self._warehouse = Warehouse(spark, path)
+        self.folder = self._warehouse.root
 
     def table(self, name: str) -> DataFrame:
+        declared = {table.name: table for table in DECLARED_TABLES}
+        if name in declared and self._warehouse.exists(name):
+            return loaded_table(self._warehouse, declared[name])
         return self.spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").pattern)
 
     def declared_tables(self) -> dict[str, DataFrame]:
@@ -63,7 +68,7 @@ class DataFolder:
 
     def landed_files(self, *tables: str) -> DropFolder:
         """The archived CSV files of ``tables``, or all of them, landed in a new landing zone."""
-        return scratch_landing(self.spark).receive(self.archive().only(*tables))
+        return scratch_landing(self.spark).land(self.archive().only(*tables))
 
 
 def scratch_landing(spark: SparkSession, options: ReadOptions = DEFAULT_OPTIONS) -> LandingZone:

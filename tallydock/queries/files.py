@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.operators import costs, csv_scan, file_audit, headers, repair
-from tallydock.plans.load import load_files_by_name, stage_judged
+from tallydock.operators import csv_scan, file_audit, headers, repair
+from tallydock.plans import load, star, triage
 from tallydock.queries.data_folder import DataFolder, scratch_landing
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.tables import CLEANED_TABLES, COSTS, COUNTRIES, CUSTOMERS, SALES, SALES_WITH_IDS
@@ -18,7 +18,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the drop folder's CSV files to a landing zone; one row per copy, with its size and digest."""
-    return scratch_landing(spark).land(DataFolder(spark, data_dir).drop_folder())
+    return scratch_landing(spark).land(DataFolder(spark, data_dir).drop_folder()).receipts()
 
 
 def path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +27,9 @@ def path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales exports as text. Files with another header are listed in ``unread_files`` instead."""
+    """The sales exports as text. Files with another header are reported instead of read by position."""
     files = DataFolder(spark, data_dir).drop_folder(SALES.name)
-    unread = headers.files_with_another_header(files.headers(SALES.name), SALES)
-    Warehouse.scratch(spark).replace("unread_files", unread)
-    return csv_scan.csv_scan(files.records(SALES.name), SALES)
+    return triage.scan_declared_files(files, Warehouse.scratch(spark), SALES)
 
 
 def csv_scan_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +41,13 @@ def csv_scan_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales files by column name; refused files and rejected records are stored beside them."""
     warehouse = Warehouse.scratch(spark)
-    load_files_by_name(DataFolder(spark, data_dir).drop_folder(SALES.name), warehouse, SALES)
+    load.load_files_by_name(DataFolder(spark, data_dir).drop_folder(SALES.name), warehouse, SALES)
     return warehouse.read(SALES.name)
 
 
 def load_cost_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cost cross-tabs as one row per account, month and instance type."""
-    files, warehouse = DataFolder(spark, data_dir).drop_folder(COSTS.name), Warehouse.scratch(spark)
-    warehouse.replace("instance_costs", costs.long_costs(files.records()))
-    return warehouse.read("instance_costs")
+    return star.build_instance_costs(Warehouse.scratch(spark), DataFolder(spark, data_dir).drop_folder(COSTS.name))
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +83,7 @@ def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every record with too few or too many fields, so that its sender can fix it."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace("ragged_records", file_audit.ragged_records(DataFolder(spark, data_dir).archive().records()))
-    return warehouse.read("ragged_records")
+    return triage.quarantine_ragged(DataFolder(spark, data_dir).archive(), Warehouse.scratch(spark))
 
 
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +95,13 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_matched_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales files that a load by name refuses, with the columns that their values resemble."""
-    mapping, warehouse = match_renamed_columns(spark, data_dir), Warehouse.scratch(spark)
-    judged = csv_scan.judge_by_mapping(DataFolder(spark, data_dir).archive().chunks(SALES.name), mapping, SALES)
-    warehouse.publish(stage_judged(warehouse, SALES, judged, lineage=["file_path"]))
-    return warehouse.read(SALES.name)
+    data = DataFolder(spark, data_dir)
+    traits = repair.column_traits(data.table(SALES.name), SALES)
+    return triage.recover_files(data.archive(), Warehouse.scratch(spark), SALES, traits)
 
 
 def repair_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ragged sales record with its likeliest repair, and whether it then fits the table."""
     data = DataFolder(spark, data_dir)
     traits = repair.column_traits(data.table(SALES.name), SALES)
-    return repair.repair_records(data.archive().records(SALES.name), traits, SALES_WITH_IDS)
+    return triage.recover_records(data.archive(), Warehouse.scratch(spark), SALES_WITH_IDS, traits)

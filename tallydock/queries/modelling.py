@@ -9,14 +9,7 @@ from tallydock.operators.frames import stack_tables
 from tallydock.plans import star
 from tallydock.queries.data_folder import DataFolder
 from tallydock.sinks.warehouse import Warehouse
-from tallydock.tables import BATCH, COSTS, COUNTRIES, CUSTOMERS, RATES, SALE_KEY, SALES
-
-# For each table with dates, the text column and the date column that it gets.
-DATE_COLUMNS = {
-    SALES.name: ("sales_date", "sale_day"),
-    RATES.name: ("rate_date", "rate_day"),
-    COSTS.name: ("instance_type", "cost_day"),
-}
+from tallydock.tables import BATCH, COUNTRIES, CUSTOMERS, SALE_KEY, SALES
 
 
 def clean_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +22,9 @@ def clean_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales, rates and costs with real date columns; how each distinct text was read."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.replace_all({name: cleaning.parse_dates(data.table(name), *pair) for name, pair in DATE_COLUMNS.items()})
-    readings = {name: cleaning.date_readings(warehouse.read(name), *pair) for name, pair in DATE_COLUMNS.items()}
-    return stack_tables(readings)
+    data = DataFolder(spark, data_dir)
+    tables = {table: data.table(table.name) for table in star.DATE_COLUMNS}
+    return star.build_dated_tables(Warehouse.scratch(spark), tables)
 
 
 def latest_sales_versions(spark: SparkSession, data_dir: str) -> DataFrame:

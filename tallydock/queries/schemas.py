@@ -28,7 +28,7 @@ def crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_mixed_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`crawl_catalog`, but each file is split at its own delimiter, and every header is kept."""
     landing, catalog = scratch_landing(spark, ReadOptions(delimiters=ANY_DELIMITER)), scratch_catalog(spark)
-    crawl.crawl_catalog(landing.receive(DataFolder(spark, data_dir).archive()), catalog, crawl.always_a_header)
+    crawl.crawl_catalog(landing.land(DataFolder(spark, data_dir).archive()), catalog, crawl.always_a_header)
     return crawl.crawled_columns(catalog)
 
 

@@ -71,22 +71,23 @@ class TableFiles:
 
 
 class Warehouse:
-    """The tables below the folder ``root``, known to Spark SQL as ``database``."""
+    """The tables below the folder ``root``. With a ``database``, Spark SQL knows them under that name."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = Folder.at(spark, root).create()
+        self.root = Folder.at(spark, root)
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(self.root.uri)}")
+        if database is not None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(self.root.uri)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, database: str | None = None) -> Warehouse:
         """An empty warehouse of its own in the shared folder, for intermediate or trial tables."""
-        return cls(spark, scratch_folder(spark, "warehouse"), unique_name("scratch"))
+        return cls(spark, scratch_folder(spark, "warehouse"), database)
 
     def table_names(self) -> list[str]:
-        folders = (entry.path for entry in self.root.entries() if not entry.is_file)
-        return sorted(name for name in folders if (self.root / name).exists(_NOTE))
+        entries = self.root.entries() if self.root.exists() else []
+        return sorted(entry.path for entry in entries if not entry.is_file and (self.root / entry.path).exists(_NOTE))
 
     def exists(self, name: str) -> bool:
         return self._home(name).exists(_NOTE)
@@ -144,8 +145,10 @@ class Warehouse:
     def publish(self, staged: Iterable[TableFiles], load_id: str | None = None) -> None:
         """Make staged rows their whole tables, in order."""
         for table in staged:
-            self._write_note(replace(table, load_id=load_id))
             self._register(table)
+            # The note comes last: a job that dies before it is run again, and registers again.
+            note = {**vars(table), "schema": table.schema.jsonValue(), "load_id": load_id}
+            self._home(table.name).write_note(_NOTE, note)
 
     def publish_appended(self, staged: Iterable[TableFiles], load_id: str) -> None:
         """Add staged rows to their tables, in order, except where ``load_id`` has already been added.
@@ -167,6 +170,11 @@ class Warehouse:
         """Make ``rows`` the whole table. If the write fails, the old table stays as it was."""
         self.publish([self.stage(name, rows, split_by)], load_id)
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, and return it as read back."""
+        self.replace(name, rows)
+        return self.read(name)
+
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[TableFiles]:
         """Write the rows of several tables at once."""
         return run_together(self.spark, [partial(self.stage, name, rows) for name, rows in tables.items()])
@@ -228,31 +236,38 @@ class Warehouse:
         parts = (entry.path for entry in self.root.entries(folder) if f"/{PART}=" in entry.path)
         return {path.partition("=")[2]: path for path in parts}
 
-    def _write_note(self, table: TableFiles) -> None:
-        self._home(table.name).write_note(_NOTE, {**vars(table), "schema": table.schema.jsonValue()})
-
     def _register(self, table: TableFiles) -> None:
-        """Define the table under a staging name, then swap it in. External tables keep their files."""
-        final = quoted(self.database, table.name)
-        is_new = not self.spark.catalog.tableExists(final)
-        staged = final if is_new else quoted(self.database, unique_name("staged"))
-        if list(table.folders) == [_WHOLE]:
-            self.spark.catalog.createTable(staged, (self.root / table.folders[_WHOLE]).uri, "parquet", table.schema)
+        """Point the catalog's table at new files. It is external, so dropping it deletes none."""
+        if self.database is None:
+            return
+        name = quoted(self.database, table.name)
+        if not self.spark.catalog.tableExists(name):
+            self._create_table(name, table)
+        elif list(table.folders) == [_WHOLE] and self.spark.table(name).schema == table.schema:
+            self.spark.sql(f"ALTER TABLE {name} SET {self._location(table.folders[_WHOLE])}")
         else:
-            columns = StructType([*table.schema, StructField(PART, StringType())]).toDDL()
-            self.spark.sql(
-                f"CREATE TABLE {staged} ({columns}) USING parquet"
-                f" PARTITIONED BY ({PART}) LOCATION {sql_text(self._home(table.name).uri)}"
-            )
-            partitions = " ".join(
-                f"PARTITION ({PART} = {sql_text(part or '_')}) LOCATION {sql_text((self.root / folder).uri)}"
-                for part, folder in table.folders.items()
-            )
-            if partitions:
-                self.spark.sql(f"ALTER TABLE {staged} ADD {partitions}")
-        if not is_new:
-            self.spark.sql(f"DROP TABLE {final}")
-            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {final}")
+            successor = quoted(self.database, unique_name("staged"))
+            self._create_table(successor, table)
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+
+    def _create_table(self, name: str, table: TableFiles) -> None:
+        if list(table.folders) == [_WHOLE]:
+            self.spark.catalog.createTable(name, (self.root / table.folders[_WHOLE]).uri, "parquet", table.schema)
+            return
+        columns = StructType([*table.schema, StructField(PART, StringType())]).toDDL()
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({PART}) {self._location(table.name)}"
+        )
+        partitions = [
+            f"PARTITION ({PART} = {sql_text(part or '_')}) {self._location(folder)}"
+            for part, folder in table.folders.items()
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+
+    def _location(self, folder: str) -> str:
+        return f"LOCATION {sql_text((self.root / folder).uri)}"
 
 
 def _plain_name(name: str) -> str:

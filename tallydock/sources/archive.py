@@ -13,13 +13,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import without_bom_sql
+from tallydock.functions.csv_text import LINE_PATTERN, without_bom_sql
 from tallydock.operators.scaling import spread
 from tallydock.session import run_for_effect
 from tallydock.sources.csv_files import (
     COPY_REPORT,
     DEFAULT_OPTIONS,
     FILE_IDENTITY,
+    HEADER_COLUMNS,
     CsvFiles,
     ReadOptions,
     as_chunks,
@@ -31,6 +32,8 @@ from tallydock.workspace import materialize
 
 ARCHIVED_FILE = "file_path string, modified_at timestamp_ntz, file_text string"
 
+_SIZE = "bigint(octet_length(file_text)) AS size_bytes"
+
 
 class FileArchive(CsvFiles):
     """``files`` has a unique ``file_path``, ``modified_at`` and the whole ``file_text``."""
@@ -50,8 +53,7 @@ class FileArchive(CsvFiles):
         return FileArchive(identified(self.files, tables).select(self.files.columns), self.options) if tables else self
 
     def manifest(self) -> DataFrame:
-        size = "bigint(octet_length(file_text)) AS size_bytes"
-        return identified(self.files).selectExpr(*FILE_IDENTITY, size, "modified_at")
+        return identified(self.files).selectExpr(*FILE_IDENTITY, _SIZE, "modified_at")
 
     def chunks(self, *tables: str) -> DataFrame:
         is_large = F.expr(f"octet_length(file_text) > {self.options.chunk_bytes}")
@@ -59,43 +61,29 @@ class FileArchive(CsvFiles):
         return small.unionByName(_dealt_out(self._whole_files(self.files.where(is_large), tables)))
 
     def headers(self, *tables: str) -> DataFrame:
-        return self._whole_files(self.files, tables)
+        return self._whole_files(self.files, tables).select(*HEADER_COLUMNS)
 
     def line_counts(self) -> DataFrame:
         return self._whole_files(self.files).select(*FILE_IDENTITY, "starts_file", "lines")
 
     def digests(self) -> DataFrame:
-        return identified(self.files).selectExpr(*FILE_IDENTITY, "modified_at", "sha2(file_text, 256) AS sha256")
+        return identified(self.files).selectExpr(*FILE_IDENTITY, "modified_at", _SIZE, "sha2(file_text, 256) AS sha256")
 
     def edges(self) -> DataFrame:
         return identified(self.files).selectExpr(
             *FILE_IDENTITY,
-            r"regexp_extract(file_text, r'\A[^\r\n]*(?:\r\n|\r|\n)?', 0) AS first_line",
+            f"regexp_extract(file_text, r'{LINE_PATTERN}', 0) AS first_line",
             r"endswith(file_text, '\n') OR endswith(file_text, '\r') AS ends_with_break",
         )
 
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
-        def copy(file_path: str, target: str, content: bytes) -> Iterator[tuple]:
-            folder.write(target, [content])
-            yield file_path, target, *folder.measure(target)
-
-        folder.create()
-        files = identified(self._spread_files).withColumn("target", copy_path)
-        contents = files.selectExpr("file_path", "target", "binary(file_text)")
-        return materialize(for_each_file(contents, copy, COPY_REPORT))
+        return materialize(_write_texts(identified(self._spread_files), folder, copy_path))
 
     def unpack(self, path: str) -> DropFolder:
         """Write every file, CSV or not, under its own path below the folder ``path``."""
         spark = self.files.sparkSession
-        folder = Folder.at(spark, path).create()
-
-        def write(file_path: str, content: bytes) -> Iterator[tuple]:
-            folder.write(file_path, [content])
-            yield (file_path,)
-
-        contents = self._spread_files.selectExpr("file_path", "binary(file_text)")
-        run_for_effect(for_each_file(contents, write, "file_path string"))
-        return DropFolder(spark, folder.uri, self.options)
+        run_for_effect(_write_texts(self._spread_files, Folder.at(spark, path), F.expr("file_path")))
+        return DropFolder(spark, path, self.options)
 
     @cached_property
     def _spread_files(self) -> DataFrame:
@@ -108,6 +96,14 @@ class FileArchive(CsvFiles):
         return as_chunks(pieces, self.options.delimiters)
 
 
+def _write_texts(files: DataFrame, folder: Folder, path: Column) -> DataFrame:
+    def write(target: str, content: bytes) -> Iterator[tuple]:
+        yield target, folder.write(target, [content])
+
+    folder.create()
+    return for_each_file(files.select(path.alias("target"), F.expr("binary(file_text)")), write, COPY_REPORT)
+
+
 def _dealt_out(files: DataFrame) -> DataFrame:
     """Cut whole-file chunks into one slice per core, and shuffle those."""
     cores = files.sparkSession.sparkContext.defaultParallelism

@@ -41,7 +41,8 @@ from tallydock.storage import Folder
 from tallydock.tables import BATCH
 
 FILE_IDENTITY = ("file_path", "table_name", BATCH)
-COPY_REPORT = "file_path string, copy_path string, size_bytes bigint, sha256 string"
+HEADER_COLUMNS = (*FILE_IDENTITY, "delimiter", "header_names", "header", "layout")
+COPY_REPORT = "stored_path string, size_bytes bigint"
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,13 @@ class CsvFiles(ABC):
     def chunks(self, *tables: str) -> DataFrame:
         """The files' content, in chunks."""
 
+    @abstractmethod
+    def headers(self, *tables: str) -> DataFrame:
+        """The ``HEADER_COLUMNS`` of each file. Its header is null if it has no record."""
+
     @abstractmethod
     def digests(self) -> DataFrame:
-        """One row per file, with ``modified_at`` and the ``sha256`` of its bytes."""
+        """One row per file, with ``modified_at``, and the ``size_bytes`` and ``sha256`` of its content."""
 
     @abstractmethod
     def edges(self) -> DataFrame:
@@ -87,10 +92,7 @@ class CsvFiles(ABC):
 
     @abstractmethod
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
-        """Copy each file, byte for byte, to ``copy_path`` in ``folder``, and measure the copy.
-
-        The copying is done on return; the result has the columns of ``COPY_REPORT``.
-        """
+        """Copy each file now, byte for byte, to ``copy_path`` in ``folder``; one ``COPY_REPORT`` row each."""
 
     def table_names(self) -> list[str]:
         """The tables that have at least one file."""
@@ -99,10 +101,6 @@ class CsvFiles(ABC):
     def records(self, *tables: str) -> DataFrame:
         return records_in(self.chunks(*tables))
 
-    def headers(self, *tables: str) -> DataFrame:
-        """One row per file, with the header columns of its chunks. They are null if it has no record."""
-        return self.chunks(*tables).where("starts_file")
-
     def line_counts(self) -> DataFrame:
         """One or more rows per file, whose ``lines`` add up to the file's; one has ``starts_file``."""
         return self.chunks().select(*FILE_IDENTITY, "starts_file", "lines")

@@ -8,18 +8,20 @@ tasks that fetch the bytes. Everything done with those bytes is Spark SQL.
 
 from __future__ import annotations
 
-import codecs
 import math
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.functions.csv_text import BYTE_ORDER_MARK, LINE_PATTERN, record_pattern, without_bom_sql
 from tallydock.sources.csv_files import (
     COPY_REPORT,
     DEFAULT_OPTIONS,
     FILE_IDENTITY,
+    HEADER_COLUMNS,
     CsvFiles,
     ReadOptions,
     as_chunks,
@@ -38,6 +40,7 @@ OPEN_COST_BYTES = 32 << 10
 MAX_RECORD_BYTES = 512 << 20
 
 _ENTRY = "stored_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
+_FETCHED = "file_path string, starts_file boolean, first_record_no bigint, beginning binary, text binary"
 
 
 class DropFolder(CsvFiles):
@@ -66,41 +69,45 @@ class DropFolder(CsvFiles):
         return sorted(self._table_sizes)
 
     def chunks(self, *tables: str) -> DataFrame:
-        folder, longest = self.folder, self.options.chunk_bytes + MAX_RECORD_BYTES
+        folder, first_record, longest = self.folder, self._first_record, self.options.chunk_bytes + MAX_RECORD_BYTES
 
-        def text_at(stored_path: str, start: int, end: int) -> bytes:
+        def fetch(file_path, stored_path, size, start, end, first_record_no) -> Iterator[tuple]:
             if end - start > longest:
                 raise ValueError(f"{stored_path} has a record that never ends, after byte {start}")
-            content = b"".join(folder.read(stored_path, start, end))
-            return content.removeprefix(codecs.BOM_UTF8) if start == 0 else content
+            text = b"".join(folder.read(stored_path, start, end))
+            beginning = None if len(text) == size else folder.read_matching(stored_path, first_record)
+            yield file_path, start == 0, first_record_no, beginning, text if start else text.removeprefix(BOM_UTF8)
 
-        def fetch(file_path, stored_path, start, end, header_end, first_record_no) -> Iterator[tuple]:
-            beginning = None if header_end is None else text_at(stored_path, 0, header_end)
-            yield file_path, start == 0, first_record_no, beginning, text_at(stored_path, start, end)
-
-        files = of_tables(self._listing, tables)
-        pieces = uncut(files.where(~self._is_large()))
+        pieces = uncut(of_tables(self._listing, tables).where(~self._is_large()))
         if any(size.large_files for size in self._sizes_of(tables)):
             pieces = pieces.unionByName(identified(self._large_pieces, tables).select(pieces.columns))
-        schema = "file_path string, starts_file boolean, first_record_no bigint, beginning binary, text binary"
-        fetched = for_each_file(pieces.repartition(self._task_count(tables), "stored_path", "start"), fetch, schema)
-        texts = {"beginning": F.expr("string(coalesce(beginning, text))"), "text": F.expr("string(text)")}
-        return as_chunks(identified(fetched).withColumns(texts), self.options.delimiters)
+        dealt_out = pieces.repartition(self._task_count(tables), "stored_path", "start")
+        return self._as_chunks(for_each_file(dealt_out, fetch, _FETCHED))
+
+    def headers(self, *tables: str) -> DataFrame:
+        folder, first_record = self.folder, self._first_record
+
+        def fetch(file_path, stored_path) -> Iterator[tuple]:
+            yield file_path, True, 0, folder.read_matching(stored_path, first_record), b""
+
+        files = self._dealt_out(tables).select("file_path", "stored_path")
+        return self._as_chunks(for_each_file(files, fetch, _FETCHED)).select(*HEADER_COLUMNS)
 
     def digests(self) -> DataFrame:
         folder = self.folder
 
         def digest(file_path, stored_path, modified_at) -> Iterator[tuple]:
-            yield file_path, modified_at, folder.measure(stored_path)[1]
+            yield file_path, modified_at, *folder.measure(stored_path)
 
         files = self._dealt_out().select("file_path", "stored_path", "modified_at")
-        return identified(for_each_file(files, digest, "file_path string, modified_at timestamp, sha256 string"))
+        schema = "file_path string, modified_at timestamp, size_bytes bigint, sha256 string"
+        return identified(for_each_file(files, digest, schema))
 
     def edges(self) -> DataFrame:
         folder = self.folder
 
         def peek(file_path, stored_path, size) -> Iterator[tuple]:
-            first_line = b"".join(folder.read(stored_path, 0, folder.next_line_start(stored_path, 0)))
+            first_line = folder.read_matching(stored_path, LINE_PATTERN.encode())
             last_byte = b"".join(folder.read(stored_path, max(size - 1, 0)))
             yield file_path, first_line.decode(errors="replace"), last_byte in (b"\r", b"\n")
 
@@ -110,11 +117,10 @@ class DropFolder(CsvFiles):
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
         source = self.folder
 
-        def copy(file_path, stored_path, target) -> Iterator[tuple]:
-            folder.write(target, source.read(stored_path))
-            yield file_path, target, *folder.measure(target)
+        def copy(stored_path, target) -> Iterator[tuple]:
+            yield target, folder.write(target, source.read(stored_path))
 
-        files = self._dealt_out().select("file_path", "stored_path", copy_path.alias("target"))
+        files = self._dealt_out().select("stored_path", copy_path.alias("target"))
         folder.create()
         return materialize(for_each_file(files, copy, COPY_REPORT))
 
@@ -142,6 +148,16 @@ class DropFolder(CsvFiles):
         shared = found.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
         return for_each_file(shared, files, _ENTRY).where("is_file")
 
+    @property
+    def _first_record(self) -> bytes:
+        """A pattern for the bytes of a file up to the end of its first record."""
+        return rf"(?:{BYTE_ORDER_MARK})?[\r\n]*(?:{record_pattern(self.options.delimiters)})?".encode()
+
+    def _as_chunks(self, fetched: DataFrame) -> DataFrame:
+        beginning = f"coalesce({without_bom_sql('string(beginning)')}, string(text))"
+        texts = identified(fetched).withColumns({"beginning": F.expr(beginning), "text": F.expr("string(text)")})
+        return as_chunks(texts, self.options.delimiters)
+
     def _is_large(self) -> Column:
         return F.expr(f"size_bytes > {self.options.chunk_bytes}")
 
@@ -166,5 +182,5 @@ class DropFolder(CsvFiles):
         cores = self.spark.sparkContext.defaultParallelism
         return max(1, min(cores, math.ceil(work / MIN_TASK_BYTES)), math.ceil(work / MAX_TASK_BYTES))
 
-    def _dealt_out(self) -> DataFrame:
-        return self._listing.repartition(self._task_count(), "stored_path")
+    def _dealt_out(self, tables: Sequence[str] = ()) -> DataFrame:
+        return of_tables(self._listing, tables).repartition(self._task_count(tables), "stored_path")

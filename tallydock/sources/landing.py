@@ -44,23 +44,14 @@ class LandingZone:
         self.folder = Folder.at(spark, path)
         self.options = options
 
-    def land(self, files: CsvFiles) -> DataFrame:
-        """Copy ``files`` in, and report each copy's place, size and digest as read back.
+    def land(self, files: CsvFiles) -> LandedFiles:
+        """Copy ``files`` in, and return just their copies.
 
         Landing a file again rewrites the same copy. A copy that fails, fails the job.
         """
-        return self._copy(files).selectExpr(
-            "file_path",
-            f"{table_name_sql('file_path')} AS table_name",
-            f"{table_name_sql('file_path')} || '/' || {_batch_folders_sql('file_path')} AS landed_folder",
-            f"{_file_name_sql('copy_path')} AS landed_name",
-            "size_bytes",
-            "sha256",
-        )
-
-    def receive(self, files: CsvFiles) -> LandedFiles:
-        """Land ``files``, and return just their copies."""
-        return self.files(_as_listing(self._copy(files)))
+        copies = files.copy_to(self.folder, F.expr(_landed_path_sql()))
+        self._announce(copies.where(_IS_HIDDEN))
+        return self.files(copies.selectExpr("*", "timestamp(NULL) AS modified_at"))
 
     def files(self, listing: DataFrame | None = None) -> LandedFiles:
         """All files that have landed so far, or those of a micro-batch of :meth:`arrivals`."""
@@ -85,11 +76,6 @@ class LandingZone:
         hidden = self.spark.readStream.schema(_NOTICE).json((self.folder / _NOTICES).create().pattern)
         return listing.unionByName(hidden.where(F.col("stored_path").startswith(f"{table}/")) if table else hidden)
 
-    def _copy(self, files: CsvFiles) -> DataFrame:
-        copies = files.copy_to(self.folder, _landed_path())
-        self._announce(_as_listing(copies).where(_IS_HIDDEN))
-        return copies
-
     def _announce(self, hidden: DataFrame) -> None:
         """Leave a notice for each copy that a stream can't see, so named that landing it again adds none."""
         notices = self.folder / _NOTICES
@@ -106,6 +92,17 @@ class LandingZone:
 class LandedFiles(DropFolder):
     """Files in a landing zone, under their delivered paths. One that got there otherwise keeps its own."""
 
+    def receipts(self) -> DataFrame:
+        """Each copy's place in the zone, with its size and digest as read back."""
+        return self.digests().selectExpr(
+            "file_path",
+            "table_name",
+            f"table_name || '/' || {_batch_folders_sql('file_path')} AS landed_folder",
+            f"{_file_name_sql(_landed_path_sql())} AS landed_name",
+            "size_bytes",
+            "sha256",
+        )
+
     def delivered_path(self) -> Column:
         name = _file_name_sql("stored_path")
         untagged = f"substr({name}, {_TAG_LENGTH + 1})"
@@ -121,7 +118,7 @@ class LandedFiles(DropFolder):
         )
 
 
-def _landed_path() -> Column:
+def _landed_path_sql() -> str:
     """Where in the zone the file delivered as ``file_path`` belongs."""
     first_folder, own_name = _first_folder_sql("file_path"), _file_name_sql("file_path")
     name = f"""CASE regexp_count(file_path, '/')
@@ -129,11 +126,7 @@ def _landed_path() -> Column:
         WHEN 1 THEN concat_ws('-', 'flat', {first_folder}, {own_name})
         ELSE concat_ws('-', 'from', {first_folder}, {own_name}) END"""
     table = f"nullif({table_name_sql('file_path')}, '')"
-    return F.expr(f"concat_ws('/', {table}, {_batch_folders_sql('file_path')}, {name})")
-
-
-def _as_listing(copies: DataFrame) -> DataFrame:
-    return copies.selectExpr("copy_path AS stored_path", "size_bytes", "timestamp(NULL) AS modified_at")
+    return f"concat_ws('/', {table}, {_batch_folders_sql('file_path')}, {name})"
 
 
 def _first_folder_sql(path: str) -> str:

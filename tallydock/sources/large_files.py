@@ -6,8 +6,7 @@ how it really starts, where its first record begins and how many records precede
 summaries are shuffled, never the text.
 
 A **piece** is the bytes from ``start`` to ``end`` of the file at ``stored_path``: whole records,
-from ``first_record_no`` on. ``header_end`` is where the file's first record ends; it is null if
-the piece is the whole file.
+from ``first_record_no`` on.
 """
 
 from __future__ import annotations
@@ -18,19 +17,17 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import record_pattern, records_sql
+from tallydock.functions.csv_text import LINE_PATTERN, record_pattern, records_sql
 from tallydock.functions.names import sql_text
 from tallydock.sources.csv_files import ReadOptions
 from tallydock.storage import Folder, for_each_file
 
-_FILE = ["file_path", "stored_path"]
+_FILE = ["file_path", "stored_path", "size_bytes"]
 
 
 def uncut(files: DataFrame) -> DataFrame:
     """Each listed file as a single piece."""
-    return files.selectExpr(
-        *_FILE, "0L AS start", "size_bytes AS end", "bigint(NULL) AS header_end", "0L AS first_record_no"
-    )
+    return files.selectExpr(*_FILE, "0L AS start", "size_bytes AS end", "0L AS first_record_no")
 
 
 def cut_between_records(files: DataFrame, folder: Folder, options: ReadOptions, tasks: int) -> DataFrame:
@@ -39,19 +36,13 @@ def cut_between_records(files: DataFrame, folder: Folder, options: ReadOptions,
     starts = _with_entry_state(blocks).selectExpr(
         "*",
         "IF(enters_in_quotes, records_from_inside, records_from_outside) AS records",
-        "IF(block = 0, 0, offset + IF(enters_in_quotes, first_end_from_inside, 0)) AS start",
-    )
-    pieces = starts.where("records > 0 OR block = 0").withColumns(
-        {
-            "end": F.coalesce(F.lead("start").over(_in_file()), "size_bytes"),
-            "first_record_no": F.zeroifnull(F.sum("records").over(_earlier_blocks())),
-        }
+        "IF(block = 0, 0, offset + IF(enters_in_quotes, rest_of_record, 0)) AS start",
     )
-    # A first record that is alone in its block may run on, up to the end of its piece.
-    first_end = "IF(records = 1, end, offset + first_end_from_outside)"
-    header_end = F.expr(f"max(IF(first_record_no = 0 AND records > 0, {first_end}, 0))")
-    return pieces.withColumn("header_end", header_end.over(Window.partitionBy("stored_path"))).select(
-        *_FILE, "start", "end", "header_end", "first_record_no"
+    return starts.where("records > 0 OR block = 0").select(
+        *_FILE,
+        "start",
+        F.coalesce(F.lead("start").over(_in_file()), "size_bytes").alias("end"),
+        F.zeroifnull(F.sum("records").over(_earlier_blocks())).alias("first_record_no"),
     )
 
 
@@ -61,14 +52,16 @@ def _read_blocks(files: DataFrame, folder: Folder, block_bytes: int, tasks: int)
     The text has one character per byte, so that its lengths are distances in the file.
     """
 
+    def line_start_from(stored_path: str, offset: int) -> int:
+        return offset and offset - 1 + len(folder.read_matching(stored_path, LINE_PATTERN.encode(), offset - 1))
+
     def read(file_path, stored_path, size, block) -> Iterator[tuple]:
-        start = folder.next_line_start(stored_path, block - 1) if block else 0
-        end = folder.next_line_start(stored_path, min(block + block_bytes, size) - 1)
+        start, end = line_start_from(stored_path, block), line_start_from(stored_path, min(block + block_bytes, size))
         content = b"".join(folder.read(stored_path, start, end))
         content = content if block else content.removeprefix(codecs.BOM_UTF8)
         yield file_path, stored_path, size, block, end - len(content), content
 
-    blocks = files.selectExpr(*_FILE, "size_bytes", f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS block")
+    blocks = files.selectExpr(*_FILE, f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS block")
     schema = "file_path string, stored_path string, size_bytes bigint, block bigint, offset bigint, text binary"
     contents = for_each_file(blocks.repartition(tasks, "stored_path", "block"), read, schema)
     return contents.withColumn("text", F.decode("text", "ISO-8859-1"))
@@ -77,10 +70,11 @@ def _read_blocks(files: DataFrame, folder: Folder, block_bytes: int, tasks: int)
 def _summarize(blocks: DataFrame, delimiters: str) -> DataFrame:
     """What each block holds if it is entered outside quotes, and if inside.
 
-    That is the ``records`` that start in it, whether a quote is ``open`` at its end, and the
-    ``first_end`` of a record in it, line end included.
+    That is the ``records`` that start in it, and whether a quote is ``open`` at its end. Entered
+    inside, it begins with the ``rest_of_record`` bytes of an earlier block's record and line end.
     """
-    first_record = sql_text(rf"\A[\r\n]*+(?:{record_pattern(delimiters)})?+(?:\r\n|\r|\n)?")
+    record = sql_text(record_pattern(delimiters) + LINE_PATTERN)
+    blocks = blocks.selectExpr("*", f"""length(regexp_extract('"' || text, {record}, 0)) - 1 AS rest_of_record""")
     for side, opening in (("outside", ""), ("inside", '"')):
         text = f"{sql_text(opening)} || text"
         # A line added at the end is a record of its own, unless an open quote swallows it.
@@ -90,7 +84,6 @@ def _summarize(blocks: DataFrame, delimiters: str) -> DataFrame:
             "* EXCEPT (probed)",
             f"{is_open} AS open_from_{side}",
             f"size(probed) - IF({is_open}, 0, 1) - {len(opening)} AS records_from_{side}",
-            f"length(regexp_extract({text}, {first_record}, 0)) - {len(opening)} AS first_end_from_{side}",
         )
     return blocks.drop("text")
 

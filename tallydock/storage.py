@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 READ_BYTES = 8 << 20
-LINE_SEARCH_BYTES = 16 << 10
+PEEK_BYTES = 4 << 10
 
 # A task hands its rows to Spark whenever they reach either of these.
 BATCH_ROWS = 4096
@@ -102,35 +102,38 @@ class Folder:
             if info.type in (fs.FileType.File, fs.FileType.Directory):
                 yield Entry(info.path[start:], info.is_file, info.size, info.mtime)
 
-    def read(self, relative: str, start: int = 0, end: int | None = None, step: int = READ_BYTES) -> Iterator[bytes]:
+    def read(self, relative: str, start: int = 0, end: int | None = None) -> Iterator[bytes]:
         """Yield a file's bytes from ``start`` to ``end``, some at a time, so that its size doesn't matter."""
         file_system, path = self._resolve(relative)
         with file_system.open_input_file(path) as stream:
             end = stream.size() if end is None else end
             if end > stream.size():
                 raise OSError(f"{relative} has shrunk since it was listed")
-            for offset in range(start, end, step):
-                yield stream.read_at(min(step, end - offset), offset)
-
-    def next_line_start(self, relative: str, offset: int) -> int:
-        """Where the line that holds the byte at ``offset`` is over, its LF, CRLF or CR included."""
-        carried = b""
-        for chunk in self.read(relative, offset, step=LINE_SEARCH_BYTES):
-            if ending := re.search(rb"\r?\n|\r(?=[^\n])", carried + chunk):
-                return offset - len(carried) + ending.end()
-            offset, carried = offset + len(chunk), chunk[-1:]
-        return offset
-
-    def write(self, relative: str, chunks: Iterable[bytes]) -> None:
-        """Write under a hidden name and rename, so that a lost task leaves no half-written file."""
+            for offset in range(start, end, READ_BYTES):
+                yield stream.read_at(min(READ_BYTES, end - offset), offset)
+
+    def read_matching(self, relative: str, pattern: bytes, start: int = 0) -> bytes:
+        """The bytes from ``start`` on that ``pattern`` matches, reading little more than those.
+
+        The pattern must also match, to its end, any beginning of them.
+        """
+        file_system, path = self._resolve(relative)
+        with file_system.open_input_file(path) as stream:
+            wanted = PEEK_BYTES
+            while len(found := re.match(pattern, stream.read_at(wanted, start)).group()) == wanted:
+                wanted *= 4
+        return found
+
+    def write(self, relative: str, content: Iterable[bytes]) -> int:
+        """Write a file and return its size. It gets its name last, so a lost task leaves no half of it."""
         file_system, path = self._resolve(relative)
         parent = posixpath.dirname(path)
         partial = f"{parent}/.{uuid.uuid4().hex}.partial"
         file_system.create_dir(parent)
         with file_system.open_output_stream(partial, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
+            size = sum(map(stream.write, content))
         file_system.move(partial, path)
+        return size
 
     def measure(self, relative: str) -> tuple[int, str]:
         """A file's size in bytes and its hexadecimal SHA-256 digest."""

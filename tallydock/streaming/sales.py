@@ -31,8 +31,13 @@ FIRST_SEEN_RECORDS = "first_seen_records"
 DAILY_SALES = "daily_sales"
 ENRICHED_SALES = "enriched_sales"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the keys would cost a second lookup for every record.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_records(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -101,7 +106,7 @@ def drop_resent_records(records: DataFrame, warehouse: Warehouse) -> None:
             # The rows of a replayed batch are stored already, but its state is saved only if it runs.
             run_for_effect(batch.rows)
 
-    with session_defaults(records.sparkSession, {_STATE_STORE: _ROCKSDB}):
+    with session_defaults(records.sparkSession, _STATE_ON_DISK):
         drain(digested.dropDuplicates(["digest"]).drop("digest"), warehouse, "drop_resent_records", append)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock import storage
-from tallydock.functions.csv_text import ANY_DELIMITER, BYTE_ORDER_MARK
+from tallydock.functions.csv_text import ANY_DELIMITER, BYTE_ORDER_MARK, LINE_PATTERN
 from tallydock.operators import file_audit, headers
 from tallydock.sources.csv_files import ReadOptions
 from tallydock.sources.drop_folder import DropFolder
@@ -107,8 +107,9 @@ def test_stray_quotes_lose_no_text(open_files):
 
 def test_very_long_and_very_wide_records_are_read_whole(open_files):
     long_value, width = 'say ""hi"", ' * 100_000, 50_000
-    records = open_files({"t.csv": f'"{long_value}"\n' + ",".join(['"v"'] * width)}).records()
-    assert_rows(records.selectExpr("size(fields)", "length(fields[0])"), [(1, 1_000_000), (width, 1)])
+    files = open_files({"t.csv": f'"{long_value}"\n' + ",".join(['"v"'] * width)})
+    assert_rows(files.records().selectExpr("size(fields)", "length(fields[0])"), [(1, 1_000_000), (width, 1)])
+    assert_rows(files.headers().selectExpr("length(header[0])"), [(1_000_000,)])
 
 
 @pytest.mark.parametrize("chunk_bytes", [5, 1 << 20])
@@ -136,7 +137,8 @@ def test_an_archived_path_cannot_lead_out_of_its_folder(spark, tmp_path):
 
 
 def test_a_line_end_is_found_across_reads(tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "LINE_SEARCH_BYTES", 1)
+    monkeypatch.setattr(storage, "PEEK_BYTES", 1)
     (tmp_path / "f").write_bytes(b"a\r\nb\rc\n\r")
     folder = storage.Folder(f"file:{tmp_path}")
-    assert [folder.next_line_start("f", offset) for offset in range(8)] == [3, 3, 3, 5, 5, 7, 7, 8]
+    ends = [start + len(folder.read_matching("f", LINE_PATTERN.encode(), start)) for start in range(8)]
+    assert ends == [3, 3, 3, 5, 5, 7, 7, 8]

@@ -25,7 +25,7 @@ def source(spark, tmp_path):
 
 
 def test_every_csv_file_lands_byte_for_byte_under_a_name_of_its_own(source, landing):
-    report = landing.land(source).collect()
+    report = landing.land(source).receipts().collect()
     assert {copy.landed_folder for copy in report} == {"a_b/data", "t/x y/z"}
     expected = {f"{copy.landed_folder}/{copy.landed_name}": DELIVERIES[copy.file_path].encode() for copy in report}
     assert len(expected) == len(DELIVERIES)
@@ -44,9 +44,9 @@ def test_landed_files_keep_their_delivered_path_table_and_batch(source, landing)
     assert_rows(landing.files().manifest().drop("modified_at"), source.manifest().drop("modified_at"))
 
 
-def test_receiving_returns_only_the_current_delivery(spark, source, landing):
+def test_landing_returns_only_the_current_delivery(spark, source, landing):
     landing.land(source)
-    received = landing.receive(archive_of(spark, {"t/new.csv": "id\n6\n"}))
+    received = landing.land(archive_of(spark, {"t/new.csv": "id\n6\n"}))
     assert_rows(received.records().select("file_path", "raw_record"), [("t/new.csv", "id"), ("t/new.csv", "6")])
 
 

@@ -11,16 +11,8 @@ from tallydock.session import literal_rows, session_defaults
 from tallydock.sinks.sql_database import SqlDatabase
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.tables import COSTS, CUSTOMERS, SALES
-from tests.support import (
-    FAILURE,
-    archive_of,
-    assert_rows,
-    failing,
-    raw_records,
-    sale_line,
-    sales,
-    sales_file,
-)
+from tallydock.workspace import unique_name
+from tests.support import FAILURE, archive_of, assert_rows, failing, raw_records, sale_line, sales, sales_file
 
 # A made-up drop folder. Its second sales file has a blank line, a quoted line break and a bad quantity.
 CLEAN_FILES = {
@@ -95,7 +87,7 @@ def test_a_load_by_name_reports_the_offending_names(spark, warehouse):
 @pytest.fixture
 def cataloged(spark):
     """A catalog database with customers, one sale that fits, one that doesn't, and an undeclared table."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.scratch(spark, unique_name("cataloged"))
     tables.replace_all(
         {
             "customer_table": literal_rows(spark, [("1", "a", "q1")], CUSTOMERS.with_batch().plain_schema),
