@@ -39,16 +39,11 @@ def occurrences_sql(text: str, part: str) -> str:
     return f"((octet_length({text}) - octet_length(replace({text}, {part}))) div octet_length({part}))"
 
 
-def line_ends_sql(text: str) -> str:
-    """How many LF, CRLF and CR line ends ``text`` has."""
-    lf, cr, crlf = (occurrences_sql(text, ending) for ending in (r"'\n'", r"'\r'", r"'\r\n'"))
-    return f"({lf} + {cr} - {crlf})"
-
-
 def lines_sql(text: str) -> str:
-    """How many physical lines ``text`` has. A last line needs no ending, unless it is empty."""
+    """How many physical lines ``text`` has. They end at LF, CRLF or CR; a last one needs no ending."""
+    lf, cr, crlf = (occurrences_sql(text, ending) for ending in (r"'\n'", r"'\r'", r"'\r\n'"))
     ends_cleanly = rf"{text} = '' OR endswith({text}, '\n') OR endswith({text}, '\r')"
-    return f"({line_ends_sql(text)} + IF({ends_cleanly}, 0, 1))"
+    return rf"({lf} + IF(contains({text}, '\r'), {cr} - {crlf}, 0) + IF({ends_cleanly}, 0, 1))"
 
 
 def records_sql(text: str, delimiters: str = COMMA) -> str:

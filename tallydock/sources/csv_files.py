@@ -82,6 +82,10 @@ class CsvFiles(ABC):
     def headers(self, *tables: str) -> DataFrame:
         """The ``HEADER_COLUMNS`` of each file. Its header is null if it has no record."""
 
+    @abstractmethod
+    def line_counts(self) -> DataFrame:
+        """One or more rows per file, whose ``lines`` add up to the file's; one has ``starts_file``."""
+
     @abstractmethod
     def digests(self) -> DataFrame:
         """One row per file, with ``modified_at``, and the ``size_bytes`` and ``sha256`` of its content."""
@@ -101,10 +105,6 @@ class CsvFiles(ABC):
     def records(self, *tables: str) -> DataFrame:
         return records_in(self.chunks(*tables))
 
-    def line_counts(self) -> DataFrame:
-        """One or more rows per file, whose ``lines`` add up to the file's; one has ``starts_file``."""
-        return self.chunks().select(*FILE_IDENTITY, "starts_file", "lines")
-
 
 def is_header() -> Column:
     return F.expr("record_no = 0")

@@ -3,7 +3,7 @@
 Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and keep the
 whole listing in one process. A count check can't afford to miss a file, and a drop folder can hold
 hundreds of millions. So here the listing is itself a DataFrame, which Spark deals out by size to
-tasks that fetch the bytes. Everything done with those bytes is Spark SQL.
+tasks that fetch the bytes. The records are then split and checked by Spark SQL.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tallydock.sources.csv_files import (
     identified,
     of_tables,
 )
-from tallydock.sources.large_files import cut_between_records, uncut
+from tallydock.sources.large_files import cut_between_records, in_blocks, uncut
 from tallydock.storage import Entry, Folder, for_each_file
 from tallydock.workspace import materialize
 
@@ -81,8 +81,7 @@ class DropFolder(CsvFiles):
         pieces = uncut(of_tables(self._listing, tables).where(~self._is_large()))
         if any(size.large_files for size in self._sizes_of(tables)):
             pieces = pieces.unionByName(identified(self._large_pieces, tables).select(pieces.columns))
-        dealt_out = pieces.repartition(self._task_count(tables), "stored_path", "start")
-        return self._as_chunks(for_each_file(dealt_out, fetch, _FETCHED))
+        return self._as_chunks(for_each_file(pieces.repartition(self._task_count(tables)), fetch, _FETCHED))
 
     def headers(self, *tables: str) -> DataFrame:
         folder, first_record = self.folder, self._first_record
@@ -93,6 +92,16 @@ class DropFolder(CsvFiles):
         files = self._dealt_out(tables).select("file_path", "stored_path")
         return self._as_chunks(for_each_file(files, fetch, _FETCHED)).select(*HEADER_COLUMNS)
 
+    def line_counts(self) -> DataFrame:
+        folder = self.folder
+
+        def count(file_path, stored_path, size, block, block_end) -> Iterator[tuple]:
+            _, lines = folder.read_lines(stored_path, block, block_end)
+            yield file_path, block == 0, len(lines.splitlines())
+
+        blocks = in_blocks(self._listing, self.options.chunk_bytes).repartition(self._task_count())
+        return identified(for_each_file(blocks, count, "file_path string, starts_file boolean, lines bigint"))
+
     def digests(self) -> DataFrame:
         folder = self.folder
 
@@ -183,4 +192,4 @@ class DropFolder(CsvFiles):
         return max(1, min(cores, math.ceil(work / MIN_TASK_BYTES)), math.ceil(work / MAX_TASK_BYTES))
 
     def _dealt_out(self, tables: Sequence[str] = ()) -> DataFrame:
-        return of_tables(self._listing, tables).repartition(self._task_count(tables), "stored_path")
+        return of_tables(self._listing, tables).repartition(self._task_count(tables))

@@ -11,7 +11,6 @@ from ``first_record_no`` on.
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -32,8 +31,8 @@ def uncut(files: DataFrame) -> DataFrame:
 
 def cut_between_records(files: DataFrame, folder: Folder, options: ReadOptions, tasks: int) -> DataFrame:
     """Each listed file as pieces of about ``options.chunk_bytes``."""
-    blocks = _summarize(_read_blocks(files, folder, options.chunk_bytes, tasks), options.delimiters)
-    starts = _with_entry_state(blocks).selectExpr(
+    blocks = _read_lines(in_blocks(files, options.chunk_bytes).repartition(tasks), folder)
+    starts = _with_entry_state(_summarize(blocks, options.delimiters)).selectExpr(
         "*",
         "IF(enters_in_quotes, records_from_inside, records_from_outside) AS records",
         "IF(block = 0, 0, offset + IF(enters_in_quotes, rest_of_record, 0)) AS start",
@@ -46,25 +45,23 @@ def cut_between_records(files: DataFrame, folder: Folder, options: ReadOptions,
     )
 
 
-def _read_blocks(files: DataFrame, folder: Folder, block_bytes: int, tasks: int) -> DataFrame:
-    """The lines that start in each ``block`` of bytes, as ``text`` from ``offset`` on.
+def in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Each listed file as one or more ranges of bytes, from ``block`` to ``block_end``."""
+    blocks = files.selectExpr(*_FILE, f"explode(sequence(0L, greatest(size_bytes - 1, 0), {block_bytes})) AS block")
+    return blocks.selectExpr("*", f"least(block + {block_bytes}, size_bytes) AS block_end")
+
+
+def _read_lines(blocks: DataFrame, folder: Folder) -> DataFrame:
+    """The lines that start in each block, as ``text`` from ``offset`` on.
 
     The text has one character per byte, so that its lengths are distances in the file.
     """
 
-    def line_start_from(stored_path: str, offset: int) -> int:
-        return offset and offset - 1 + len(folder.read_matching(stored_path, LINE_PATTERN.encode(), offset - 1))
-
-    def read(file_path, stored_path, size, block) -> Iterator[tuple]:
-        start, end = line_start_from(stored_path, block), line_start_from(stored_path, min(block + block_bytes, size))
-        content = b"".join(folder.read(stored_path, start, end))
-        content = content if block else content.removeprefix(codecs.BOM_UTF8)
-        yield file_path, stored_path, size, block, end - len(content), content
+    def read(file_path, stored_path, size, block, block_end) -> Iterator[tuple]:
+        yield file_path, stored_path, size, block, *folder.read_lines(stored_path, block, block_end)
 
-    blocks = files.selectExpr(*_FILE, f"explode(sequence(0L, size_bytes - 1, {block_bytes})) AS block")
     schema = "file_path string, stored_path string, size_bytes bigint, block bigint, offset bigint, text binary"
-    contents = for_each_file(blocks.repartition(tasks, "stored_path", "block"), read, schema)
-    return contents.withColumn("text", F.decode("text", "ISO-8859-1"))
+    return for_each_file(blocks, read, schema).withColumn("text", F.decode("text", "ISO-8859-1"))
 
 
 def _summarize(blocks: DataFrame, delimiters: str) -> DataFrame:

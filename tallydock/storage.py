@@ -13,6 +13,7 @@ import posixpath
 import re
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import cached_property
@@ -36,6 +37,8 @@ PEEK_BYTES = 4 << 10
 BATCH_ROWS = 4096
 BATCH_BYTES = 1 << 20
 
+_REST_OF_LINE = rb"[^\r\n]*(?:\r\n|\r|\n)?"
+
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -124,6 +127,16 @@ class Folder:
                 wanted *= 4
         return found
 
+    def read_lines(self, relative: str, start: int, end: int) -> tuple[int, bytes]:
+        """The offset and bytes of the whole lines that begin in a range, without byte order mark."""
+        # The byte before the range tells whether a line begins right at its start.
+        offset = max(start - 1, 0)
+        content = b"".join(self.read(relative, offset, end))
+        if content and not content.endswith(b"\n"):
+            content = content[:-1] + self.read_matching(relative, _REST_OF_LINE, end - 1)
+        skipped = re.match(_REST_OF_LINE if start else b"(?:%s)?" % BOM_UTF8, content).end()
+        return offset + skipped, content[skipped:]
+
     def write(self, relative: str, content: Iterable[bytes]) -> int:
         """Write a file and return its size. It gets its name last, so a lost task leaves no half of it."""
         file_system, path = self._resolve(relative)

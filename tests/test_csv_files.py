@@ -65,6 +65,8 @@ def test_records_equal_those_of_a_plain_parser_however_files_are_cut(open_files,
         file_audit.line_census(files.chunks(), ["file_path"]).select("file_path", "files", "headers", "lines"),
         [(path, 1, min(len(records), 1), lines[path]) for path, records in parsed.items()],
     )
+    counted = files.line_counts().groupBy("file_path").agg(F.count_if("starts_file"), F.sum("lines"))
+    assert_rows(counted, [(path, 1, count) for path, count in lines.items()])
 
 
 def test_audits_do_not_depend_on_how_files_are_cut(spark, open_files):
