@@ -78,7 +78,7 @@ def source_counts(chunks: DataFrame) -> DataFrame:
 
 
 def classify_dialects(edges: DataFrame) -> DataFrame:
-    """Each file's byte order mark, delimiter and line end, judged from its first line."""
+    """Each file's byte order mark, delimiter and line end, read from its first line."""
     names = ", ".join(f"{sql_text(delimiter)}, '{name}'" for name, delimiter in csv_text.DELIMITERS.items())
     delimiter_count = csv_text.occurrences_sql(csv_text.unquoted_part_sql("line"), "delimiter")
     return (

@@ -58,7 +58,7 @@ def column_name_map(headers: DataFrame) -> DataFrame:
 
 
 def detect_headers(chunks: DataFrame) -> DataFrame:
-    """Judge each file's first record: a header puts words above columns of numbers, ids or dates.
+    """Decide whether each file starts with a header, which puts words above columns of numbers, ids or dates.
 
     Ids wrapped in apostrophes count as typed; taking them for text is what makes dimension exports
     look all-text and lose their header. A file without a typed column stays ``undecided``.

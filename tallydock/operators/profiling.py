@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 2000
 # Counters of the frequent-items sketch; a count is off by under 0.1% of the rows.
 TRACKED_VALUES = 4000
 
-# A delivery is judged against the median size of the batches before it.
+# A delivery is compared with the median size of the batches before it.
 BASELINE_BATCHES = 8
 LOW_VOLUME, HIGH_VOLUME = 0.5, 1.5
 LATE_AFTER_DAYS = 7

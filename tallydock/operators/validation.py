@@ -110,22 +110,22 @@ def validate_rows(rows: DataFrame, table: TableSpec) -> Checked:
     return Checked(accepted, with_reasons(rows.where(is_faulty), table))
 
 
-def judge_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
+def screen_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Both results of :func:`validate_rows` in one DataFrame, so that one scan can store them.
 
     A column that changes type is null in rejected rows; :func:`as_given` restores it.
     """
     converted = [bound for bound in _by_name(rows, table) if bound.value_type != bound.field.format.sql_type]
-    judged = with_reasons(rows, table)
+    screened = with_reasons(rows, table)
     if not converted:
-        return judged
+        return screened
     originals = f"IF({REASONS} IS NULL, NULL, struct({', '.join(bound.value for bound in converted)})) AS {AS_GIVEN}"
     values = {bound.field.name: f"IF({REASONS} IS NULL, {bound.accepted_sql}, NULL)" for bound in converted}
-    return _replaced(judged.selectExpr("*", originals), values)
+    return _replaced(screened.selectExpr("*", originals), values)
 
 
 def as_given(rejected: DataFrame) -> DataFrame:
-    """Rejected rows of :func:`judge_rows`, with the values that they came with."""
+    """Rejected rows of :func:`screen_rows`, with the values that they came with."""
     originals = {name: f"{AS_GIVEN}.{quoted(name)}" for name in rejected.schema[AS_GIVEN].dataType.names}
     return _replaced(rejected, originals).drop(AS_GIVEN)
 

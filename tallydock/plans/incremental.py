@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.reconcile import reconcile_batches
-from tallydock.operators.scaling import Lookup, greatest_per_key
+from tallydock.operators.scaling import Lookup, fits_broadcast, greatest_per_key
 from tallydock.operators.validation import conform_schema, validate_rows
 from tallydock.session import run_together
 from tallydock.sinks.warehouse import Warehouse, part_name_sql, rejects_of
@@ -33,8 +33,10 @@ def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataF
     Returns each batch's ``outcome`` (``added``, ``dropped``, ``replaced`` or ``kept``) and its rows
     before and after.
     """
+    accepted, rejected = conform_schema(source, table.with_batch().requiring([BATCH]))
+    if not warehouse.exists(table.name):
+        store_by_batch(warehouse, table.name, accepted.limit(0))
     _ensure_stored_by_batch(warehouse, table.name)
-    accepted, rejected = conform_schema(source, table.with_batch())
     outcome = (
         "CASE status WHEN 'missing_target' THEN 'added' WHEN 'missing_source' THEN 'dropped'"
         " WHEN 'match' THEN 'kept' ELSE 'replaced' END AS outcome"
@@ -82,7 +84,7 @@ def merge_rows(
         return
     _ensure_stored_by_batch(warehouse, name)
     changes = materialize(changes)
-    changed_keys = Lookup(changes.select(*key), key)
+    changed_keys = Lookup(changes.select(*key), key, known_small=fits_broadcast(changes.select(*key)))
     matches = changed_keys.attach(warehouse.read(name).select(*key, BATCH), "semi")
     parts = _parts_of(matches.select(BATCH).union(changes.select(BATCH)))
     if not parts:

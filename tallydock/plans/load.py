@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import sql_text
-from tallydock.operators.csv_scan import REJECT_COLUMNS, judge_by_name, judge_by_position
+from tallydock.operators.csv_scan import REJECT_COLUMNS, screen_by_name, screen_by_position
 from tallydock.operators.headers import refused_files
 from tallydock.operators.reconcile import count_rows
-from tallydock.operators.validation import AS_GIVEN, REASONS, align_columns, as_given, conform_schema, judge_rows
+from tallydock.operators.validation import AS_GIVEN, REASONS, align_columns, as_given, conform_schema, screen_rows
 from tallydock.session import literal_rows, results_in_order, run_together, session_defaults
 from tallydock.sinks.sql_database import SqlDatabase
 from tallydock.sinks.warehouse import TableFiles, Warehouse, rejects_of
@@ -40,19 +40,19 @@ def stage_rows(warehouse: Warehouse, name: str, rows: DataFrame, table: TableSpe
 
     The table comes last, so that once it is published its ``load_id`` vouches for both.
     """
-    judged = judge_rows(rows, table)
-    rejects, accepted = _stage_by_verdict(warehouse, name, judged, rows.columns, judged.columns)
-    if AS_GIVEN in judged.columns:
+    screened = screen_rows(rows, table)
+    rejects, accepted = _stage_by_verdict(warehouse, name, screened, rows.columns, screened.columns)
+    if AS_GIVEN in screened.columns:
         rejects = warehouse.stage(rejects.name, as_given(warehouse.read_staged(rejects)))
     return [rejects, accepted]
 
 
-def stage_judged(
-    warehouse: Warehouse, table: TableSpec, judged: DataFrame, lineage: Sequence[str] = ()
+def stage_screened(
+    warehouse: Warehouse, table: TableSpec, screened: DataFrame, lineage: Sequence[str] = ()
 ) -> list[TableFiles]:
-    """Like :func:`stage_rows`, for the judged records of files. Both tables keep the ``lineage`` columns."""
+    """Like :func:`stage_rows`, for the screened records of files. Both tables keep the ``lineage`` columns."""
     reject_columns = list(dict.fromkeys([*REJECT_COLUMNS, *lineage]))
-    return _stage_by_verdict(warehouse, table.name, judged, [*table.column_names, BATCH, *lineage], reject_columns)
+    return _stage_by_verdict(warehouse, table.name, screened, [*table.column_names, BATCH, *lineage], reject_columns)
 
 
 def stage_together(warehouse: Warehouse, writes: Iterable[Callable[[], list[TableFiles]]]) -> list[TableFiles]:
@@ -68,8 +68,8 @@ def replace_table(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> No
 
 def load_files(files: CsvFiles | Catalog, warehouse: Warehouse, tables: Sequence[TableSpec]) -> None:
     """Rebuild declared tables from the records of their files. None changes unless all could be written."""
-    judged = {table: judge_by_position(files.records(table.name), table) for table in tables}
-    writes = [partial(stage_judged, warehouse, table, records) for table, records in judged.items()]
+    screened = {table: screen_by_position(files.records(table.name), table) for table in tables}
+    writes = [partial(stage_screened, warehouse, table, records) for table, records in screened.items()]
     warehouse.publish(stage_together(warehouse, writes))
 
 
@@ -85,9 +85,9 @@ def count_loaded_rows(warehouse: Warehouse, loaded: Sequence[str], listed: Seque
 
 def load_files_by_name(files: CsvFiles, warehouse: Warehouse, table: TableSpec) -> None:
     """Rebuild one declared table from files that may reorder, capitalize or omit its columns."""
-    judged = judge_by_name(files.chunks(table.name), table)
+    screened = screen_by_name(files.chunks(table.name), table)
     refused = {refusals_of(table.name): refused_files(files.headers(table.name), table)}
-    writes = [partial(warehouse.stage_all, refused), partial(stage_judged, warehouse, table, judged)]
+    writes = [partial(warehouse.stage_all, refused), partial(stage_screened, warehouse, table, screened)]
     warehouse.publish(stage_together(warehouse, writes))
 
 
@@ -163,8 +163,8 @@ def _stage_conformed(warehouse: Warehouse, table: TableSpec, rows: DataFrame) ->
 
 
 def _stage_by_verdict(
-    warehouse: Warehouse, name: str, judged: DataFrame, columns: Sequence[str], reject_columns: Sequence[str]
+    warehouse: Warehouse, name: str, screened: DataFrame, columns: Sequence[str], reject_columns: Sequence[str]
 ) -> list[TableFiles]:
     route = F.expr(f"IF({REASONS} IS NULL, {sql_text(name)}, {sql_text(rejects_of(name))})")
     with session_defaults(warehouse.spark, _WIDE_ROWS):
-        return warehouse.stage_routed(judged, route, {rejects_of(name): reject_columns, name: columns})
+        return warehouse.stage_routed(screened, route, {rejects_of(name): reject_columns, name: columns})

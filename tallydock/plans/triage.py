@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallydock.operators import csv_scan, file_audit, headers, repair
 from tallydock.operators.scaling import Lookup
-from tallydock.plans.load import refusals_of, stage_judged
+from tallydock.plans.load import refusals_of, stage_screened
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.sources.csv_files import CsvFiles
 from tallydock.tables import TableSpec
@@ -39,8 +39,8 @@ def recover_files(files: CsvFiles, warehouse: Warehouse, table: TableSpec, trait
     chunks = files.chunks(table.name)
     matches = warehouse.store(f"{table.name}_column_matches", repair.match_columns(chunks, traits, table))
     matched = replace(table, name=f"{table.name}_matched")
-    judged = csv_scan.judge_by_mapping(chunks, matches, table)
-    warehouse.publish(stage_judged(warehouse, matched, judged, lineage=["file_path"]))
+    screened = csv_scan.screen_by_mapping(chunks, matches, table)
+    warehouse.publish(stage_screened(warehouse, matched, screened, lineage=["file_path"]))
     return warehouse.read(matched.name)
 
 

@@ -61,7 +61,7 @@ def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file starts with a header, judged by the values below it."""
+    """Whether each file starts with a header, going by the values below it."""
     return headers.detect_headers(DataFolder(spark, data_dir).archive().chunks())
 
 

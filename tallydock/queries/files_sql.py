@@ -82,13 +82,13 @@ FROM parts"""
 
 HEADER_VERDICTS = f"""
 WITH {RECORDS},
-judged AS (
+screened AS (
     SELECT *, {number("value")} IS NOT NULL OR {id_value("value")} IS NOT NULL
               OR {date("value")} IS NOT NULL AS is_typed
     FROM cells WHERE value IS NOT NULL),
 typed_positions AS (
     SELECT file_path, column_no, bool_or(record_no = 0 AND NOT is_typed) AS has_word
-    FROM judged GROUP BY ALL
+    FROM screened GROUP BY ALL
     HAVING bool_or(is_regular) AND count_if(is_regular AND is_typed) * 10 >= count_if(is_regular) * 9)
 SELECT file_path, count(column_no)::INTEGER AS typed_columns,
        CASE WHEN typed_columns = 0 THEN 'undecided' WHEN bool_or(has_word) THEN 'header'

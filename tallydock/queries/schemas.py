@@ -62,7 +62,7 @@ def evolve_sales_schema(spark: SparkSession, data_dir: str, since: datetime = SE
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each raw sales column could have, judged by all of its values."""
+    """The type that each raw sales column could have, going by all of its values."""
     return inference.infer_schema(DataFolder(spark, data_dir).table("sales_staging"), SALES_COLUMNS)
 
 

@@ -74,7 +74,7 @@ class DropFolder(CsvFiles):
         def fetch(file_path, stored_path, size, start, end, first_record_no) -> Iterator[tuple]:
             if end - start > longest:
                 raise ValueError(f"{stored_path} has a record that never ends, after byte {start}")
-            text = b"".join(folder.read(stored_path, start, end))
+            text = b"".join(folder.read(stored_path, start, end, size))
             beginning = None if len(text) == size else folder.read_matching(stored_path, first_record)
             yield file_path, start == 0, first_record_no, beginning, text if start else text.removeprefix(BOM_UTF8)
 
@@ -126,10 +126,10 @@ class DropFolder(CsvFiles):
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
         source = self.folder
 
-        def copy(stored_path, target) -> Iterator[tuple]:
-            yield target, folder.write(target, source.read(stored_path))
+        def copy(stored_path, size, target) -> Iterator[tuple]:
+            yield target, folder.write(target, source.read(stored_path, size=size))
 
-        files = self._dealt_out().select("stored_path", copy_path.alias("target"))
+        files = self._dealt_out().select("stored_path", "size_bytes", copy_path.alias("target"))
         folder.create()
         return materialize(for_each_file(files, copy, COPY_REPORT))
 

@@ -105,13 +105,16 @@ class Folder:
             if info.type in (fs.FileType.File, fs.FileType.Directory):
                 yield Entry(info.path[start:], info.is_file, info.size, info.mtime)
 
-    def read(self, relative: str, start: int = 0, end: int | None = None) -> Iterator[bytes]:
-        """Yield a file's bytes from ``start`` to ``end``, some at a time, so that its size doesn't matter."""
+    def read(self, relative: str, start: int = 0, end: int | None = None, size: int | None = None) -> Iterator[bytes]:
+        """Yield a file's bytes from ``start`` to ``end``, some at a time, so that their number doesn't matter.
+
+        Given the ``size`` that the file was listed with, refuse one that is still being written.
+        """
         file_system, path = self._resolve(relative)
         with file_system.open_input_file(path) as stream:
+            if size not in (None, stream.size()):
+                raise OSError(f"{relative} has changed since it was listed")
             end = stream.size() if end is None else end
-            if end > stream.size():
-                raise OSError(f"{relative} has shrunk since it was listed")
             for offset in range(start, end, READ_BYTES):
                 yield stream.read_at(min(READ_BYTES, end - offset), offset)
 

@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import functions as F
 
-from tallydock.operators.csv_scan import judge_by_position
+from tallydock.operators.csv_scan import screen_by_position
 from tallydock.operators.inference import column_evidence, merge_evidence
-from tallydock.plans.load import stage_judged
+from tallydock.plans.load import stage_screened
 from tallydock.session import session_defaults
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.sources.drop_folder import OPEN_COST_BYTES
@@ -31,8 +31,9 @@ def load_incremental(
 
     def append(batch: MicroBatch) -> None:
         if not warehouse.has_load(table.name, batch.load_id):
-            judged = judge_by_position(batch.rows, table).withColumn("run_no", F.lit(batch.run_no))
-            warehouse.publish_appended(stage_judged(warehouse, table, judged, ["file_path", "run_no"]), batch.load_id)
+            screened = screen_by_position(batch.rows, table).withColumn("run_no", F.lit(batch.run_no))
+            staged = stage_screened(warehouse, table, screened, lineage=["file_path", "run_no"])
+            warehouse.publish_appended(staged, batch.load_id)
 
     _follow(landing, table.name, warehouse, f"load_{table.name}", append, files_per_batch)
 

@@ -86,7 +86,7 @@ class TableSpec:
         return replace(self, fields=tuple(fields))
 
     def requiring(self, names: Sequence[str]) -> TableSpec:
-        return replace(self, fields=tuple(replace(f, required=f.name in names) for f in self.fields))
+        return replace(self, fields=tuple(replace(f, required=f.required or f.name in names) for f in self.fields))
 
     def with_header(self, names: Sequence[str]) -> TableSpec:
         fields = (replace(f, name=name) for f, name in zip(self.fields, names, strict=True))

@@ -127,6 +127,14 @@ def test_bytes_that_are_not_utf8_do_not_shift_the_cuts(spark, tmp_path):
     assert_rows(records.selectExpr("record_no", "fields[0]", "is_ragged"), [(n, "1", False) for n in range(1, 21)])
 
 
+def test_a_file_that_is_still_being_written_is_an_error(spark, tmp_path):
+    files = DropFolder(spark, write_files(tmp_path, {"t.csv": "id\n1"}))
+    assert files.table_names() == ["t"]
+    write_files(tmp_path, {"t.csv": "id\n12\n"})
+    with pytest.raises(Exception, match="has changed since it was listed"):
+        files.records().collect()
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         DropFolder(spark, str(tmp_path / "nowhere")).manifest()

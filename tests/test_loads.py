@@ -70,8 +70,8 @@ def test_the_cleaned_load_has_real_names_keys_and_dates(spark, warehouse):
 
 
 def test_the_cleaned_load_publishes_nothing_if_records_go_missing(spark, warehouse, monkeypatch):
-    judge = ingest.judge_by_position
-    monkeypatch.setattr(ingest, "judge_by_position", lambda rows, table: judge(rows.where("record_no < 2"), table))
+    screen = ingest.screen_by_position
+    monkeypatch.setattr(ingest, "screen_by_position", lambda rows, table: screen(rows.where("record_no < 2"), table))
     with pytest.raises(CountMismatchError, match="salesdata has 4 rows in its source and 2"):
         ingest.ingest_cleaned(archive_of(spark, FILES), warehouse)
     assert warehouse.table_names() == []
@@ -144,6 +144,12 @@ def test_only_differing_batches_are_written_again(spark, warehouse):
     assert warehouse.describe(SALES.name).folders == after
 
 
+def test_a_first_reload_adds_every_batch_and_rejects_rows_without_one(spark, warehouse):
+    outcomes = incremental.reload_changed_batches(warehouse, SALES, sales(spark, {}, {"partition_0": None}))
+    assert_rows(outcomes, [("2025-01-06", "added", 0, 1)])
+    assert_rows(warehouse.read("salesdata_rejects").select("reasons"), [("partition_0:missing",)])
+
+
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
 def test_merging_twice_equals_merging_once(spark, warehouse, broadcast_limit):
     untouched = [{"serial": None}, {"serial": None}, {"serial": 2, "partition_0": "quiet"}]

@@ -3,7 +3,7 @@
 import pytest
 
 from tallydock.functions.values import INTEGER, NUMBER
-from tallydock.operators.csv_scan import judge_by_name, judge_by_position
+from tallydock.operators.csv_scan import screen_by_name, screen_by_position
 from tallydock.operators.validation import conform_schema, normalize_names, validate_rows
 from tallydock.plans.load import stage_rows
 from tallydock.session import literal_rows
@@ -62,9 +62,9 @@ EXPORTS = {
 
 
 def test_by_position_only_the_declared_header_is_read(spark):
-    judged = judge_by_position(archive_of(spark, EXPORTS).records(), STOCK)
+    screened = screen_by_position(archive_of(spark, EXPORTS).records(), STOCK)
     assert_rows(
-        judged.select("sku", "units", "record_no", "fields", "reasons"),
+        screened.select("sku", "units", "record_no", "fields", "reasons"),
         [
             ("a", 1, 1, None, None),
             (None, None, 2, ["b", "x", "2"], "units:type"),
@@ -76,14 +76,14 @@ def test_by_position_only_the_declared_header_is_read(spark):
 
 
 def test_by_name_columns_may_be_reordered_or_missing(spark):
-    judged = judge_by_name(archive_of(spark, EXPORTS).chunks(), STOCK)
+    screened = screen_by_name(archive_of(spark, EXPORTS).chunks(), STOCK)
     refused = [(None, None, reason) for reason in ("units:type", "field_count", "header")]
-    assert_rows(judged.select("sku", "units", "reasons"), [("a", 1, None), ("d", 4, None), *refused])
+    assert_rows(screened.select("sku", "units", "reasons"), [("a", 1, None), ("d", 4, None), *refused])
 
 
 def test_a_positional_table_keeps_its_header_as_a_row(spark):
     records = archive_of(spark, {"t.csv": "id,name\n'1',a\n2\n"}).records()
     assert_rows(
-        judge_by_position(records, positional_table("t", 2)).select("col0", "col1", "reasons"),
+        screen_by_position(records, positional_table("t", 2)).select("col0", "col1", "reasons"),
         [("id", "name", None), ("'1'", "a", None), (None, None, "field_count")],
     )
