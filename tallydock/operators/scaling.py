@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +113,19 @@ def top_per_group(
     return leaders(finalists, *keys)
 
 
+def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` out of every few thousand that a task reads, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such step of its own and sends every copy to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def with_position(rows: DataFrame, order: str, position: str) -> DataFrame:
     """Number all rows from 1 by a unique column, without sorting them in one task."""
     ranges = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))

@@ -115,4 +115,4 @@ def _dealt_out(files: DataFrame) -> DataFrame:
     sliced = files.selectExpr("* EXCEPT (first_record_no, raw_records)", f"inline({slices})")
     is_first = "first_record_no = 0"
     marked = sliced.withColumns({"starts_file": F.expr(is_first), "lines": F.expr(f"IF({is_first}, lines, 0)")})
-    return marked.repartition(cores, "file_path", "first_record_no")
+    return marked.repartition(cores)

@@ -153,7 +153,10 @@ class DropFolder(CsvFiles):
             entry = Entry(*values)
             yield from [entry] if entry.is_file else folder.entries(entry.path, recursive=True)
 
-        found = for_each_file(self.spark.range(1, numPartitions=1), batches, _ENTRY)
+        # Spark knows no size for a frame made this way. Given one, it would take all that is
+        # derived from this single row to be as small, and broadcast it.
+        root = self.spark.createDataFrame(self.spark.sparkContext.parallelize([(folder.uri,)], 1), "uri string")
+        found = for_each_file(root, batches, _ENTRY)
         shared = found.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
         return for_each_file(shared, files, _ENTRY).where("is_file")
 

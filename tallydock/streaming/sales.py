@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.fingerprints import row_digest
 from tallydock.functions.values import DATE, currency_code
 from tallydock.operators.sales import SalesDimensions, with_revenue
-from tallydock.operators.scaling import greatest_per_key
+from tallydock.operators.scaling import drop_nearby_repeats, greatest_per_key
 from tallydock.operators.validation import REASONS, validate_rows, with_declared_types
 from tallydock.plans.incremental import merge_rows
 from tallydock.plans.load import stage_rows
@@ -100,6 +100,7 @@ def drop_resent_records(records: DataFrame, warehouse: Warehouse) -> None:
     rather than on the heap, unless the session names another store.
     """
     digested = records.select(*SALES_COLUMNS, row_digest(SALES_COLUMNS).alias("digest"))
+    first_seen = drop_nearby_repeats(digested, "digest").dropDuplicates(["digest"]).drop("digest")
 
     def append(batch: MicroBatch) -> None:
         if not warehouse.append(FIRST_SEEN_RECORDS, batch.rows, batch.load_id):
@@ -107,7 +108,7 @@ def drop_resent_records(records: DataFrame, warehouse: Warehouse) -> None:
             run_for_effect(batch.rows)
 
     with session_defaults(records.sparkSession, _STATE_ON_DISK):
-        drain(digested.dropDuplicates(["digest"]).drop("digest"), warehouse, "drop_resent_records", append)
+        drain(first_seen, warehouse, "drop_resent_records", append)
 
 
 def total_daily_sales(records: DataFrame, warehouse: Warehouse) -> None:
