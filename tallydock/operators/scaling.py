@@ -25,8 +25,27 @@ _SALT = "_salt"
 
 def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
     """Deal a scan out over all cores if it has fewer splits than that; a large scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(_cores(rows), *by) if _has_few_splits(rows) else rows
+
+
+def lies_together(scan: DataFrame, key: str) -> bool:
+    """Whether a scan keeps all cores busy and already has the rows of each ``key`` side by side.
+
+    Writing one folder per key then makes few files without a shuffle. Only the key is read to find out.
+    """
+    if _has_few_splits(scan):
+        return False
+    files = scan.select(F.spark_partition_id().alias("task"), key).distinct()
+    count, tasks, keys = files.agg(F.count("*"), *map(F.approx_count_distinct, files.columns)).collect()[0]
+    return tasks >= _cores(scan) / 2 and count <= 2 * (tasks + keys)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _has_few_splits(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() < _cores(scan)
 
 
 def _salt() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.reconcile import reconcile_batches
-from tallydock.operators.scaling import Lookup, fits_broadcast, greatest_per_key
+from tallydock.operators.scaling import Lookup, fits_broadcast, greatest_per_key, lies_together
 from tallydock.operators.validation import conform_schema, validate_rows
 from tallydock.session import run_together
 from tallydock.sinks.warehouse import Warehouse, part_name_sql, rejects_of
@@ -22,9 +22,9 @@ from tallydock.workspace import materialize
 UNUSABLE_RECORDS = rejects_of("sales_staging")
 
 
-def store_by_batch(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Store ``rows`` with one folder per batch."""
-    warehouse.replace(name, _by_batch(rows), split_by=BATCH)
+def store_by_batch(warehouse: Warehouse, name: str, scan: DataFrame) -> None:
+    """Store the rows of a table scan with one folder per batch."""
+    warehouse.replace(name, scan if lies_together(scan, BATCH) else _by_batch(scan), split_by=BATCH)
 
 
 def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataFrame) -> DataFrame:
@@ -50,8 +50,10 @@ def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataF
         ],
     )
     if parts := _parts_of(outcomes.where("outcome != 'kept'")):
-        changed = accepted.where(F.col(BATCH).isin(list(parts)))
-        warehouse.replace_parts(table.name, parts.values(), _by_batch(changed))
+        is_changed = F.col(BATCH).isin(list(parts))
+        changed = accepted.where(is_changed)
+        rows = changed if lies_together(source.where(is_changed), BATCH) else _by_batch(changed)
+        warehouse.replace_parts(table.name, parts.values(), rows)
     warehouse.publish([rejects])
     after = warehouse.read(table.name).groupBy(BATCH).agg(F.count("*").alias("rows_after"))
     return outcomes.join(after, BATCH, "left").fillna({"rows_after": 0})
@@ -80,7 +82,7 @@ def merge_rows(
     batches to rewrite reads only the table's keys.
     """
     if not warehouse.exists(name):
-        store_by_batch(warehouse, name, changes)
+        warehouse.replace(name, _by_batch(changes), split_by=BATCH)
         return
     _ensure_stored_by_batch(warehouse, name)
     changes = materialize(changes)

@@ -35,6 +35,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A task writes accepted and rejected rows side by side instead of sorting them apart.
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        # The JVM leaves longer generated methods uncompiled.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

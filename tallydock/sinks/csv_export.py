@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallydock.operators.scaling import lies_together
 from tallydock.storage import Folder
 from tallydock.tables import BATCH
 from tallydock.workspace import unique_name
@@ -30,10 +31,10 @@ _DIALECT = {
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Replace the export at ``path`` by ``rows``, and return the folder that holds the files."""
+    """Replace the export at ``path`` by a table's ``rows``, and return the folder that holds the files."""
     home = Folder.at(rows.sparkSession, path)
     name = unique_name("export")
-    writer = rows.hint("rebalance", BATCH).write.partitionBy(BATCH)
+    writer = (rows if lies_together(rows, BATCH) else rows.hint("rebalance", BATCH)).write.partitionBy(BATCH)
     writer.options(**_DIALECT, maxRecordsPerFile=MAX_FILE_ROWS).csv((home / name).uri)
     home.write_note(_NOTE, {"folder": name, "schema": rows.schema.jsonValue()})
     return (home / name).uri
