@@ -11,7 +11,7 @@ from tallydock.functions import csv_text
 from tallydock.functions.names import folder_below_table_sql, source_stem_sql, sql_text
 from tallydock.operators.scaling import with_group_totals
 from tallydock.operators.validation import REASONS
-from tallydock.sources.csv_files import data_record_count
+from tallydock.sources.csv_files import data_record_count, raw_records_in
 from tallydock.tables import BATCH
 from tallydock.workspace import materialize
 
@@ -39,9 +39,9 @@ def path_partitions(rows: DataFrame, levels: int = 2) -> DataFrame:
 def partition_sizes(chunks: DataFrame) -> DataFrame:
     """The files and data records in each table's first two levels of folders."""
     return (
-        path_partitions(chunks)
+        raw_records_in(path_partitions(chunks))
         .groupBy("table_name", BATCH, "partition_1")
-        .agg(F.count_if("starts_file").alias("files"), F.sum(data_record_count()).alias("data_records"))
+        .agg(F.count_if("starts_file").alias("files"), F.expr("count_if(record_no > 0) AS data_records"))
     )
 
 

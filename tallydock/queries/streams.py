@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.operators.inference import file_layouts
 from tallydock.queries.data_folder import SECOND_DELIVERY, DataFolder, scratch_landing
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.streaming import files, sales
@@ -36,10 +35,7 @@ def stream_track_schemas(spark: SparkSession, data_dir: str, since: datetime = S
     for delivery in DataFolder(spark, data_dir).archive().split_at(since):
         landing.land(delivery)
         files.track_schemas(landing, warehouse)
-    names = "transform(header, name -> coalesce(name, '')) AS column_names"
-    return file_layouts(warehouse.read(files.SCHEMA_REGISTER)).selectExpr(
-        "table_name", "first_path", names, "column_types", "files", "data_rows"
-    )
+    return files.known_schemas(warehouse)
 
 
 def stream_validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:

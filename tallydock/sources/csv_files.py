@@ -156,15 +156,21 @@ def as_chunks(texts: DataFrame, delimiters: str) -> DataFrame:
     )
 
 
-def records_in(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The records of ``chunks``. With ``keep_empty``, a chunk without any gives one row of nulls."""
+def raw_records_in(chunks: DataFrame) -> DataFrame:
+    """Each ``raw_record`` of ``chunks`` with its ``record_no``; both are null for a chunk without any."""
     # Catalyst copies an expression into every filter on its result, including the one that it adds
-    # below a plain explode. An outer explode gets no such filter, and none can pass a generator, so
-    # each text is searched only once.
-    numbered = chunks.selectExpr("* EXCEPT (raw_records)", "posexplode_outer(raw_records) AS (place, raw_record)")
-    split = (numbered if keep_empty else numbered.where("place IS NOT NULL")).selectExpr(
-        "* EXCEPT (starts_file, lines, first_record_no, place)",
+    # below a plain explode. An outer explode gets no such filter, so each text is searched once.
+    return chunks.selectExpr("*", "posexplode_outer(raw_records) AS (place, raw_record)").selectExpr(
+        "* EXCEPT (raw_records, starts_file, lines, first_record_no, place)",
+        "starts_file AND coalesce(place, 0) = 0 AS starts_file",
         "first_record_no + place AS record_no",
-        f"explode(array({csv_text.fields_sql('raw_record', 'delimiter')})) AS fields",
     )
+
+
+def records_in(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The records of ``chunks``. With ``keep_empty``, a chunk without any gives one row of nulls."""
+    raw = raw_records_in(chunks)
+    # As a generator of one row, the splitting can't be copied into later filters either.
+    fields = f"explode(array({csv_text.fields_sql('raw_record', 'delimiter')})) AS fields"
+    split = (raw if keep_empty else raw.where("raw_record IS NOT NULL")).selectExpr("*", fields)
     return split.selectExpr("*", "size(fields) != size(header) AS is_ragged")

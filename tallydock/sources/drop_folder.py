@@ -133,6 +133,14 @@ class DropFolder(CsvFiles):
         folder.create()
         return materialize(for_each_file(files, copy, COPY_REPORT))
 
+    def not_yet_in(self, copies: DropFolder) -> DropFolder:
+        """The files that have no copy of their size that was made since they were last modified."""
+        copied = copies.manifest().selectExpr("file_path", "size_bytes", "modified_at AS copied_at")
+        compared = self._listing.join(copied, ["file_path", "size_bytes"], "left")
+        news = compared.where("copied_at IS NULL OR copied_at <= modified_at")
+        listing = materialize(news.select("stored_path", "size_bytes", "modified_at"))
+        return type(self)(self.spark, self.folder.uri, self.options, listing)
+
     @cached_property
     def _listing(self) -> DataFrame:
         if self._given_listing is not None:

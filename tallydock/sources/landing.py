@@ -53,6 +53,11 @@ class LandingZone:
         self._announce(copies.where(_IS_HIDDEN))
         return self.files(copies.selectExpr("*", "timestamp(NULL) AS modified_at"))
 
+    def land_new(self, files: DropFolder) -> LandedFiles:
+        """Like :meth:`land`, but skip the files that, going by size and time, have landed as they are."""
+        self.folder.create()
+        return self.land(files.not_yet_in(self.files()))
+
     def files(self, listing: DataFrame | None = None) -> LandedFiles:
         """All files that have landed so far, or those of a micro-batch of :meth:`arrivals`."""
         return LandedFiles(self.spark, self.folder.uri, self.options, listing)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.csv_scan import screen_by_position
-from tallydock.operators.inference import column_evidence, merge_evidence
+from tallydock.operators.inference import column_evidence, file_layouts, merge_evidence
 from tallydock.plans.load import stage_screened
 from tallydock.session import session_defaults
 from tallydock.sinks.warehouse import Warehouse
@@ -41,8 +42,7 @@ def load_incremental(
 def track_schemas(landing: LandingZone, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Add the headers and types of newly landed files to ``schema_register``.
 
-    The register holds evidence that adds up, so old files are never read again. Read it with
-    :func:`~tallydock.operators.inference.file_layouts`.
+    The register holds evidence that adds up, so old files are never read again.
     """
 
     def register(batch: MicroBatch) -> None:
@@ -51,6 +51,13 @@ def track_schemas(landing: LandingZone, warehouse: Warehouse, files_per_batch: i
     _follow(landing, None, warehouse, "track_schemas", register, files_per_batch)
 
 
+def known_schemas(warehouse: Warehouse) -> DataFrame:
+    """Each header in ``schema_register``, with its column types and the files and rows seen under it."""
+    names = "transform(header, name -> coalesce(name, '')) AS column_names"
+    layouts = file_layouts(warehouse.read(SCHEMA_REGISTER))
+    return layouts.selectExpr("table_name", "first_path", names, "column_types", "files", "data_rows")
+
+
 def _follow(
     landing: LandingZone,
     table: str | None,

@@ -50,6 +50,13 @@ def test_landing_returns_only_the_current_delivery(spark, source, landing):
     assert_rows(received.records().select("file_path", "raw_record"), [("t/new.csv", "id"), ("t/new.csv", "6")])
 
 
+def test_only_new_and_changed_files_need_to_land_again(spark, source, landing, tmp_path):
+    assert landing.land_new(source).manifest().count() == len(DELIVERIES)
+    changes = {"t/new.csv": "id\n6\n", "a_b.csv": "id\n7"}
+    landed = landing.land_new(DropFolder(spark, write_files(tmp_path / "drop", changes)))
+    assert_rows(landed.manifest().select("file_path"), [(path,) for path in changes])
+
+
 def test_a_failed_copy_fails_the_job(source, landing):
     landing.folder.write("t", [b"a file where the table's folder belongs"])
     with pytest.raises(Exception, match="directory"):

@@ -112,6 +112,14 @@ def test_a_database_table_is_dropped_and_filled_again(spark):
     assert_rows(database.target_counts(["notes"]), [("notes", 4)])
 
 
+def test_other_databases_get_the_declared_widths(spark, monkeypatch):
+    monkeypatch.setattr(SqlDatabase, "is_derby", False)
+    database = SqlDatabase.in_process(spark)
+    assert database.replace(NOTES, literal_rows(spark, [(1, "x" * 256)], NOTE), expected_rows=1) == 1
+    with pytest.raises(Exception, match="(?s)VARCHAR.*256"):
+        database.replace(NOTES, literal_rows(spark, [(1, "x" * 257)], NOTE), expected_rows=1)
+
+
 def test_a_database_that_holds_other_rows_than_were_sent_is_an_error(spark):
     with pytest.raises(RuntimeError, match="1 rows instead of 2"):
         SqlDatabase.in_process(spark, "miscounted").replace(NOTES, literal_rows(spark, [(1, "a")], NOTE), 2)
