@@ -76,7 +76,8 @@ def delimiter_sql(line: str, delimiters: str) -> str:
 def fields_sql(record: str, delimiter: str) -> str:
     """The values of a record, unquoted. An empty field, quoted or not, is null."""
     pattern = f"replace({sql_text(f'[,]({_QUOTED}*+[^,]*)')}, ',', {delimiter})"
-    return f'''transform(regexp_extract_all({delimiter} || {record}, {pattern}, 1), field -> CASE
-        WHEN field = '' OR field = '""' THEN NULL
-        WHEN field LIKE '"%"' THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-        ELSE field END)'''
+    is_quoted = """startswith(field, '"') AND endswith(field, '"') AND octet_length(field) > 1"""
+    # Cutting bytes spares the counting of code points.
+    unquoted = """replace(string(substr(binary(field), 2, octet_length(field) - 2)), '""', '"')"""
+    value = f"IF({is_quoted}, IF(octet_length(field) > 2, {unquoted}, NULL), IF(octet_length(field) > 0, field, NULL))"
+    return f"transform(regexp_extract_all({delimiter} || {record}, {pattern}, 1), field -> {value})"
