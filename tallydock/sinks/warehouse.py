@@ -14,6 +14,7 @@ tells a retention policy what may go. Each table must have one writer at a time.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -220,10 +221,10 @@ class Warehouse:
     def retired_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which no table reads. Ask only while no load runs."""
         names = self.table_names()
-        folders = (folder for name in names for folder in self.describe(name).folders.values())
-        in_use = {"/".join(folder.split("/")[:2]) for folder in folders}
-        writes = (entry.path for name in names for entry in self.root.entries(name) if not entry.is_file)
-        return sorted((self.root / folder).uri for folder in writes if folder not in in_use)
+        in_use = {folder for name in names for folder in self.describe(name).folders.values()}
+        partly_in_use = {*names, *map(posixpath.dirname, in_use)}
+        folders = {entry.path for parent in partly_in_use for entry in self.root.entries(parent) if not entry.is_file}
+        return sorted((self.root / folder).uri for folder in folders - in_use - partly_in_use)
 
     def _home(self, name: str) -> Folder:
         return self.root / _plain_name(name)

@@ -85,8 +85,9 @@ def test_one_pass_can_fill_several_tables(spark, warehouse):
     warehouse.publish(warehouse.stage_routed(rows, F.expr("IF(id % 2 = 0, 'even', 'odd')"), columns))
     assert_table(warehouse, "even", [(0,), (2,)])
     assert_table(warehouse, "unused", [])
+    (replaced,) = warehouse.describe("even").folders.values()
     warehouse.replace("even", spark.range(1))
-    assert warehouse.retired_folders() == []
+    assert warehouse.retired_folders() == [(warehouse.root / replaced).uri]
     assert_table(warehouse, "odd", [(1, "why")])
 
 
