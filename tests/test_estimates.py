@@ -58,11 +58,12 @@ def test_frequent_values_include_all_common_ones_and_no_rare_one(spark, folder):
     listed = audits.frequent_key_values(spark, folder).collect()
     for name in audits.KEY_COLUMNS:
         counts = Counter(value for (value,) in fetch(folder, f"SELECT {name}::VARCHAR FROM salesdata"))
+        table_rows = counts.total()
         rows = {row.key_value: row for row in listed if row.column_name == name}
-        assert {value for value, count in counts.items() if count >= 0.01 * counts.total()} <= rows.keys()
+        assert {value for value, count in counts.items() if count >= 0.01 * table_rows} <= rows.keys()
         for value, row in rows.items():
-            assert row.table_rows == counts.total()
-            assert counts[value] >= 0.005 * counts.total() >= abs(row.estimated_rows - counts[value])
+            assert row.table_rows == table_rows
+            assert counts[value] >= 0.005 * table_rows >= abs(row.estimated_rows - counts[value])
 
 
 def test_a_small_table_is_previewed_whole(spark, folder):
