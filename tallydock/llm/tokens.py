@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,19 +20,38 @@ from tallydock.llm.tiles import list_offsets
 ID_FORMAT = np.dtype("<u4")
 
 # Larger batches repeat more of their words, which makes them cheaper to encode.
-TEXT_BATCH_BYTES = 8 << 20
+TEXT_BATCH_BYTES = 12 << 20
 
-_REMEMBERED_WORDS = 800_000
-_REMEMBERED_BYTES = 32 << 20
+# The room for remembered words, and what Python needs for one besides its letters and ids.
+_MEMORY_BYTES = 160 << 20
+_BYTES_PER_WORD = 130
 _WORDS_AT_ONCE = 512
-_PROBE = " It's 12  o'clock,\tisn't it ?\r\nÉté\x0bà\x0cl'eau \u0301x - a b "
+_PUNCTUATION = '.,;:!?")#$%&*'
+_PROBE = " It's 12  o'clock,\tisn't IT?!\r\nÉté\x0bà\x0cl'eau ́x - A b" + _PUNCTUATION
+
+
+def _word_by_word(texts: pa.StringArray, encode: Callable[[pa.StringArray], pa.BinaryArray]) -> pa.BinaryArray:
+    """Give ``encode`` each distinct word once, and join its results up for each text."""
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    each_word = pa.ListArray.from_arrays(list_offsets(words), encode(numbered.dictionary).take(numbered.indices))
+    return pc.binary_join(each_word, b"")
+
+
+def _simplified(words: pa.StringArray) -> pa.StringArray:
+    """Lower-case the plain words and set off trailing punctuation, which leaves fewer spellings to encode."""
+    heads = pc.ascii_rtrim(words, _PUNCTUATION)
+    trailed = pc.not_equal(heads, words)
+    words = pc.if_else(pc.ascii_is_alpha(heads), pc.ascii_lower(words), words)
+    parted = pc.replace_substring_regex(words.filter(trailed), f"([A-Za-z])([{_PUNCTUATION}]+)$", r"\1 \2")
+    return pc.replace_with_mask(words, trailed, parted)
 
 
 class Encoder:
     """Encodes whole texts, without special tokens, and ends each with ``end_id``.
 
-    If the tokenizer drops white space and never joins words across it, each distinct word is encoded
-    once and remembered. The ids are the same, and come several times faster.
+    If the tokenizer ignores case, drops white space and parts words from punctuation, each distinct word
+    is encoded once and remembered. The ids are the same, and come several times faster.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -39,16 +60,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        self._by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        self._by_word = self._encode_by_word(pa.array([probe]))[0].tolist() == self._ids(probe)
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text; none of the texts may be null."""
         if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            encoded = self._look_up(words.flatten())
-            ids = np.split(encoded.flatten().to_numpy(), list_offsets(encoded)[list_offsets(words)])[1:-1]
+            ids = self._encode_by_word(texts)
         else:
             ids = [np.array(self._ids(text), self.dtype) for text in texts.to_pylist()]
         end = np.array([self.end_id], self.dtype)
@@ -57,21 +77,30 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        known, parts = len(self._words), [self._word_ids]
-        for start in range(known, len(numbered.dictionary), _WORDS_AT_ONCE):
-            new = numbered.dictionary[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            parts.append(pa.ListArray.from_arrays(offsets, np.array(encoding.ids, self.dtype)))
-        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays(parts)
-        encoded = self._word_ids.take(numbered.indices[known:])
-        # Words that were met early tend to be the frequent ones, so the later half is forgotten.
-        while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        return encoded
+    def _encode_by_word(self, texts: pa.StringArray) -> list[np.ndarray]:
+        encoded = _word_by_word(texts, lambda words: _word_by_word(_simplified(words), self._look_up))
+        return [np.frombuffer(ids, self.dtype) for ids in encoded.to_pylist()]
+
+    def _look_up(self, distinct: pa.StringArray) -> pa.BinaryArray:
+        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, words)), pa.binary())
+        unknown = words[found.is_null().to_numpy(zero_copy_only=False)].tolist()
+        self._learn(unknown)
+        found = pc.replace_with_mask(found, found.is_null(), pa.array(list(map(self._known.get, unknown)), pa.binary()))
+        # Words that were met early tend to be the frequent ones, so the latest are forgotten first.
+        while self._known_bytes > _MEMORY_BYTES:
+            self._known_bytes -= _BYTES_PER_WORD + sum(map(len, self._known.popitem()))
+        return found
+
+    def _learn(self, words: list[bytes]) -> None:
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE]
+            spelled = list(map(bytes.decode, some))
+            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, self.dtype).tobytes()
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * self.dtype.itemsize
+            self._known.update(zip(some, (ids[first:end] for first, end in pairwise(bounds.tolist())), strict=True))
+            self._known_bytes += _BYTES_PER_WORD * len(some) + sum(map(len, some)) + len(ids)
 
 
 class SharedEncoder:

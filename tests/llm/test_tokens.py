@@ -32,12 +32,12 @@ def test_odd_texts(name):
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text(st.sampled_from(" \n\t'sΣ́ ") | st.characters(codec="utf-8")), min_size=1, max_size=4))
+@given(texts=st.lists(st.text(st.sampled_from(" \n\t'sSJ.,!Σ́ ") | st.characters(codec="utf-8")), min_size=1, max_size=4))
 def test_any_text(encoder, texts):
     assert encoded(encoder, texts) == list(map(token_ids, texts))
 
 
 def test_forgetting_words_changes_nothing(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 40_000)
     for seed in range(4):
         assert encoded(encoder, [prose(seed, 2000)]) == [token_ids(prose(seed, 2000))]
