@@ -74,6 +74,8 @@ def map_stream(
         for columns in function(bounded(batches, max_bytes)):
             if columns:
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on after its task, and shouldn't hold memory that the executor needs.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

@@ -68,7 +68,8 @@ def pack_documents(
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("tiers must be positive and no longer than a step")
-    encoder, longest = SharedEncoder(docs.sparkSession, tokenizer_file, end_id), tiers[-1]
+    encoder = SharedEncoder(docs.sparkSession, tokenizer_file, end_id)
+    dtype, longest = encoder.dtype, tiers[-1]
 
     def cut(batch: pa.RecordBatch) -> list:
         names = zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), strict=True)
@@ -83,7 +84,7 @@ def pack_documents(
             sequence_ids = count(shard << 32)
             for _, rows in groupby(in_shard, itemgetter(1)):
                 while pool := list(islice(rows, 4 * pool_docs)):
-                    yield columns_of(_lay_out(pool, encoder.local.dtype, tiers, step_tokens, sequence_ids))
+                    yield columns_of(_lay_out(pool, dtype, tiers, step_tokens, sequence_ids))
 
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
     schema = "doc_id long, version long, start long, doc_tokens long, ids binary"

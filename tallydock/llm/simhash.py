@@ -31,6 +31,7 @@ TILE_ROWS = 1024
 TILES_PER_SHELF = 8
 
 _VOTES_AT_ONCE = np.iinfo(np.uint16).max
+_IDENTITY = "struct<unnamed: boolean, doc_id: long, version: long>"
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -131,7 +132,8 @@ def _identity() -> Column:
     """Tells documents apart even if their ids are null or repeat, and sorts them by id, null last."""
     doc_id = F.col("doc_id").cast("long")
     fields = doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text_or_empty()).alias("version")
-    return F.struct(*fields).alias("identity")
+    # With the very type that it has when stored, a join on it needs no cast, and so no shuffle of its own.
+    return F.struct(*fields).cast(_IDENTITY).alias("identity")
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
@@ -141,7 +143,6 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -
         return [batch["identity"], [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]]
 
     texts = docs.select(_identity(), text_or_empty().cast("binary").alias("text"))
-    schema = "identity struct<unnamed: boolean, doc_id: long, version: long>, fingerprint long"
-    members = stash(map_batches(texts, fingerprints, schema))
+    members = stash(map_batches(texts, fingerprints, f"identity {_IDENTITY}, fingerprint long"))
     linked = members.join(link_fingerprints(members, radius, tile_rows), "fingerprint", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))

@@ -20,10 +20,10 @@ from tallydock.llm.tiles import list_offsets
 ID_FORMAT = np.dtype("<u4")
 
 # Larger batches repeat more of their words, which makes them cheaper to encode.
-TEXT_BATCH_BYTES = 12 << 20
+TEXT_BATCH_BYTES = 8 << 20
 
 # The room for remembered words, and what Python needs for one besides its letters and ids.
-_MEMORY_BYTES = 160 << 20
+_MEMORY_BYTES = 96 << 20
 _BYTES_PER_WORD = 130
 _WORDS_AT_ONCE = 512
 _PUNCTUATION = '.,;:!?")#$%&*'
@@ -108,6 +108,7 @@ class SharedEncoder:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self.dtype = Encoder(definition, end_id).dtype
         self._shared: Broadcast = spark.sparkContext.broadcast({"definition": definition, "end_id": end_id})
 
     @property

@@ -19,10 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from tallydock.llm.frames import columns_of, map_batches, map_stream, rows_of, stash, text_or_empty, texts_of
+from tallydock.llm.frames import columns_of, map_batches, map_stream, rows_of, stash, texts_of
 from tallydock.llm.segments import ExtremeValueLaw, maximal_segments
 
 THRESHOLD = 0.7
@@ -76,17 +74,11 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def verdict(self, text: Column) -> Column:
-        """A struct of the ``score`` and the significant ``passages`` of a text that is not null."""
-        fields = StructType.fromDDL(_VERDICT)
-        arrow_type = to_arrow_type(fields)
-
-        def judge_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scanner = _Scanner(self.lexicon)
-            for texts in batches:
-                yield pa.array([self._judge(scanner, text.as_py()) for text in texts], arrow_type)
-
-        return F.arrow_udf(judge_all, fields)(text)
+    def judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple, tuple]]:
+        """Each batch, with the score and the significant passages of the ``text`` in each of its rows."""
+        scanner = _Scanner(self.lexicon)
+        for batch in batches:
+            yield batch, *columns_of(self._judge(scanner, text or "") for text in batch["text"].to_pylist())
 
     def _judge(self, scanner: _Scanner, text: str) -> tuple[float, list[tuple]]:
         tokens, segments = scanner.segments(text)
@@ -145,12 +137,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has a ``start`` and an excluded ``end`` in code points, its ``log_odds`` and its ``p_value``. Only
     the text counts. Null and empty texts score like any text without a toxic token.
     """
-    return docs.select("doc_id", model.verdict(text_or_empty()).alias("verdict")).select("doc_id", "verdict.*")
+
+    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return ([batch["doc_id"], scores, passages] for batch, scores, passages in model.judge(batches))
+
+    return map_stream(texts_of(docs), verdicts, f"doc_id long, {_VERDICT}")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, that score below ``threshold``."""
-    return docs.where(model.verdict(text_or_empty())["score"] < threshold)
+
+    def harmless(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return (batch.filter(np.array(scores) < threshold).columns for batch, scores, _ in model.judge(batches))
+
+    rows = docs.toDF(*("text" if name.lower() == "text" else f"other_{at}" for at, name in enumerate(docs.columns)))
+    return map_stream(rows, harmless, rows.schema.toDDL()).toDF(*docs.columns)
 
 
 def _token_counts(sample: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def _token_counts(sample: DataFrame) -> DataFrame:
             for fold, seen in toxic.items():
                 yield columns_of((token, context, fold, 0) for token, context in seen)
 
-    found = map_stream(sample, occurrences, "token string, context string, fold int, clean long", 8 << 20)
+    found = map_stream(sample, occurrences, "token string, context string, fold int, clean long")
     is_toxic = F.col("context").isNotNull()
     contexts = found.groupBy("token", F.when(is_toxic, F.hash("context")).alias("context")).agg(
         F.expr("bit_or(shiftleft(1, fold)) AS folds"),
