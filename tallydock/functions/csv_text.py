@@ -23,11 +23,12 @@ ANY_DELIMITER = "".join(DELIMITERS.values())
 LINE_PATTERN = r"[^\r\n]*(?:\r\n|\r|\n)?"
 # A doubled quote reads as two quoted stretches in a row. The last may lack its closing quote.
 _QUOTED = r'(?:"[^"]*"?)'
+_RECORD = rf'(?=[^\r\n]){_QUOTED}*+(?:[^"\r\n]+|(?<=[,]){_QUOTED}++|")*+'
 
 
-def record_pattern(delimiters: str) -> str:
-    """A regular expression for one record, without its line end."""
-    return rf'(?=[^\r\n]){_QUOTED}*+(?:[^"\r\n]+|(?<=[{delimiters}]){_QUOTED}++|")*+'
+def record_pattern_sql(delimiter: str) -> str:
+    """SQL for a regular expression that matches one record, without its line end."""
+    return f"replace({sql_text(_RECORD)}, ',', {delimiter})"
 
 
 def without_bom_sql(text: str) -> str:
@@ -46,14 +47,19 @@ def lines_sql(text: str) -> str:
     return rf"({lf} + IF(contains({text}, '\r'), {cr} - {crlf}, 0) + IF({ends_cleanly}, 0, 1))"
 
 
-def records_sql(text: str, delimiters: str = COMMA) -> str:
+def first_line_sql(text: str) -> str:
+    """The first physical line of ``text``, with its line end."""
+    return f"regexp_extract({text}, r'{LINE_PATTERN}', 0)"
+
+
+def records_sql(text: str, delimiter: str) -> str:
     """The records of a file as written, without their line ends. Empty lines are no records."""
-    return f"regexp_extract_all({text}, {sql_text(record_pattern(delimiters))}, 0)"
+    return f"regexp_extract_all({text}, {record_pattern_sql(delimiter)}, 0)"
 
 
-def first_record_sql(text: str, delimiters: str = COMMA) -> str:
+def first_record_sql(text: str, delimiter: str) -> str:
     """A file's first record as written, or null if it has none."""
-    return f"regexp_substr({text}, {sql_text(record_pattern(delimiters))})"
+    return f"regexp_substr({text}, {record_pattern_sql(delimiter)})"
 
 
 def unquoted_part_sql(line: str) -> str:

@@ -13,8 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import LINE_PATTERN, without_bom_sql
-from tallydock.operators.scaling import spread
+from tallydock.operators.scaling import Lookup, spread
 from tallydock.session import run_for_effect
 from tallydock.sources.csv_files import (
     COPY_REPORT,
@@ -24,7 +23,9 @@ from tallydock.sources.csv_files import (
     CsvFiles,
     ReadOptions,
     as_chunks,
+    edges_of,
     identified,
+    whole_pieces,
 )
 from tallydock.sources.drop_folder import DropFolder
 from tallydock.storage import Folder, for_each_file
@@ -55,6 +56,9 @@ class FileArchive(CsvFiles):
     def manifest(self) -> DataFrame:
         return identified(self.files).selectExpr(*FILE_IDENTITY, _SIZE, "modified_at")
 
+    def restricted_to(self, paths: DataFrame) -> FileArchive:
+        return FileArchive(Lookup(paths.select("file_path"), ["file_path"]).attach(self.files, "semi"), self.options)
+
     def chunks(self, *tables: str) -> DataFrame:
         is_large = F.expr(f"octet_length(file_text) > {self.options.chunk_bytes}")
         small = self._whole_files(self._spread_files.where(~is_large), tables)
@@ -70,11 +74,7 @@ class FileArchive(CsvFiles):
         return identified(self.files).selectExpr(*FILE_IDENTITY, "modified_at", _SIZE, "sha2(file_text, 256) AS sha256")
 
     def edges(self) -> DataFrame:
-        return identified(self.files).selectExpr(
-            *FILE_IDENTITY,
-            f"regexp_extract(file_text, r'{LINE_PATTERN}', 0) AS first_line",
-            r"endswith(file_text, '\n') OR endswith(file_text, '\r') AS ends_with_break",
-        )
+        return identified(edges_of(self.files))
 
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
         return materialize(_write_texts(identified(self._spread_files), folder, copy_path))
@@ -91,17 +91,16 @@ class FileArchive(CsvFiles):
 
     def _whole_files(self, files: DataFrame, tables: Sequence[str] = ()) -> DataFrame:
         """Each file as a single chunk."""
-        texts = identified(files, tables).selectExpr(*FILE_IDENTITY, f"{without_bom_sql('file_text')} AS text")
-        pieces = texts.selectExpr("*", "text AS beginning", "true AS starts_file", "0L AS first_record_no")
-        return as_chunks(pieces, self.options.delimiters)
+        return as_chunks(identified(whole_pieces(files, self.options.delimiters), tables))
 
 
 def _write_texts(files: DataFrame, folder: Folder, path: Column) -> DataFrame:
-    def write(target: str, content: bytes) -> Iterator[tuple]:
-        yield target, folder.write(target, [content])
+    def write(file_path: str, target: str, content: bytes) -> Iterator[tuple]:
+        yield file_path, target, folder.write(target, [content])
 
     folder.create()
-    return for_each_file(files.select(path.alias("target"), F.expr("binary(file_text)")), write, COPY_REPORT)
+    arguments = files.select("file_path", path.alias("target"), F.expr("binary(file_text)"))
+    return for_each_file(arguments, write, COPY_REPORT)
 
 
 def _dealt_out(files: DataFrame) -> DataFrame:

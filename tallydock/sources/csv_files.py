@@ -42,19 +42,21 @@ from tallydock.tables import BATCH
 
 FILE_IDENTITY = ("file_path", "table_name", BATCH)
 HEADER_COLUMNS = (*FILE_IDENTITY, "delimiter", "header_names", "header", "layout")
-COPY_REPORT = "stored_path string, size_bytes bigint"
+COPY_REPORT = "file_path string, stored_path string, size_bytes bigint"
 
 
 @dataclass(frozen=True)
 class ReadOptions:
     """How files are read.
 
-    Each file is split at whichever of ``delimiters`` is the most frequent in its first record. One
-    of more than ``chunk_bytes`` is cut into chunks of about that size.
+    Each file is split at whichever of ``delimiters`` is the most frequent in its first line. One
+    of more than ``chunk_bytes`` is cut into chunks of about that size. A record that runs on for
+    more than ``record_bytes``, as only an unclosed quote makes it, comes as several records.
     """
 
     delimiters: str = csv_text.COMMA
     chunk_bytes: int = 8 << 20
+    record_bytes: int = 128 << 20
 
     def __post_init__(self):
         if not self.delimiters or not set(self.delimiters) <= set(csv_text.ANY_DELIMITER):
@@ -74,6 +76,10 @@ class CsvFiles(ABC):
     def manifest(self) -> DataFrame:
         """One row per file, empty ones included, with ``size_bytes`` and ``modified_at``."""
 
+    @abstractmethod
+    def restricted_to(self, paths: DataFrame) -> CsvFiles:
+        """Those of the files whose ``file_path`` is among ``paths``."""
+
     @abstractmethod
     def chunks(self, *tables: str) -> DataFrame:
         """The files' content, in chunks."""
@@ -135,21 +141,42 @@ def of_tables(rows: DataFrame, tables: Sequence[str]) -> DataFrame:
     return rows.where(F.col("table_name").isin(*tables)) if tables else rows
 
 
-def as_chunks(texts: DataFrame, delimiters: str) -> DataFrame:
+def edges_of(files: DataFrame) -> DataFrame:
+    """From the ``file_text`` of each ``file_path``, its ``first_line`` and whether it ``ends_with_break``."""
+    return files.selectExpr(
+        "file_path",
+        f"{csv_text.first_line_sql('file_text')} AS first_line",
+        r"endswith(file_text, '\n') OR endswith(file_text, '\r') AS ends_with_break",
+    )
+
+
+def whole_pieces(files: DataFrame, delimiters: str) -> DataFrame:
+    """The ``file_text`` of each ``file_path`` as a single piece for :func:`as_chunks`."""
+    texts = files.selectExpr(
+        "file_path",
+        f"{csv_text.without_bom_sql('file_text')} AS text",
+        f"{csv_text.first_line_sql('file_text')} AS first_line",
+    )
+    return texts.selectExpr(
+        *("file_path", "true AS starts_file", "0L AS first_record_no"),
+        *(f"{csv_text.delimiter_sql('first_line', delimiters)} AS delimiter", "text AS beginning", "text"),
+    )
+
+
+def as_chunks(pieces: DataFrame) -> DataFrame:
     """Turn pieces of files into chunks.
 
-    ``texts`` has the file's identity, ``starts_file``, ``first_record_no``, the piece's ``text`` and
-    the file's ``beginning`` up to at least the end of its first record, both without byte order mark.
+    ``pieces`` has the file's identity and ``delimiter``, ``starts_file``, ``first_record_no``, the piece's ``text``
+    and the file's ``beginning`` up to at least the end of its first record, both without byte order mark.
     """
-    kept = [*FILE_IDENTITY, "starts_file", "first_record_no"]
     return (
-        texts.selectExpr(
-            *kept,
-            f"{csv_text.first_record_sql('beginning', delimiters)} AS first_record",
+        pieces.selectExpr(
+            *(*FILE_IDENTITY, "starts_file", "first_record_no"),
+            f"{csv_text.first_record_sql('beginning', 'delimiter')} AS first_record",
             f"{csv_text.lines_sql('text')} AS lines",
-            f"{csv_text.records_sql('text', delimiters)} AS raw_records",
+            f"{csv_text.records_sql('text', 'delimiter')} AS raw_records",
+            "delimiter",
         )
-        .selectExpr("*", f"{csv_text.delimiter_sql('first_record', delimiters)} AS delimiter")
         .selectExpr("*", f"{csv_text.fields_sql('first_record', 'delimiter')} AS header_names")
         .selectExpr("* EXCEPT (first_record)", "transform(header_names, name -> lower(name)) AS header")
         .selectExpr("*", "to_json(header) AS layout")

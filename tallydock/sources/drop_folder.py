@@ -1,22 +1,24 @@
 """A folder of CSV files on shared storage, subfolders included.
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and keep the
-whole listing in one process. A count check can't afford to miss a file, and a drop folder can hold
-hundreds of millions. So here the listing is itself a DataFrame, which Spark deals out by size to
-tasks that fetch the bytes. The records are then split and checked by Spark SQL.
+Spark's ``binaryFile`` source reads the small files whole, its ``text`` source splits the large ones,
+and Spark SQL cuts the records. Those sources pass over empty files and hidden names, though, and a
+count check can't afford to miss a file. So the folder is also listed here, and whatever Spark doesn't
+show is read from a copy under a plain name.
 """
 
 from __future__ import annotations
 
-import math
-from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import BYTE_ORDER_MARK, LINE_PATTERN, record_pattern, without_bom_sql
+from tallydock.functions.names import CSV_SUFFIX, sql_text
+from tallydock.operators.scaling import Lookup
+from tallydock.session import run_for_effect, session_defaults
+from tallydock.sources import large_files
 from tallydock.sources.csv_files import (
     COPY_REPORT,
     DEFAULT_OPTIONS,
@@ -25,29 +27,33 @@ from tallydock.sources.csv_files import (
     CsvFiles,
     ReadOptions,
     as_chunks,
+    edges_of,
     identified,
-    of_tables,
+    whole_pieces,
 )
-from tallydock.sources.large_files import cut_between_records, in_blocks, uncut
 from tallydock.storage import Entry, Folder, for_each_file
-from tallydock.workspace import materialize
+from tallydock.workspace import materialize, scratch_folder
 
-# The work that a task gets, in bytes. Opening a file costs about as much as reading OPEN_COST_BYTES.
-MIN_TASK_BYTES = 2 << 20
-MAX_TASK_BYTES = 256 << 20
-OPEN_COST_BYTES = 32 << 10
-# Only a quote that is never closed makes a record this long.
-MAX_RECORD_BYTES = 512 << 20
+# Up to so many chosen files are handed to Spark by name. For more, it lists their folder.
+MAX_NAMED_FILES = 100_000
+# About how much one task copies or digests.
+TASK_BYTES = 256 << 20
 
 _ENTRY = "stored_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
-_FETCHED = "file_path string, starts_file boolean, first_record_no bigint, beginning binary, text binary"
+
+
+class _Exceptions(NamedTuple):
+    """For each ``path`` that Spark reads and that isn't what it seems, the ``listed_as`` path; null to skip it."""
+
+    paths: Lookup | None
+    stand_ins: Folder | None
 
 
 class DropFolder(CsvFiles):
     """The CSV files below ``path``. The folder is listed once, when first needed.
 
-    A ``listing`` of ``stored_path`` (below the folder), ``size_bytes`` and ``modified_at`` takes the
-    place of that, and so restricts the folder to those files.
+    A ``listing`` of ``file_path``, ``stored_path`` (below the folder), ``size_bytes`` and ``modified_at`` takes
+    the place of that, and so restricts the folder to those files. Its sizes and times may be null.
     """
 
     def __init__(
@@ -59,48 +65,32 @@ class DropFolder(CsvFiles):
         self._given_listing = listing
 
     def delivered_path(self) -> Column:
-        """The path under which the file now at ``stored_path`` was delivered."""
+        """The path under which, going by its name, the file now at ``stored_path`` was delivered."""
         return F.expr("stored_path")
 
+    def with_delivered_paths(self, files: DataFrame) -> DataFrame:
+        """Add the ``file_path`` of each ``stored_path``."""
+        return files.withColumn("file_path", self.delivered_path())
+
     def manifest(self) -> DataFrame:
         return self._listing.select(*FILE_IDENTITY, "size_bytes", "modified_at")
 
-    def table_names(self) -> list[str]:
-        return sorted(self._table_sizes)
+    def restricted_to(self, paths: DataFrame) -> DropFolder:
+        listing = materialize(self._listing.join(paths, "file_path", "semi"))
+        return type(self)(self.spark, self.folder.uri, self.options, listing)
 
     def chunks(self, *tables: str) -> DataFrame:
-        folder, first_record, longest = self.folder, self._first_record, self.options.chunk_bytes + MAX_RECORD_BYTES
-
-        def fetch(file_path, stored_path, size, start, end, first_record_no) -> Iterator[tuple]:
-            if end - start > longest:
-                raise ValueError(f"{stored_path} has a record that never ends, after byte {start}")
-            text = b"".join(folder.read(stored_path, start, end, size))
-            beginning = None if len(text) == size else folder.read_matching(stored_path, first_record)
-            yield file_path, start == 0, first_record_no, beginning, text if start else text.removeprefix(BOM_UTF8)
-
-        pieces = uncut(of_tables(self._listing, tables).where(~self._is_large()))
-        if any(size.large_files for size in self._sizes_of(tables)):
-            pieces = pieces.unionByName(identified(self._large_pieces, tables).select(pieces.columns))
-        return self._as_chunks(for_each_file(pieces.repartition(self._task_count(tables)), fetch, _FETCHED))
+        pieces = whole_pieces(self._small_files(), self.options.delimiters)
+        if self._survey.large_files:
+            pieces = pieces.unionByName(self._large_pieces)
+        return as_chunks(identified(pieces, tables))
 
     def headers(self, *tables: str) -> DataFrame:
-        folder, first_record = self.folder, self._first_record
-
-        def fetch(file_path, stored_path) -> Iterator[tuple]:
-            yield file_path, True, 0, folder.read_matching(stored_path, first_record), b""
-
-        files = self._dealt_out(tables).select("file_path", "stored_path")
-        return self._as_chunks(for_each_file(files, fetch, _FETCHED)).select(*HEADER_COLUMNS)
+        return self.chunks(*tables).where("starts_file").select(*HEADER_COLUMNS)
 
     def line_counts(self) -> DataFrame:
-        folder = self.folder
-
-        def count(file_path, stored_path, size, block, block_end) -> Iterator[tuple]:
-            _, lines = folder.read_lines(stored_path, block, block_end)
-            yield file_path, block == 0, len(lines.splitlines())
-
-        blocks = in_blocks(self._listing, self.options.chunk_bytes).repartition(self._task_count())
-        return identified(for_each_file(blocks, count, "file_path string, starts_file boolean, lines bigint"))
+        lines = self._listed(self._read("text").groupBy("path").count()).selectExpr("file_path", "false", "count")
+        return identified(self._listing.selectExpr("file_path", "true AS starts_file", "0L AS lines").union(lines))
 
     def digests(self) -> DataFrame:
         folder = self.folder
@@ -113,94 +103,164 @@ class DropFolder(CsvFiles):
         return identified(for_each_file(files, digest, schema))
 
     def edges(self) -> DataFrame:
-        folder = self.folder
-
-        def peek(file_path, stored_path, size) -> Iterator[tuple]:
-            first_line = folder.read_matching(stored_path, LINE_PATTERN.encode())
-            last_byte = b"".join(folder.read(stored_path, max(size - 1, 0)))
-            yield file_path, first_line.decode(errors="replace"), last_byte in (b"\r", b"\n")
-
-        files = self._dealt_out().select("file_path", "stored_path", "size_bytes")
-        return identified(for_each_file(files, peek, "file_path string, first_line string, ends_with_break boolean"))
+        edges = edges_of(self._small_files())
+        if self._survey.large_files:
+            edges = edges.unionByName(large_files.file_edges(self._large_blocks).select(edges.columns))
+        return identified(edges)
 
     def copy_to(self, folder: Folder, copy_path: Column) -> DataFrame:
-        source = self.folder
-
-        def copy(stored_path, size, target) -> Iterator[tuple]:
-            yield target, folder.write(target, source.read(stored_path, size=size))
-
-        files = self._dealt_out().select("stored_path", "size_bytes", copy_path.alias("target"))
-        folder.create()
-        return materialize(for_each_file(files, copy, COPY_REPORT))
+        return materialize(self._copy(self._dealt_out(), folder, copy_path))
 
     def not_yet_in(self, copies: DropFolder) -> DropFolder:
         """The files that have no copy of their size that was made since they were last modified."""
         copied = copies.manifest().selectExpr("file_path", "size_bytes", "modified_at AS copied_at")
         compared = self._listing.join(copied, ["file_path", "size_bytes"], "left")
-        news = compared.where("copied_at IS NULL OR copied_at <= modified_at")
-        listing = materialize(news.select("stored_path", "size_bytes", "modified_at"))
-        return type(self)(self.spark, self.folder.uri, self.options, listing)
+        return self.restricted_to(compared.where("copied_at IS NULL OR copied_at <= modified_at"))
 
     @cached_property
     def _listing(self) -> DataFrame:
         if self._given_listing is not None:
-            return identified(self._given_listing.withColumn("file_path", self.delivered_path()))
+            return identified(self._given_listing)
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no folder {self.folder.uri}")
-        return materialize(identified(self._list_files().withColumn("file_path", self.delivered_path())))
+        return materialize(identified(self.with_delivered_paths(self._list_files())))
 
     def _list_files(self) -> DataFrame:
-        """One task finds the batch folders of all tables; then all tasks share the listing of those."""
-        folder = self.folder
+        """One task lists the root. All tasks then share its table folders, and after that their batch folders."""
+        folder, cores = self.folder, self.spark.sparkContext.defaultParallelism
 
-        def batches(_) -> Iterator[Entry]:
-            for entry in folder.entries():
-                yield from [entry] if entry.is_file else folder.entries(entry.path)
+        def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+            def contents(*values) -> Iterator[Entry]:
+                entry = Entry(*values)
+                yield from [entry] if entry.is_file else folder.entries(entry.path, recursive)
 
-        def files(*values) -> Iterator[Entry]:
-            entry = Entry(*values)
-            yield from [entry] if entry.is_file else folder.entries(entry.path, recursive=True)
+            return for_each_file(entries, contents, _ENTRY)
 
         # Spark knows no size for a frame made this way. Given one, it would take all that is
         # derived from this single row to be as small, and broadcast it.
-        root = self.spark.createDataFrame(self.spark.sparkContext.parallelize([(folder.uri,)], 1), "uri string")
-        found = for_each_file(root, batches, _ENTRY)
-        shared = found.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
-        return for_each_file(shared, files, _ENTRY).where("is_file")
+        root = self.spark.createDataFrame(self.spark.sparkContext.parallelize([("", False, None, None)], 1), _ENTRY)
+        batches = opened(opened(root, False).repartition("stored_path"), False)
+        return opened(batches.repartition(cores, "stored_path"), True).where("is_file")
+
+    @cached_property
+    def _locations(self) -> list[str]:
+        if self._given_listing is None or not 0 < self._listing.count() <= MAX_NAMED_FILES:
+            return [self.folder.pattern]
+        # Hadoop can't expand a pattern that has a colon in it; such a file is read from a stand-in.
+        paths = self._listing.where("NOT contains(stored_path, ':')").select("stored_path").collect()
+        return [(self.folder / path).pattern for (path,) in paths] or [self.folder.pattern]
+
+    def _load(self, source: str, locations: list[str], **options: str) -> DataFrame:
+        """What one of Spark's sources reads of the CSV files there, with each row's ``path`` and its place in it."""
+        reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+        # Left alone, Spark would spend a task on looking up each location.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            rows = reader.options(**options).load(locations)
+        places = {"path": "file_path", "size_bytes": "file_size", "split": "file_block_start"}
+        content = "value" if source == "text" else "content"
+        return rows.selectExpr(*(f"_metadata.{field} AS {name}" for name, field in places.items()), content)
+
+    @cached_property
+    def _whole_files(self) -> DataFrame:
+        return self._load("binaryFile", self._locations)
 
-    @property
-    def _first_record(self) -> bytes:
-        """A pattern for the bytes of a file up to the end of its first record."""
-        return rf"(?:{BYTE_ORDER_MARK})?[\r\n]*(?:{record_pattern(self.options.delimiters)})?".encode()
+    @cached_property
+    def _comparison(self) -> DataFrame:
+        """This listing beside Spark's, with the files that Spark shows but shouldn't, or should but doesn't."""
+        listed = self._listing.selectExpr("stored_path", "file_path", "size_bytes AS listed_bytes")
+        shown = self._whole_files.select(_path_below(self.folder).alias("stored_path"), "path", "size_bytes")
+        compared = listed.join(shown.where(_can_be_opened()), "stored_path", "full")
+        return compared.withColumns(
+            {
+                "is_misnamed": F.col("path").isNotNull() & ~F.col("file_path").eqNullSafe(self.delivered_path()),
+                "is_hidden": F.expr("path IS NULL AND NOT listed_bytes <=> 0"),
+            }
+        )
 
-    def _as_chunks(self, fetched: DataFrame) -> DataFrame:
-        beginning = f"coalesce({without_bom_sql('string(beginning)')}, string(text))"
-        texts = identified(fetched).withColumns({"beginning": F.expr(beginning), "text": F.expr("string(text)")})
-        return as_chunks(texts, self.options.delimiters)
+    @cached_property
+    def _survey(self) -> Row:
+        survey = self._comparison.selectExpr(
+            f"count_if((coalesce(size_bytes, listed_bytes) > {self.options.chunk_bytes}) IS NOT FALSE) AS large_files",
+            "count_if(is_misnamed) AS misnamed_files",
+            "count_if(is_hidden) AS hidden_files",
+            "min(IF(size_bytes != listed_bytes, stored_path, NULL)) AS changed_file",
+        ).collect()[0]
+        if survey.changed_file is not None:
+            raise OSError(f"{survey.changed_file} has changed since it was listed")
+        return survey
 
-    def _is_large(self) -> Column:
-        return F.expr(f"size_bytes > {self.options.chunk_bytes}")
+    @cached_property
+    def _exceptions(self) -> _Exceptions:
+        if not (self._survey.misnamed_files or self._survey.hidden_files):
+            return _Exceptions(None, None)
+        plain_name = F.expr(f"sha2(stored_path, 256) || '{CSV_SUFFIX}'")
+        stand_ins = Folder.at(self.spark, scratch_folder(self.spark, "hidden")) if self._survey.hidden_files else None
+        if stand_ins is not None:
+            hidden = self._comparison.where("is_hidden").withColumn("size_bytes", F.col("listed_bytes"))
+            run_for_effect(self._copy(hidden.repartition(self._task_count), stand_ins, plain_name))
+        odd = self._comparison.where("is_misnamed OR is_hidden")
+        paths = odd.select(F.coalesce("path", plain_name), "file_path", F.lit(True)).toDF("path", "listed_as", "is_odd")
+        return _Exceptions(Lookup(paths, ["path"]), stand_ins)
+
+    def _read(self, source: str, **options: str) -> DataFrame:
+        """What one of Spark's sources reads of the folder and of the stand-ins for its hidden files."""
+        stand_ins = self._exceptions.stand_ins
+        rows = self._whole_files if source == "binaryFile" else self._load(source, self._locations, **options)
+        if stand_ins is None:
+            return rows.where(_can_be_opened())
+        copies = self._load(source, [stand_ins.pattern], **options).withColumn("path", _path_below(stand_ins))
+        return rows.where(_can_be_opened()).unionByName(copies)
+
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose ``path`` is that of a listed file, and add its ``file_path``."""
+        rows = rows.withColumn("stored_path", _path_below(self.folder)).withColumn("file_path", self.delivered_path())
+        if self._exceptions.paths is not None:
+            rows = self._exceptions.paths.attach(rows).withColumn("file_path", F.expr("IF(is_odd, listed_as, file_path)"))
+        return rows.where("file_path IS NOT NULL").drop("path", "stored_path", "is_odd", "listed_as")
+
+    def _small_files(self) -> DataFrame:
+        """The ``file_text`` of each file that is a single chunk. The empty ones come from the listing."""
+        files = self._read("binaryFile").where(f"size_bytes > 0 AND size_bytes <= {self.options.chunk_bytes}")
+        changed = "raise_error(file_path || ' has changed since it was listed')"
+        text = f"IF(octet_length(content) = size_bytes, string(content), {changed}) AS file_text"
+        empty = self._listing.where("size_bytes = 0").selectExpr("file_path", "''")
+        return self._listed(files).selectExpr("file_path", text).union(empty)
+
+    @cached_property
+    def _large_blocks(self) -> DataFrame:
+        lines = self._read("text", lineSep="\n").where(f"size_bytes > {self.options.chunk_bytes}")
+        return materialize(self._listed(large_files.line_blocks(lines, self.options)))
 
     @cached_property
     def _large_pieces(self) -> DataFrame:
-        large = self._listing.where(self._is_large())
-        return materialize(cut_between_records(large, self.folder, self.options, self._task_count()))
+        return large_files.cut_between_records(self._large_blocks, self.options)
+
+    def _copy(self, files: DataFrame, folder: Folder, copy_path: Column) -> DataFrame:
+        source = self.folder
+
+        def copy(file_path, stored_path, size, target) -> Iterator[tuple]:
+            yield file_path, target, folder.write(target, source.read(stored_path, size))
+
+        folder.create()
+        arguments = files.select("file_path", "stored_path", "size_bytes", copy_path.alias("target"))
+        return for_each_file(arguments, copy, COPY_REPORT)
 
     @cached_property
-    def _table_sizes(self) -> dict[str, Row]:
-        sizes = self._listing.groupBy("table_name").agg(
-            F.count_if(self._is_large()).alias("large_files"),
-            F.expr(f"sum(size_bytes + {OPEN_COST_BYTES}) AS work_bytes"),
-        )
-        return {size.table_name: size for size in sizes.collect()}
+    def _task_count(self) -> int:
+        size = self._listing.selectExpr("coalesce(sum(size_bytes), 0)").collect()[0][0]
+        return max(self.spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+
+    def _dealt_out(self) -> DataFrame:
+        return self._listing.repartition(self._task_count)
+
 
-    def _sizes_of(self, tables: Sequence[str]) -> list[Row]:
-        return [size for name, size in self._table_sizes.items() if name in tables or not tables]
+def _path_below(folder: Folder) -> Column:
+    """The URI in ``path`` as a plain path below ``folder``."""
+    root = rf"\A[^:]+:(//[^/]*)?+(/[^/]+){{{folder.path.count('/')}}}/"
+    return F.expr(f"url_decode(replace(regexp_replace(path, {sql_text(root)}, ''), '+', '%2B'))")
 
-    def _task_count(self, tables: Sequence[str] = ()) -> int:
-        work = sum(size.work_bytes for size in self._sizes_of(tables))
-        cores = self.spark.sparkContext.defaultParallelism
-        return max(1, min(cores, math.ceil(work / MIN_TASK_BYTES)), math.ceil(work / MAX_TASK_BYTES))
 
-    def _dealt_out(self, tables: Sequence[str] = ()) -> DataFrame:
-        return of_tables(self._listing, tables).repartition(self._task_count(tables))
+def _can_be_opened() -> Column:
+    """Hadoop's local file system lists, but fails to open, a file with a colon in its name."""
+    return F.expr("NOT contains(substring_index(path, '/', -1), ':')")

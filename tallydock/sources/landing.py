@@ -7,32 +7,34 @@ keeps names unique and lets every later step speak of the path that the sender k
     Rates/may.csv           ->  rates/data/flat-Rates-may.csv
     Rates/week 1/x/may.csv  ->  rates/week 1/x/from-Rates-may.csv
 
+A name that would get too long, or that Hadoop couldn't open, is replaced by a digest of the path.
+A manifest in the zone records each copy once, with its delivered path; streams follow that.
+
 The zone only grows: withdrawing a file from the drop folder doesn't remove its copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import CSV_SUFFIX, DEFAULT_BATCH, sql_text, table_name_sql
-from tallydock.session import run_for_effect
+from tallydock.functions.names import CSV_SUFFIX, DEFAULT_BATCH, table_name_sql
 from tallydock.sources.csv_files import DEFAULT_OPTIONS, CsvFiles, ReadOptions
 from tallydock.sources.drop_folder import DropFolder
-from tallydock.storage import Folder, for_each_file
-
-_TAG_LENGTH = len("root-")
+from tallydock.storage import Folder
 
-# Spark's listings leave out a file for its own name, or that of a folder above it.
-_IS_HIDDEN = r"stored_path RLIKE r'(\A|/)(\.|_[^/=]*+(/|\z))'"
 # No table name has a dash, so this folder is no table's.
-_NOTICES = "hidden-files"
-_NOTICE = "stored_path string, size_bytes bigint, modified_at timestamp"
+MANIFEST = "landed-files"
+_MANIFEST_SCHEMA = "file_path string, stored_path string"
+_MANIFEST_FILE_ROWS = 10_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# A stream ignores files older than this. One that is moved in keeps its old time, and must not be lost.
+_TAG_LENGTH = len("root-")
+_DIGEST_TAG = "hash-"
+# File systems allow 255 bytes, and Hadoop looks for a checksum file whose name is a little longer.
+_MAX_NAME_BYTES = 240
+# A stream ignores files older than this, and no part of the manifest may be lost.
 _MAX_FILE_AGE = "36500d"
 
 
@@ -47,10 +49,16 @@ class LandingZone:
     def land(self, files: CsvFiles) -> LandedFiles:
         """Copy ``files`` in, and return just their copies.
 
-        Landing a file again rewrites the same copy. A copy that fails, fails the job.
+        Landing a file again rewrites the same copy. A copy that fails, fails the job. Only one job
+        may land files in a zone at a time.
         """
-        copies = files.copy_to(self.folder, F.expr(_landed_path_sql()))
-        self._announce(copies.where(_IS_HIDDEN))
+        copies = files.copy_to(self.folder, F.expr(landed_path_sql()))
+        manifest, news = self.folder / MANIFEST, copies.select("file_path", "stored_path")
+        if has_entries := manifest.exists():
+            news = news.join(_manifest_of(self.spark, self.folder), "stored_path", "anti")
+        if not (has_entries and news.isEmpty()):
+            writer = news.hint("rebalance").write.option("maxRecordsPerFile", _MANIFEST_FILE_ROWS)
+            writer.mode("append").parquet(manifest.uri)
         return self.files(copies.selectExpr("*", "timestamp(NULL) AS modified_at"))
 
     def land_new(self, files: DropFolder) -> LandedFiles:
@@ -63,35 +71,13 @@ class LandingZone:
         return LandedFiles(self.spark, self.folder.uri, self.options, listing)
 
     def arrivals(self, table: str | None, files_per_batch: int) -> DataFrame:
-        """A stream that lists each landed file once, of one table or of all."""
-        watched = (self.folder / table if table else self.folder).create()
-        visible = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
-            .load(watched.pattern)
-        )
-        root = rf"\A[^:]+:(//[^/]*)?+(/[^/]+){{{self.folder.path.count('/')}}}/"
-        listing = visible.selectExpr(
-            f"regexp_replace(path, {sql_text(root)}, '') AS stored_path",
-            "length AS size_bytes",
-            "modificationTime AS modified_at",
+        """A stream that lists once each file that :meth:`land` has copied, of one table or of all."""
+        reader = self.spark.readStream.schema(_MANIFEST_SCHEMA).options(
+            maxFilesPerTrigger=math.ceil(files_per_batch / _MANIFEST_FILE_ROWS), maxFileAge=_MAX_FILE_AGE
         )
-        hidden = self.spark.readStream.schema(_NOTICE).json((self.folder / _NOTICES).create().pattern)
-        return listing.unionByName(hidden.where(F.col("stored_path").startswith(f"{table}/")) if table else hidden)
-
-    def _announce(self, hidden: DataFrame) -> None:
-        """Leave a notice for each copy that a stream can't see, so named that landing it again adds none."""
-        notices = self.folder / _NOTICES
-
-        def announce(name: str, notice: str) -> Iterator[tuple]:
-            notices.write(f"{name}.json", [notice.encode()])
-            yield (name,)
-
-        if not hidden.isEmpty():
-            named = hidden.selectExpr("sha2(stored_path, 256) AS name", "to_json(struct(*)) AS notice")
-            run_for_effect(for_each_file(named, announce, "name string"))
+        entries = reader.parquet((self.folder / MANIFEST).create().pattern)
+        listing = entries.selectExpr("*", "bigint(NULL) AS size_bytes", "timestamp(NULL) AS modified_at")
+        return listing.where(F.col("stored_path").startswith(f"{table}/")) if table else listing
 
 
 class LandedFiles(DropFolder):
@@ -103,11 +89,18 @@ class LandedFiles(DropFolder):
             "file_path",
             "table_name",
             f"table_name || '/' || {_batch_folders_sql('file_path')} AS landed_folder",
-            f"{_file_name_sql(_landed_path_sql())} AS landed_name",
+            f"{_file_name_sql(landed_path_sql())} AS landed_name",
             "size_bytes",
             "sha256",
         )
 
+    def with_delivered_paths(self, files: DataFrame) -> DataFrame:
+        if not self.folder.exists(MANIFEST):
+            return super().with_delivered_paths(files)
+        digested = _manifest_of(self.spark, self.folder).where(F.col("stored_path").contains(f"/{_DIGEST_TAG}"))
+        known = files.join(digested, "stored_path", "left")
+        return known.withColumn("file_path", F.coalesce("file_path", self.delivered_path()))
+
     def delivered_path(self) -> Column:
         name = _file_name_sql("stored_path")
         untagged = f"substr({name}, {_TAG_LENGTH + 1})"
@@ -123,13 +116,19 @@ class LandedFiles(DropFolder):
         )
 
 
-def _landed_path_sql() -> str:
+def _manifest_of(spark: SparkSession, zone: Folder) -> DataFrame:
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet((zone / MANIFEST).pattern)
+
+
+def landed_path_sql() -> str:
     """Where in the zone the file delivered as ``file_path`` belongs."""
     first_folder, own_name = _first_folder_sql("file_path"), _file_name_sql("file_path")
-    name = f"""CASE regexp_count(file_path, '/')
+    telling = f"""CASE regexp_count(file_path, '/')
         WHEN 0 THEN concat_ws('-', 'root', {own_name})
         WHEN 1 THEN concat_ws('-', 'flat', {first_folder}, {own_name})
         ELSE concat_ws('-', 'from', {first_folder}, {own_name}) END"""
+    is_usable = f"octet_length({telling}) <= {_MAX_NAME_BYTES} AND NOT contains({telling}, ':')"
+    name = f"IF({is_usable}, {telling}, '{_DIGEST_TAG}' || sha2(file_path, 256) || '{CSV_SUFFIX}')"
     table = f"nullif({table_name_sql('file_path')}, '')"
     return f"concat_ws('/', {table}, {_batch_folders_sql('file_path')}, {name})"
 

@@ -1,88 +1,126 @@
-"""Where to cut a CSV file that is too large for one task.
+"""CSV files that are too large for one task, put together from the lines that Spark's text source reads.
 
-A line break may lie inside quotes, and a block of lines alone can't tell whether it starts in
-them. So each block is summarized for both cases. Chaining a file's summaries then tells each block
-how it really starts, where its first record begins and how many records precede it. Only these
-summaries are shuffled, never the text.
-
-A **piece** is the bytes from ``start`` to ``end`` of the file at ``stored_path``: whole records,
-from ``first_record_no`` on.
+A line break may lie inside quotes, and a block of lines alone can't tell whether it starts in them.
+So each block is summarized for both cases, and chaining a file's summaries tells each block how it
+really starts. What it holds of an earlier block's last record is then handed back to that block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import LINE_PATTERN, record_pattern, records_sql
+from tallydock.functions import csv_text
 from tallydock.functions.names import sql_text
+from tallydock.operators.scaling import Lookup
 from tallydock.sources.csv_files import ReadOptions
-from tallydock.storage import Folder, for_each_file
+from tallydock.workspace import materialize
 
-_FILE = ["file_path", "stored_path", "size_bytes"]
+_USUAL_LINE_BYTES = 256
+_BLOCK = ["file_path", "block"]
 
 
-def uncut(files: DataFrame) -> DataFrame:
-    """Each listed file as a single piece."""
-    return files.selectExpr(*_FILE, "0L AS start", "size_bytes AS end", "0L AS first_record_no")
+def line_blocks(lines: DataFrame, options: ReadOptions) -> DataFrame:
+    """Join runs of lines, read at line feeds, into the ``text`` of each ``block``. Blocks sort in file order.
 
+    ``lines`` has the file's ``path`` and ``size_bytes``, the byte where its ``split`` starts, and ``value``.
+    """
+    per_block = max(1, options.chunk_bytes // _USUAL_LINE_BYTES)
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    text = r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') || '\n' AS text"
+    block = F.expr(f"struct(split, line DIV {per_block} AS run) AS block")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = numbered.select("*", block).repartition(tasks, "path", "block")
+    return dealt.groupBy("path", "block", "size_bytes").agg(F.expr(text))
 
-def cut_between_records(files: DataFrame, folder: Folder, options: ReadOptions, tasks: int) -> DataFrame:
-    """Each listed file as pieces of about ``options.chunk_bytes``."""
-    blocks = _read_lines(in_blocks(files, options.chunk_bytes).repartition(tasks), folder)
-    starts = _with_entry_state(_summarize(blocks, options.delimiters)).selectExpr(
-        "*",
-        "IF(enters_in_quotes, records_from_inside, records_from_outside) AS records",
-        "IF(block = 0, 0, offset + IF(enters_in_quotes, rest_of_record, 0)) AS start",
-    )
-    return starts.where("records > 0 OR block = 0").select(
-        *_FILE,
-        "start",
-        F.coalesce(F.lead("start").over(_in_file()), "size_bytes").alias("end"),
-        F.zeroifnull(F.sum("records").over(_earlier_blocks())).alias("first_record_no"),
-    )
 
+def file_edges(blocks: DataFrame) -> DataFrame:
+    """Each file's ``first_line``, whether it ``ends_with_break``, its ``last_block``, and if that ``gained_break``.
 
-def in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Each listed file as one or more ranges of bytes, from ``block`` to ``block_end``."""
-    blocks = files.selectExpr(*_FILE, f"explode(sequence(0L, greatest(size_bytes - 1, 0), {block_bytes})) AS block")
-    return blocks.selectExpr("*", f"least(block + {block_bytes}, size_bytes) AS block_end")
+    The reader drops a byte order mark, and every line was given a line feed. The file's size tells both apart.
+    """
+    heads = blocks.selectExpr(
+        *_BLOCK,
+        "size_bytes",
+        "octet_length(text) AS bytes",
+        f"{csv_text.first_line_sql('text')} AS line",
+        r"endswith(text, '\r\n') AS ends_with_return",
+    )
+    files = heads.groupBy("file_path", "size_bytes").agg(
+        F.sum("bytes").alias("bytes"),
+        F.min_by("line", "block").alias("line"),
+        F.max_by("ends_with_return", "block").alias("ends_with_return"),
+        F.max("block").alias("last_block"),
+    )
+    mark = f"IF(bytes < size_bytes, '{csv_text.BYTE_ORDER_MARK}', '')"
+    line = "IF(gained_break AND octet_length(line) = bytes, left(line, length(line) - 1), line)"
+    return files.withColumn("gained_break", F.expr("bytes - size_bytes IN (1, -2)")).selectExpr(
+        "file_path",
+        f"{mark} || {line} AS first_line",
+        "ends_with_return OR NOT gained_break AS ends_with_break",
+        "last_block",
+        "gained_break",
+    )
 
 
-def _read_lines(blocks: DataFrame, folder: Folder) -> DataFrame:
-    """The lines that start in each block, as ``text`` from ``offset`` on.
+def cut_between_records(blocks: DataFrame, options: ReadOptions) -> DataFrame:
+    """The blocks as pieces of whole records, ready for :func:`~tallydock.sources.csv_files.as_chunks`.
 
-    The text has one character per byte, so that its lengths are distances in the file.
+    A quote that is never closed swallows the rest of its file. Where that is more than
+    ``options.record_bytes``, which one value can't be relied on to hold, it gives several records instead of one.
     """
-
-    def read(file_path, stored_path, size, block, block_end) -> Iterator[tuple]:
-        yield file_path, stored_path, size, block, *folder.read_lines(stored_path, block, block_end)
-
-    schema = "file_path string, stored_path string, size_bytes bigint, block bigint, offset bigint, text binary"
-    return for_each_file(blocks, read, schema).withColumn("text", F.decode("text", "ISO-8859-1"))
+    delimiter = csv_text.delimiter_sql("first_line", options.delimiters)
+    files = file_edges(blocks).selectExpr("file_path", "last_block", "gained_break", f"{delimiter} AS delimiter")
+    length = "octet_length(text) - int(gained_break AND block = last_block)"
+    as_written = f"make_valid_utf8(string(substr(binary(text), 1, {length}))) AS text"
+    texts = Lookup(files, ["file_path"]).attach(blocks, "inner").selectExpr(*_BLOCK, "delimiter", as_written)
+
+    summaries = materialize(_numbered(_with_entry_state(_summarize(texts)), options.record_bytes))
+    rests = F.expr("array_join(sort_array(collect_list(struct(block, rest))).rest, '') AS rest_of_last")
+    handed_back = (
+        Lookup(summaries.where("hands_back").select(*_BLOCK, "owner", "rest_length"), _BLOCK)
+        .attach(texts, "inner")
+        .withColumn("rest", F.expr("left(text, rest_length)"))
+        .groupBy("file_path", "owner")
+        .agg(rests)
+        .withColumnRenamed("owner", "block")
+    )
+    cuts = summaries.join(handed_back, _BLOCK, "left").selectExpr(
+        *_BLOCK,
+        "starts_file",
+        "first_record_no",
+        "records",
+        """IF(enters_in_quotes AND NOT hands_back, '"', '') AS opening""",
+        "IF(hands_back, rest_length, 0) AS skipped",
+        "coalesce(rest_of_last, '') AS rest_of_last",
+    )
+    pieces = Lookup(cuts, _BLOCK).attach(texts, "inner")
+    pieces = pieces.withColumn("text", F.expr("opening || substr(text, skipped + 1) || rest_of_last"))
+    first_records = pieces.where("first_record_no = 0 AND records > 0").selectExpr(
+        "file_path", f"{csv_text.first_record_sql('text', 'delimiter')} AS beginning"
+    )
+    columns = "file_path", "starts_file", "first_record_no", "delimiter", "beginning", "text"
+    return Lookup(first_records, ["file_path"]).attach(pieces).select(*columns)
 
 
-def _summarize(blocks: DataFrame, delimiters: str) -> DataFrame:
+def _summarize(texts: DataFrame) -> DataFrame:
     """What each block holds if it is entered outside quotes, and if inside.
 
     That is the ``records`` that start in it, and whether a quote is ``open`` at its end. Entered
-    inside, it begins with the ``rest_of_record`` bytes of an earlier block's record and line end.
+    inside, it begins with ``rest_length`` characters of an earlier block's record and line end.
     """
-    record = sql_text(record_pattern(delimiters) + LINE_PATTERN)
-    blocks = blocks.selectExpr("*", f"""length(regexp_extract('"' || text, {record}, 0)) - 1 AS rest_of_record""")
+    record = f"{csv_text.record_pattern_sql('delimiter')} || {sql_text(csv_text.LINE_PATTERN)}"
+    blocks = texts.selectExpr("*", f"""length(regexp_extract('"' || text, {record}, 0)) - 1 AS rest_length""")
     for side, opening in (("outside", ""), ("inside", '"')):
-        text = f"{sql_text(opening)} || text"
         # A line added at the end is a record of its own, unless an open quote swallows it.
-        probed = records_sql(rf"{text} || '\nx'", delimiters)
+        probed = csv_text.records_sql(rf"{sql_text(opening)} || text || '\nx'", "delimiter")
         is_open = "element_at(probed, -1) != 'x'"
         blocks = blocks.selectExpr("*", f"{probed} AS probed").selectExpr(
             "* EXCEPT (probed)",
             f"{is_open} AS open_from_{side}",
             f"size(probed) - IF({is_open}, 0, 1) - {len(opening)} AS records_from_{side}",
         )
-    return blocks.drop("text")
+    return blocks.drop("text", "delimiter")
 
 
 def _with_entry_state(blocks: DataFrame) -> DataFrame:
@@ -100,9 +138,19 @@ def _with_entry_state(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _in_file() -> WindowSpec:
-    return Window.partitionBy("stored_path").orderBy("block")
+def _numbered(blocks: DataFrame, record_bytes: int) -> DataFrame:
+    """Add whether each block ``hands_back`` its rest to its ``owner``, its ``records`` and its ``first_record_no``."""
+    started = F.expr("IF(enters_in_quotes, records_from_inside, records_from_outside)")
+    owner = F.last(F.when(started > 0, F.col("block")), ignorenulls=True).over(_earlier_blocks())
+    overhang = F.expr("sum(IF(enters_in_quotes, rest_length, 0))").over(Window.partitionBy("file_path", "owner"))
+    return (
+        blocks.withColumn("owner", owner)
+        .withColumn("hands_back", F.col("enters_in_quotes") & (overhang <= record_bytes))
+        .withColumn("records", started + F.expr("int(enters_in_quotes AND NOT hands_back)"))
+        .withColumn("first_record_no", F.zeroifnull(F.sum("records").over(_earlier_blocks())))
+        .withColumn("starts_file", F.count("*").over(_earlier_blocks()) == 0)
+    )
 
 
 def _earlier_blocks() -> WindowSpec:
-    return _in_file().rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,6 @@
 """Single files on shared storage, for the few things that Spark's readers and writers can't do.
 
-Those are byte-for-byte copies, digests, byte ranges, listings that include empty and hidden files,
+Those are byte-for-byte copies, digests, listings that include empty and hidden files,
 and the small JSON notes in which jobs record their progress. Everything here also runs inside
 tasks, so the module depends on nothing else in the package and travels with the task that uses it.
 """
@@ -13,7 +13,6 @@ import posixpath
 import re
 import sys
 import uuid
-from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import cached_property
@@ -31,14 +30,11 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 READ_BYTES = 8 << 20
-PEEK_BYTES = 4 << 10
 
 # A task hands its rows to Spark whenever they reach either of these.
 BATCH_ROWS = 4096
 BATCH_BYTES = 1 << 20
 
-_REST_OF_LINE = rb"[^\r\n]*(?:\r\n|\r|\n)?"
-
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -105,8 +101,8 @@ class Folder:
             if info.type in (fs.FileType.File, fs.FileType.Directory):
                 yield Entry(info.path[start:], info.is_file, info.size, info.mtime)
 
-    def read(self, relative: str, start: int = 0, end: int | None = None, size: int | None = None) -> Iterator[bytes]:
-        """Yield a file's bytes from ``start`` to ``end``, some at a time, so that their number doesn't matter.
+    def read(self, relative: str, size: int | None = None) -> Iterator[bytes]:
+        """Yield a file's bytes, some at a time, so that their number doesn't matter.
 
         Given the ``size`` that the file was listed with, refuse one that is still being written.
         """
@@ -114,31 +110,8 @@ class Folder:
         with file_system.open_input_file(path) as stream:
             if size not in (None, stream.size()):
                 raise OSError(f"{relative} has changed since it was listed")
-            end = stream.size() if end is None else end
-            for offset in range(start, end, READ_BYTES):
-                yield stream.read_at(min(READ_BYTES, end - offset), offset)
-
-    def read_matching(self, relative: str, pattern: bytes, start: int = 0) -> bytes:
-        """The bytes from ``start`` on that ``pattern`` matches, reading little more than those.
-
-        The pattern must also match, to its end, any beginning of them.
-        """
-        file_system, path = self._resolve(relative)
-        with file_system.open_input_file(path) as stream:
-            wanted = PEEK_BYTES
-            while len(found := re.match(pattern, stream.read_at(wanted, start)).group()) == wanted:
-                wanted *= 4
-        return found
-
-    def read_lines(self, relative: str, start: int, end: int) -> tuple[int, bytes]:
-        """The offset and bytes of the whole lines that begin in a range, without byte order mark."""
-        # The byte before the range tells whether a line begins right at its start.
-        offset = max(start - 1, 0)
-        content = b"".join(self.read(relative, offset, end))
-        if content and not content.endswith(b"\n"):
-            content = content[:-1] + self.read_matching(relative, _REST_OF_LINE, end - 1)
-        skipped = re.match(_REST_OF_LINE if start else b"(?:%s)?" % BOM_UTF8, content).end()
-        return offset + skipped, content[skipped:]
+            for offset in range(0, stream.size(), READ_BYTES):
+                yield stream.read(min(READ_BYTES, stream.size() - offset))
 
     def write(self, relative: str, content: Iterable[bytes]) -> int:
         """Write a file and return its size. It gets its name last, so a lost task leaves no half of it."""

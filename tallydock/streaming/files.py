@@ -1,7 +1,7 @@
 """Follow the landing zone, and handle each file once however often the job is restarted.
 
-The stream's checkpoint remembers which files it has taken. Each micro-batch reads its new files
-just as a batch job would, so that a large one is shared among tasks and many small ones are pooled.
+The stream follows the zone's manifest, and its checkpoint remembers how far. Each micro-batch reads its
+files as a batch job would, so that a large one is shared among tasks and many small ones are pooled.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from tallydock.operators.csv_scan import screen_by_position
 from tallydock.operators.inference import column_evidence, file_layouts, merge_evidence
 from tallydock.plans.load import stage_screened
-from tallydock.session import session_defaults
 from tallydock.sinks.warehouse import Warehouse
-from tallydock.sources.drop_folder import OPEN_COST_BYTES
 from tallydock.sources.landing import LandingZone
 from tallydock.streaming.progress import MicroBatch, accumulate, drain
 from tallydock.tables import TableSpec
@@ -72,10 +70,4 @@ def _follow(
         files = landing.files(batch.rows)
         handle(batch._replace(rows=files.records(table) if table else files.records()))
 
-    # Left alone, Spark would spend a task on looking up each new file, and on every 32 that it scans.
-    many_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(landing.spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
-    }
-    with session_defaults(landing.spark, many_small_files):
-        drain(landing.arrivals(table, files_per_batch), warehouse, job, read_files)
+    drain(landing.arrivals(table, files_per_batch), warehouse, job, read_files)

@@ -4,16 +4,16 @@ import csv
 import hashlib
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallydock import storage
-from tallydock.functions.csv_text import ANY_DELIMITER, BYTE_ORDER_MARK, LINE_PATTERN
+from tallydock.functions.csv_text import ANY_DELIMITER, BYTE_ORDER_MARK
 from tallydock.operators import file_audit, headers
 from tallydock.sources.csv_files import ReadOptions
 from tallydock.sources.drop_folder import DropFolder
-from tests.support import archive_of, assert_rows, write_files
+from tests.support import archive_of, assert_rows, plan_of, write_files
 
 VALUES = ["", "a", "x", "7", " é ", "😀", "a,b", '"', '""']
 VALUES += ["\n", "\r\n", "\r", "one\n\nx", '\n"\n', "\\", "#", "\n" * 30]
@@ -146,9 +146,22 @@ def test_an_archived_path_cannot_lead_out_of_its_folder(spark, tmp_path):
     assert not (tmp_path / "escaped.csv").exists()
 
 
-def test_a_line_end_is_found_across_reads(tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "PEEK_BYTES", 1)
-    (tmp_path / "f").write_bytes(b"a\r\nb\rc\n\r")
-    folder = storage.Folder(f"file:{tmp_path}")
-    ends = [start + len(folder.read_matching("f", LINE_PATTERN.encode(), start)) for start in range(8)]
-    assert ends == [3, 3, 3, 5, 5, 7, 7, 8]
+def test_spark_itself_reads_every_file(spark, tmp_path):
+    texts = {"t/small.csv": "a\n", "t/large.csv": "a\n" * 40, "t/_hidden.csv": "a\n", "t/.large.csv": "a\n" * 40}
+    files = DropFolder(spark, write_files(tmp_path, texts), ReadOptions(chunk_bytes=50))
+    assert files.records().count() == 82
+    assert not any(re.search("Python|Arrow|Pandas", plan_of(rows)) for rows in (files.records(), files.line_counts()))
+
+
+def test_an_endless_quote_in_a_large_file_stops_nothing_and_loses_nothing(spark, tmp_path):
+    texts = {"t/broken.csv": 'id,note\n1,a\n2,"open\n' + "".join(f"{n},b\n" for n in range(3, 30)), "t/good.csv": "id\n1\n"}
+    files = DropFolder(spark, write_files(tmp_path, texts), ReadOptions(chunk_bytes=20, record_bytes=40))
+    records = files.records().where("record_no > 0").orderBy("file_path", "record_no").collect()
+    assert [record.fields for record in records if not record.is_ragged][::2] == [["1", "a"], ["1"]]
+    swallowed = "".join(record.raw_record.removeprefix('"') for record in records if record.is_ragged)
+    assert swallowed == texts["t/broken.csv"].partition("open\n")[2]
+
+
+def test_a_quote_after_another_files_delimiter_is_plain_text(open_files):
+    records = open_files({"t.csv": 'a;b\n1,"x;y\n2;z\n'}, ReadOptions(ANY_DELIMITER)).records()
+    assert_rows(records.select("fields"), [(["a", "b"],), (['1,"x', "y"],), (["2", "z"],)])

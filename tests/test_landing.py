@@ -6,6 +6,7 @@ import pytest
 
 from tallydock.queries.files import land_source_files
 from tallydock.sources.drop_folder import DropFolder
+from tallydock.sources.landing import MANIFEST
 from tests.support import archive_of, assert_rows, duckdb_over, files_below, write_files
 
 # Made-up deliveries whose names nearly collide once they are sorted by table and batch.
@@ -16,6 +17,8 @@ DELIVERIES = {
     "a_b/data/a_b.csv": "id\n4\n",
     "T/x y/z/f.csv": "",
     "t/x y/z/f.csv": "id\n5\n",
+    "t/x y/z/10:30.csv": "id\n8\n",
+    f"t/x y/z/{'n' * 246}.csv": "id\n9\n",
 }
 
 
@@ -29,7 +32,8 @@ def test_every_csv_file_lands_byte_for_byte_under_a_name_of_its_own(source, land
     assert {copy.landed_folder for copy in report} == {"a_b/data", "t/x y/z"}
     expected = {f"{copy.landed_folder}/{copy.landed_name}": DELIVERIES[copy.file_path].encode() for copy in report}
     assert len(expected) == len(DELIVERIES)
-    assert files_below(landing.folder.path) == expected
+    stored = files_below(landing.folder.path)
+    assert {path: stored[path] for path in stored if not path.startswith(f"{MANIFEST}/")} == expected
 
 
 def test_landing_twice_equals_landing_once(spark, source, landing):

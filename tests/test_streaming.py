@@ -87,3 +87,14 @@ def test_the_schema_register_counts_each_file_once_and_only_widens(spark, landin
     assert_rows(
         layouts.select("header", "column_types", "files", "data_rows"), [(["n", "m"], ["double", "bigint"], 2, 3)]
     )
+
+
+def test_hidden_and_long_names_load_once_in_both_file_streams(spark, landing, warehouse):
+    names = ["_metadata/c.csv", "w1._COPYING_/e.csv", ".old/_f.csv", "10:30/g.csv", f"w1/{'n' * 246}.csv", "w1/[a]*.csv"]
+    texts = {f"salesdata/{name}": sales_file({}) for name in names} | {"salesdata/w1/empty.csv": ""}
+    for job in (partial(files.load_incremental, landing, table=SALES), partial(files.track_schemas, landing)):
+        landing.land(archive_of(spark, texts))
+        crash_and_restart(job, warehouse)
+    files.load_incremental(landing, warehouse, SALES)
+    assert_rows(warehouse.read(SALES.name).select("file_path"), [(f"salesdata/{name}",) for name in names])
+    assert_rows(files.known_schemas(warehouse).select("files", "data_rows"), [(len(names), len(names))])
