@@ -87,3 +87,12 @@ def fields_sql(record: str, delimiter: str) -> str:
     unquoted = """replace(string(substr(binary(field), 2, octet_length(field) - 2)), '""', '"')"""
     value = f"IF({is_quoted}, IF(octet_length(field) > 2, {unquoted}, NULL), IF(octet_length(field) > 0, field, NULL))"
     return f"transform(regexp_extract_all({delimiter} || {record}, {pattern}, 1), field -> {value})"
+
+
+def plain_record_sql(values: str) -> str:
+    """An array of values as a comma-separated record with LF line ends, quoted only where a reader needs it."""
+    text = r"replace(replace(value, '\r\n', '\n'), '\r', '\n')"
+    quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
+    fields = rf"""transform({values}, value -> IF(value RLIKE '[,"\r\n]', {quoted}, value))"""
+    # A lone null would leave an empty line, which is no record.
+    return rf"""coalesce(nullif(array_join({fields}, ',', ''), ''), '""') || '\n'"""

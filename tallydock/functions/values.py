@@ -79,6 +79,13 @@ DATE = ValueFormat(
     "try_cast(IF(contains({text}, '/'),"
     " concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2)), {text}) AS DATE)",
 )
+# An integer as people and spreadsheets write it, such as " 12", "'12'" or "1,200.00".
+FORMATTED_INTEGER = ValueFormat(
+    "formatted_integer",
+    "bigint",
+    rf" *+(?:'{INTEGER_PATTERN}'|[+-]?(?:[0-9]{{1,3}}(?:,[0-9]{{3}})++|[0-9]++)(?:\.0++)?) *+",
+    """try_cast(translate(substring_index({text}, '.', 1), "', ", '') AS BIGINT)""",
+)
 
 FORMATS = {form.name: form for form in (TEXT, INTEGER, NUMBER, ID, DATE)}
 # The format that inference assigns to each column type.
@@ -112,6 +119,11 @@ def finite(number: str) -> Column:
     return F.expr(f"IF(abs({number}) < double('Infinity'), {number}, NULL)")
 
 
+def wide_sum_sql(integers: str) -> str:
+    """SQL for a sum of bigints that can't overflow on the way. ``try_cast`` brings a total that fits back."""
+    return f"sum(CAST({integers} AS DECIMAL(28, 0)))"
+
+
 def currency_code(text: str) -> Column:
     """A currency as written in a sale, without stray case or spaces."""
     return F.expr(f"upper(trim({text}))")

@@ -63,12 +63,15 @@ def detect_headers(chunks: DataFrame) -> DataFrame:
     Ids wrapped in apostrophes count as typed; taking them for text is what makes dimension exports
     look all-text and lose their header. A file without a typed column stays ``undecided``.
     """
+    return header_verdicts(records_in(chunks, keep_empty=True)).drop("titled_columns")
+
+
+def header_verdicts(records: DataFrame) -> DataFrame:
+    """Like :func:`detect_headers`, from records, and with the ``titled_columns``: typed ones under a word."""
     is_typed_value = " OR ".join(form.accepts_sql("value") for form in (NUMBER, DATE, ID))
-    cells = (
-        records_in(chunks, keep_empty=True)
-        .selectExpr("file_path", "record_no", "posexplode_outer(IF(is_ragged, NULL, fields)) AS (position, value)")
-        .selectExpr("*", f"value IS NOT NULL AND ({is_typed_value}) AS is_typed")
-    )
+    cells = records.selectExpr(
+        "file_path", "record_no", "posexplode_outer(IF(is_ragged, NULL, fields)) AS (position, value)"
+    ).selectExpr("*", f"value IS NOT NULL AND ({is_typed_value}) AS is_typed")
     positions = cells.groupBy("file_path", "position").agg(
         F.expr("count_if(record_no > 0 AND value IS NOT NULL) AS filled"),
         F.expr("count_if(record_no > 0 AND is_typed) AS typed"),
@@ -78,13 +81,14 @@ def detect_headers(chunks: DataFrame) -> DataFrame:
     is_typed = f"filled > 0 AND typed * 100 >= filled * {TYPED_PERCENT}"
     files = positions.groupBy("file_path").agg(
         F.expr(f"int(count_if({is_typed})) AS typed_columns"),
-        F.expr(f"bool_or({is_typed} AND starts_with_word) AS has_header"),
+        F.expr(f"count_if({is_typed} AND starts_with_word) AS titled_columns"),
         # Each record has one cell at position 0 or, if it is ragged, one without a position.
         F.expr("sum(IF(coalesce(position, 0) = 0, cells, 0)) AS records"),
     )
-    return files.selectExpr(
+    return files.withColumn("has_header", F.expr("titled_columns > 0")).selectExpr(
         "file_path",
         "typed_columns",
+        "titled_columns",
         "CASE WHEN has_header THEN 'header' WHEN typed_columns > 0 THEN 'no_header' ELSE 'undecided' END AS verdict",
         "records - int(has_header) AS data_rows",
     )

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +10,18 @@ from tallydock.operators.scaling import Lookup, greatest_per_key
 from tallydock.tables import PRODUCT_HIERARCHY
 from tallydock.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 PRICE_FACTORS = (*PRODUCT_HIERARCHY, "grade", "sold_currency")
 # Medians are taken of prices rounded to steps of about this share, so a task keeps few of them.
 PRICE_STEP = 0.02
-MAX_PRICE_FEATURES = 1 << 22
-PRICE_SHRINKAGE = 1e-4
-PRICE_FIT_ITERATIONS = 25
+# The groups whose medians are taken off the prices, one after the other. The currency comes first because
+# it matters most, and again once the products are accounted for.
+PRICE_SWEEPS = (
+    ("sold_currency",),
+    *(PRODUCT_HIERARCHY[:depth] for depth in range(1, len(PRODUCT_HIERARCHY) + 1)),
+    ("grade",),
+    ("sold_currency",),
+    PRODUCT_HIERARCHY,
+)
 
 # A clue's reliability is its agreeing sales over its sales plus this many imagined dissenters.
 CLUE_DOUBT = 2
@@ -32,47 +32,32 @@ def estimate_prices(sales: DataFrame, records: DataFrame) -> DataFrame:
 
     A price is modelled as a product of factors for the currency, the grade and each level of the
     product hierarchy, so an unseen product falls back on its family, and so on upwards. Sales are
-    first reduced to the median price of each combination, which makes the ridge regression small
-    and keeps mistyped prices out of it.
+    first reduced to a histogram of log prices per combination. Each factor is then the median of what the
+    earlier ones leave unexplained in its group (median polish), which keeps mistyped prices out of it.
     """
-    factors = {f"_{name}": folded(name) for name in PRICE_FACTORS}
-    histograms = (
+    factors = {f"_{name}": F.coalesce(folded(name), F.lit("")) for name in PRICE_FACTORS}
+    residuals = materialize(
         sales.where("price_sold_per_device > 0")
-        .groupBy(*PRICE_FACTORS, F.expr(f"rint(ln(price_sold_per_device) / {PRICE_STEP}D) * {PRICE_STEP}D AS _step"))
+        .groupBy(*PRICE_FACTORS, F.expr(f"rint(ln(price_sold_per_device) / {PRICE_STEP}D) AS _steps"))
         .agg(F.count("*").alias("_sales"))
+        .withColumns(factors)
+        .drop(*PRICE_FACTORS)
     )
-    cells = materialize(
-        histograms.withColumns(factors)
-        .groupBy(*factors)
-        .agg(F.expr("percentile(_step, 0.5, _sales) AS _log_price"), F.sum("_sales").alias("_sales"))
-    )
+    median = F.expr("rint(percentile(_steps, 0.5, _sales)) AS _effect")
+    overall = residuals.agg(median).collect()[0][0] or 0.0
+    residuals = residuals.withColumn("_steps", F.col("_steps") - overall)
+    estimates = records.withColumns({**factors, "_steps": F.lit(overall)})
+    for sweep in PRICE_SWEEPS:
+        keys = [f"_{name}" for name in sweep]
+        effects = Lookup(residuals.groupBy(keys).agg(median), keys)
+        residuals = effects.attach(residuals).withColumn("_steps", F.expr("_steps - _effect")).drop("_effect")
+        estimates = effects.attach(estimates).withColumn("_steps", F.expr("_steps + nvl(_effect, 0)")).drop("_effect")
     stated = INTEGER.read("price_sold_per_device")
-    return _predict_log_prices(cells, records.withColumns(factors), list(factors)).select(
+    return estimates.select(
         *records.columns,
         F.when(stated > 0, stated).alias("stated_price"),
-        F.exp("_estimate").alias("estimated_price"),
-    )
-
-
-def _predict_log_prices(cells: DataFrame, records: DataFrame, factors: list[str]) -> DataFrame:
-    """Fit the ``_log_price`` of ``cells``, and add the model's ``_estimate`` to ``records``."""
-    cell_count, *levels = cells.agg(F.count("*"), *map(F.approx_count_distinct, factors)).first()
-    if cell_count == 0:
-        log.warning("There is no sale with a positive price to learn from; every estimate is 1")
-        return records.withColumn("_estimate", F.lit(0.0))
-    # Sixty-four slots for each level keep hash collisions rare.
-    slots = min(64 * (sum(levels) + 1), MAX_PRICE_FEATURES)
-    hasher = FeatureHasher(inputCols=factors, outputCol="_features", numFeatures=slots)
-    regression = LinearRegression(
-        featuresCol="_features",
-        labelCol="_log_price",
-        weightCol="_sales",
-        predictionCol="_estimate",
-        solver="l-bfgs",
-        regParam=PRICE_SHRINKAGE,
-        maxIter=PRICE_FIT_ITERATIONS,
+        F.exp(F.col("_steps") * PRICE_STEP).alias("estimated_price"),
     )
-    return regression.fit(hasher.transform(cells)).transform(hasher.transform(records))
 
 
 def fill_categories(sales: DataFrame, records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tallydock.functions.names import quoted, sql_text
 from tallydock.functions.values import DATE, DAY_FIRST, INTEGER, ISO, NUMBER, type_of_rank_sql, type_rank_sql
 from tallydock.operators.frames import count_texts, summarize_columns
 from tallydock.tables import BATCH, TEXT_WIDTH
+from tallydock.workspace import materialize
 
 # A text column is a date column if at least this many of a hundred values are dates.
 DATE_PERCENT = 90
@@ -102,11 +104,14 @@ def preview_formats(
     """Estimate each text column's shares of nulls, integers, numbers and dates from a sample.
 
     A table of up to ``max_rows`` is taken whole. Otherwise each row is drawn with the same chance,
-    aiming a tenth below the limit; at the default that puts the standard error under 0.0025.
+    aiming a tenth below the limit; at the default that puts the standard error under 0.0025. A sample
+    that turns out too large is drawn again rather than cut.
     """
     table_rows = rows.count()
     if table_rows > max_rows:
-        rows = rows.sample(0.9 * max_rows / table_rows, seed).limit(max_rows)
+        whole = rows.selectExpr(*map(quoted, columns))
+        draws = (materialize(whole.sample(0.9 * max_rows / table_rows, seed + draw)) for draw in count())
+        rows = next(sample for sample in draws if sample.count() <= max_rows)
     kinds = {"null_share": "value IS NULL"}
     kinds |= {f"{form.name}_share": form.accepts_sql("value") for form in (INTEGER, NUMBER, DATE)}
     shares = (f"{kind} / greatest(sampled_rows, 1) AS {kind}" for kind in kinds)
@@ -133,6 +138,11 @@ def infer_date_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def text_width(max_bytes: int) -> int:
+    """The usual width of text, doubled until it holds ``max_bytes``."""
+    return 1 << (max(max_bytes, TEXT_WIDTH) - 1).bit_length()
+
+
 def derive_column_definitions(rows: DataFrame, declared_widths: Mapping[str, int]) -> DataFrame:
     """A SQL type for each column, wide enough for its data, and the rows over the declared width.
 

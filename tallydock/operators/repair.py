@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import sql_array
+from tallydock.functions.names import quoted, sql_array, sql_text
 from tallydock.operators.csv_scan import as_columns
-from tallydock.operators.headers import offending_names_sql
+from tallydock.operators.headers import header_verdicts, offending_names_sql
 from tallydock.operators.profiling import value_counts
 from tallydock.operators.scaling import Lookup, spread
 from tallydock.operators.validation import REASONS, Binding, reasons_sql
@@ -20,8 +20,8 @@ _SHAPE = r"""regexp_replace(regexp_replace(regexp_replace(
     value, '[0-8]', '9'), r'\p{Lu}+', 'A'), r'[\p{Ll}\p{Lo}]+', 'a')"""
 # What a value is recognized by, as SQL over `value`, and how much each trait counts.
 TRAITS = {"shape": (_SHAPE, 0.5), "start": ("left(value, 2)", 0.25), "whole": ("value", 0.25)}
-# A trait on less of the loaded rows than this says nothing about the column.
-MIN_TRAIT_SHARE = 1e-4
+# Every trait is taken to have this share in every column, on top of what was seen, so rare ones weigh little.
+BACKGROUND_SHARE = 1e-4
 
 MIN_RESEMBLANCE = 0.25
 # Some columns look alike, such as cost and price, so standing in the declared place earns this much.
@@ -30,26 +30,22 @@ SAME_PLACE_BONUS = 0.15
 _RECORD = ["file_path", "record_no"]
 
 
-def _with_traits(cells: DataFrame, *more: str) -> DataFrame:
+def _with_traits(cells: DataFrame) -> DataFrame:
     """One row per non-null ``value`` and trait, with the ``trait`` hashed and its ``weight``."""
-    traits = [*(f"xxhash64('{name}', {sql}), {weight}D" for name, (sql, weight) in TRAITS.items()), *more]
+    traits = [f"xxhash64('{name}', {sql}), {weight}D" for name, (sql, weight) in TRAITS.items()]
     stacked = f"stack({len(traits)}, {', '.join(traits)}) AS (trait, weight)"
     return cells.where("value IS NOT NULL").selectExpr("*", stacked)
 
 
 def column_traits(loaded: DataFrame, table: TableSpec) -> Lookup:
     """For each ``trait``, its ``shares``: a map from column name to the share of values that have it."""
-    values = value_counts(loaded, table.column_names).where("value IS NOT NULL")
-    # The null trait is one that every value has, so its count is the column's.
-    counts = (
-        _with_traits(values, "NULL, 0D")
+    filled = loaded.selectExpr(*(f"count({quoted(name)})" for name in table.column_names)).collect()[0]
+    totals = ", ".join(f"{sql_text(name)}, {total}L" for name, total in zip(table.column_names, filled, strict=True))
+    shares = (
+        _with_traits(value_counts(loaded, table.column_names))
         .groupBy("trait", "column_name")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .where(F.col("occurrences") >= loaded.count() * MIN_TRAIT_SHARE)
+        .agg(F.expr(f"sum(occurrences) / map({totals})[column_name] AS share"))
     )
-    # That threshold leaves a column a fixed number of traits at most, however large the table.
-    share = F.col("occurrences") / F.max("occurrences").over(Window.partitionBy("column_name"))
-    shares = counts.withColumn("share", share).where("trait IS NOT NULL")
     by_column = F.map_from_entries(F.collect_list(F.struct("column_name", "share")))
     return Lookup(shares.groupBy("trait").agg(by_column.alias("shares")), ["trait"])
 
@@ -59,14 +55,17 @@ def match_columns(chunks: DataFrame, traits: Lookup, table: TableSpec) -> DataFr
 
     A column that bears a declared name keeps it. The others compete for the remaining names by
     ``resemblance``, the overlap (0 to 1) between their values' traits and a loaded column's, and no
-    name is given twice in a file. A first record without any declared name is taken for data.
+    name is given twice in a file. A first record is a header if it holds a declared name, or puts words
+    above most of the columns of numbers, ids and dates; otherwise it is data.
     """
-    files = materialize(
-        records_in(chunks.where(f"size({offending_names_sql(table.column_names)}) > 0"))
-        .where("NOT is_ragged")
+    refused = records_in(chunks.where(f"size({offending_names_sql(table.column_names)}) > 0"))
+    records = materialize(refused.where("NOT is_ragged").select(*_RECORD, "header", "fields", "is_ragged"))
+    verdicts = header_verdicts(records).selectExpr("file_path", "2 * titled_columns > typed_columns AS is_titled")
+    files = (
+        Lookup(verdicts, ["file_path"])
+        .attach(records)
         .withColumn("declared", F.lit(table.column_names))
-        .withColumn("is_headed", F.expr("arrays_overlap(header, declared) IS TRUE"))
-        .select(*_RECORD, "header", "fields", "declared", "is_headed")
+        .withColumn("is_headed", F.expr("is_titled OR arrays_overlap(header, declared) IS TRUE"))
     )
     cells = files.selectExpr("*", "posexplode(fields) AS (position, value)")
     columns = cells.where("record_no = 0").selectExpr(
@@ -204,7 +203,7 @@ def _field_evidence(ragged: DataFrame, traits: Lookup) -> DataFrame:
     cells = ragged.withColumn("surplus", _surplus()).selectExpr(*_RECORD, "header", "surplus", f"inline({values})")
 
     def usual_in(position: str) -> Column:
-        return F.expr(f"sum(weight * ln(coalesce(shares[get(header, {position})] / {MIN_TRAIT_SHARE}, 1)))")
+        return F.expr(f"sum(weight * log1p(coalesce(shares[get(header, {position})], 0) / {BACKGROUND_SHARE}))")
 
     return (
         traits.attach(_with_traits(cells), "inner")

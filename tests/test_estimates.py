@@ -11,7 +11,7 @@ from tallydock.operators import costs, imputation, inference
 from tallydock.queries import audits, finance, modelling, schemas, sql_terms
 from tallydock.session import literal_rows
 from tallydock.tables import SALES_COLUMNS
-from tests.support import assert_rows, data_dir, duckdb_over, raw_records, sales
+from tests.support import assert_rows, data_dir, duckdb_over, plan_of, raw_records, sales
 
 
 @pytest.fixture(params=["generated", "odd"])
@@ -151,3 +151,9 @@ def test_a_backtest_never_sees_the_last_month_and_forecasts_are_finite(spark):
     assert forecasts.keys() == {"a", "b", "huge"}
     assert forecasts["a"].backtest_cost == forecasts["b"].backtest_cost
     assert all(math.isfinite(row.backtest_cost) and math.isfinite(row.next_cost) for row in forecasts.values())
+
+
+def test_a_sample_that_is_too_large_is_drawn_again_and_not_cut(spark):
+    rows = spark.range(100, numPartitions=2).selectExpr("string(id) AS n")
+    previews = [inference.preview_formats(rows, ["n"], max_rows=2, seed=10 * seed) for seed in range(6)]
+    assert all(preview.first().sampled_rows <= 2 and "Limit" not in plan_of(preview) for preview in previews)

@@ -7,10 +7,11 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from tallydock.operators import repair
 from tallydock.queries import files
-from tallydock.tables import SALES_COLUMNS
+from tallydock.tables import SALES_COLUMNS, Field, TableSpec
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, data_dir
+from tests.support import archive_of, assert_rows, data_dir
 
 DESCRIPTION, GRADE = SALES_COLUMNS.index("description"), SALES_COLUMNS.index("grade")
 
@@ -28,14 +29,19 @@ def held_out(all_sales):
     return [row for row in plain if "," in row[DESCRIPTION]]
 
 
-@pytest.fixture
-def folder_with(all_sales, tmp_path):
+@pytest.fixture(params=[1, 15], ids=["thousands of loaded rows", "over a hundred thousand"])
+def folder_with(request, all_sales, tmp_path):
+    def resold(sale, again):
+        return {**sale, **{name: sale[name] and sale[name] + again for name in ("serial", "sales_order_id")}}
+
+    loaded = [resold(sale, again) for again in range(request.param) for sale in all_sales[1::2]]
+
     def write(records_by_file):
         texts = []
         for name, records in records_by_file.items():
             csv.writer(text := io.StringIO()).writerows(records)
             texts.append((f"salesdata/{name}.csv", datetime(2026, 3, 1), text.getvalue()))
-        return write_tables(tmp_path, {"source_files": texts, "salesdata": all_sales[1::2]})
+        return write_tables(tmp_path, {"source_files": texts, "salesdata": loaded})
 
     return write
 
@@ -47,6 +53,7 @@ def test_renamed_and_headerless_columns_find_their_names(spark, held_out, folder
         {
             "declared": [SALES_COLUMNS, *held_out],
             "headerless": held_out,
+            "all_renamed": [[f"src_{name}" for name in SALES_COLUMNS], *held_out],
             "renamed": [[*record[::-1], "~~" if number else "remark"] for number, record in enumerate(renamed)],
         }
     )
@@ -54,10 +61,11 @@ def test_renamed_and_headerless_columns_find_their_names(spark, held_out, folder
         files.match_renamed_columns(spark, folder).select("file_path", "column_no", "column_name"),
         [
             *(("salesdata/headerless.csv", n, name) for n, name in enumerate(SALES_COLUMNS, start=1)),
+            *(("salesdata/all_renamed.csv", n, name) for n, name in enumerate(SALES_COLUMNS, start=1)),
             *(("salesdata/renamed.csv", n, name) for n, name in enumerate([*SALES_COLUMNS[::-1], None], start=1)),
         ],
     )
-    assert_rows(files.load_matched_files(spark, folder).select(*SALES_COLUMNS), held_out * 2)
+    assert_rows(files.load_matched_files(spark, folder).select(*SALES_COLUMNS), held_out * 3)
 
 
 def test_most_ragged_records_are_restored_exactly(spark, held_out, folder_with):
@@ -99,3 +107,11 @@ def test_no_odd_file_gets_a_name_twice(spark, odd_folder):
     matches = files.match_renamed_columns(spark, odd_folder).collect()
     names = [(match.file_path, match.column_name) for match in matches if match.column_name]
     assert names and len(names) == len(set(names))
+
+
+def test_a_very_sparse_column_is_still_recognized(spark):
+    table = TableSpec("t", (Field("id"), Field("flag")))
+    loaded = spark.range(200_000).selectExpr("string(id)", "IF(id < 3, 'RECALLED', NULL) AS flag")
+    chunks = archive_of(spark, {"t.csv": "mark,id\nRECALLED,5\n"}).chunks()
+    matches = repair.match_columns(chunks, repair.column_traits(loaded, table), table)
+    assert_rows(matches.select("source_name", "column_name"), [("mark", "flag"), ("id", "id")])
