@@ -61,24 +61,29 @@ def daily_rates(rates: DataFrame) -> DataFrame:
 
 
 class UsdRates:
-    """The USD value of each currency as of any day, as an equi-join instead of a range join."""
+    """The USD value of each currency as of any day.
+
+    A row meets its currency's quotes as one sorted array and finds its day by binary search, so the
+    lookup grows with the number of quotes and not with the span of their dates.
+    """
 
     def __init__(self, rates: DataFrame):
-        self._last_day = _last_day(rates)
-        days = _carried_forward(daily_quotes(rates).where("endswith(pair, 'usd')"), self._last_day)
-        by_day = days.selectExpr("from_currency AS _currency", "rate_day AS _day", "rate AS _rate")
-        self._lookup = Lookup(by_day, ["_currency", "_day"])
+        quotes = daily_quotes(rates).where("endswith(pair, 'usd') AND rate IS NOT NULL")
+        in_order = F.sort_array(F.collect_list(F.struct("rate_day", "rate")))
+        by_currency = quotes.groupBy(F.expr("upper(left(pair, 3)) AS _currency")).agg(
+            in_order["rate_day"].alias("_days"), in_order["rate"].alias("_rates")
+        )
+        self._lookup = Lookup(by_currency, ["_currency"])
+        self._most_quotes = self._lookup.rows.selectExpr("coalesce(max(size(_days)), 0)").collect()[0][0]
 
     def convert(self, rows: DataFrame, amount: Column, currency: str, day: str, into: str) -> DataFrame:
         """Add ``amount`` in USD as ``into``; null if the currency has no quote by that day."""
-        keyed = rows.withColumns(
-            {
-                "_currency": currency_code(currency),
-                "_day": F.when(F.col(day) > self._last_day, self._last_day).otherwise(F.col(day)),
-            }
-        )
-        converted = amount * F.expr("IF(_currency = 'USD', 1D, _rate)")
-        return self._lookup.attach(keyed).withColumn(into, converted).drop("_currency", "_day", "_rate")
+        quoted = self._lookup.attach(rows.withColumns({"_currency": currency_code(currency), "_at": F.lit(-1)}))
+        for bit in reversed(range(self._most_quotes.bit_length())):
+            further = f"_at + {1 << bit}"
+            quoted = quoted.withColumn("_at", F.expr(f"IF(get(_days, {further}) <= {day}, {further}, _at)"))
+        converted = amount * F.expr("IF(_currency = 'USD', 1D, get(_rates, _at))")
+        return quoted.withColumn(into, converted).drop("_currency", "_days", "_rates", "_at")
 
 
 def _quotes_by_day(rates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.values import DATE
+from tallydock.functions.values import DATE, wide_sum_sql
 from tallydock.operators.currency import UsdRates
 from tallydock.operators.dimensions import LOCATION_COLUMNS, current_locations, customer_dimension
 from tallydock.operators.scaling import Lookup, top_per_group
@@ -76,13 +76,19 @@ def monthly_margin(sales: DataFrame, dimensions: SalesDimensions) -> DataFrame:
 def product_rollup(sales: DataFrame, usd: UsdRates) -> DataFrame:
     """Units, orders and revenue at each ``depth`` of the hierarchy, from 0 (the grand total) to 4."""
     depth = F.lit(len(PRODUCT_HIERARCHY)) - F.bit_count(F.grouping_id())
-    return (
+    # A rollup copies each of its rows once per depth, so the lines of an order are added up first.
+    orders = (
         with_revenue(sales, usd)
-        .rollup(*PRODUCT_HIERARCHY)
+        .groupBy(*PRODUCT_HIERARCHY, "sales_order_id")
+        .agg(F.count("*"), F.expr(wide_sum_sql("quantity")), F.sum("revenue_usd"))
+        .toDF(*PRODUCT_HIERARCHY, "sales_order_id", "lines", "quantity", "revenue_usd")
+    )
+    return (
+        orders.rollup(*PRODUCT_HIERARCHY)
         .agg(
             depth.alias("depth"),
-            F.count("*").alias("sale_rows"),
-            F.sum("quantity").alias("units"),
+            F.sum("lines").alias("sale_rows"),
+            F.sum("quantity").try_cast("bigint").alias("units"),
             F.count_distinct("sales_order_id").alias("order_count"),
             F.sum("revenue_usd").alias("revenue_usd"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.fingerprints import row_digest
-from tallydock.functions.values import DATE, currency_code
+from tallydock.functions.values import DATE, currency_code, wide_sum_sql
 from tallydock.operators.sales import SalesDimensions, with_revenue
 from tallydock.operators.scaling import drop_nearby_repeats, greatest_per_key
 from tallydock.operators.validation import REASONS, validate_rows, with_declared_types
@@ -112,15 +112,15 @@ def drop_resent_records(records: DataFrame, warehouse: Warehouse) -> None:
 
 
 def total_daily_sales(records: DataFrame, warehouse: Warehouse) -> None:
-    """Keep ``daily_sales``: records, units and amount per sale day and currency."""
+    """Keep ``daily_sales``: records, units and amount per sale day and currency; null where a total overflows."""
     amount = "CAST(quantity AS DECIMAL(19, 0)) * CAST(price_sold_per_device AS DECIMAL(19, 0))"
     totals = (
         with_declared_types(records, SALES)
         .groupBy(DATE.read("sales_date").alias("sale_day"), currency_code("sold_currency").alias("currency"))
         .agg(
             F.count("*").alias("sale_rows"),
-            F.expr("coalesce(sum(quantity), 0) AS units"),
-            F.expr(f"coalesce(sum({amount}), 0) AS amount"),
+            F.expr(f"try_cast(coalesce({wide_sum_sql('quantity')}, 0) AS BIGINT) AS units"),
+            F.expr(f"try_sum(coalesce({amount}, 0)) AS amount"),
         )
     )
 
