@@ -1,17 +1,20 @@
 """Tables as headed CSV files, one folder per batch, in a form that reads back without loss.
 
 Null is an empty field and empty text is ``""``, so no text has to be reserved as a null marker.
-Like a warehouse table, each export goes to a new subfolder, which ``_export.json`` then names as
-the current one; a failed export leaves the previous one in place.
+Like a warehouse table, each export goes to a new subfolder, and a failed export leaves the
+previous one in place. ``_export.json`` lists the current ``files``; outside readers should go by that list.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallydock.functions.names import CSV_SUFFIX
 from tallydock.operators.scaling import lies_together
 from tallydock.storage import Folder
 from tallydock.tables import BATCH
@@ -21,6 +24,8 @@ from tallydock.workspace import unique_name
 MAX_FILE_ROWS = 500_000
 
 _NOTE = "_export.json"
+# Spark would read these batches' folders back as null, so their names get one more underscore.
+_IS_RESERVED = rf"{BATCH} RLIKE r'\A(__HIVE_DEFAULT_PARTITION__)?_*\z'"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -32,14 +37,25 @@ _DIALECT = {
 
 def export_csv(rows: DataFrame, path: str) -> str:
     """Replace the export at ``path`` by a table's ``rows``, and return the folder that holds the files."""
-    home = Folder.at(rows.sparkSession, path)
-    name = unique_name("export")
-    writer = (rows if lies_together(rows, BATCH) else rows.hint("rebalance", BATCH)).write.partitionBy(BATCH)
+    spark, name = rows.sparkSession, unique_name("export")
+    home = Folder.at(spark, path)
+    spelled = rows.withColumn(BATCH, F.expr(f"IF({_IS_RESERVED}, {BATCH} || '_', {BATCH})"))
+    writer = (spelled if lies_together(rows, BATCH) else spelled.hint("rebalance", BATCH)).write.partitionBy(BATCH)
     writer.options(**_DIALECT, maxRecordsPerFile=MAX_FILE_ROWS).csv((home / name).uri)
-    home.write_note(_NOTE, {"folder": name, "schema": rows.schema.jsonValue()})
+    files = sorted(entry.path for entry in home.entries(name, recursive=True) if entry.is_file)
+    note = {"folder": name, "files": [file for file in files if file.endswith(CSV_SUFFIX)]}
+    home.write_note(_NOTE, {**note, "schema": rows.schema.jsonValue()})
     return (home / name).uri
 
 
+def retired_exports(spark: SparkSession, path: str) -> list[str]:
+    """The folders of replaced or failed exports at ``path``, which may be deleted. Ask only while no export runs."""
+    home = Folder.at(spark, path)
+    current = (home.read_note(_NOTE) or {}).get("folder")
+    folders = (entry.path for entry in home.entries() if re.fullmatch("export_[0-9a-f]{16}", entry.path))
+    return sorted((home / folder).uri for folder in folders if folder != current)
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The current export at ``path``, with the types that it was written from."""
     home = Folder.at(spark, path)
@@ -51,5 +67,5 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(StructType.fromJson(note["schema"])).options(
         **_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
     )
-    # A folder name can't tell an empty batch name from null, and a batch is never null.
-    return reader.csv((home / note["folder"]).pattern).fillna({BATCH: ""})
+    rows = reader.csv((home / note["folder"]).pattern)
+    return rows.withColumn(BATCH, F.expr(f"IF({_IS_RESERVED}, left({BATCH}, length({BATCH}) - 1), {BATCH})"))
