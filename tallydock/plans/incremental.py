@@ -1,4 +1,4 @@
-"""Change a stored table without rebuilding it: only the batches concerned are written again.
+"""Change a stored table without rebuilding it: only the files concerned are written again.
 
 Each job publishes all of its changes at once, so a failure leaves the old table as it was.
 """
@@ -13,27 +13,28 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.reconcile import reconcile_batches
 from tallydock.operators.scaling import Lookup, fits_broadcast, greatest_per_key, lies_together
-from tallydock.operators.validation import conform_schema, validate_rows
+from tallydock.operators.validation import Checked, conform_schema, validate_rows
 from tallydock.session import run_together
-from tallydock.sinks.warehouse import Warehouse, part_name_sql, rejects_of
+from tallydock.sinks.warehouse import PART, Warehouse, part_name_sql, rejects_of
 from tallydock.tables import BATCH, RECORD_VERSION, SALE_KEY, SALES, SALES_WITH_IDS, TableSpec
-from tallydock.workspace import materialize
+from tallydock.workspace import materialize, unique_name
 
 UNUSABLE_RECORDS = rejects_of("sales_staging")
 
 
 def store_by_batch(warehouse: Warehouse, name: str, scan: DataFrame) -> None:
-    """Store the rows of a table scan with one folder per batch."""
-    warehouse.replace(name, scan if lies_together(scan, BATCH) else _by_batch(scan), split_by=BATCH)
+    """Store the rows of a table scan so that each file holds one batch, and can be replaced on its own."""
+    warehouse.replace(name, _in_files(scan if lies_together(scan, BATCH) else _by_batch(scan)), split_by=BATCH)
 
 
-def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataFrame) -> DataFrame:
+def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataFrame | Checked) -> DataFrame:
     """Make a stored table equal to the rows of ``source`` that fit it, rewriting as little as possible.
 
     Returns each batch's ``outcome`` (``added``, ``dropped``, ``replaced`` or ``kept``) and its rows
     before and after.
     """
-    accepted, rejected = conform_schema(source, table.with_batch().requiring([BATCH]))
+    is_checked = isinstance(source, Checked)
+    accepted, rejected = source if is_checked else conform_schema(source, table.with_batch().requiring([BATCH]))
     if not warehouse.exists(table.name):
         store_by_batch(warehouse, table.name, accepted.limit(0))
     _ensure_stored_by_batch(warehouse, table.name)
@@ -49,11 +50,12 @@ def reload_changed_batches(warehouse: Warehouse, table: TableSpec, source: DataF
             partial(warehouse.stage, rejects_of(table.name), rejected),
         ],
     )
-    if parts := _parts_of(outcomes.where("outcome != 'kept'")):
-        is_changed = F.col(BATCH).isin(list(parts))
-        changed = accepted.where(is_changed)
-        rows = changed if lies_together(source.where(is_changed), BATCH) else _by_batch(changed)
-        warehouse.replace_parts(table.name, parts.values(), rows)
+    changed = Lookup(outcomes.where("outcome != 'kept'").select(BATCH), [BATCH])
+    if not changed.rows.isEmpty():
+        rows = changed.attach(accepted, "semi")
+        stay_together = changed.is_small and not is_checked and lies_together(source, BATCH)
+        parts = _parts_holding(changed, warehouse, table.name)
+        warehouse.replace_parts(table.name, parts, _in_files(rows if stay_together else _by_batch(rows)))
     warehouse.publish([rejects])
     after = warehouse.read(table.name).groupBy(BATCH).agg(F.count("*").alias("rows_after"))
     return outcomes.join(after, BATCH, "left").fillna({"rows_after": 0})
@@ -78,26 +80,25 @@ def merge_rows(
 ) -> None:
     """Let ``changes``, one row per key, replace the stored rows with their keys, or be inserted.
 
-    With ``version`` columns, a change counts only if it is newer than the stored row. Finding the
-    batches to rewrite reads only the table's keys.
+    With ``version`` columns, a change counts only if it is newer than the stored row. Only the files
+    that hold a changed key are written again, and finding them reads only the table's keys.
     """
     if not warehouse.exists(name):
-        warehouse.replace(name, _by_batch(changes), split_by=BATCH)
+        warehouse.replace(name, _in_files(_by_batch(changes)), split_by=BATCH)
         return
     _ensure_stored_by_batch(warehouse, name)
     changes = materialize(changes)
     changed_keys = Lookup(changes.select(*key), key, known_small=fits_broadcast(changes.select(*key)))
-    matches = changed_keys.attach(warehouse.read(name).select(*key, BATCH), "semi")
-    parts = _parts_of(matches.select(BATCH).union(changes.select(BATCH)))
-    if not parts:
+    if changes.isEmpty():
         return
-    touched = warehouse.read(name, parts.values())
+    parts = _parts_holding(changed_keys, warehouse, name)
+    touched = warehouse.read(name, parts)
     if version:
         changes = greatest_per_key(changes.unionByName(changed_keys.attach(touched, "semi")), key, version)
     kept = changed_keys.attach(touched, "anti")
     # After a broadcast join the kept rows still lie by batch, and go back to storage without a shuffle.
     rows = kept.unionByName(_by_batch(changes)) if changed_keys.is_small else _by_batch(kept.unionByName(changes))
-    warehouse.replace_parts(name, parts.values(), rows)
+    warehouse.replace_parts(name, parts, _in_files(rows))
 
 
 def _by_batch(rows: DataFrame) -> DataFrame:
@@ -111,6 +112,15 @@ def _ensure_stored_by_batch(warehouse: Warehouse, name: str) -> None:
         store_by_batch(warehouse, name, warehouse.read(name))
 
 
-def _parts_of(rows: DataFrame) -> dict[str, str]:
-    """The batches among ``rows``, each with the name of its part of a stored table."""
-    return dict(rows.select(BATCH).distinct().selectExpr(BATCH, part_name_sql(BATCH)).collect())
+def _in_files(rows: DataFrame) -> DataFrame:
+    """Make a new part of what each task holds of each batch, so that a part is a single file."""
+    return rows.withColumn(PART, F.expr(f"{part_name_sql(BATCH)} || '.{unique_name('run')}.' || spark_partition_id()"))
+
+
+def _parts_holding(keys: Lookup, warehouse: Warehouse, name: str) -> list[str]:
+    """The parts of a stored table that have a row with one of ``keys``. Only the key columns are read."""
+    if not warehouse.describe(name).folders:
+        return []
+    stored = warehouse.read(name).select(*keys.keys, F.col("_metadata.file_path").alias("_file"))
+    files = keys.attach(stored, "semi").select("_file").distinct()
+    return [part for (part,) in files.selectExpr(f"regexp_extract(_file, '/{PART}=([^/]*)/[^/]*$')").collect()]

@@ -1,4 +1,4 @@
-"""Full refreshes: copy cataloged tables or checked files into the warehouse or a SQL database."""
+"""Full refreshes: copy cataloged tables or checked files into the warehouse."""
 
 from __future__ import annotations
 
@@ -6,19 +6,33 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.names import sql_text
+from tallydock.functions.names import quoted, sql_text
 from tallydock.operators.csv_scan import REJECT_COLUMNS, screen_by_name, screen_by_position
 from tallydock.operators.headers import refused_files
 from tallydock.operators.reconcile import count_rows
-from tallydock.operators.validation import AS_GIVEN, REASONS, align_columns, as_given, conform_schema, screen_rows
-from tallydock.session import literal_rows, results_in_order, run_together, session_defaults
-from tallydock.sinks.sql_database import SqlDatabase
+from tallydock.operators.validation import (
+    AS_GIVEN,
+    REASONS,
+    Checked,
+    align_columns,
+    as_given,
+    conform_schema,
+    screen_rows,
+)
+from tallydock.session import results_in_order, run_together, session_defaults
 from tallydock.sinks.warehouse import TableFiles, Warehouse, rejects_of
-from tallydock.sources.catalog import Catalog, catalog_scan, catalog_table_names
-from tallydock.sources.csv_files import CsvFiles
+from tallydock.sources.catalog import (
+    Catalog,
+    catalog_scan,
+    catalog_table_names,
+    indexed_files,
+    indexed_records,
+    is_crawled,
+)
+from tallydock.sources.csv_files import CsvFiles, of_tables
 from tallydock.tables import BATCH, DECLARED_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -91,6 +105,42 @@ def load_files_by_name(files: CsvFiles, warehouse: Warehouse, table: TableSpec)
     warehouse.publish(stage_together(warehouse, writes))
 
 
+def delivered_tables(spark: SparkSession, database: str, tables: Sequence[TableSpec]) -> list[TableSpec]:
+    """Those of ``tables`` for which the catalog ``database`` has files or, if it wasn't crawled, a table."""
+    if is_crawled(spark, database):
+        files = of_tables(indexed_files(spark, database), [table.name for table in tables])
+        names = [name for (name,) in files.select("table_name").distinct().collect()]
+    else:
+        names = catalog_table_names(spark, database)
+    for table in tables:
+        if table.name not in names:
+            log.warning("%s has nothing for %s, which is left as it is", database, table.name)
+    return [table for table in tables if table.name in names]
+
+
+def declared_rows(spark: SparkSession, database: str, table: TableSpec) -> Checked:
+    """What a load of ``table`` from the catalog ``database`` accepts, and what it rejects.
+
+    A crawled table's view has inferred types, which turn ``007`` into 7, and it hides odd files and records.
+    So the declared columns are bound to the text of the files instead.
+    """
+    if not is_crawled(spark, database):
+        return conform_schema(catalog_scan(spark, database, table.name), table.with_batch())
+    if not delivered_tables(spark, database, [table]):
+        raise LookupError(f"{database} has no files for {table.name}")
+    screened = screen_by_position(indexed_records(spark, database, table.name), table)
+    accepted = screened.where(f"{REASONS} IS NULL").selectExpr(*map(quoted, table.with_batch().column_names))
+    return Checked(accepted, screened.where(f"{REASONS} IS NOT NULL").select(*REJECT_COLUMNS))
+
+
+def stage_declared(warehouse: Warehouse, database: str, table: TableSpec) -> list[TableFiles]:
+    """Stage both results of :func:`declared_rows` from one scan."""
+    spark = warehouse.spark
+    if is_crawled(spark, database):
+        return stage_screened(warehouse, table, screen_by_position(indexed_records(spark, database, table.name), table))
+    return _stage_conformed(warehouse, table, catalog_scan(spark, database, table.name))
+
+
 def load_tables(
     database: str,
     warehouse: Warehouse,
@@ -105,19 +155,17 @@ def load_tables(
 
     Returns what happened to each table: ``loaded``, ``missing_source``, or ``skipped``.
     """
-    spark = warehouse.spark
-    cataloged = catalog_table_names(spark, database)
+    delivered = delivered_tables(warehouse.spark, database, tables)
     actions, writes = {}, []
     for table in tables:
         if load_id is not None and warehouse.has_load(table.name, load_id):
             actions[table.name] = SKIPPED
-        elif table.name in cataloged:
-            writes.append(partial(_stage_conformed, warehouse, table, catalog_scan(spark, database, table.name)))
+        elif table in delivered:
+            writes.append(partial(stage_declared, warehouse, database, table))
             actions[table.name] = LOADED
         else:
-            log.warning("%s has no table %s; the warehouse keeps what it has", database, table.name)
             actions[table.name] = MISSING_SOURCE
-    for staged in results_in_order(spark, writes):
+    for staged in results_in_order(warehouse.spark, writes):
         warehouse.publish(staged, load_id)
     return actions
 
@@ -130,33 +178,6 @@ def load_inferred(database: str, warehouse: Warehouse) -> list[str]:
     return names
 
 
-def load_sql_database(
-    database: str,
-    target: SqlDatabase,
-    quarantine: Warehouse,
-    tables: Sequence[TableSpec] = DECLARED_TABLES,
-) -> DataFrame:
-    """Drop, recreate and fill each declared table in ``target`` from the catalog ``database``.
-
-    A database aborts a load at the first overlong value, when the old table is already gone. So
-    every table is checked, and its rejects are stored in ``quarantine``, before any is dropped.
-
-    Returns each table's ``source_rows``, ``rejected_rows`` and, as the database counts, ``target_rows``.
-    """
-    sources = {table.name: catalog_scan(target.spark, database, table.name) for table in tables}
-    checked = {table.name: conform_schema(sources[table.name], table.with_batch()) for table in tables}
-    quarantine.replace_all({rejects_of(name): rows.rejected for name, rows in checked.items()})
-    rejects = {name: quarantine.read(rejects_of(name)) for name in sources}
-    counts = {row.table_name: row for row in count_rows(target.spark, source=sources, rejected=rejects).collect()}
-    report = []
-    for table in tables:
-        rows = counts[table.name]
-        target_rows = target.replace(table.with_batch(), checked[table.name].accepted, rows.source - rows.rejected)
-        report.append((table.name, rows.source, rows.rejected, target_rows))
-    schema = "table_name string, source_rows bigint, rejected_rows bigint, target_rows bigint"
-    return literal_rows(target.spark, report, schema)
-
-
 def _stage_conformed(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> list[TableFiles]:
     stored = table.with_batch()
     return stage_rows(warehouse, table.name, align_columns(rows, stored), stored)

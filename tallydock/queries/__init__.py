@@ -2,7 +2,7 @@
 
 A data folder holds Parquet snapshots, ``<name>.parquet``, of a deployment:
 
-- ``source_files``: the drop folder, one row per file;
+- ``source_files``, ``partner_files``: the drop folder and that of the trading partners, one row per file;
 - ``costs``, ``country_table``, ``customer_table``, ``fx_table``, ``salesdata``: the cataloged tables;
 - ``sales_staging``: raw sales records, split into fields but not yet typed;
 - ``warehouse_sales``: the warehouse's sales table as earlier loads left it.

@@ -20,6 +20,7 @@ from tallydock.workspace import scratch_folder, unique_name
 
 SNAPSHOT_SCHEMAS = {
     "source_files": ARCHIVED_FILE,
+    "partner_files": ARCHIVED_FILE,
     **{table.name: table.with_batch().plain_schema for table in DECLARED_TABLES},
     "sales_staging": RAW_RECORD,
     "warehouse_sales": SALES.with_batch().plain_schema,

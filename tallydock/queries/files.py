@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.functions.csv_text import ANY_DELIMITER
 from tallydock.operators import csv_scan, file_audit, headers, repair
-from tallydock.plans import load, star, triage
+from tallydock.plans import load, standardize, star, triage
 from tallydock.queries.data_folder import DataFolder, scratch_landing
 from tallydock.sinks.warehouse import Warehouse
+from tallydock.sources.archive import FileArchive
+from tallydock.sources.csv_files import ReadOptions
 from tallydock.tables import CLEANED_TABLES, COSTS, COUNTRIES, CUSTOMERS, SALES, SALES_WITH_IDS
+from tallydock.workspace import scratch_folder
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,13 @@ def load_cost_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_instance_costs(Warehouse.scratch(spark), DataFolder(spark, data_dir).drop_folder(COSTS.name))
 
 
+def standardize_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the partners' mixed exports as plain CSV; each file's outcome, and each copy's records and digest."""
+    archive = FileArchive(DataFolder(spark, data_dir).table("partner_files"), ReadOptions(delimiters=ANY_DELIMITER))
+    files = archive.unpack(scratch_folder(spark, "drop"))
+    return standardize.standardize_files(files, scratch_folder(spark, "clean"), Warehouse.scratch(spark))
+
+
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each header name maps to a lower-case warehouse name, and which names collide."""
     return headers.column_name_map(DataFolder(spark, data_dir).archive().headers())

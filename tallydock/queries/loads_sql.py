@@ -1,6 +1,18 @@
 """The results of :mod:`tallydock.queries.loads`, stated in DuckDB SQL."""
 
-from tallydock.queries.sql_terms import RECORDS, SALES_LIST, crawl, date, fault, fields_fit, fits, has_header, typed
+from tallydock.queries.sql_terms import (
+    RECORDS,
+    SALES_LIST,
+    crawl,
+    date,
+    fault,
+    fields_fit,
+    fits,
+    has_header,
+    id_value,
+    integer,
+    typed,
+)
 from tallydock.tables import CLEANED_TABLES, DECLARED_TABLES, SALES, SALES_WITH_IDS, TableSpec
 
 
@@ -110,3 +122,50 @@ _FAULTS = ", ".join(fault(field, field.name) for field in SALES.fields)
 RECORD_VERDICTS = f"""
 SELECT record_id, reasons IS NULL AS accepted, reasons
 FROM (SELECT record_id, nullif(concat_ws(',', {_FAULTS}), '') AS reasons FROM sales_staging)"""
+
+DATABASE_RUN_COUNTS = " UNION ALL ".join(
+    f"SELECT {run_no} AS run_no, * FROM ({INGEST_COUNTS.replace('FROM source_files', f'FROM ({seen})')})"
+    for run_no, seen in enumerate(["FROM source_files WHERE NOT contains(file_path, '/')", "FROM source_files"], 1)
+)
+
+INFERRED_DATABASE_COLUMNS = f"""
+WITH {RECORDS}, {crawl("crawled")},
+stored AS (FROM cells JOIN crawled USING (table_name, header) WHERE is_regular),
+columns AS (
+    SELECT table_name, column_no, column_name, column_type, data_rows, non_null_values,
+           (SELECT max(strlen(value)) FROM stored s WHERE (s.table_name, s.column_no) = (c.table_name, c.column_no)) AS bytes
+    FROM crawled_columns c
+    UNION ALL
+    SELECT table_name, max(column_no) + 1, 'partition_0', 'string', data_rows, data_rows,
+           (SELECT max(strlen(batch)) FROM stored s WHERE s.table_name = c.table_name)
+    FROM crawled_columns c GROUP BY table_name, data_rows)
+SELECT table_name, column_no::INTEGER AS column_no, column_name,
+       CASE column_type WHEN 'bigint' THEN 'BIGINT' WHEN 'double' THEN 'DOUBLE PRECISION'
+            ELSE 'VARCHAR(' || (2 ** ceil(log2(greatest(bytes, 256))))::BIGINT || ')' END AS sql_type,
+       data_rows AS table_rows, non_null_values
+FROM columns"""
+
+
+def _mended(text: str) -> str:
+    bare = f"trim({text}, ' ')"
+    is_amount = rf"regexp_full_match({bare}, '[+-]?(\d{{1,3}}(,\d\d\d)+|\d+)(\.0+)?')"
+    amount = integer(rf"regexp_replace({bare}, ',|\.0+$', '', 'g')")
+    return f"coalesce({id_value(bare)}, CASE WHEN {is_amount} THEN {amount} END)"
+
+
+def _unfitting_columns(are_mended: bool) -> str:
+    mended = {field: f"{_mended(field.name)} IS NOT NULL" if field in _INTEGERS else "false" for field in SALES.fields}
+    names = (f"CASE WHEN NOT {fits(f, f.name)} AND ({mended[f]}) = {are_mended} THEN '{f.name}' END" for f in mended)
+    return f"list_filter([{', '.join(names)}], lambda name: name IS NOT NULL)"
+
+
+_INTEGERS = [field for field in SALES.fields if field.format.name == "integer"]
+
+REPLAYED_RECORDS = f"""
+SELECT record_id, CASE WHEN failing_columns = [] THEN 'replayed' ELSE 'rejected' END AS outcome,
+       mended_columns, failing_columns,
+       {", ".join(f"CASE WHEN failing_columns = [] THEN {_mended(f.name)} END AS {f.name}" for f in _INTEGERS)}
+FROM (
+    SELECT *, {_unfitting_columns(True)} AS mended_columns, {_unfitting_columns(False)} AS failing_columns
+    FROM sales_staging)
+WHERE mended_columns || failing_columns != []"""

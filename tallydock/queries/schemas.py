@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.csv_text import ANY_DELIMITER
+from tallydock.functions.names import quoted, sql_text
 from tallydock.operators import inference
-from tallydock.operators.frames import stack_tables
+from tallydock.operators.frames import stack_tables, summarize_columns
 from tallydock.plans import crawl, evolve
 from tallydock.queries.data_folder import SECOND_DELIVERY, DataFolder, scratch_catalog, scratch_landing
 from tallydock.sinks.warehouse import Warehouse
-from tallydock.sources.catalog import FileTable, catalog_scan
+from tallydock.sources.catalog import FileTable, catalog_scan, catalog_table_names
 from tallydock.sources.csv_files import ReadOptions
 from tallydock.tables import DECLARED_TABLES, RATES, SALES, SALES_COLUMNS
 
@@ -32,6 +33,29 @@ def crawl_mixed_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawled_columns(catalog)
 
 
+def crawl_headers_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl with the header and date rules on; each column of each table, as read by name from the catalog."""
+    catalog = scratch_catalog(spark)
+    crawl.crawl_catalog(DataFolder(spark, data_dir).landed_files(), catalog, find_headers=True, find_dates=True)
+    tables = {name: catalog_scan(spark, catalog.database, name) for name in catalog_table_names(spark, catalog.database)}
+    columns = {name: _dated_columns(rows) for name, rows in tables.items()}
+    return stack_tables(columns or {"": _dated_columns(spark.range(0)).limit(0)})
+
+
+def _dated_columns(rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+    return summarize_columns(
+        rows,
+        rows.columns,
+        lambda name: {
+            "column_type": sql_text(types[name]),
+            "table_rows": "count(*)",
+            "non_null_values": f"count({quoted(name)})",
+            "last_day": f"max({quoted(name)})" if types[name] == "date" else "date(NULL)",
+        },
+    )
+
+
 def recrawl_catalog(spark: SparkSession, data_dir: str, since: datetime = SECOND_DELIVERY) -> DataFrame:
     """How the catalog changes when the files modified from ``since`` on are crawled with the rest."""
     earlier, later = DataFolder(spark, data_dir).archive().split_at(since)

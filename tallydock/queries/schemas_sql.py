@@ -1,6 +1,17 @@
 """The results of :mod:`tallydock.queries.schemas`, stated in DuckDB SQL."""
 
-from tallydock.queries.sql_terms import RECORDS, USABLE_NAMES, column_type, crawl, date, has_header, integer, number
+from tallydock.queries.files_sql import HEADER_VERDICTS
+from tallydock.queries.sql_terms import (
+    RECORDS,
+    USABLE_NAMES,
+    column_type,
+    crawl,
+    date,
+    has_header,
+    id_value,
+    integer,
+    number,
+)
 from tallydock.tables import CURRENCY_PAIRS, DECLARED_TABLES, RATES, SALES
 
 _COLUMNS = [
@@ -22,6 +33,38 @@ UNION ALL
 SELECT table_name, (max(column_no) + 1)::INTEGER, 'partition_0', 'string', max(table_rows)
 FROM named GROUP BY table_name"""
 
+HEADED_AND_DATED_COLUMNS = f"""
+WITH {RECORDS},
+headerless AS (SELECT file_path FROM ({HEADER_VERDICTS}) WHERE verdict = 'no_header'),
+named AS (
+    SELECT table_name, header AS names FROM (
+        SELECT table_name, header FROM headers ANTI JOIN headerless USING (file_path) GROUP BY table_name, header
+        QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY count(*) DESC, min(file_path)) = 1)
+    WHERE {USABLE_NAMES}),
+table_rows AS (
+    SELECT table_name, fields FROM records JOIN named USING (table_name)
+    WHERE len(fields) = len(header) AND len(header) = len(names)
+      AND (header IS NOT DISTINCT FROM names OR file_path IN (FROM headerless))
+      AND list_transform(fields, lambda f: lower(f)) IS DISTINCT FROM names),
+columns AS (
+    SELECT table_name, column_no, column_name, count(fields) AS row_count, count(value) AS filled,
+           count({id_value("value")}) AS ids, count({number("value")}) AS numbers,
+           count({date("value")}) AS dates, max({date("value")}) AS last_day
+    FROM (
+        SELECT *, fields[column_no] AS value
+        FROM (SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS column_no FROM named)
+        LEFT JOIN table_rows USING (table_name))
+    GROUP BY ALL)
+SELECT table_name, column_no::INTEGER AS column_no, column_name,
+       CASE WHEN filled = 0 THEN 'string' WHEN ids = filled THEN 'bigint' WHEN numbers = filled THEN 'double'
+            WHEN dates * 10 >= filled * 9 THEN 'date' ELSE 'string' END AS column_type,
+       row_count AS table_rows, CASE WHEN column_type = 'date' THEN dates ELSE filled END AS non_null_values,
+       CASE WHEN column_type = 'date' THEN last_day END AS last_day
+FROM columns
+UNION ALL
+SELECT table_name, (max(column_no) + 1)::INTEGER, 'partition_0', 'string', row_count, row_count, NULL
+FROM columns GROUP BY table_name, row_count"""
+
 CATALOG_CHANGES = f"""
 WITH {RECORDS}, {crawl("earlier", "modified_at < TIMESTAMP '2026-03-30'")}, {crawl("later")},
 summaries AS (

@@ -78,6 +78,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder.at(spark, root)
         self.database = database
+        self._registered: dict[str, TableFiles] = {}
         if database is not None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(self.root.uri)}")
 
@@ -123,13 +124,16 @@ class Warehouse:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def stage(self, name: str, rows: DataFrame, split_by: str | None = None) -> TableFiles:
-        """Write ``rows`` for a table, whole or with one part per value of ``split_by``."""
+        """Write ``rows`` for a table, whole or with one part per value of ``split_by``.
+
+        Rows that bring their own ``PART`` column are split more finely, by that.
+        """
         folder = self._new_folder(name)
         if split_by is None:
             rows.write.parquet((self.root / folder).uri)
             return TableFiles(name, _storable(rows.schema), {_WHOLE: folder})
-        folders = self._write_parts(folder, rows, F.expr(part_name_sql(quoted(split_by))))
-        return TableFiles(name, _storable(rows.schema), folders, split_by)
+        part = F.expr(PART if PART in rows.columns else part_name_sql(quoted(split_by)))
+        return TableFiles(name, _storable(rows.drop(PART).schema), self._write_parts(folder, rows, part), split_by)
 
     def stage_routed(self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]) -> list[TableFiles]:
         """Write for several tables in one pass: ``route`` names each row's, which has those ``columns``."""
@@ -185,12 +189,16 @@ class Warehouse:
         self.publish(self.stage_all(tables))
 
     def replace_parts(self, name: str, parts: Collection[str], rows: DataFrame) -> None:
-        """Exchange some parts of a split table for ``rows``; a part without rows is dropped."""
+        """Exchange some parts of a split table for ``rows``; a part without rows is dropped.
+
+        Rows that bring their own ``PART`` column may also add new parts.
+        """
         table, replaced = self.describe(name), set(parts)
         if table.split_by is None:
             raise ValueError(f"Table {name} isn't stored in parts")
-        written = self.stage(name, rows.to(table.schema), table.split_by).folders
-        if stray := written.keys() - replaced:
+        own_parts = [field for field in rows.schema if field.name == PART]
+        written = self.stage(name, rows.to(StructType([*table.schema, *own_parts])), table.split_by).folders
+        if stray := (written.keys() & table.folders.keys() if PART in rows.columns else written.keys()) - replaced:
             raise ValueError(f"Rows for {name} fall outside the parts being replaced: {sorted(stray)}")
         kept = {part: folder for part, folder in table.folders.items() if part not in replaced}
         self.publish([replace(table, folders={**kept, **written})])
@@ -246,11 +254,22 @@ class Warehouse:
             self._create_table(name, table)
         elif list(table.folders) == [_WHOLE] and self.spark.table(name).schema == table.schema:
             self.spark.sql(f"ALTER TABLE {name} SET {self._location(table.folders[_WHOLE])}")
+        elif (added := self._added_parts(name, table)) is not None:
+            self._add_parts(name, added)
         else:
             successor = quoted(self.database, unique_name("staged"))
             self._create_table(successor, table)
             self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        self._registered[name] = table
+
+    def _added_parts(self, name: str, table: TableFiles) -> dict[str, str] | None:
+        """The new parts of a table that has only grown since this object registered it; else None."""
+        before = self._registered.get(name)
+        if before is None or before.schema != table.schema or list(before.folders) == [_WHOLE]:
+            return None
+        has_only_grown = before.folders.items() <= table.folders.items()
+        return dict(table.folders.items() - before.folders.items()) if has_only_grown else None
 
     def _create_table(self, name: str, table: TableFiles) -> None:
         if list(table.folders) == [_WHOLE]:
@@ -260,12 +279,15 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({PART}) {self._location(table.name)}"
         )
+        self._add_parts(name, table.folders)
+
+    def _add_parts(self, name: str, folders: Mapping[str, str]) -> None:
         partitions = [
             f"PARTITION ({PART} = {sql_text(part or '_')}) {self._location(folder)}"
-            for part, folder in table.folders.items()
+            for part, folder in folders.items()
         ]
         if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
     def _location(self, folder: str) -> str:
         return f"LOCATION {sql_text((self.root / folder).uri)}"

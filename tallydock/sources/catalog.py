@@ -1,38 +1,52 @@
 """The catalog: landed files as typed tables that can be read by database and table name.
 
 Files of one table may differ in header, and hold ragged records, so a plain CSV table over a
-landing folder would put values in the wrong columns. The catalog instead parses the landed files
-once into a Parquet index of records. Each of its tables is a view that picks and types the records
-with the right header, so changing a schema moves no data, and no later step opens millions of small
-files again.
+landing folder would put values in the wrong columns. The catalog instead parses each landed file
+once into a Parquet index, with one text column per field. Each of its tables is a view that picks and
+types the records with the right header, so changing a schema moves no data, and a query reads only
+the columns that it names.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydock.functions.names import quoted, sql_text
+from tallydock.operators.inference import column_evidence, merge_evidence
 from tallydock.session import run_together
-from tallydock.sinks.warehouse import PART, Warehouse, part_name_sql
+from tallydock.sinks.warehouse import PART, Warehouse
 from tallydock.sources.csv_files import FILE_IDENTITY, CsvFiles, has_header_sql
 from tallydock.tables import BATCH, TableSpec
+from tallydock.workspace import materialize, unique_name
 
-INDEX_COLUMNS = (*FILE_IDENTITY, "layout", "record_no", "fields", "is_ragged")
+# The tables of a catalog's store: the index, its files, what their values say about column types,
+# and the files that a crawl found to have no header.
+RECORDS, FILES, EVIDENCE, HEADERLESS_FILES = "records", "indexed_files", "column_evidence", "headerless_files"
 
-_RECORDS = "records"
+# So many fields of a record get a column each. Any further ones share an array.
+FIELD_COLUMNS = 32
+
+_RECORD_COLUMNS = (*FILE_IDENTITY, "layout", "record_no", "is_ragged")
 _NOTE = "_tables.json"
+_TABLE_DIGITS = 24
 
 
 @dataclass(frozen=True)
 class FileTable:
-    """The table ``spec``, made of those of its files that start with ``header``."""
+    """The table ``spec``, made of those of its files that start with ``header``.
+
+    If it ``takes_headerless`` files, those of equal width join it, and a repeat of the header is no row.
+    """
 
     spec: TableSpec
     header: tuple[str, ...]
+    takes_headerless: bool = False
 
     @classmethod
     def declared(cls, spec: TableSpec) -> FileTable:
@@ -46,26 +60,62 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
         self.database = database
-        self.store = Warehouse(spark, root, f"{database}_store")
+        self.store = Warehouse(spark, root, _store_of(database))
         location = sql_text((self.store.root / "_views").uri)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
 
-    def index(self, files: CsvFiles, *tables: str) -> None:
-        """Replace the record index by the records of ``tables``, or of all tables."""
-        self.store.replace(_RECORDS, files.records(*tables).select(*INDEX_COLUMNS), split_by="table_name")
+    def index(self, files: CsvFiles) -> None:
+        """Make the index hold the records of exactly ``files``.
+
+        Going by size and time, only new files are parsed, and all files of a table that lost or changed one.
+        """
+        store, run = self.store, unique_name("crawl")
+        listed = files.manifest().selectExpr("file_path", "table_name", "size_bytes", "string(modified_at) AS version")
+        kept_parts, kept_evidence = {}, None
+        if self._is_indexed():
+            known = store.read(FILES)
+            stale = materialize(known.join(listed, listed.columns, "anti").select("table_name").distinct())
+            news = listed.join(known.join(stale, "table_name", "anti"), "file_path", "anti")
+            stale_parts = {_table_digest(name) for (name,) in stale.collect()}
+            files = files.restricted_to(news)
+            if not stale_parts and files.manifest().isEmpty():
+                store.attach()
+                return
+            parts = store.describe(RECORDS).folders
+            kept_parts = {part: parts[part] for part in parts if part[:_TABLE_DIGITS] not in stale_parts}
+            kept_evidence = store.read(EVIDENCE).join(stale, "table_name", "anti")
+
+        part = F.expr(f"left(sha2(table_name, 256), {_TABLE_DIGITS}) || '-{run}'")
+        records = _by_column(files.records()).withColumn(PART, part)
+        added, file_list = run_together(
+            self.spark, [partial(store.stage, RECORDS, records, "table_name"), partial(store.stage, FILES, listed)]
+        )
+        evidence = column_evidence(_with_fields(store.read_staged(added)))
+        evidence = merge_evidence(evidence if kept_evidence is None else evidence.unionByName(kept_evidence))
+        index = replace(added, folders={**kept_parts, **added.folders})
+        store.publish([index, store.stage(EVIDENCE, evidence), file_list], run)
 
     def records(self, table: str | None = None) -> DataFrame:
-        """The ``INDEX_COLUMNS`` of the indexed records of one table name, or of all."""
-        records = self.spark.table(quoted(self.store.database, _RECORDS))
-        return (records if table is None else records.where(_is_part_of(table))).drop(PART)
+        """The indexed records of one table name, or of all."""
+        return indexed_records(self.spark, self.database, table)
 
     def tables(self) -> list[FileTable]:
         notes = self.store.root.read_note(_NOTE) or {}
-        return [FileTable(TableSpec.from_dict(note["table"]), tuple(note["header"])) for note in notes.values()]
+        return [
+            FileTable(TableSpec.from_dict(note["table"]), tuple(note["header"]), note.get("takes_headerless", False))
+            for note in notes.values()
+        ]
 
     def publish(self, tables: Sequence[FileTable]) -> None:
         """Make ``tables`` the catalog's tables, in place of those published before."""
-        notes = {table.spec.name: {"table": table.spec.as_dict(), "header": table.header} for table in tables}
+        notes = {
+            table.spec.name: {
+                "table": table.spec.as_dict(),
+                "header": table.header,
+                "takes_headerless": table.takes_headerless,
+            }
+            for table in tables
+        }
         for old in self.tables():
             if old.spec.name not in notes:
                 self.spark.sql(f"DROP VIEW IF EXISTS {quoted(self.database, old.spec.name)}")
@@ -77,24 +127,48 @@ class Catalog:
         self.store.attach()
         self._create_views(self.tables())
 
+    def _is_indexed(self) -> bool:
+        """Whether there is an index, and the run that last changed it got to its end."""
+        return self.store.exists(FILES) and self.store.has_load(RECORDS, self.store.describe(FILES).load_id)
+
     def _create_views(self, tables: Sequence[FileTable]) -> None:
         run_together(self.spark, [partial(self.spark.sql, self._view_statement(table)) for table in tables])
 
     def _view_statement(self, table: FileTable) -> str:
         columns = ", ".join(
-            f"{field.format.read_sql(f'get(r.fields, {position})')} AS {quoted(field.name)}"
+            f"{field.format.read_sql(_field_sql(position))} AS {quoted(field.name)}"
             for position, field in enumerate(table.spec.fields)
         )
-        return (
-            f"CREATE OR REPLACE VIEW {quoted(self.database, table.spec.name)} AS"
-            f" SELECT {columns}, r.{BATCH} FROM {quoted(self.store.database, _RECORDS)} r"
-            f" WHERE {_is_part_of(table.spec.name)} AND {has_header_sql(table.header)}"
-            f" AND NOT is_ragged AND record_no >= {int(table.spec.headed)}"
+        regular = (
+            f"SELECT {columns}, r.{BATCH} FROM {quoted(self.store.database, RECORDS)} r"
+            f" WHERE {_is_part_of(table.spec.name)} AND NOT is_ragged"
         )
+        query = f"{regular} AND {has_header_sql(table.header)} AND record_no >= {int(table.spec.headed)}"
+        if table.takes_headerless:
+            names = (f"lower({_field_sql(place)}) <=> {sql_text(name)}" for place, name in enumerate(table.header))
+            is_data = f"NOT ({' AND '.join(names)})"
+            query += (
+                f" AND {is_data} UNION ALL {regular} AND {is_data} AND field_count = {len(table.header)}"
+                f" AND NOT {has_header_sql(table.header)}"
+                f" AND r.file_path IN (SELECT file_path FROM {quoted(self.store.database, HEADERLESS_FILES)})"
+            )
+        return f"CREATE OR REPLACE VIEW {quoted(self.database, table.spec.name)} AS {query}"
 
 
-def _is_part_of(table: str) -> str:
-    return f"{PART} = {part_name_sql(sql_text(table))}"
+def is_crawled(spark: SparkSession, database: str) -> bool:
+    """Whether a database is a :class:`Catalog`, so that the text of its files is at hand."""
+    return spark.catalog.tableExists(quoted(_store_of(database), FILES))
+
+
+def indexed_files(spark: SparkSession, database: str) -> DataFrame:
+    """The ``file_path`` and ``table_name`` of every file in a crawled database, whether a view shows it or not."""
+    return spark.table(quoted(_store_of(database), FILES))
+
+
+def indexed_records(spark: SparkSession, database: str, table: str | None = None) -> DataFrame:
+    """Every record of one table name of a crawled database, or of all, with its ``fields`` as they were written."""
+    records = spark.table(quoted(_store_of(database), RECORDS))
+    return _with_fields(records if table is None else records.where(_is_part_of(table)))
 
 
 def catalog_table_names(spark: SparkSession, database: str) -> list[str]:
@@ -106,3 +180,36 @@ def catalog_table_names(spark: SparkSession, database: str) -> list[str]:
 def catalog_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     """All rows of a cataloged table, without the column that only says how it is stored."""
     return spark.table(quoted(database, table)).drop(PART)
+
+
+def _store_of(database: str) -> str:
+    return f"{database}_store"
+
+
+def _table_digest(table: str) -> str:
+    """How the names of a table's parts of the index begin. Each crawl may add one."""
+    return hashlib.sha256(table.encode()).hexdigest()[:_TABLE_DIGITS]
+
+
+def _is_part_of(table: str) -> str:
+    return f"startswith({PART}, '{_table_digest(table)}')"
+
+
+def _field_sql(position: int) -> str:
+    return f"r.field_{position}" if position < FIELD_COLUMNS else f"get(r.more_fields, {position - FIELD_COLUMNS})"
+
+
+def _by_column(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
+        *_RECORD_COLUMNS,
+        "size(fields) AS field_count",
+        *(f"get(fields, {position}) AS field_{position}" for position in range(FIELD_COLUMNS)),
+        f"slice(fields, {FIELD_COLUMNS + 1}, size(fields)) AS more_fields",
+    )
+
+
+def _with_fields(index: DataFrame) -> DataFrame:
+    columns = ", ".join(f"field_{position}" for position in range(FIELD_COLUMNS))
+    # As a generator of one row, the array is built once rather than in every filter that uses it.
+    fields = f"explode(array(slice(array({columns}), 1, field_count) || more_fields)) AS fields"
+    return index.selectExpr(*_RECORD_COLUMNS, fields)

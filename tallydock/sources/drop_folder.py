@@ -8,6 +8,7 @@ show is read from a copy under a plain name.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -63,6 +64,8 @@ class DropFolder(CsvFiles):
         self.folder = Folder.at(spark, path)
         self.options = options
         self._given_listing = listing
+        # A file of just a byte order mark has no lines, so it is always read whole.
+        self._whole_bytes = max(options.chunk_bytes, len(BOM_UTF8))
 
     def delivered_path(self) -> Column:
         """The path under which, going by its name, the file now at ``stored_path`` was delivered."""
@@ -181,7 +184,7 @@ class DropFolder(CsvFiles):
     @cached_property
     def _survey(self) -> Row:
         survey = self._comparison.selectExpr(
-            f"count_if((coalesce(size_bytes, listed_bytes) > {self.options.chunk_bytes}) IS NOT FALSE) AS large_files",
+            f"count_if((coalesce(size_bytes, listed_bytes) > {self._whole_bytes}) IS NOT FALSE) AS large_files",
             "count_if(is_misnamed) AS misnamed_files",
             "count_if(is_hidden) AS hidden_files",
             "min(IF(size_bytes != listed_bytes, stored_path, NULL)) AS changed_file",
@@ -221,7 +224,7 @@ class DropFolder(CsvFiles):
 
     def _small_files(self) -> DataFrame:
         """The ``file_text`` of each file that is a single chunk. The empty ones come from the listing."""
-        files = self._read("binaryFile").where(f"size_bytes > 0 AND size_bytes <= {self.options.chunk_bytes}")
+        files = self._read("binaryFile").where(f"size_bytes > 0 AND size_bytes <= {self._whole_bytes}")
         changed = "raise_error(file_path || ' has changed since it was listed')"
         text = f"IF(octet_length(content) = size_bytes, string(content), {changed}) AS file_text"
         empty = self._listing.where("size_bytes = 0").selectExpr("file_path", "''")
@@ -229,7 +232,7 @@ class DropFolder(CsvFiles):
 
     @cached_property
     def _large_blocks(self) -> DataFrame:
-        lines = self._read("text", lineSep="\n").where(f"size_bytes > {self.options.chunk_bytes}")
+        lines = self._read("text", lineSep="\n").where(f"size_bytes > {self._whole_bytes}")
         return materialize(self._listed(large_files.line_blocks(lines, self.options)))
 
     @cached_property

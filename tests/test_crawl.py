@@ -1,14 +1,15 @@
 """Crawling files into the catalog. All files are made up for the tests."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 from tallydock.plans import crawl, evolve
 from tallydock.queries.schemas import crawl_mixed_delimiters
-from tallydock.sources.catalog import Catalog, catalog_scan, catalog_table_names
+from tallydock.sources.catalog import FIELD_COLUMNS, RECORDS, Catalog, catalog_scan, catalog_table_names
 from tallydock.tables import Field, TableSpec
 from tallydock.workspace import unique_name
 from tests.odd_tables import write_tables
-from tests.support import archive_of, assert_rows
+from tests.support import archive_of, assert_rows, plan_of
 
 FILES = {
     "Stock/w1/a.csv": 'SKU,Units\na,"1"\nragged\n',
@@ -82,3 +83,47 @@ def test_an_evolving_table_keeps_earlier_files_and_takes_a_delivery_once(spark,
         spark.sql(f"SELECT partition_0, id, old, note FROM {warehouse.database}.t"),
         [("w1", "1", "a", None), ("w2", "2", None, "x")],
     )
+
+
+def test_a_query_reads_only_its_columns_and_pushes_its_filter(spark, catalog):
+    names = [f"c{place}" for place in range(FIELD_COLUMNS + 2)]
+    wide = ",".join(names) + "\n" + ",".join(map(str, range(len(names))))
+    crawl.crawl_catalog(archive_of(spark, {**FILES, "wide.csv": wide}), catalog)
+    plan = plan_of(spark.sql(f"SELECT sku FROM {catalog.database}.stock WHERE sku = 'a'"))
+    assert "EqualTo(field_0,a)" in plan
+    assert re.findall(r"\w*field\w*", re.search("ReadSchema: .*", plan)[0]) == ["field_0"]
+    assert_rows(catalog_scan(spark, catalog.database, "wide"), [(*range(len(names)), "data")])
+
+
+def test_a_recrawl_parses_only_new_files_and_changed_tables(spark, landing, catalog):
+    def index_files_after(delivery):
+        landing.land(archive_of(spark, delivery))
+        crawl.crawl_catalog(landing.files(), catalog)
+        return set(catalog.store.read(RECORDS).inputFiles())
+
+    first = index_files_after({"a/1.csv": "n\n1\n", "b/1.csv": "n\n1.5\n"})
+    assert index_files_after({}) == first
+    grown = index_files_after({"a/2.csv": "n\n2.5\n"})
+    assert first < grown and len(grown) == 3
+    assert len(index_files_after({"b/1.csv": "n\n7\n"}) & grown) == 2
+    assert_rows(catalog_scan(spark, catalog.database, "a").select("n"), [(1.0,), (2.5,)])
+    assert catalog_scan(spark, catalog.database, "b").dtypes[0] == ("n", "bigint")
+    assert_rows(catalog_scan(spark, catalog.database, "b").select("n"), [(7,)])
+
+
+def test_header_and_date_rules_keep_headerless_files_and_report_lost_dates(spark, catalog):
+    texts = {
+        "t/a/headerless.csv": "1,01/01/2025\n" * 10,
+        "t/b/headed.csv": "ID,Day\n'2',2025-01-02\nid,day\n3,soon\nragged\n",
+        "t/c/narrow.csv": "4\n5\n",
+    }
+    crawl.crawl_catalog(archive_of(spark, texts), catalog, find_headers=True, find_dates=True)
+    reopened = Catalog(spark, catalog.store.root.uri, unique_name("reopened"))
+    reopened.attach()
+    assert_rows(
+        spark.sql(f"SELECT id, day, partition_0 FROM {reopened.database}.t"),
+        [*[(1, date(2025, 1, 1), "a")] * 10, (2, date(2025, 1, 2), "b"), (3, None, "b")],
+    )
+    assert_rows(catalog.store.read(crawl.UNREADABLE_DATES), [("t", "day", "t/b/headed.csv", 3, "soon")])
+    assert_rows(catalog.store.read(crawl.SKIPPED_FILES).select("file_path"), [("t/c/narrow.csv",)])
+    assert_rows(catalog.store.read(crawl.RAGGED_RECORDS).select("record_no"), [(4,)])

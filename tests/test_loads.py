@@ -6,7 +6,7 @@ import pytest
 
 from tallydock.operators.reconcile import CountMismatchError
 from tallydock.operators.scaling import BROADCAST_LIMIT_SETTING
-from tallydock.plans import incremental, ingest, load
+from tallydock.plans import database, incremental, ingest, load
 from tallydock.session import literal_rows, session_defaults
 from tallydock.sinks.sql_database import SqlDatabase
 from tallydock.sinks.warehouse import Warehouse
@@ -117,12 +117,15 @@ def test_a_stopped_load_resumes_with_the_unfinished_tables(spark, cataloged, war
     assert_rows(warehouse.read("salesdata_rejects").select("reasons"), [("grade:width",)])
 
 
-def test_no_database_table_is_dropped_before_all_are_checked(spark, cataloged, warehouse):
-    database = SqlDatabase.in_process(spark, "checked_first")
-    assert_rows(load.load_sql_database(cataloged, database, warehouse, [SALES]), [("salesdata", 2, 1, 1)])
-    with pytest.raises(Exception, match="costs"):
-        load.load_sql_database(cataloged, database, warehouse, [SALES, COSTS])
-    assert_rows(database.read(SALES.name), sales(spark, {}))
+def test_no_database_table_is_dropped_before_all_are_checked(spark, cataloged, warehouse, monkeypatch):
+    target = SqlDatabase.in_process(spark, "checked_first")
+    report = database.load_sql_database(cataloged, target, warehouse, [SALES, COSTS])
+    assert_rows(report, [("salesdata", 2, 1, 1), ("costs", None, None, None)])
+    scan = load.catalog_scan
+    monkeypatch.setattr(load, "catalog_scan", lambda *at: sales(spark) if at[-1] == SALES.name else failing(scan(*at)))
+    with pytest.raises(Exception, match=FAILURE):
+        database.load_sql_database(cataloged, target, warehouse, [SALES, CUSTOMERS])
+    assert_rows(target.read(SALES.name), sales(spark, {}))
 
 
 def test_only_differing_batches_are_written_again(spark, warehouse):
@@ -137,7 +140,7 @@ def test_only_differing_batches_are_written_again(spark, warehouse):
     assert_rows(outcomes, [("same", "kept"), ("withdrawn", "dropped"), ("New batch", "added"), *replaced])
     assert_rows(warehouse.read(SALES.name), source)
     after = warehouse.describe(SALES.name).folders
-    assert after["same"] == before["same"]
+    assert [part.partition(".")[0] for part, _ in after.items() & before.items()] == ["same"]
 
     again = incremental.reload_changed_batches(warehouse, SALES, source)
     assert {batch.outcome for batch in again.collect()} == {"kept"}
@@ -178,3 +181,14 @@ def test_a_failed_merge_leaves_the_old_table(spark, warehouse, monkeypatch):
     with pytest.raises(Exception, match=FAILURE):
         incremental.upsert_sales(warehouse, raw_records(spark, {"status": "Returned"}))
     assert_rows(warehouse.read(SALES.name), sales(spark, {}))
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, warehouse):
+    tasks = spark.sparkContext.defaultParallelism + 1
+    rows = spark.range(10 * tasks, numPartitions=tasks).selectExpr("id", "'old' AS state", "'w1' AS partition_0")
+    incremental.store_by_batch(warehouse, "t", rows)
+    before = set(warehouse.read("t").inputFiles())
+    incremental.merge_rows(warehouse, "t", literal_rows(spark, [(3, "new", "w1")], rows.schema.toDDL()), ["id"])
+    assert len(before) == tasks and len(before - set(warehouse.read("t").inputFiles())) == 1
+    states = spark.sql(f"SELECT state, count(*) FROM {warehouse.database}.t GROUP BY state")
+    assert_rows(states, [("new", 1), ("old", 10 * tasks - 1)])

@@ -1,5 +1,6 @@
 """The warehouse, SQL databases and CSV exports."""
 
+import json
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.values import INTEGER
 from tallydock.session import literal_rows
-from tallydock.sinks.csv_export import export_csv, read_export
+from tallydock.sinks.csv_export import export_csv, read_export, retired_exports
 from tallydock.sinks.sql_database import SqlDatabase
 from tallydock.sinks.warehouse import Warehouse
 from tallydock.sources.catalog import catalog_scan
@@ -113,12 +114,21 @@ def test_a_database_table_is_dropped_and_filled_again(spark):
     assert_rows(database.target_counts(["notes"]), [("notes", 4)])
 
 
-def test_other_databases_get_the_declared_widths(spark, monkeypatch):
-    monkeypatch.setattr(SqlDatabase, "is_derby", False)
+def test_a_database_table_has_the_declared_widths_and_cuts_no_value(spark):
     database = SqlDatabase.in_process(spark)
-    assert database.replace(NOTES, literal_rows(spark, [(1, "x" * 256)], NOTE), expected_rows=1) == 1
-    with pytest.raises(Exception, match="(?s)VARCHAR.*256"):
-        database.replace(NOTES, literal_rows(spark, [(1, "x" * 257)], NOTE), expected_rows=1)
+    for text, width in [("é" * 256, 256), ("😀" * 200, 400)]:
+        database.replace(NOTES, literal_rows(spark, [(1, text), (2, None)], NOTE), expected_rows=2)
+        assert_rows(database.describe(["notes"]).select("sql_type"), [("BIGINT",), (f"VARCHAR({width})",)])
+        assert_rows(database.read("notes"), [(1, text), (2, None)])
+
+
+def test_a_failed_load_leaves_the_old_database_table(spark):
+    database = SqlDatabase.in_process(spark)
+    database.replace(NOTES, literal_rows(spark, [(9, "old")], NOTE), expected_rows=1)
+    with pytest.raises(Exception, match=FAILURE):
+        database.replace(NOTES, failing(literal_rows(spark, [], NOTE)), expected_rows=1)
+    assert_rows(database.read("notes"), [(9, "old")])
+    assert_rows(database.target_counts(["notes", "absent"]), [("notes", 1)])
 
 
 def test_a_database_that_holds_other_rows_than_were_sent_is_an_error(spark):
@@ -146,3 +156,12 @@ def test_a_second_export_replaces_the_first_unless_it_fails(spark, tmp_path):
     with pytest.raises(Exception, match=FAILURE):
         export_csv(failing(sales(spark, {})), str(tmp_path))
     assert_rows(read_export(spark, str(tmp_path)), second)
+
+
+def test_an_export_lists_its_files_and_the_folders_that_it_retires(spark, tmp_path):
+    rows = sales(spark, *({"partition_0": name} for name in ["", "_", "a_", "__HIVE_DEFAULT_PARTITION__"]))
+    first, second = (export_csv(rows, str(tmp_path)) for _ in range(2))
+    assert_rows(read_export(spark, str(tmp_path)), rows)
+    assert retired_exports(spark, str(tmp_path)) == [first]
+    current = [path for path in files_below(tmp_path) if path.endswith(".csv") and second.endswith(path.split("/")[0])]
+    assert json.loads((tmp_path / "_export.json").read_text())["files"] == sorted(current) and len(current) == 4
