@@ -16,6 +16,8 @@ from tallydock.workspace import scratch_folder
 
 BATCH_BYTES = 4 << 20
 
+# By default Spark hands Python 64 MB at a time, which both sides then hold more than once.
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Once a table is written, nothing will read the shuffles that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -66,7 +68,13 @@ def map_stream(
     schema: str,
     max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Give ``function`` each task's rows in small batches. It yields lists of columns that fit ``schema``."""
+    """Give ``function`` each task's rows in small batches. It yields lists of columns that fit ``schema``.
+
+    Unless the session has a limit of its own on the bytes in an Arrow batch, it is given one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_TRANSFER_BYTES, None) is None:
+        settings.set(_TRANSFER_BYTES, str(7 << 20))
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
