@@ -94,5 +94,5 @@ def _write_copies(rendered: DataFrame, folder: Folder) -> DataFrame:
             folder.write(target, contents(own, copy))
             yield pa.RecordBatch.from_pylist([{**copy, "sha256": folder.measure(target)[1]}])
 
-    in_order = rendered.repartition("file_path").sortWithinPartitions("file_path", "first_record_no", F.desc("starts_file"))
-    return in_order.mapInArrow(write, _COPY)
+    order = "file_path", "first_record_no", F.desc("starts_file")
+    return rendered.repartition("file_path").sortWithinPartitions(*order).mapInArrow(write, _COPY)

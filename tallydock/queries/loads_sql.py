@@ -133,7 +133,8 @@ WITH {RECORDS}, {crawl("crawled")},
 stored AS (FROM cells JOIN crawled USING (table_name, header) WHERE is_regular),
 columns AS (
     SELECT table_name, column_no, column_name, column_type, data_rows, non_null_values,
-           (SELECT max(strlen(value)) FROM stored s WHERE (s.table_name, s.column_no) = (c.table_name, c.column_no)) AS bytes
+           (SELECT max(strlen(value)) FROM stored s
+            WHERE (s.table_name, s.column_no) = (c.table_name, c.column_no)) AS bytes
     FROM crawled_columns c
     UNION ALL
     SELECT table_name, max(column_no) + 1, 'partition_0', 'string', data_rows, data_rows,

@@ -37,8 +37,8 @@ def crawl_headers_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl with the header and date rules on; each column of each table, as read by name from the catalog."""
     catalog = scratch_catalog(spark)
     crawl.crawl_catalog(DataFolder(spark, data_dir).landed_files(), catalog, find_headers=True, find_dates=True)
-    tables = {name: catalog_scan(spark, catalog.database, name) for name in catalog_table_names(spark, catalog.database)}
-    columns = {name: _dated_columns(rows) for name, rows in tables.items()}
+    names = catalog_table_names(spark, catalog.database)
+    columns = {name: _dated_columns(catalog_scan(spark, catalog.database, name)) for name in names}
     return stack_tables(columns or {"": _dated_columns(spark.range(0)).limit(0)})
 
 

@@ -37,6 +37,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         # The JVM leaves longer generated methods uncompiled.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # A load runs the same few hundred generated classes again and again; Spark would keep only 100.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

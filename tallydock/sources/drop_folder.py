@@ -37,8 +37,8 @@ from tallydock.workspace import materialize, scratch_folder
 
 # Up to so many chosen files are handed to Spark by name. For more, it lists their folder.
 MAX_NAMED_FILES = 100_000
-# About how much one task copies or digests.
-TASK_BYTES = 256 << 20
+# About how much one task reads, copies or digests.
+TASK_BYTES = 128 << 20
 
 _ENTRY = "stored_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
 
@@ -54,7 +54,8 @@ class DropFolder(CsvFiles):
     """The CSV files below ``path``. The folder is listed once, when first needed.
 
     A ``listing`` of ``file_path``, ``stored_path`` (below the folder), ``size_bytes`` and ``modified_at`` takes
-    the place of that, and so restricts the folder to those files. Its sizes and times may be null.
+    the place of that, and so restricts the folder to those files. A file without a time may have been
+    rewritten since; any other must still have its listed size.
     """
 
     def __init__(
@@ -171,23 +172,25 @@ class DropFolder(CsvFiles):
     @cached_property
     def _comparison(self) -> DataFrame:
         """This listing beside Spark's, with the files that Spark shows but shouldn't, or should but doesn't."""
-        listed = self._listing.selectExpr("stored_path", "file_path", "size_bytes AS listed_bytes")
+        required = "IF(modified_at IS NULL, NULL, size_bytes) AS required_bytes"
+        listed = self._listing.selectExpr("stored_path", "file_path", "size_bytes AS listed_bytes", required)
         shown = self._whole_files.select(_path_below(self.folder).alias("stored_path"), "path", "size_bytes")
         compared = listed.join(shown.where(_can_be_opened()), "stored_path", "full")
         return compared.withColumns(
             {
                 "is_misnamed": F.col("path").isNotNull() & ~F.col("file_path").eqNullSafe(self.delivered_path()),
-                "is_hidden": F.expr("path IS NULL AND NOT listed_bytes <=> 0"),
+                "is_hidden": F.expr("path IS NULL AND listed_bytes > 0"),
             }
         )
 
     @cached_property
     def _survey(self) -> Row:
         survey = self._comparison.selectExpr(
-            f"count_if((coalesce(size_bytes, listed_bytes) > {self._whole_bytes}) IS NOT FALSE) AS large_files",
+            f"count_if(coalesce(size_bytes, listed_bytes) > {self._whole_bytes}) AS large_files",
+            "coalesce(sum(listed_bytes), 0) AS all_bytes",
             "count_if(is_misnamed) AS misnamed_files",
             "count_if(is_hidden) AS hidden_files",
-            "min(IF(size_bytes != listed_bytes, stored_path, NULL)) AS changed_file",
+            "min(IF(size_bytes != required_bytes, stored_path, NULL)) AS changed_file",
         ).collect()[0]
         if survey.changed_file is not None:
             raise OSError(f"{survey.changed_file} has changed since it was listed")
@@ -200,8 +203,8 @@ class DropFolder(CsvFiles):
         plain_name = F.expr(f"sha2(stored_path, 256) || '{CSV_SUFFIX}'")
         stand_ins = Folder.at(self.spark, scratch_folder(self.spark, "hidden")) if self._survey.hidden_files else None
         if stand_ins is not None:
-            hidden = self._comparison.where("is_hidden").withColumn("size_bytes", F.col("listed_bytes"))
-            run_for_effect(self._copy(hidden.repartition(self._task_count), stand_ins, plain_name))
+            hidden = self._comparison.where("is_hidden").withColumn("size_bytes", F.col("required_bytes"))
+            run_for_effect(self._copy(hidden.repartition(self._tasks(0)), stand_ins, plain_name))
         odd = self._comparison.where("is_misnamed OR is_hidden")
         paths = odd.select(F.coalesce("path", plain_name), "file_path", F.lit(True)).toDF("path", "listed_as", "is_odd")
         return _Exceptions(Lookup(paths, ["path"]), stand_ins)
@@ -219,7 +222,8 @@ class DropFolder(CsvFiles):
         """Keep the rows whose ``path`` is that of a listed file, and add its ``file_path``."""
         rows = rows.withColumn("stored_path", _path_below(self.folder)).withColumn("file_path", self.delivered_path())
         if self._exceptions.paths is not None:
-            rows = self._exceptions.paths.attach(rows).withColumn("file_path", F.expr("IF(is_odd, listed_as, file_path)"))
+            rows = self._exceptions.paths.attach(rows)
+            rows = rows.withColumn("file_path", F.expr("IF(is_odd, listed_as, file_path)"))
         return rows.where("file_path IS NOT NULL").drop("path", "stored_path", "is_odd", "listed_as")
 
     def _small_files(self) -> DataFrame:
@@ -228,7 +232,9 @@ class DropFolder(CsvFiles):
         changed = "raise_error(file_path || ' has changed since it was listed')"
         text = f"IF(octet_length(content) = size_bytes, string(content), {changed}) AS file_text"
         empty = self._listing.where("size_bytes = 0").selectExpr("file_path", "''")
-        return self._listed(files).selectExpr("file_path", text).union(empty)
+        texts = self._listed(files).selectExpr("file_path", text).union(empty)
+        # Spark reckons 4 MB for opening a file, which would give small exports a task for every few dozen.
+        return texts.coalesce(self._tasks(self._survey.all_bytes))
 
     @cached_property
     def _large_blocks(self) -> DataFrame:
@@ -249,13 +255,12 @@ class DropFolder(CsvFiles):
         arguments = files.select("file_path", "stored_path", "size_bytes", copy_path.alias("target"))
         return for_each_file(arguments, copy, COPY_REPORT)
 
-    @cached_property
-    def _task_count(self) -> int:
-        size = self._listing.selectExpr("coalesce(sum(size_bytes), 0)").collect()[0][0]
-        return max(self.spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+    def _tasks(self, size_bytes: int) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, size_bytes // TASK_BYTES)
 
     def _dealt_out(self) -> DataFrame:
-        return self._listing.repartition(self._task_count)
+        size_bytes = self._listing.selectExpr("coalesce(sum(size_bytes), 0)").collect()[0][0]
+        return self._listing.repartition(self._tasks(size_bytes))
 
 
 def _path_below(folder: Folder) -> Column:

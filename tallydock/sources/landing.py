@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import CSV_SUFFIX, DEFAULT_BATCH, table_name_sql
-from tallydock.sources.csv_files import DEFAULT_OPTIONS, CsvFiles, ReadOptions
+from tallydock.sources.csv_files import COPY_REPORT, DEFAULT_OPTIONS, CsvFiles, ReadOptions
 from tallydock.sources.drop_folder import DropFolder
 from tallydock.storage import Folder
 
 # No table name has a dash, so this folder is no table's.
 MANIFEST = "landed-files"
-_MANIFEST_SCHEMA = "file_path string, stored_path string"
 _MANIFEST_FILE_ROWS = 10_000
 
 _TAG_LENGTH = len("root-")
@@ -53,7 +52,7 @@ class LandingZone:
         may land files in a zone at a time.
         """
         copies = files.copy_to(self.folder, F.expr(landed_path_sql()))
-        manifest, news = self.folder / MANIFEST, copies.select("file_path", "stored_path")
+        manifest, news = self.folder / MANIFEST, copies
         if has_entries := manifest.exists():
             news = news.join(_manifest_of(self.spark, self.folder), "stored_path", "anti")
         if not (has_entries and news.isEmpty()):
@@ -72,11 +71,11 @@ class LandingZone:
 
     def arrivals(self, table: str | None, files_per_batch: int) -> DataFrame:
         """A stream that lists once each file that :meth:`land` has copied, of one table or of all."""
-        reader = self.spark.readStream.schema(_MANIFEST_SCHEMA).options(
+        reader = self.spark.readStream.schema(COPY_REPORT).options(
             maxFilesPerTrigger=math.ceil(files_per_batch / _MANIFEST_FILE_ROWS), maxFileAge=_MAX_FILE_AGE
         )
         entries = reader.parquet((self.folder / MANIFEST).create().pattern)
-        listing = entries.selectExpr("*", "bigint(NULL) AS size_bytes", "timestamp(NULL) AS modified_at")
+        listing = entries.selectExpr("*", "timestamp(NULL) AS modified_at")
         return listing.where(F.col("stored_path").startswith(f"{table}/")) if table else listing
 
 
@@ -98,7 +97,7 @@ class LandedFiles(DropFolder):
         if not self.folder.exists(MANIFEST):
             return super().with_delivered_paths(files)
         digested = _manifest_of(self.spark, self.folder).where(F.col("stored_path").contains(f"/{_DIGEST_TAG}"))
-        known = files.join(digested, "stored_path", "left")
+        known = files.join(digested.drop("size_bytes"), "stored_path", "left")
         return known.withColumn("file_path", F.coalesce("file_path", self.delivered_path()))
 
     def delivered_path(self) -> Column:
@@ -117,7 +116,7 @@ class LandedFiles(DropFolder):
 
 
 def _manifest_of(spark: SparkSession, zone: Folder) -> DataFrame:
-    return spark.read.schema(_MANIFEST_SCHEMA).parquet((zone / MANIFEST).pattern)
+    return spark.read.schema(COPY_REPORT).parquet((zone / MANIFEST).pattern)
 
 
 def landed_path_sql() -> str:

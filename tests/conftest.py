@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests are many short jobs, which finish before the JVM's slower compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)

@@ -154,12 +154,13 @@ def test_spark_itself_reads_every_file(spark, tmp_path):
 
 
 def test_an_endless_quote_in_a_large_file_stops_nothing_and_loses_nothing(spark, tmp_path):
-    texts = {"t/broken.csv": 'id,note\n1,a\n2,"open\n' + "".join(f"{n},b\n" for n in range(3, 30)), "t/good.csv": "id\n1\n"}
+    rest = "".join(f"{n},b\n" for n in range(3, 30))
+    texts = {"t/broken.csv": f'id,note\n1,a\n2,"open\n{rest}', "t/good.csv": "id\n1\n"}
     files = DropFolder(spark, write_files(tmp_path, texts), ReadOptions(chunk_bytes=20, record_bytes=40))
     records = files.records().where("record_no > 0").orderBy("file_path", "record_no").collect()
     assert [record.fields for record in records if not record.is_ragged][::2] == [["1", "a"], ["1"]]
     swallowed = "".join(record.raw_record.removeprefix('"') for record in records if record.is_ragged)
-    assert swallowed == texts["t/broken.csv"].partition("open\n")[2]
+    assert swallowed == rest
 
 
 def test_a_quote_after_another_files_delimiter_is_plain_text(open_files):

@@ -109,7 +109,8 @@ def test_monthly_costs_leave_out_totals_and_exact_repeats(run):
 
 
 def test_a_name_that_returns_starts_a_new_version(run):
-    rows = [("1", "A", "q1"), ("'1'", "A", "q2"), ("01", "B", "q3"), ("1", None, "q3"), ("1", "A", "q5"), ("id", "n", "q1")]
+    rows = [("1", "A", "q1"), ("'1'", "A", "q2"), ("01", "B", "q3"), ("1", None, "q3")]
+    rows += [("1", "A", "q5"), ("id", "customer_name", "q1")]
     assert_rows(
         run(modelling.customer_name_history, customer_table=rows),
         [(1, 1, "A", "q1", "q3", False), (1, 2, "B", "q3", "q5", False), (1, 3, "A", "q5", None, True)],
@@ -140,7 +141,11 @@ def test_a_batch_is_measured_against_the_ones_before(run):
     sales = sold(*({"partition_0": batch, "sales_date": day} for batch, own in days.items() for day in own))
     assert_rows(
         run(audits.batch_delivery_health, salesdata=sales),
-        [("2025-01-09", 3, 1, 1, None, "unknown"), ("2025-01-16", 1, 0, 0, 3.0, "low"), ("later", 4, 0, None, 2.0, "high")],
+        [
+            ("2025-01-09", 3, 1, 1, None, "unknown"),
+            ("2025-01-16", 1, 0, 0, 3.0, "low"),
+            ("later", 4, 0, None, 2.0, "high"),
+        ],
     )
 
 
@@ -183,7 +188,10 @@ def test_a_sum_that_fits_does_not_overflow_on_the_way(run):
 
 def test_rows_without_an_id_are_kept_beside_their_dimension(spark, warehouse, tmp_path):
     ids = ["id", "1", "'2", None]
-    tables = {"customer_table": [(i, "n", "q") for i in ids], "country_table": [(i, "c", "IE", "B2B", "q") for i in ids]}
+    tables = {
+        "customer_table": [(text, "Acme", "q1") for text in ids],
+        "country_table": [(text, "Cork", "IE", "B2B", "q1") for text in ids],
+    }
     data = DataFolder(spark, write_tables(tmp_path, tables))
     star.build_customer_dimension(warehouse, data.table("customer_table"))
     star.build_location_dimension(warehouse, data.table("country_table"))

@@ -71,6 +71,8 @@ def test_copies_equal_those_of_a_plain_parser_and_writer(spark):
             assert outcome == ["refused" if path in headers else "empty", None, None, None]
             continue
         first, *data = records[path]
-        kept = [[row[headers[path].index(name)] for name in names] for row in data if len(row) == len(first) and row != first]
+        regular = (row for row in data if len(row) == len(first) and row != first)
+        kept = [[row[headers[path].index(name)] for name in names] for row in regular]
         csv.writer(copy := io.StringIO(), lineterminator="\n").writerows([names, *kept])
-        assert outcome == ["rewritten", len(kept), len(data) - len(kept), hashlib.sha256(copy.getvalue().encode()).hexdigest()]
+        digest = hashlib.sha256(copy.getvalue().encode()).hexdigest()
+        assert outcome == ["rewritten", len(kept), len(data) - len(kept), digest]

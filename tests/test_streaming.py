@@ -90,7 +90,8 @@ def test_the_schema_register_counts_each_file_once_and_only_widens(spark, landin
 
 
 def test_hidden_and_long_names_load_once_in_both_file_streams(spark, landing, warehouse):
-    names = ["_metadata/c.csv", "w1._COPYING_/e.csv", ".old/_f.csv", "10:30/g.csv", f"w1/{'n' * 246}.csv", "w1/[a]*.csv"]
+    names = ["_metadata/c.csv", "w1._COPYING_/e.csv", ".old/_f.csv", "10:30/g.csv", "w1/[a]*.csv"]
+    names.append(f"w1/{'n' * 246}.csv")
     texts = {f"salesdata/{name}": sales_file({}) for name in names} | {"salesdata/w1/empty.csv": ""}
     for job in (partial(files.load_incremental, landing, table=SALES), partial(files.track_schemas, landing)):
         landing.land(archive_of(spark, texts))
