@@ -101,7 +101,7 @@ def _with_costs(names: str) -> str:
 def _borders(costs: DataFrame, last_part: int, automaton: TurnAutomaton, fan_in: int, names: str) -> DataFrame:
     """From each part's ``costs``, its ``entry`` and ``exit`` states on its conversation's cheapest path."""
     grouped = costs.groupBy("key", F.expr(f"part DIV {fan_in} AS parent"))
-    runs = stash(grouped.agg(F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"]).toDF("key", "part", "run"))
+    runs = stash(grouped.agg(F.expr("sort_array(collect_list(struct(part, costs))).costs")).toDF("key", "part", "run"))
 
     def combine(batch: pa.RecordBatch) -> list:
         return columns_of((key, part, chained(np.array(run)).tolist()) for key, part, run in rows_of([batch]))

@@ -145,7 +145,8 @@ def _similar_paragraphs(docs: DataFrame, distinct: DataFrame, bands: list[str],
         return find_links(members, lambda flat: _jaccard_check(flat, rules.similarity)).select("node", "root")
 
     tile = tile_among(F.ceil(F.col("all_places") / rules.tile_rows))
-    roots = component_roots(verified(colliding.withColumns({"tile": tile, "first_partner": tile, "last_partner": tile})))
+    on_their_own = colliding.withColumns({"tile": tile, "first_partner": tile, "last_partner": tile})
+    roots = component_roots(verified(on_their_own))
 
     crowded = colliding.where(F.col("all_places") > rules.tile_rows).join(roots, "node", "left")
     crowded = crowded.withColumn("root", F.coalesce("root", "node"))

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.llm import chat, embedding_dedup, mixing, neighbours, packing, passage_dedup, secret_scan, simhash, toxicity
+from tallydock.llm import (
+    chat,
+    embedding_dedup,
+    mixing,
+    neighbours,
+    packing,
+    passage_dedup,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from tallydock.llm.token_shards import TokenStore
 from tallydock.llm.tokens import tokenizer_path
 from tallydock.operators.scaling import spread

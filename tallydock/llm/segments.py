@@ -16,7 +16,8 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     totals = np.append(0.0, scores.cumsum())
     # Start, end, running totals before and after, and the last segment that starts from a lower total.
     found: list[tuple[int, int, float, float, int]] = []
-    for start, low, high in zip(positive.tolist(), totals[positive].tolist(), totals[positive + 1].tolist(), strict=True):
+    for start in positive.tolist():
+        low, high = totals[start : start + 2].tolist()
         end, lower = start + 1, len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= low:

@@ -27,7 +27,7 @@ _MEMORY_BYTES = 96 << 20
 _BYTES_PER_WORD = 130
 _WORDS_AT_ONCE = 512
 _PUNCTUATION = '.,;:!?")#$%&*'
-_PROBE = " It's 12  o'clock,\tisn't IT?!\r\nÉté\x0bà\x0cl'eau ́x - A b" + _PUNCTUATION
+_PROBE = " It's 12  o'clock,\tisn't IT?!\r\nÉté\x0bà\x0cl'eau \u0301x - A b" + _PUNCTUATION
 
 
 def _word_by_word(texts: pa.StringArray, encode: Callable[[pa.StringArray], pa.BinaryArray]) -> pa.BinaryArray:

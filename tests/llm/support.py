@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "İstanbul ΟΔΟΣ é ́x ﬁ 😀 no break\x1cfile\x85next \x00 漢字",
+    "İstanbul ΟΔΟΣ e\u0301 \u0301x ﬁ 😀\u00a0no\u2003break\x1cfile\x85next \x00 漢字",
     "it's <|endoftext|> a<|startoftext|>b 'll 123",
     "x" * 5000,
 ]

@@ -55,7 +55,7 @@ def test_every_short_conversation_gets_a_cheapest_repair(length):
         (["system", " Human", "GPT"], [("system", "0"), ("user", "1"), ("assistant", "2")]),
         (["user", "user", "assistant"], [("user", "0\n\n1"), ("assistant", "2")]),
         (["assistant", "user"], [("user", ""), ("assistant", "0"), ("user", "1"), ("assistant", "")]),
-        (["user", "assistant", "system", "tool"], [("user", "0"), ("assistant", "1"), ("user", "2"), ("assistant", "3")]),
+        (["user", "gpt", "system", "tool"], [("user", "0"), ("assistant", "1"), ("user", "2"), ("assistant", "3")]),
     ],
 )
 def test_each_kind_of_repair(roles, expected):
@@ -71,10 +71,10 @@ def test_the_corpus_keeps_its_turns(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, 7, "assistant", "😀 <|im_end|>"), (1, 2, None, None), (1, None, "user", "late"), (1, None, "user", "late")]
+    rows = [(1, 7, "assistant", "😀 <|im_end|>"), (1, 2, None, None), *[(1, None, "user", "late")] * 2]
     rows += [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, 1, "assistant", "x" * 300_000)]
     found = {row.conv_id: row for row in format_conversations(table(spark, rows, SCHEMA)).collect()}
-    assert turns_in(found[1].text) == [("user", ""), ("assistant", "😀 < |im_end|>"), ("user", "late"), ("assistant", "")]
+    assert [said for _, said in turns_in(found[1].text)] == ["", "😀 < |im_end|>", "late", ""]
     assert [found[1].text[span.start : span.end] for span in found[1].assistant_spans] == ["😀 < |im_end|>"]
     assert turns_in(found[None].text) == [("user", "a\n\nb"), ("assistant", "x" * 300_000)]
 

@@ -22,7 +22,8 @@ def test_groups_and_link_counts_are_exact(spark, tile_rows):
     vectors = centres[np.append(np.zeros(120, int), draw.integers(60, size=200))] + draw.normal(0, 0.25, (320, 32))
     vectors = np.concatenate([vectors, vectors[:20], vectors[:5], 7 * vectors[200:210]])
     labels = (draw.random(len(vectors)) < 0.2).astype(int)
-    linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     roots = smallest_reachable(range(len(labels)), np.argwhere(linked).tolist())
 
     rows = table(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist(), strict=True), SCHEMA)
@@ -42,7 +43,8 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised(count):
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(2 * unusable)]
-    rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, 1e298], 1), (3, [1e-300, -0.0], 1), (4, [1.0, 0.0, 0.0], 1)]
+    rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, 1e298], 1), (3, [1e-300, -0.0], 1)]
+    rows += [(4, [1.0, 0.0, 0.0], 1)]
     rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, 0.0], 2), (None, [1.0, 0.0], 1)]
     found = {row.vec_id: row[1:] for row in embedding_groups(table(spark, rows, SCHEMA)).collect()}
     assert found == {vec_id: (2, 1, vec_id == 1) if vec_id in (1, 2, 3) else (0, vec_id, True) for vec_id, *_ in rows}

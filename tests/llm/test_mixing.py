@@ -45,8 +45,8 @@ def test_the_corpus_meets_its_targets(spark):
 
 def test_odd_rows_and_a_hot_source(spark):
     draw = random.Random(1)
-    sources = [None, "", "1", "B", "a", "é", "￿", "😀", *["hot"] * 8]
-    rows = [(number, "w w\x0b" * draw.randint(4, 40), draw.choice(sources)) for number in range(600)]
+    sources = [None, "", "1", "B", "a", "é", "\uffff", "😀", *["hot"] * 8]
+    rows = [(number, "w\u00a0w\x0b" * draw.randint(4, 40), draw.choice(sources)) for number in range(600)]
     rows += [(700, None, "wordless"), (701, " ", "wordless"), (702, "x", "a"), (702, "x", "a"), (None, "y z", "B")]
     docs = table(spark, rows, SCHEMA)
     mix = plan_mix(docs, cyclic_weights([5, 2, 1]), 1.5, 2)
@@ -55,7 +55,8 @@ def test_odd_rows_and_a_hot_source(spark):
 
     mixed = mix.apply(docs)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in report for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in report for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
     rerun = plan_mix(table(spark, rows[::-1], SCHEMA, partitions=1), cyclic_weights([5, 2, 1]), 1.5, 2)
     assert Counter(rerun.report().collect()) == Counter(report)
 

@@ -24,7 +24,8 @@ def recall_of(found, vectors, query_ids):
         assert [row.rank for row in own] == list(range(1, 11))
         assert [row.score for row in own] == pytest.approx([distances[row.vec_id] for row in own], rel=1e-12)
         assert own == sorted(own, key=lambda row: (row.score, row.vec_id))
-        hits += len({row.vec_id for row in own} & set(sorted(distances, key=lambda other: (distances[other], other))[:10]))
+        nearest = sorted(sorted(distances), key=distances.get)[:10]
+        hits += sum(row.vec_id in nearest for row in own)
     assert len(found) == 10 * len(query_ids)
     return hits / len(found)
 

@@ -43,7 +43,7 @@ def test_the_corpus_is_packed_without_loss_and_almost_without_padding(spark):
 
 
 def test_odd_and_repeated_rows_all_come_back_however_they_are_partitioned(spark):
-    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 4000)), (20, prose(1, 4000)), (20, prose(2, 30)), (None, "a"), (None, "b")]
+    rows = [*enumerate(ODD_TEXTS), *[(20, prose(1, 4000))] * 2, (20, prose(2, 30)), (None, "a"), (None, "b")]
     options = {"tiers": (8, 32), "step_tokens": 64, "pool_docs": 4}
     result = packed(documents(spark, rows), **options)
     pieces = result.collect()
@@ -60,7 +60,8 @@ def test_odd_and_repeated_rows_all_come_back_however_they_are_partitioned(spark)
         sequence: b"".join(piece.ids for piece in own) for sequence, own in by_sequence.items()
     }
     steps = Counter((row.step_id, row.tier) for row in sequences)
-    assert len(steps) == len({step for step, _ in steps}) and all(size * tier <= 64 for (_, tier), size in steps.items())
+    assert len(steps) == len({step for step, _ in steps})
+    assert all(size * tier <= 64 for (_, tier), size in steps.items())
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -60,7 +60,8 @@ def test_a_passage_is_caught_inside_paragraphs_and_across_lines(spark):
         rows.append((number, f"{prose(1000 + number, number)} {' '.join(passage)} {prose(2000 + number, 90)}"))
     for row in cleaned(spark, rows):
         assert 40 <= row.removed_words <= 50 if row.doc_id % 2 else row.removed_words == 0
-        assert row.text.startswith(prose(1000 + row.doc_id, row.doc_id)) and row.text.endswith(prose(2000 + row.doc_id, 90))
+        assert row.text.startswith(prose(1000 + row.doc_id, row.doc_id))
+        assert row.text.endswith(prose(2000 + row.doc_id, 90))
 
 
 def test_the_corpus_loses_its_long_repeats_and_nothing_unique(spark):

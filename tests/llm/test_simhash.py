@@ -20,10 +20,11 @@ def plain_fingerprint(text):
 
 
 def near_pairs(fingerprints, radius=4):
-    return [(a, b) for a, b in combinations(fingerprints, 2) if ((fingerprints[a] ^ fingerprints[b]) % 2**64).bit_count() <= radius]
+    pairs = combinations(fingerprints, 2)
+    return [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= radius]
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d e", "a " * 70_000 + prose(1, 50)], ids=lambda text: repr(text)[:12])
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d e", "a " * 70_000 + prose(1, 50)], ids=lambda t: repr(t)[:12])
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode()) % 2**64 == plain_fingerprint(text)
 
@@ -63,7 +64,8 @@ def test_near_fingerprints_share_a_shelf_at_any_size(count):
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     text, other, lone = prose(1, 3000), prose(2, 80), prose(3, 80)
-    rows = [(5, text), (5, text), (9, text.upper() + " more"), (None, text), (7, None), (8, " "), (5, other), (None, lone)]
+    rows = [(5, text), (5, text), (9, text.upper() + " more"), (None, text)]
+    rows += [(7, None), (8, " "), (5, other), (None, lone)]
     docs = documents(spark, rows)
     groups = sorted((row.doc_id or 0, row.component_id or 0) for row in simhash_groups(docs).collect())
     assert groups == [(0, 0), (0, 5), (5, 5), (5, 5), (5, 5), (7, 7), (8, 7), (9, 5)]

@@ -44,7 +44,7 @@ def test_the_corpus_comes_back_in_order(spark):
     docs = queries.read_table(spark, data_dir(0.001), "documents").orderBy("doc_id").collect()
     ids = [np.array(token_ids(doc.text), ID_FORMAT) for doc in docs]
     starts = [0, *accumulate(map(len, ids[:-1]))]
-    expected = [(doc.doc_id, start, len(own), zlib.crc32(own)) for doc, start, own in zip(docs, starts, ids, strict=True)]
+    expected = list(zip((doc.doc_id for doc in docs), starts, map(len, ids), map(zlib.crc32, ids), strict=True))
     assert sorted(map(tuple, queries.write_token_shards(spark, data_dir(0.001)).collect())) == expected
 
 

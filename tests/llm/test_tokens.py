@@ -11,6 +11,8 @@ from tallydock.llm import tokens
 from tallydock.llm.queries import END_ID, TOKENIZER
 from tests.llm.support import ODD_TEXTS, prose, token_ids
 
+CHARACTERS = st.sampled_from(" \n\t'sSJ.,!Σ\u0301\u00a0") | st.characters(codec="utf-8")
+
 
 def encoder_for(name):
     return tokens.Encoder(Path(tokens.tokenizer_path(name)).read_text(encoding="utf-8"), END_ID)
@@ -32,7 +34,7 @@ def test_odd_texts(name):
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text(st.sampled_from(" \n\t'sSJ.,!Σ́ ") | st.characters(codec="utf-8")), min_size=1, max_size=4))
+@given(texts=st.lists(st.text(CHARACTERS), min_size=1, max_size=4))
 def test_any_text(encoder, texts):
     assert encoded(encoder, texts) == list(map(token_ids, texts))
 

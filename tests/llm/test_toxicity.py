@@ -22,7 +22,8 @@ def plain_segments(scores, first, end):
     start, stop = max(spans, key=lambda span: (sum(scores[span[0] : span[1]]), span[0] - span[1]), default=(0, 0))
     if sum(scores[start:stop]) <= 0:
         return []
-    return [*plain_segments(scores, first, start), (start, stop, sum(scores[start:stop])), *plain_segments(scores, stop, end)]
+    best = start, stop, sum(scores[start:stop])
+    return [*plain_segments(scores, first, start), best, *plain_segments(scores, stop, end)]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -59,7 +60,8 @@ def model(spark):
     labels = [(seed, int(seed % 5 == 0)) for seed in range(600)] + [(copy, 1) for copy in range(600, 900)]
     texts += [f"an innocent bystander {insulting(1)}"] * 300
     labels += [(0, 0), (1, None), (None, 1), (5000, 1), (900, 0)]
-    return train_toxicity_model(documents(spark, enumerate([*texts, None])), table(spark, labels, "doc_id long, toxic int"))
+    docs = documents(spark, enumerate([*texts, None]))
+    return train_toxicity_model(docs, table(spark, labels, "doc_id long, toxic int"))
 
 
 def test_every_passage_of_a_long_text_is_located(spark, model):
