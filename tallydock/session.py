@@ -39,6 +39,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # A load runs the same few hundred generated classes again and again; Spark would keep only 100.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Spark removes a checkpoint once nothing refers to it, so a long stream doesn't pile them up.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
