@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,11 +18,15 @@ from tallydock.workspace import materialize
 BROADCAST_LIMIT_SETTING = "spark.tallydock.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# A key on at least this share of the rows is hot, and its rows are dealt over SALTS tasks.
-HOT_SHARE = 0.001
+# A key with more than one in SALTS of all rows is hot, and is cut into shares of that size.
 SALTS = 1024
+# Keys are counted in so many hash slots, which bounds what has to be collected to find the hot ones.
+KEY_SLOTS = 1 << 16
 
 _SALT = "_salt"
+# A key sets so many bits in one 64-bit word of a Bloom filter. A broadcast word takes up to so many bytes.
+_BITS_PER_KEY = 3
+_BYTES_PER_WORD = 64
 
 
 def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
@@ -70,25 +76,72 @@ class Lookup:
         """Join ``facts`` to the table on its keys: ``left``, ``inner``, ``semi`` or ``anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self.keys))
-        hashes = facts.select(key_hash.alias("key_hash"))
-        is_hot = key_hash.isin(hashes.freqItems(["key_hash"], HOT_SHARE).first()[0])
-        salted = facts.withColumn(_SALT, F.when(is_hot, _salt()).otherwise(0))
-        last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
-        replicas = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        salts = salts_needed(facts, self._key_hash())
+        salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+        replicas = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(replicas.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
+    def sift(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part ``facts``, without a shuffle, into those whose key may be in the table and those whose key isn't.
+
+        A small table decides exactly. A large one is stood in for by a Bloom filter that fits the broadcast
+        limit: at the default, about one in twenty strangers gets past ten million keys.
+        """
+        if self.is_small:
+            return self.attach(facts, "semi"), self.attach(facts, "anti")
+        words, word, bits = self._bloom_filter
+        probed = facts.join(F.broadcast(words), word == F.col("_word"), "left")
+        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.where(may_match).drop(*words.columns), probed.where(~may_match).drop(*words.columns)
+
+    def matching(self, facts: DataFrame) -> DataFrame:
+        """The ``facts`` whose key is in the table. Only those that :meth:`sift` lets through are shuffled."""
+        suspects, _ = self.sift(facts)
+        return suspects if self.is_small else self.attach(suspects, "semi")
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast("string") for key in self.keys))
+
+    @cached_property
+    def _bloom_filter(self) -> tuple[DataFrame, Column, Column]:
+        """The filter's words that have a bit set, and the word and the bits that belong to a row's key."""
+        key_hash, size = self._key_hash(), max(1, _broadcast_limit(self.rows) // _BYTES_PER_WORD)
+        word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % size
+        places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+        masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = reduce(lambda one, other: one.bitwiseOR(other), masks)
+        return materialize(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))), word, bits
+
+
+def salts_needed(rows: DataFrame, key_hash: Column) -> Column:
+    """Into how many shares the ``rows`` of a key must be cut; 1 unless it is hot.
+
+    One pass over the keys counts each hash slot exactly. All slots together get fewer than ``SALTS`` extra
+    shares, so a table that is copied once per share grows by about ``SALTS / KEY_SLOTS`` at most.
+    """
+    slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
+    slots, counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict().values()
+    share = max(1, sum(counts) / SALTS)
+    hot = {number: math.ceil(count / share) for number, count in zip(slots, counts, strict=True) if count > share}
+    if not hot:
+        return F.lit(1)
+    shares = F.expr(f"map({', '.join(f'{number}, {salts}' for number, salts in hot.items())})")
+    return F.when(slot.isin(*hot), shares[slot]).otherwise(1)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows``: is a generous estimate of their room in a hash table within the limit?"""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     sizes = [f"{32 + 16 * len(rows.columns)}L"]
     for name, sql_type in rows.dtypes:
         if sql_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif sql_type.startswith(("array", "map", "struct")):
             sizes.append(f"coalesce(4L * octet_length(to_json({quoted(name)})), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()[0][0] <= limit
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()[0][0] <= _broadcast_limit(rows)
 
 
 def with_group_totals(

@@ -81,24 +81,24 @@ def merge_rows(
     """Let ``changes``, one row per key, replace the stored rows with their keys, or be inserted.
 
     With ``version`` columns, a change counts only if it is newer than the stored row. Only the files
-    that hold a changed key are written again, and finding them reads only the table's keys.
+    that hold a changed key are written again, and finding them reads only the table's keys. Their other
+    rows go back to storage without a shuffle, but for those that a Bloom filter of very many keys can't clear.
     """
     if not warehouse.exists(name):
         warehouse.replace(name, _in_files(_by_batch(changes)), split_by=BATCH)
         return
     _ensure_stored_by_batch(warehouse, name)
     changes = materialize(changes)
-    changed_keys = Lookup(changes.select(*key), key, known_small=fits_broadcast(changes.select(*key)))
     if changes.isEmpty():
         return
+    changed_keys = Lookup(changes.select(*key), key, known_small=fits_broadcast(changes.select(*key)))
     parts = _parts_holding(changed_keys, warehouse, name)
     touched = warehouse.read(name, parts)
     if version:
-        changes = greatest_per_key(changes.unionByName(changed_keys.attach(touched, "semi")), key, version)
-    kept = changed_keys.attach(touched, "anti")
-    # After a broadcast join the kept rows still lie by batch, and go back to storage without a shuffle.
-    rows = kept.unionByName(_by_batch(changes)) if changed_keys.is_small else _by_batch(kept.unionByName(changes))
-    warehouse.replace_parts(name, parts, _in_files(rows))
+        changes = greatest_per_key(changes.unionByName(changed_keys.matching(touched)), key, version)
+    suspects, cleared = changed_keys.sift(touched)
+    moved = changes if changed_keys.is_small else changes.unionByName(changed_keys.attach(suspects, "anti"))
+    warehouse.replace_parts(name, parts, _in_files(cleared.unionByName(_by_batch(moved))))
 
 
 def _by_batch(rows: DataFrame) -> DataFrame:
@@ -122,5 +122,5 @@ def _parts_holding(keys: Lookup, warehouse: Warehouse, name: str) -> list[str]:
     if not warehouse.describe(name).folders:
         return []
     stored = warehouse.read(name).select(*keys.keys, F.col("_metadata.file_path").alias("_file"))
-    files = keys.attach(stored, "semi").select("_file").distinct()
+    files = keys.matching(stored).select("_file").distinct()
     return [part for (part,) in files.selectExpr(f"regexp_extract(_file, '/{PART}=([^/]*)/[^/]*$')").collect()]

@@ -192,3 +192,15 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, warehous
     assert len(before) == tasks and len(before - set(warehouse.read("t").inputFiles())) == 1
     states = spark.sql(f"SELECT state, count(*) FROM {warehouse.database}.t GROUP BY state")
     assert_rows(states, [("new", 1), ("old", 10 * tasks - 1)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000, 1 << 20])
+def test_a_merge_keeps_the_newest_rows_however_few_keys_can_be_broadcast(spark, warehouse, broadcast_limit):
+    def rows(ids, version):
+        return ids.selectExpr("id", f"{version} AS version", "'w' || id % 3 AS partition_0")
+
+    incremental.store_by_batch(warehouse, "t", rows(spark.range(900), "1L"))
+    with session_defaults(spark, {BROADCAST_LIMIT_SETTING: str(broadcast_limit)}):
+        incremental.merge_rows(warehouse, "t", rows(spark.range(0, 1000, 5), "id % 10"), ["id"], ["version"])
+    ids = spark.range(1000).where("id < 900 OR id % 5 = 0")
+    assert_rows(warehouse.read("t"), rows(ids, "IF(id >= 900 OR id % 10 = 5, id % 10, 1)"))
