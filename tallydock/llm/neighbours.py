@@ -30,7 +30,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The usable ``vectors`` of a table, and the hashing that finds the ``count`` nearest among them."""
+    """The usable ``vectors`` of a table, and the hashing of those ``rows`` of them that have ``dimensions``."""
 
     vectors: DataFrame
     rows: int
@@ -46,19 +46,19 @@ def build_index(
 
     The hashing is tuned on at most ``sample_rows`` vectors, until it finds the share ``recall`` of their
     true neighbours among all rows. Rows take no part if their id is null, or if their vector is null,
-    zero, not of the most common length, or has a null or non-finite component. Rows that share an id
-    are one vector, the greatest. Of many equal vectors only the smallest ids can ever be among the
-    nearest, so only those are compared.
+    zero, or has a null or non-finite component. Rows that share an id are one vector, the greatest. Of
+    many equal vectors only the smallest ids can ever be among the nearest, so only those are compared.
+    Vectors of the most common length are hashed; any others are kept for exact search.
     """
     usable = _usable(embeddings)
     lengths = usable.groupBy(F.size("embedding").alias("dimensions")).count()
     dimensions, rows = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    fitting = usable.where(F.size("embedding") == dimensions)
-    vectors = stash(top_per_group(fitting, ["embedding"], [F.col("vec_id")], count + 1, "place").drop("place"))
+    vectors = stash(top_per_group(usable, ["embedding"], [F.col("vec_id")], count + 1, "place").drop("place"))
     if rows < 2:
         return NeighbourIndex(vectors, rows, dimensions, count, Prober(StableHashes(dimensions, 1, 1, 1.0, seed), 1))
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()
-    truth = _true_neighbours(vectors, sample, count)
+    hashed = _of_length(vectors, dimensions)
+    sample = hashed.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()
+    truth = _true_neighbours(hashed, sample, count)
     known = as_matrix(sample["embedding"]), truth["query_id"].to_numpy(), as_matrix(truth["embedding"])
     return NeighbourIndex(vectors, rows, dimensions, count, tune_prober(*known, rows, tables, recall, seed))
 
@@ -67,21 +67,23 @@ def search(index: NeighbourIndex, queries: DataFrame, tile_rows: int = TILE_ROWS
     """The nearest vectors found for each row (``vec_id``, ``embedding``) of ``queries``, but for its own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``; ties go to the
-    smaller id. A query whose probes meet too few vectors is compared with all of them, so it gets fewer
-    results only if the index is that small. Queries that couldn't be indexed get none.
+    smaller id. Only vectors of the same length have a distance. A query whose probes meet too few vectors,
+    or whose length isn't hashed, is compared with all of its length, so it gets fewer results only if there
+    are no more. Queries that couldn't be indexed get none.
     """
-    queries = stash(_usable(queries).where(F.size("embedding") == index.dimensions))
+    queries = stash(_usable(queries))
     cores = queries.sparkSession.sparkContext.defaultParallelism
     cells = max(cores, math.ceil(2 * index.rows * index.prober.hashes.tables / tile_rows))
-    entries, probes = _entries(index, cells), _probes(queries, index.prober, cells)
+    entries, probes = _entries(index, cells), _probes(_of_length(queries, index.dimensions), index.prober, cells)
     found = stash(_nearest(entries, probes, index.count, tile_rows))
 
     answered = found.where(F.col("rank") == index.count).selectExpr("query_id AS vec_id")
     short = queries.join(answered, "vec_id", "anti")
     if short.isEmpty():
         return found
-    one_bucket = index.vectors.selectExpr("*", "0L AS cell", "0L AS bucket")
-    rest = _nearest(one_bucket, short.selectExpr("*", "0L AS cell", "array(0L) AS buckets"), index.count, tile_rows)
+    by_length = "bigint(size(embedding)) AS cell"
+    one_bucket = index.vectors.selectExpr("*", by_length, "0L AS bucket")
+    rest = _nearest(one_bucket, short.selectExpr("*", by_length, "array(0L) AS buckets"), index.count, tile_rows)
     return found.join(answered.toDF("query_id"), "query_id", "semi").unionByName(rest)
 
 
@@ -91,11 +93,15 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _of_length(vectors: DataFrame, dimensions: int) -> DataFrame:
+    return vectors.where(F.size("embedding") == dimensions)
+
+
 def _entries(index: NeighbourIndex, cells: int) -> DataFrame:
-    """Each vector once per table, with its ``bucket`` there and that bucket's ``cell``."""
+    """Each hashed vector once per table, with its ``bucket`` there and that bucket's ``cell``."""
     hashes = index.prober.hashes
     keyed = map_batches(
-        index.vectors,
+        _of_length(index.vectors, index.dimensions),
         lambda batch: [batch["vec_id"], batch["embedding"], list(hashes.keys(as_matrix(batch["embedding"])))],
         f"vec_id long, embedding {vector_type(index.vectors)}, buckets array<long>",
     )

@@ -55,6 +55,16 @@ def test_a_query_that_meets_too_few_is_compared_with_all(spark):
     assert recall_of(search(too_fine, rows, tile_rows=16).collect(), vectors, vectors) == 1
 
 
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    draw = np.random.default_rng(6)
+    common = dict(enumerate(draw.normal(size=(80, 8)).tolist()))
+    rare = dict(enumerate(draw.normal(size=(30, 3)).tolist(), start=100))
+    rows = table(spark, [*common.items(), *rare.items(), (200, [1.0])], SCHEMA)
+    found = search(build_index(rows), rows, tile_rows=16).collect()
+    assert recall_of([row for row in found if row.query_id in common], common, common) >= 0.9
+    assert recall_of([row for row in found if row.query_id not in common], rare, rare) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (3, [1.0, 2.0]), (2, [2.0, 1.0]), (9, [1.0, 1.0]), (None, [1.0, 1.0])]
     rows += [(100, None), (200, [0.0, 0.0]), (4, [1.0, None]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [1.0])]
