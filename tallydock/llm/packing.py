@@ -25,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.llm.frames import columns_of, map_batches, map_stream, rows_of, texts_of
+from tallydock.llm.frames import columns_of, map_batches, map_stream, rows_of, stash, texts_of
 from tallydock.llm.tokens import ID_FORMAT, TEXT_BATCH_BYTES, SharedEncoder
+from tallydock.operators.scaling import Lookup, with_position
 
 TIERS = (128, 512, 2048)
 STEP_TOKENS = 32768
 POOL_DOCS = 2048
+# Up to so many rows with one id are kept in different sequences. More would leave many of those nearly empty.
+COPIES_APART = 16
 
 PIECE_SCHEMA = (
     "doc_id long, copy int, start long, length long, doc_tokens long, "
@@ -63,7 +66,8 @@ def pack_documents(
     share a tier and hold ``step_tokens``, but for one smaller step per pool and tier.
 
     A null or empty text is just the end id. Rows that share a ``doc_id``, be it null, are all packed and
-    numbered from 0 in ``copy``; two of them never share a sequence.
+    numbered from 0 in ``copy``. Two of them never share a sequence, unless there are more than
+    :data:`COPIES_APART`: then they are spread and packed like unrelated documents.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
@@ -72,10 +76,10 @@ def pack_documents(
     dtype, longest = encoder.dtype, tiers[-1]
 
     def cut(batch: pa.RecordBatch) -> list:
-        names = zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), strict=True)
+        names = rows_of([batch.select(["doc_id", "version", "number"])])
         return columns_of(
-            (doc_id, version, start, len(ids), ids[start : start + longest].tobytes())
-            for (doc_id, version), ids in zip(names, encoder.local.encode(batch["text"]), strict=True)
+            (*name, start, len(ids), ids[start : start + longest].tobytes())
+            for name, ids in zip(names, encoder.local.encode(batch["text"]), strict=True)
             for start in range(0, len(ids), longest)
         )
 
@@ -86,21 +90,22 @@ def pack_documents(
                 while pool := list(islice(rows, 4 * pool_docs)):
                     yield columns_of(_lay_out(pool, dtype, tiers, step_tokens, sequence_ids))
 
-    texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
-    schema = "doc_id long, version long, start long, doc_tokens long, ids binary"
-    draw = F.xxhash64("doc_id", "version", "start", F.lit(seed))
-    shards = max(1, math.ceil(docs.count() / pool_docs))
-    shard = F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(shards))
+    rows, texts = _number_crowded_ids(texts_of(docs).withColumn("version", F.xxhash64("text")))
+    schema = "doc_id long, version long, number int, start long, doc_tokens long, ids binary"
+    draw = F.xxhash64("doc_id", "version", "number", "start", F.lit(seed))
+    shards = max(1, math.ceil(rows / pool_docs))
+    shard = F.pmod(F.xxhash64("doc_id", "number", "start", F.lit(seed)), F.lit(shards))
     # Longer texts are numbered first, so that a text has the same number at each of its starts.
-    repeats = Window.partitionBy("shard", "doc_id", "start").orderBy(F.desc("doc_tokens"), "version")
+    repeats = Window.partitionBy("shard", "doc_id", "number", "start").orderBy(F.desc("doc_tokens"), "version")
     pooled = (
         map_batches(texts, cut, schema, TEXT_BATCH_BYTES)
         .withColumn("shard", shard)
         .repartition("shard")
-        .withColumn("copy", F.row_number().over(repeats) - 1)
-        .sortWithinPartitions("shard", "copy", draw)
+        .withColumn("pool", F.row_number().over(repeats) - 1)
+        .sortWithinPartitions("shard", "pool", draw)
+        .selectExpr("shard", "pool", "coalesce(number, pool) AS copy", "doc_id", "start", "doc_tokens", "ids")
     )
-    return map_stream(pooled.select("shard", "copy", "doc_id", "start", "doc_tokens", "ids"), pack, PIECE_SCHEMA)
+    return map_stream(pooled, pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -156,6 +161,26 @@ def balance_steps(windows: list[list[Piece]], per_step: int) -> list[list[list[P
     return [*steps, rest] if rest else steps
 
 
+def _number_crowded_ids(texts: DataFrame) -> tuple[int, DataFrame]:
+    """Count ``texts``, and ``number`` the rows of each id that has too many to keep apart; others get null.
+
+    Such an id may be on a large share of all rows, so they are numbered by ranges rather than in one task.
+    """
+    keyed = texts.withColumn("key", F.struct("doc_id"))
+    sizes = keyed.groupBy("key").count()
+    rows, most = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    no_number = F.lit(None).cast("int").alias("number")
+    if most <= COPIES_APART:
+        return rows, texts.select("*", no_number)
+    crowded = Lookup(sizes.where(F.col("count") > COPIES_APART).select("key"), ["key"])
+    # Equal rows differ only in an arbitrary serial, which is stored so that a retried task sees the same.
+    order = F.struct("doc_id", "version", F.monotonically_increasing_id().alias("serial"))
+    placed = with_position(stash(crowded.attach(keyed, "semi").withColumn("order", order)), "order", "position")
+    firsts = Lookup(placed.groupBy("key").agg(F.min("position").alias("first")), ["key"])
+    numbered = firsts.attach(placed, "inner").selectExpr(*texts.columns, "int(position - first) AS number")
+    return rows, crowded.attach(keyed, "anti").select(*texts.columns, no_number).unionByName(numbered)
+
+
 def _best_fit_decreasing(ascending: list[Piece], size: int) -> deque[tuple[int, int, list[Piece]]]:
     """Windows as their gap, a number and their pieces, the fullest first."""
     windows = []
@@ -188,7 +213,7 @@ def _lay_out(
             for sequence_id, window in zip(numbers, step, strict=True):
                 offset = 0
                 for length, item, start in window:
-                    _, copy, doc_id, first, doc_tokens, _ = pool[item]
+                    *_, copy, doc_id, first, doc_tokens, _ = pool[item]
                     own = ids[item][start : start + length].astype(ID_FORMAT).tobytes()
                     yield doc_id, copy, first + start, length, doc_tokens, sequence_id, offset, tier, numbers[0], own
                     offset += length

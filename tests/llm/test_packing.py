@@ -95,3 +95,21 @@ def test_steps_have_nearly_equal_attention_cost():
     costs = [sum(piece.length**2 for window in step for piece in window) for step in steps if len(step) == 16]
     assert sum(map(len, steps)) == len(windows) and len(costs) >= len(steps) - 1
     assert max(costs) < 1.01 * min(costs)
+
+
+def test_an_id_on_a_third_of_the_rows_is_spread_and_packed_tightly(spark):
+    rows = [(None, prose(number, 20 + 9 * (number % 7))) for number in range(200)]
+    rows += [(1, prose(1, 45))] * 200 + [(2 + number // 2, prose(number, 30)) for number in range(200)]
+    docs = documents(spark, rows)
+    pieces = pack_documents(docs, tokenizer_path(queries.TOKENIZER), queries.END_ID, (32, 128), pool_docs=150).collect()
+
+    encoded, filled = defaultdict(list), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        encoded[piece.doc_id, piece.copy] += np.frombuffer(piece.ids, "<u4").tolist()
+        filled[piece.sequence_id, piece.tier] += piece.length
+    found = Counter((doc_id, tuple(ids)) for (doc_id, _), ids in encoded.items())
+    assert found == Counter((doc_id, tuple(token_ids(text))) for doc_id, text in rows)
+    assert sum(length < tier for (_, tier), length in filled.items()) <= 8
+    for crowded in (None, 1):
+        assert {copy for doc_id, copy in encoded if doc_id == crowded} == set(range(200))
+        assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id == crowded}) == 4
