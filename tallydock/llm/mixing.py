@@ -65,8 +65,8 @@ def plan_mix(docs: DataFrame, weighting: Weighting, budget: float, max_epochs: f
 
     Documents are taken whole, so a source misses its target by at most half a document. Reruns agree,
     however the input is partitioned. If the caps don't allow the budget, every source with a positive
-    weight is at its cap. Null is a source like any other, and a null text has no words. Rows that share an
-    id, or lack one and share their text, each count and are taken equally often.
+    weight is at its cap. Null is a source like any other, and a null text has no words. Rows that are equal
+    in id and text each count, but are taken equally often, like one document of their joint size.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs can't be negative")
@@ -100,8 +100,7 @@ def _source_key() -> Column:
 
 def _draw(seed: int) -> Column:
     """A document's place in the seeded order of its source."""
-    doc_id = F.col("doc_id")
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), text_or_empty())), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 1)
 
 
 def _copies() -> Column:

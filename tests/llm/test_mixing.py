@@ -61,6 +61,12 @@ def test_odd_rows_and_a_hot_source(spark):
     assert Counter(rerun.report().collect()) == Counter(report)
 
 
+def test_a_source_meets_its_target_when_many_texts_share_an_id(spark):
+    docs = table(spark, [(7, f"text {number}", "web") for number in range(100)], SCHEMA)
+    report = plan_mix(docs, cyclic_weights([1]), 1.5, 2).report().collect()
+    assert Counter(row.copies for row in report) == {1: 50, 2: 50}
+
+
 def test_a_budget_beyond_the_caps_leaves_every_weighted_source_at_its_cap(spark):
     docs = table(spark, [(1, "a b", "books"), (2, "c", None), (3, "d", "spam")], SCHEMA)
     report = plan_mix(docs, named_weights({"books": 9, None: 1}), 10, 3).report()
