@@ -42,22 +42,39 @@ def cyclic_weights(weights: Sequence[float]) -> Weighting:
 
 @dataclass(frozen=True)
 class Mix:
-    """The decisions of :func:`plan_mix`: each document's size, and each source's epochs."""
+    """The decisions of :func:`plan_mix`: each document's size, and each source's epochs.
+
+    ``parts_repeats`` says whether a fractional epoch ends in the midst of rows that are equal in id and text.
+    """
 
     sizes: DataFrame
     sources: Lookup
     seed: int
+    parts_repeats: bool
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, its ``size``, ``source_size`` and ``target``, the words ``taken``, and ``copies``."""
-        decided = self.sources.attach(self.sizes, "inner").withColumn("copies", _copies())
+        decided = self._with_copies(self.sizes)
         return decided.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The planned ``docs``, unchanged, each as often as the mix takes it."""
         rows = docs.select(F.struct("*").alias("row"), _source_key().alias("key"), _draw(self.seed).alias("draw"))
-        repeats = F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))
-        return self.sources.attach(rows, "inner").select("row", repeats).select("row.*")
+        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+        return self._with_copies(rows).select("row", repeats).select("row.*")
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        """Add the ``copies`` of each row. Those that share the draw at an epoch's end are numbered by ranges."""
+        decided = self.sources.attach(rows, "inner").withColumn("copies", F.expr("whole + IF(draw <= last_draw, 1, 0)"))
+        if not self.parts_repeats:
+            return decided
+        is_parted, values = F.expr("draw <=> parted_draw"), F.xxhash64(F.to_json(F.struct(*rows.columns)))
+        order = F.struct("key", values.alias("values"), F.monotonically_increasing_id().alias("serial"))
+        numbered = with_position(stash(decided.where(is_parted).withColumn("order", order)), "order", "position")
+        firsts = Lookup(numbered.groupBy("key").agg(F.min("position").alias("first_position")), ["key"])
+        copies = F.expr("whole + IF(position - first_position < parted_rows, 1, 0)")
+        parted = firsts.attach(numbered, "inner").withColumn("copies", copies)
+        return decided.where(~is_parted).unionByName(parted.select(decided.columns))
 
 
 def plan_mix(docs: DataFrame, weighting: Weighting, budget: float, max_epochs: float, seed: int = 0) -> Mix:
@@ -66,7 +83,7 @@ def plan_mix(docs: DataFrame, weighting: Weighting, budget: float, max_epochs: f
     Documents are taken whole, so a source misses its target by at most half a document. Reruns agree,
     however the input is partitioned. If the caps don't allow the budget, every source with a positive
     weight is at its cap. Null is a source like any other, and a null text has no words. Rows that are equal
-    in id and text each count, but are taken equally often, like one document of their joint size.
+    in id and text are each a document of their own.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs can't be negative")
@@ -90,7 +107,8 @@ def plan_mix(docs: DataFrame, weighting: Weighting, budget: float, max_epochs: f
     )
     sources = weighed.select("key", "source_size", F.least(share, cap).alias("target"), F.floor(epochs).alias("whole"))
     last_draws = _last_draws(sizes, sources, most_docs or 1)
-    return Mix(sizes, Lookup(sources.join(last_draws, "key", "left"), ["key"]), seed)
+    planned = Lookup(sources.join(last_draws, "key", "left"), ["key"])
+    return Mix(sizes, planned, seed, not planned.rows.where("parted_draw IS NOT NULL").isEmpty())
 
 
 def _source_key() -> Column:
@@ -103,10 +121,6 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 1)
 
 
-def _copies() -> Column:
-    return F.expr("whole + IF(draw <= last_draw, 1, 0)")
-
-
 def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
     """The words per unit of weight that unclamped sources get. It rises as more sources are clamped."""
     level = 0.0
@@ -122,6 +136,8 @@ def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
 def _last_draws(sizes: DataFrame, sources: DataFrame, most_docs: int) -> DataFrame:
     """Per source, the ``last_draw`` that belongs to its fractional epoch.
 
+    If the epoch ends among the rows of one draw, that is ``parted_draw``, and ``parted_rows`` of them belong too.
+
     The range of draws is cut into about as many slices as a slice has documents. Running totals of the
     slices show in which one the epoch ends, and only that slice's documents are sorted.
     """
@@ -140,6 +156,11 @@ def _last_draws(sizes: DataFrame, sources: DataFrame, most_docs: int) -> DataFra
         .drop("words")
     )
     draws = sliced.join(stash(final_slices), ["key", "slice"])
-    draws = draws.groupBy("key", "wanted", "draw").agg(F.sum("size").alias("words"))
-    decided = draws.withColumn("taken", words_before("draw") + F.col("words") / 2 <= F.col("wanted"))
-    return decided.groupBy("key").agg(F.expr("coalesce(max(IF(taken, draw, NULL)), min(draw) - 1) AS last_draw"))
+    draws = draws.groupBy("key", "wanted", "draw").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+    fitting = "IF(words = 0, IF(room >= 0, docs, 0), floor(room * docs / words + 0.5)) AS fitting"
+    decided = draws.withColumn("room", F.col("wanted") - words_before("draw")).selectExpr("*", fitting)
+    return decided.groupBy("key").agg(
+        F.expr("coalesce(max(IF(fitting >= docs, draw, NULL)), min(draw) - 1) AS last_draw"),
+        F.expr("max(draw) FILTER (WHERE fitting BETWEEN 1 AND docs - 1) AS parted_draw"),
+        F.expr("max(fitting) FILTER (WHERE fitting BETWEEN 1 AND docs - 1) AS parted_rows"),
+    )

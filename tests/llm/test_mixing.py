@@ -67,6 +67,22 @@ def test_a_source_meets_its_target_when_many_texts_share_an_id(spark):
     assert Counter(row.copies for row in report) == {1: 50, 2: 50}
 
 
+def test_sources_meet_their_targets_when_most_rows_are_repeats(spark):
+    rows = [(7, "said over and over", source, number % 9) for source in ("web", None) for number in range(90)]
+    rows += [(number, "said just this once", "web", 0) for number in range(10, 20)]
+
+    def mixed(rows, partitions):
+        docs = table(spark, rows, f"{SCHEMA}, position int", partitions)
+        mix = plan_mix(docs, named_weights({"web": 10, None: 9}), 1.5, 2)
+        assert Counter(row.copies for row in mix.report().collect()) == {1: 95, 2: 95}
+        return Counter(row[:4] for row in mix.apply(docs).collect())
+
+    taken = mixed(rows, 3)
+    assert Counter(source for _, _, source, _ in taken.elements()) == {"web": 150, None: 135}
+    assert all(count <= taken[row] <= 2 * count for row, count in Counter(rows).items())
+    assert mixed(rows[::-1], 1) == taken
+
+
 def test_a_budget_beyond_the_caps_leaves_every_weighted_source_at_its_cap(spark):
     docs = table(spark, [(1, "a b", "books"), (2, "c", None), (3, "d", "spam")], SCHEMA)
     report = plan_mix(docs, named_weights({"books": 9, None: 1}), 10, 3).report()
