@@ -1,8 +1,12 @@
 """Near-duplicate embeddings: p-stable hashing proposes pairs, and exact cosines decide.
 
 On the unit sphere a cosine threshold is a Euclidean radius, so normalised vectors are bucketed by
-quantised random projections in several tables. Equal vectors are hashed once. A pair that collides
-in several tables is counted only in the first, so links are counted without ever being listed.
+quantised random projections in several tables. Equal vectors are hashed once.
+
+What goes into the tables is not the vector but a 16-byte sketch, which tells the strangers in a bucket from
+likely partners. Collisions of likely partners are closed into clusters, and only the vectors of those are
+fetched for exact cosines: once if the cluster is small or dense, and bucket by bucket if it sprawls. There a
+pair is counted only in the first table in which it collides, so links are counted without ever being listed.
 """
 
 from __future__ import annotations
@@ -10,31 +14,51 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.components import component_roots
 from tallydock.llm.frames import map_stream, stash
-from tallydock.llm.projections import StableHashes, as_matrix, collision_chance, is_usable, on_grid, vector_type
+from tallydock.llm.projections import (
+    StableHashes,
+    as_matrix,
+    collision_chance,
+    is_usable,
+    on_grid,
+    one_per_id,
+    vector_type,
+)
 from tallydock.llm.tiles import Comparison, find_links, list_offsets, tile_among
+from tallydock.operators.scaling import Lookup
 
-TILE_ROWS = 256
+TILE_ROWS = 1024
 
 # The slot width in radii, and how many unrelated vectors may be expected in a vector's bucket.
 WIDTH_IN_RADII = 4.0
 STRANGERS_PER_BUCKET = 64
 
+SKETCH_BITS = 128
+# Of the pairs that may be missed, the share that is left to the sketches rather than to the tables.
+SKETCH_MISSES = 0.05
+# A cluster of up to so many tiles is compared as a whole, however few of its pairs collided.
+SMALL_CLUSTER_TILES = 4
+
 
 @dataclass
 class SphereTables:
-    """Hash tables for unit vectors of any length, which give the same keys on every machine."""
+    """Hash tables and sketches for unit vectors of any length, which come out the same on every machine.
+
+    Two vectors are likely partners if their sketches differ in at most ``max_flips`` bits.
+    """
 
     tables: int
     depth: int
     width: float
+    max_flips: int
     seed: int
     _by_dimensions: dict[int, StableHashes] = field(default_factory=dict, repr=False)
 
@@ -45,8 +69,14 @@ class SphereTables:
         width = WIDTH_IN_RADII * radius
         thinning = math.log(STRANGERS_PER_BUCKET / max(count, 1))
         depth = max(2, math.ceil(thinning / math.log(collision_chance(math.sqrt(2), width))))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-collision_chance(radius, width) ** depth))
-        return cls(tables, depth, width, seed)
+        table_misses, sketch_misses = (1 - recall) * (1 - SKETCH_MISSES), (1 - recall) * SKETCH_MISSES
+        tables = math.ceil(math.log(table_misses) / math.log1p(-collision_chance(radius, width) ** depth))
+        return cls(tables, depth, width, _most_flips(2 * math.asin(radius / 2), sketch_misses), seed)
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """On which side of each of ``SKETCH_BITS`` random planes each vector lies, as two 64-bit words."""
+        planes = on_grid(np.random.RandomState([self.seed, 1]).standard_normal((units.shape[1], SKETCH_BITS)))
+        return np.packbits(on_grid(units) @ planes > 0, axis=1).view("<i8")
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         dimensions = units.shape[1]
@@ -70,61 +100,112 @@ def embedding_groups(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
-    value = F.struct("label", F.col("embedding").cast(vector_type(embeddings)).alias("embedding"))
-    per_id = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(value).alias("value"))
-    vectors = stash(per_id.selectExpr("vec_id", "IF(vec_id IS NULL, NULL, value.label) AS label", "value.embedding"))
-    usable = vectors.where("label IS NOT NULL").where(is_usable())
-    distinct = stash(
-        usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
+    embedding = F.col("embedding").cast(vector_type(embeddings)).alias("embedding")
+    vectors = one_per_id(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", embedding))
+    takes_part = F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & is_usable()
+    equal = vectors.where(takes_part).groupBy("label", "embedding")
+    distinct = stash(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), _digest().alias("digest")))
 
     hashing = SphereTables.tuned(distinct.count(), min_cosine, recall, seed)
-    tiled = _tiled(distinct, hashing, tile_rows)
+    keyed = stash(_keyed(distinct, hashing))
+    tiled = _candidates(distinct, keyed, _likely_partners(keyed, hashing.max_flips, tile_rows), tile_rows)
     links = stash(find_links(tiled, lambda members: _cosine_check(members, hashing, min_cosine)))
-    partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    verdicts = distinct.join(partners, "node", "left").join(component_roots(links), "node", "left")
-    return vectors.join(verdicts, ["label", "embedding"], "left").selectExpr(
+
+    partners = links.groupBy("node").agg(F.sum("partners").alias("partners")).join(component_roots(links), "node")
+    verdicts = (
+        distinct.join(partners, "node", "left")
+        .selectExpr("digest", "coalesce(partners, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root")
+        .where("n_links > 0")
+    )
+    digests = vectors.select("vec_id", F.when(takes_part, _digest()).alias("digest"))
+    return Lookup(verdicts, ["digest"]).attach(digests).selectExpr(
         "vec_id",
-        "coalesce(partners, 0) + coalesce(copies - 1, 0) AS n_links",
-        "coalesce(root, node, vec_id) AS component_id",
-        "vec_id <=> coalesce(root, node, vec_id) AS kept",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(root, vec_id) AS component_id",
+        "vec_id <=> coalesce(root, vec_id) AS kept",
     )
 
 
+def _most_flips(angle: float, misses: float) -> int:
+    """In how many bits the sketches of two vectors at this angle differ at most, but for the chance ``misses``."""
+    flip = angle / math.pi
+    chances = [math.comb(SKETCH_BITS, n) * flip**n * (1 - flip) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS + 1)]
+    return sum(at_least > misses for at_least in accumulate(reversed(chances))) - 1
+
+
+def _digest() -> Column:
+    """128 bits that stand in for a row's label and vector."""
+    return F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)))
+
+
 def _normalised(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
-def _tiled(distinct: DataFrame, hashing: SphereTables, tile_rows: int) -> DataFrame:
-    """Send each vector to those of its buckets in which it is not alone."""
+def _keyed(distinct: DataFrame, hashing: SphereTables) -> DataFrame:
+    """Each ``node`` with its sketch, ``low`` and ``high``, and its ``keys``, which also part labels and lengths."""
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             lengths = np.diff(list_offsets(batch["embedding"]))
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                keys = hashing.keys(_normalised(as_matrix(alike["embedding"])))
-                yield [alike["node"], alike["label"], np.full(len(keys), length), list(keys)]
+                units = _normalised(as_matrix(alike["embedding"]))
+                keys = hashing.keys(units) + alike["kind"].to_numpy()[:, None]
+                lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * hashing.tables, keys.ravel())
+                yield [alike["node"], *hashing.sketches(units).T, lists]
 
-    schema = f"node long, label {dict(distinct.dtypes)['label']}, dimensions long, keys array<long>"
-    keyed = stash(map_stream(distinct.select("node", "label", "embedding"), keys_of, schema))
-    entries = keyed.select("*", F.posexplode("keys").alias("table", "key")).select(
-        "node", F.struct("key", "table", "label", "dimensions").alias("bucket")
-    )
-    sizes = stash(entries.groupBy("bucket").count().where("count > 1"))
+    rows = distinct.selectExpr("node", "xxhash64(label, size(embedding)) AS kind", "embedding")
+    return map_stream(rows, keys_of, "node long, low long, high long, keys array<long>")
+
+
+def _in_tiles(entries: DataFrame, member: Column, tile_rows: int) -> DataFrame:
+    """Cut each ``bucket``, which has ``count`` entries, into tiles that all meet."""
     tiles = F.ceil(F.col("count") / tile_rows)
-    return (
-        entries.join(sizes, "bucket")
-        .join(distinct, "node")
-        .select(
-            "bucket",
-            tile_among(tiles).alias("tile"),
-            F.lit(0).cast("long").alias("first_partner"),
-            (tiles - 1).alias("last_partner"),
-            F.struct("node", "copies", "embedding").alias("member"),
-        )
-    )
+    partners = F.lit(0).cast("long").alias("first_partner"), (tiles - 1).alias("last_partner")
+    return entries.select("bucket", tile_among(tiles).alias("tile"), *partners, member.alias("member"))
+
+
+def _likely_partners(keyed: DataFrame, max_flips: int, tile_rows: int) -> DataFrame:
+    """Link the nodes that share a bucket and have similar sketches. ``partners`` counts a pair once per table."""
+
+    def similar_sketches(members: pa.StructArray) -> Comparison:
+        halves = [members.field(half).to_numpy().view(np.uint64) for half in ("low", "high")]
+        return lambda _, a, b: sum(np.bitwise_count(bits[a, None] ^ bits[b]) for bits in halves) <= max_flips
+
+    entries = keyed.select("node", "low", "high", F.explode("keys").alias("bucket"))
+    crowded = Lookup(entries.groupBy("bucket").count().where(F.col("count") > tile_rows), ["bucket"])
+    sized = crowded.attach(entries).fillna({"count": tile_rows})
+    return stash(find_links(_in_tiles(sized, F.struct("node", "low", "high"), tile_rows), similar_sketches))
+
+
+def _candidates(distinct: DataFrame, keyed: DataFrame, likely: DataFrame, tile_rows: int) -> DataFrame:
+    """The vectors that have a ``likely`` partner, in tiles such that all likely partners meet.
+
+    A cluster is one bucket, unless it is large and has more pairs than it had collisions.
+    """
+    collisions = likely.groupBy("node").agg(F.sum("partners").alias("collisions"))
+    clustered = stash(component_roots(likely).join(collisions, "node"))
+    count = F.count("*")
+    is_whole = (count <= SMALL_CLUSTER_TILES * tile_rows) | (count - 1 <= F.avg("collisions"))
+    clusters = Lookup(clustered.groupBy("root").agg(count.alias("count"), is_whole.alias("is_whole")), ["root"])
+    nodes = clusters.attach(clustered.drop("collisions"), "inner")
+
+    whole = nodes.where("is_whole").selectExpr("node", "root", "0 AS table", "0L AS key", "count")
+    sprawling = clusters.rows.where("NOT is_whole")
+    places = whole if sprawling.isEmpty() else whole.unionByName(_shared_buckets(nodes.where("NOT is_whole"), keyed))
+    bucket = F.struct("root", "table", "key", "label", F.size("embedding").alias("dimensions"))
+    wanted, _ = Lookup(clustered.select("node"), ["node"]).sift(distinct)
+    entries = wanted.join(stash(places), "node").withColumn("bucket", bucket)
+    return _in_tiles(entries, F.struct("node", "copies", "embedding"), tile_rows)
+
+
+def _shared_buckets(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each ``table`` and ``key`` under which a node meets others of its cluster, and the ``count`` that meet there."""
+    bucket = ["root", "table", "key"]
+    entries = nodes.join(keyed, "node").select("node", "root", F.posexplode("keys").alias("table", "key"))
+    return Lookup(entries.groupBy(bucket).count().where("count > 1"), bucket).attach(entries, "inner")
 
 
 def _cosine_check(members: pa.StructArray, hashing: SphereTables, min_cosine: float) -> Comparison:
@@ -138,7 +219,7 @@ def _cosine_check(members: pa.StructArray, hashing: SphereTables, min_cosine: fl
         a = units(left)
         b = a if left == right else units(right)
         linked = a @ b.T >= min_cosine
-        if np.count_nonzero(linked) > (len(a) if left == right else 0):
+        if bucket["table"] and np.count_nonzero(linked) > (len(a) if left == right else 0):
             earlier = slice(bucket["table"])
             linked &= (hashing.keys(a).T[earlier, :, None] != hashing.keys(b).T[earlier, None, :]).all(axis=0)
         return linked

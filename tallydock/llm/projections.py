@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.scaling import Lookup, greatest_per_key
+
 
 def is_usable() -> Column:
     """Whether ``embedding`` has a direction: it is not null, empty or zero, and every component is finite."""
@@ -21,6 +23,20 @@ def vector_type(embeddings: DataFrame) -> str:
     return "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
 
 
+def sift_crowded(rows: DataFrame, key: Column, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``key`` with ``limit`` or more others, and the rest. Only keys are shuffled."""
+    keyed = rows.withColumn("crowd", F.xxhash64(key))
+    crowds = Lookup(keyed.groupBy("crowd").count().where(F.col("count") > limit).select("crowd"), ["crowd"])
+    crowded, others = crowds.sift(keyed)
+    return crowded.drop("crowd"), others.drop("crowd")
+
+
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """The greatest row of each ``vec_id``, null included. A vector whose id is unique stays where it is."""
+    repeated, unique = sift_crowded(vectors, F.col("vec_id"), 1)
+    return unique.unionByName(greatest_per_key(repeated, ["vec_id"], []))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of the same length as the rows of a matrix of doubles."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

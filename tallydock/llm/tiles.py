@@ -89,4 +89,5 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
         .agg(F.collect_list("members").alias("sides"))
         .where("low = high OR size(sides) = 2")
     )
-    return alone.unionByName(meetings.selectExpr("bucket", "flatten(sides) AS members", "size(sides[0]) AS split"))
+    together = meetings.selectExpr("bucket", "flatten(sides) AS members", "size(sides[0]) AS split")
+    return alone.where("split > 1").unionByName(together)

@@ -1,11 +1,15 @@
 """Embedding groups equal those from every cosine."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from tallydock.llm import embedding_dedup
 from tallydock.llm.embedding_dedup import SphereTables, embedding_groups
+from tallydock.operators.scaling import BROADCAST_LIMIT_SETTING
+from tallydock.session import session_defaults
 from tests.llm.support import smallest_reachable, table
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -15,13 +19,7 @@ def units(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("tile_rows", [16, 256])
-def test_groups_and_link_counts_are_exact(spark, tile_rows):
-    draw = np.random.default_rng(1)
-    centres = draw.normal(size=(60, 32))
-    vectors = centres[np.append(np.zeros(120, int), draw.integers(60, size=200))] + draw.normal(0, 0.25, (320, 32))
-    vectors = np.concatenate([vectors, vectors[:20], vectors[:5], 7 * vectors[200:210]])
-    labels = (draw.random(len(vectors)) < 0.2).astype(int)
+def check_groups(spark, vectors, labels, tile_rows):
     linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     roots = smallest_reachable(range(len(labels)), np.argwhere(linked).tolist())
@@ -31,13 +29,44 @@ def test_groups_and_link_counts_are_exact(spark, tile_rows):
     assert sorted(map(tuple, found)) == [(row, linked[row].sum(), roots[row], roots[row] == row) for row in roots]
 
 
+def clustered_vectors():
+    draw = np.random.default_rng(1)
+    centres = draw.normal(size=(60, 32))
+    vectors = centres[np.append(np.zeros(120, int), draw.integers(60, size=200))] + draw.normal(0, 0.25, (320, 32))
+    vectors = np.concatenate([vectors, vectors[:20], vectors[:5], 7 * vectors[200:210]])
+    return vectors, (draw.random(len(vectors)) < 0.2).astype(int)
+
+
+@pytest.mark.parametrize("tile_rows", [16, 256])
+def test_groups_and_link_counts_are_exact(spark, tile_rows):
+    check_groups(spark, *clustered_vectors(), tile_rows)
+
+
+def test_groups_are_the_same_when_nothing_is_small_enough_to_broadcast(spark):
+    with session_defaults(spark, {BROADCAST_LIMIT_SETTING: "64"}):
+        check_groups(spark, *clustered_vectors(), 16)
+
+
+def test_a_long_chain_is_compared_bucket_by_bucket(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    chain = [draw.normal(size=32)]
+    for _ in range(300):
+        chain.append(chain[-1] / np.linalg.norm(chain[-1]) + draw.normal(0, 0.045, 32))
+    vectors = np.concatenate([chain, draw.normal(size=32) + draw.normal(0, 0.1, (50, 32))])
+    by_bucket = Mock(wraps=embedding_dedup._shared_buckets)
+    monkeypatch.setattr(embedding_dedup, "_shared_buckets", by_bucket)
+    check_groups(spark, vectors, np.zeros(len(vectors), int), 8)
+    assert by_bucket.call_args.args[0].count() >= len(chain)
+
+
 @pytest.mark.parametrize("count", [500, 10**9])
 def test_pairs_at_the_threshold_collide_as_often_as_promised(count):
     draw = np.random.default_rng(2)
     a, aside = units(draw.normal(size=(2000, 64))), draw.normal(size=(2000, 64))
     b = 0.93 * a + math.sqrt(1 - 0.93**2) * units(aside - (aside * a).sum(axis=1, keepdims=True) * a)
     hashing = SphereTables.tuned(count, 0.93, 0.999, seed=0)
-    assert (hashing.keys(a) == hashing.keys(b)).any(axis=1).mean() >= 0.995
+    flips = np.bitwise_count((hashing.sketches(a) ^ hashing.sketches(b)).view(np.uint64)).sum(axis=1)
+    assert ((hashing.keys(a) == hashing.keys(b)).any(axis=1) & (flips <= hashing.max_flips)).mean() >= 0.995
 
 
 def test_odd_vectors_link_with_nothing(spark):
