@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.frames import map_batches, map_stream, stash
 from tallydock.llm.probing import Prober, tune_prober
-from tallydock.llm.projections import StableHashes, as_matrix, is_usable, vector_type
+from tallydock.llm.projections import StableHashes, as_matrix, is_usable, one_per_id, sift_crowded, vector_type
 from tallydock.operators.scaling import Lookup, top_per_group
 
 TILE_ROWS = 8192
@@ -53,7 +53,9 @@ def build_index(
     usable = _usable(embeddings)
     lengths = usable.groupBy(F.size("embedding").alias("dimensions")).count()
     dimensions, rows = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    vectors = stash(top_per_group(usable, ["embedding"], [F.col("vec_id")], count + 1, "place").drop("place"))
+    copies, others = sift_crowded(usable, F.col("embedding"), count + 1)
+    first_copies = top_per_group(copies, ["embedding"], [F.col("vec_id")], count + 1, "place").drop("place")
+    vectors = stash(others.unionByName(first_copies))
     if rows < 2:
         return NeighbourIndex(vectors, rows, dimensions, count, Prober(StableHashes(dimensions, 1, 1, 1.0, seed), 1))
     hashed = _of_length(vectors, dimensions)
@@ -89,8 +91,7 @@ def search(index: NeighbourIndex, queries: DataFrame, tile_rows: int = TILE_ROWS
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type(embeddings)))
-    usable = typed.toDF("vec_id", "embedding").where("vec_id IS NOT NULL").where(is_usable())
-    return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return one_per_id(typed.toDF("vec_id", "embedding").where("vec_id IS NOT NULL").where(is_usable()))
 
 
 def _of_length(vectors: DataFrame, dimensions: int) -> DataFrame:
