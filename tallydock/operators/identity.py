@@ -58,12 +58,14 @@ def similar_names(customers: DataFrame) -> DataFrame:
         .selectExpr("name_no", "cut", "xxhash64(overlay(name, '', cut, 1)) AS remainder")
     )
     by_place = shortened.selectExpr("xxhash64(remainder, cut) AS key", "name_no")
+    # Spark takes the remainders to be no more than the compressed names that they came from, and would
+    # broadcast them. Both sides of each join here grow with the names, so all are merged instead.
     replaced = by_place.toDF("key", "one").join(by_place.toDF("key", "other").hint("merge"), "key")
     whole = names.selectExpr("xxhash64(name) AS key", "name_no AS other")
-    inserted = shortened.selectExpr("remainder AS key", "name_no AS one").join(whole, "key")
+    inserted = shortened.selectExpr("remainder AS key", "name_no AS one").join(whole.hint("merge"), "key")
     pairs = replaced.where("one < other").unionByName(inserted).select("one", "other").distinct()
 
-    entries = names.select("name_no", F.struct("name", "id"))
+    entries = names.select("name_no", F.struct("name", "id")).hint("merge")
     spelled = pairs.join(entries.toDF("one", "x"), "one").join(entries.toDF("other", "y"), "other")
     # Hashes can collide, so the names have the last word.
     return (
