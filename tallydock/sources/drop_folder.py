@@ -8,6 +8,7 @@ show is read from a copy under a plain name.
 
 from __future__ import annotations
 
+import math
 from codecs import BOM_UTF8
 from collections.abc import Iterator
 from functools import cached_property
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.names import CSV_SUFFIX, sql_text
+from tallydock.operators.frames import union_all
 from tallydock.operators.scaling import Lookup
 from tallydock.session import run_for_effect, session_defaults
 from tallydock.sources import large_files
@@ -37,8 +39,13 @@ from tallydock.workspace import materialize, scratch_folder
 
 # Up to so many chosen files are handed to Spark by name. For more, it lists their folder.
 MAX_NAMED_FILES = 100_000
-# About how much one task reads, copies or digests.
+# About how much one task copies or digests.
 TASK_BYTES = 128 << 20
+# About the most that one task parses. Records take several times the room of their text.
+PARSE_BYTES = 32 << 20
+
+# The least size of each class of whole files. Only files of one class share a task.
+_SIZE_CLASSES = (0, 8 << 10, 32 << 10, 128 << 10, 512 << 10, 2 << 20)
 
 _ENTRY = "stored_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
 
@@ -185,9 +192,17 @@ class DropFolder(CsvFiles):
 
     @cached_property
     def _survey(self) -> Row:
-        survey = self._comparison.selectExpr(
-            f"count_if(coalesce(size_bytes, listed_bytes) > {self._whole_bytes}) AS large_files",
-            "coalesce(sum(listed_bytes), 0) AS all_bytes",
+        def size_class(least: int, limit: int) -> str:
+            within = f"FILTER (WHERE bytes >= {least} AND bytes < {limit} AND NOT is_large)"
+            return f"struct({least} AS least, count(*) {within} AS files, max(bytes) {within} AS largest)"
+
+        classes = map(size_class, _SIZE_CLASSES, (*_SIZE_CLASSES[1:], self._whole_bytes + 1))
+        files = self._comparison.withColumn("bytes", F.coalesce("size_bytes", "listed_bytes"))
+        survey = files.withColumn("is_large", F.col("bytes") > self._whole_bytes).selectExpr(
+            "count_if(is_large) AS large_files",
+            "coalesce(sum(bytes) FILTER (WHERE is_large), 0) AS large_bytes",
+            "coalesce(sum(bytes) FILTER (WHERE NOT is_large), 0) AS small_bytes",
+            f"array({', '.join(classes)}) AS size_classes",
             "count_if(is_misnamed) AS misnamed_files",
             "count_if(is_hidden) AS hidden_files",
             "min(IF(size_bytes != required_bytes, stored_path, NULL)) AS changed_file",
@@ -231,15 +246,30 @@ class DropFolder(CsvFiles):
         files = self._read("binaryFile").where(f"size_bytes > 0 AND size_bytes <= {self._whole_bytes}")
         changed = "raise_error(file_path || ' has changed since it was listed')"
         text = f"IF(octet_length(content) = size_bytes, string(content), {changed}) AS file_text"
-        empty = self._listing.where("size_bytes = 0").selectExpr("file_path", "''")
-        texts = self._listed(files).selectExpr("file_path", text).union(empty)
-        # Spark reckons 4 MB for opening a file, which would give small exports a task for every few dozen.
-        return texts.coalesce(self._tasks(self._survey.all_bytes))
+        empty = self._listing.where("size_bytes = 0").selectExpr("file_path", "''", "0L")
+        return self._pooled(self._listed(files).selectExpr("file_path", text, "size_bytes").union(empty))
+
+    def _pooled(self, files: DataFrame) -> DataFrame:
+        """Gather whole files, by their ``size_bytes`` and without a shuffle, into tasks of up to ``PARSE_BYTES``.
+
+        Spark reckons 4 MB for opening a file, which would give small exports a task for every few dozen. It
+        also orders files by size, so merging neighbouring tasks is fair only among files of about one size.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._survey.small_bytes <= PARSE_BYTES:
+            return files.drop("size_bytes").coalesce(cores)
+        classes = [size_class for size_class in self._survey.size_classes if size_class.files]
+        share = min(PARSE_BYTES, sum(count * largest for _, count, largest in classes) / cores)
+        return union_all(
+            files.where(F.col("size_bytes").between(least, largest)).coalesce(math.ceil(count * largest / share) or 1)
+            for least, count, largest in classes
+        ).drop("size_bytes")
 
     @cached_property
     def _large_blocks(self) -> DataFrame:
         lines = self._read("text", lineSep="\n").where(f"size_bytes > {self._whole_bytes}")
-        return materialize(self._listed(large_files.line_blocks(lines, self.options)))
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self._survey.large_bytes // PARSE_BYTES)
+        return materialize(self._listed(large_files.line_blocks(lines, self.options, tasks)))
 
     @cached_property
     def _large_pieces(self) -> DataFrame:

@@ -20,16 +20,16 @@ _USUAL_LINE_BYTES = 256
 _BLOCK = ["file_path", "block"]
 
 
-def line_blocks(lines: DataFrame, options: ReadOptions) -> DataFrame:
+def line_blocks(lines: DataFrame, options: ReadOptions, tasks: int) -> DataFrame:
     """Join runs of lines, read at line feeds, into the ``text`` of each ``block``. Blocks sort in file order.
 
     ``lines`` has the file's ``path`` and ``size_bytes``, the byte where its ``split`` starts, and ``value``.
+    The blocks are dealt out over ``tasks`` tasks.
     """
     per_block = max(1, options.chunk_bytes // _USUAL_LINE_BYTES)
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
     text = r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') || '\n' AS text"
     block = F.expr(f"struct(split, line DIV {per_block} AS run) AS block")
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = numbered.select("*", block).repartition(tasks, "path", "block")
     return dealt.groupBy("path", "block", "size_bytes").agg(F.expr(text))
 

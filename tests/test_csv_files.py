@@ -78,6 +78,17 @@ def test_audits_do_not_depend_on_how_files_are_cut(spark, open_files):
     assert_rows(headers.column_name_map(cut.headers()), headers.column_name_map(whole.headers()))
 
 
+def test_the_largest_whole_files_do_not_meet_in_one_task(spark, tmp_path):
+    texts = {f"stock/small/{number}.csv": "a\n1\n" for number in range(2000)} | {"stock/empty.csv": ""}
+    texts |= {f"stock/big/{number}.csv": ("x" * 1023 + "\n") * 4096 for number in range(20)}
+    texts |= {"stock/_hidden.csv": "a\n" * 5000}
+    chunks = DropFolder(spark, write_files(tmp_path, texts)).chunks()
+    read = chunks.select(F.spark_partition_id().alias("task"), "file_path", "lines").collect()
+    assert_rows([row[1:] for row in read], [(path, text.count("\n")) for path, text in texts.items()])
+    for task in {row.task for row in read}:
+        assert sum(len(texts[row.file_path]) for row in read if row.task == task) <= 32 << 20
+
+
 def test_a_large_file_is_shared_among_tasks(spark, open_files):
     text = "id,note\n" + "".join(f'{n},"{"x" * 90}\nsecond line"\n' for n in range(60_000))
     records = open_files({"big.csv": text}, ReadOptions(chunk_bytes=100_000)).records()
