@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.fingerprints import row_hashes
-from tallydock.functions.names import quoted, sql_text
+from tallydock.functions.names import quoted, sql_array, sql_text
 from tallydock.functions.values import DATE
 from tallydock.operators.frames import summarize_columns
-from tallydock.operators.scaling import top_per_group, with_position
+from tallydock.operators.scaling import aggregate_many_keys, top_per_group, with_position
 from tallydock.session import literal_rows
 from tallydock.tables import BATCH
 
@@ -88,8 +88,8 @@ def check_candidate_keys(
 ) -> DataFrame:
     """How far each candidate column set is from being a key.
 
-    A repeated key *conflicts* if its rows differ in ``content``. One scan serves all candidates,
-    and only keys and 128 bits of hash are shuffled.
+    A repeated key *conflicts* if its rows differ in ``content``. After a count of the keys, one scan
+    serves all candidates, and a second their hot keys, if any. Only keys and 128 bits of hash are shuffled.
     """
     key_columns = list(dict.fromkeys(name for candidate in candidates for name in candidate))
     labels = [",".join(candidate) for candidate in candidates]
@@ -97,18 +97,21 @@ def check_candidate_keys(
     def key_sql(label: str, candidate: Sequence[str]) -> str:
         has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in candidate)
         values = (f"IF({name in candidate}, {quoted(name)}, NULL) AS {quoted(name)}" for name in key_columns)
-        return f"struct({sql_text(label)} AS candidate, {has_null} AS has_null, {', '.join(values)})"
+        return f"struct({labels.index(label)} AS candidate_no, {has_null} AS has_null, {', '.join(values)})"
 
-    first, second = row_hashes(content)
-    hashed = rows.select(*map(quoted, key_columns), first.alias("hash_1"), second.alias("hash_2"))
-    keys = (
-        hashed.selectExpr("hash_1", "hash_2", f"inline(array({', '.join(map(key_sql, labels, candidates))}))")
-        .groupBy("candidate", "has_null", *map(quoted, key_columns))
-        .agg(
+    group = ["candidate_no", *map(quoted, key_columns)]
+
+    def per_key(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*group, "has_null").agg(
             F.count("*").alias("key_rows"),
             F.expr("min(hash_1) != max(hash_1) OR min(hash_2) != max(hash_2) AS conflicts"),
         )
-        .drop(*key_columns)
+
+    first, second = row_hashes(content)
+    hashed = rows.select(*map(quoted, key_columns), first.alias("hash_1"), second.alias("hash_2"))
+    stacked = hashed.selectExpr("hash_1", "hash_2", f"inline(array({', '.join(map(key_sql, labels, candidates))}))")
+    keys = aggregate_many_keys(stacked, group, per_key).selectExpr(
+        f"{sql_array(labels)}[candidate_no] AS candidate", "has_null", "key_rows", "conflicts"
     )
     unseen = literal_rows(
         rows.sparkSession,

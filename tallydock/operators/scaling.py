@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property, reduce
 
 import pyarrow as pa
@@ -17,6 +17,9 @@ from tallydock.workspace import materialize
 # Session setting: the measured size up to which a lookup table is sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.tallydock.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
+# Session setting: about how many rows one task aggregates, where nearly every row is a group of its own.
+TASK_ROWS_SETTING = "spark.tallydock.aggregateRowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 # A key with more than one in SALTS of all rows is hot, and is cut into shares of that size.
 SALTS = 1024
@@ -119,16 +122,42 @@ def salts_needed(rows: DataFrame, key_hash: Column) -> Column:
     One pass over the keys counts each hash slot exactly. All slots together get fewer than ``SALTS`` extra
     shares, so a table that is copied once per share grows by about ``SALTS / KEY_SLOTS`` at most.
     """
-    slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
-    slots, counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict().values()
-    share = max(1, sum(counts) / SALTS)
-    hot = {number: math.ceil(count / share) for number, count in zip(slots, counts, strict=True) if count > share}
+    slot, counts = _rows_per_slot(rows, key_hash)
+    share = max(1, sum(counts.values()) / SALTS)
+    hot = {number: math.ceil(count / share) for number, count in counts.items() if count > share}
     if not hot:
         return F.lit(1)
     shares = F.expr(f"map({', '.join(f'{number}, {salts}' for number, salts in hot.items())})")
     return F.when(slot.isin(*hot), shares[slot]).otherwise(1)
 
 
+def _rows_per_slot(rows: DataFrame, key_hash: Column) -> tuple[Column, dict[int, int]]:
+    """A row's hash slot, and how many rows each slot in use has."""
+    slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
+    slots, counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict().values()
+    return slot, dict(zip(slots, counts, strict=True))
+
+
+def aggregate_many_keys(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of ``aggregate(rows)``, for an aggregate that treats each of very many ``keys`` on its own.
+
+    Spark aggregates before it shuffles, so with nearly unique keys a task holds all that it reads. Here the
+    keys are counted, and the rows are first dealt out over as many tasks as their number needs. Only hot
+    keys, which would crowd one task and which do shrink, are aggregated where they lie.
+    """
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    slot, counts = _rows_per_slot(rows, F.xxhash64(*keys))
+    total = sum(counts.values())
+    if total <= task_rows:
+        return aggregate(rows)
+    tasks = max(_cores(rows), math.ceil(total / task_rows))
+    hot = [number for number, count in counts.items() if count > max(task_rows, total / SALTS)]
+    others = aggregate(rows.where(~slot.isin(hot)).repartition(tasks, *keys))
+    return others.unionByName(aggregate(rows.where(slot.isin(hot)))) if hot else others
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
