@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.values import DATE, wide_sum_sql
 from tallydock.operators.currency import UsdRates
 from tallydock.operators.dimensions import LOCATION_COLUMNS, current_locations, customer_dimension
-from tallydock.operators.scaling import Lookup, top_per_group
+from tallydock.operators.scaling import Lookup, aggregate_many_keys, top_per_group
 from tallydock.session import run_together
 from tallydock.tables import BATCH, PRODUCT_HIERARCHY, SALE_KEY
 
+_ORDER_COUNTS = [f"orders_at_{depth}" for depth in range(len(PRODUCT_HIERARCHY) + 1)]
+
 
 @dataclass(frozen=True)
 class SalesDimensions:
@@ -76,26 +78,46 @@ def monthly_margin(sales: DataFrame, dimensions: SalesDimensions) -> DataFrame:
 def product_rollup(sales: DataFrame, usd: UsdRates) -> DataFrame:
     """Units, orders and revenue at each ``depth`` of the hierarchy, from 0 (the grand total) to 4."""
     depth = F.lit(len(PRODUCT_HIERARCHY)) - F.bit_count(F.grouping_id())
-    # A rollup copies each of its rows once per depth, so the lines of an order are added up first.
-    orders = (
-        with_revenue(sales, usd)
-        .groupBy(*PRODUCT_HIERARCHY, "sales_order_id")
-        .agg(F.count("*"), F.expr(wide_sum_sql("quantity")), F.sum("revenue_usd"))
-        .toDF(*PRODUCT_HIERARCHY, "sales_order_id", "lines", "quantity", "revenue_usd")
+    lines = with_revenue(sales, usd).select(*PRODUCT_HIERARCHY, "sales_order_id", "quantity", "revenue_usd")
+    # A rollup copies each of its rows once per depth, so each product is added up first.
+    products = (
+        aggregate_many_keys(lines, ["sales_order_id"], _ordered_products)
+        .groupBy(*PRODUCT_HIERARCHY)
+        .agg(*(F.sum(name).alias(name) for name in ("lines", "quantity", "revenue_usd", *_ORDER_COUNTS)))
     )
     return (
-        orders.rollup(*PRODUCT_HIERARCHY)
+        products.rollup(*PRODUCT_HIERARCHY)
         .agg(
             depth.alias("depth"),
             F.sum("lines").alias("sale_rows"),
             F.sum("quantity").try_cast("bigint").alias("units"),
-            F.count_distinct("sales_order_id").alias("order_count"),
+            F.get(F.array(*map(F.sum, _ORDER_COUNTS)), depth).alias("order_count"),
             F.sum("revenue_usd").alias("revenue_usd"),
         )
         .select("depth", *PRODUCT_HIERARCHY, "sale_rows", "units", "order_count", "revenue_usd")
     )
 
 
+def _ordered_products(lines: DataFrame) -> DataFrame:
+    """The totals of each product in each order, and for each depth whether the order is counted there: 1 or 0.
+
+    An order counts for a branch of the hierarchy at its first product in that branch, so the counts simply add up.
+    """
+    products = lines.groupBy(*PRODUCT_HIERARCHY, "sales_order_id").agg(
+        F.count("*").alias("lines"),
+        F.expr(wide_sum_sql("quantity")).alias("quantity"),
+        F.sum("revenue_usd").alias("revenue_usd"),
+    )
+    order = Window.partitionBy("sales_order_id").orderBy(*PRODUCT_HIERARCHY)
+    changes = ["previous IS NULL", *(f"{name} IS DISTINCT FROM previous.{name}" for name in PRODUCT_HIERARCHY)]
+    counts = (
+        f"int(sales_order_id IS NOT NULL AND ({' OR '.join(changes[: depth + 1])})) AS {name}"
+        for depth, name in enumerate(_ORDER_COUNTS)
+    )
+    compared = products.withColumn("previous", F.lag(F.struct(*PRODUCT_HIERARCHY)).over(order))
+    return compared.selectExpr(*products.columns, *counts)
+
+
 def top_customers(sales: DataFrame, dimensions: SalesDimensions, count: int = 10) -> DataFrame:
     """Each country's customers with the most revenue. Cents decide, then the smaller id."""
     located = dimensions.locations.attach(with_revenue(sales, dimensions.usd), "inner")
