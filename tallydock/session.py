@@ -20,6 +20,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+# A task writes a few parts, such as accepted and rejected rows, side by side. Left alone, it would first
+# gather all of its rows to sort them apart. A task that meets more parts still sorts the rest of its rows.
+SIDE_BY_SIDE_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 _tuning_lock = Lock()
 _tuning_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 
@@ -33,8 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the call site of every column expression takes longer than building it.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A task writes accepted and rejected rows side by side instead of sorting them apart.
-        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        .config(map=SIDE_BY_SIDE_WRITES)
         # The JVM leaves longer generated methods uncompiled.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # A load runs the same few hundred generated classes again and again; Spark would keep only 100.

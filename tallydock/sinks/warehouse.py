@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.functions.names import quoted, sql_text
-from tallydock.session import run_together
+from tallydock.session import SIDE_BY_SIDE_WRITES, run_together, session_defaults
 from tallydock.storage import Folder
 from tallydock.tables import BATCH
 from tallydock.workspace import scratch_folder, unique_name
@@ -241,7 +241,8 @@ class Warehouse:
         return f"{_plain_name(name)}/{unique_name('write')}"
 
     def _write_parts(self, folder: str, rows: DataFrame, part: Column) -> dict[str, str]:
-        rows.withColumn(PART, part).write.partitionBy(PART).parquet((self.root / folder).uri)
+        with session_defaults(rows.sparkSession, SIDE_BY_SIDE_WRITES):
+            rows.withColumn(PART, part).write.partitionBy(PART).parquet((self.root / folder).uri)
         parts = (entry.path for entry in self.root.entries(folder) if f"/{PART}=" in entry.path)
         return {path.partition("=")[2]: path for path in parts}
 

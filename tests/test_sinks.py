@@ -3,6 +3,7 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,29 @@ def test_replacing_leaves_no_old_row_or_column(spark, warehouse):
     assert_table(warehouse, "t", [("x",)])
 
 
+@pytest.mark.parametrize("is_routed", [False, True], ids=["split", "routed"])
+def test_a_task_writes_its_parts_without_gathering_its_rows_first(spark, tmp_path, is_routed):
+    setting, plain = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
+    plain.conf.unset(setting)
+
+    def watch_the_folder(batches):
+        for _ in range(sum(map(len, batches))):
+            is_begun = [any(tmp_path.rglob("*.parquet"))] * 1000
+            yield pa.record_batch({"part": ["a", "b"] * 500, "filler": ["x" * 1000] * 1000, "is_begun": is_begun})
+
+    rows = plain.range(40, numPartitions=1).mapInArrow(watch_the_folder, "part string, filler string, is_begun boolean")
+    warehouse = Warehouse(plain, str(tmp_path))
+    if is_routed:
+        staged = warehouse.stage_routed(rows, F.col("part"), {"a": rows.columns, "b": rows.columns})
+        parts = [warehouse.read_staged(table) for table in staged]
+    else:
+        warehouse.replace("t", rows, "part")
+        parts = [warehouse.read("t", [part]) for part in "ab"]
+    for part, stored in zip("ab", parts, strict=True):
+        assert_rows(stored.groupBy("part").agg(F.count("*"), F.bool_or("is_begun")), [(part, 20_000, True)])
+    assert plain.conf.get(setting, None) is None
+
+
 def test_a_failed_write_changes_no_table(spark, warehouse):
     warehouse.replace_all({"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(Exception, match=FAILURE):
