@@ -45,8 +45,12 @@ def column_evidence(records: DataFrame) -> DataFrame:
         )
         .agg(F.expr("count_if(record_no = 0) AS files"), F.expr("count_if(record_no > 0) AS data_rows"))
     )
+    # Spark finds the least of texts by sorting, so the files are merged while each is one row, not one per column.
+    merged = patterns.groupBy(*_LAYOUT, BATCH, "ranks").agg(
+        F.min("first_path").alias("first_path"), F.sum("files").alias("files"), F.sum("data_rows").alias("data_rows")
+    )
     # Unlike a plain explode, an outer one brings no filter with it that would rank the values again.
-    return patterns.selectExpr("* EXCEPT (ranks)", "posexplode_outer(ranks) AS (position, type_rank)")
+    return merged.selectExpr("* EXCEPT (ranks)", "posexplode_outer(ranks) AS (position, type_rank)")
 
 
 def merge_evidence(evidence: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime
 
+from tallydock.operators.inference import column_evidence, file_layouts
 from tallydock.plans import crawl, evolve
 from tallydock.queries.schemas import crawl_mixed_delimiters
 from tallydock.sources.catalog import FIELD_COLUMNS, RECORDS, Catalog, catalog_scan, catalog_table_names
@@ -127,3 +128,11 @@ def test_header_and_date_rules_keep_headerless_files_and_report_lost_dates(spark
     assert_rows(catalog.store.read(crawl.UNREADABLE_DATES), [("t", "day", "t/b/headed.csv", 3, "soon")])
     assert_rows(catalog.store.read(crawl.SKIPPED_FILES).select("file_path"), [("t/c/narrow.csv",)])
     assert_rows(catalog.store.read(crawl.RAGGED_RECORDS).select("record_no"), [(4,)])
+
+
+def test_the_evidence_for_column_types_does_not_grow_with_the_files(spark):
+    texts = {f"stock/w1/{number:03}.csv": f"sku,units,price\na,{number},1.5\n" for number in range(200)}
+    evidence = column_evidence(archive_of(spark, texts).records())
+    assert evidence.count() == 6
+    layouts = file_layouts(evidence).select("first_path", "files", "data_rows", "column_types")
+    assert_rows(layouts, [("stock/w1/000.csv", 200, 200, ["string", "bigint", "double"])])
