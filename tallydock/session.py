@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -20,9 +20,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-# A task writes a few parts, such as accepted and rejected rows, side by side. Left alone, it would first
-# gather all of its rows to sort them apart. A task that meets more parts still sorts the rest of its rows.
-SIDE_BY_SIDE_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# How many parts, such as accepted and rejected rows, a task writes side by side unless told otherwise.
+OPEN_PARTS = 3
 
 _tuning_lock = Lock()
 _tuning_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
@@ -37,7 +36,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the call site of every column expression takes longer than building it.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=SIDE_BY_SIDE_WRITES)
         # The JVM leaves longer generated methods uncompiled.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # A load runs the same few hundred generated classes again and again; Spark would keep only 100.
@@ -77,6 +75,16 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+def side_by_side_writes(spark: SparkSession, open_parts: int = OPEN_PARTS) -> AbstractContextManager[None]:
+    """In a ``with`` block, let each task of a partitioned write keep a file open for up to so many parts.
+
+    Left alone, it would first gather all of its rows to sort them apart. A task that meets more parts
+    still sorts the rest of its rows.
+    """
+    # Spark turns to sorting on opening the last file that it may.
+    return session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_parts + 1)})
+
+
 def results_in_order(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
     """Submit independent Spark actions at once, so that small ones don't leave executors idle.
 

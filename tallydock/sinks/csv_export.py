@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallydock.functions.names import CSV_SUFFIX
 from tallydock.operators.scaling import lies_together
-from tallydock.session import SIDE_BY_SIDE_WRITES, session_defaults
+from tallydock.session import side_by_side_writes
 from tallydock.storage import Folder
 from tallydock.tables import BATCH
 from tallydock.workspace import unique_name
@@ -43,7 +43,7 @@ def export_csv(rows: DataFrame, path: str) -> str:
     spelled = rows.withColumn(BATCH, F.expr(f"IF({_IS_RESERVED}, {BATCH} || '_', {BATCH})"))
     writer = (spelled if lies_together(rows, BATCH) else spelled.hint("rebalance", BATCH)).write.partitionBy(BATCH)
     # Spark reads this setting twice in a write, so a load in another thread must not undo it in between.
-    with session_defaults(spark, SIDE_BY_SIDE_WRITES):
+    with side_by_side_writes(spark):
         writer.options(**_DIALECT, maxRecordsPerFile=MAX_FILE_ROWS).csv((home / name).uri)
     files = sorted(entry.path for entry in home.entries(name, recursive=True) if entry.is_file)
     note = {"folder": name, "files": [file for file in files if file.endswith(CSV_SUFFIX)]}

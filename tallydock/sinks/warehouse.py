@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.functions.names import quoted, sql_text
-from tallydock.session import SIDE_BY_SIDE_WRITES, run_together, session_defaults
+from tallydock.session import OPEN_PARTS, run_together, side_by_side_writes
 from tallydock.storage import Folder
 from tallydock.tables import BATCH
 from tallydock.workspace import scratch_folder, unique_name
@@ -123,17 +123,21 @@ class Warehouse:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def stage(self, name: str, rows: DataFrame, split_by: str | None = None) -> TableFiles:
+    def stage(
+        self, name: str, rows: DataFrame, split_by: str | None = None, open_parts: int = OPEN_PARTS
+    ) -> TableFiles:
         """Write ``rows`` for a table, whole or with one part per value of ``split_by``.
 
-        Rows that bring their own ``PART`` column are split more finely, by that.
+        Rows that bring their own ``PART`` column are split more finely, by that. A task that meets
+        up to ``open_parts`` parts writes its rows as they come.
         """
         folder = self._new_folder(name)
         if split_by is None:
             rows.write.parquet((self.root / folder).uri)
             return TableFiles(name, _storable(rows.schema), {_WHOLE: folder})
         part = F.expr(PART if PART in rows.columns else part_name_sql(quoted(split_by)))
-        return TableFiles(name, _storable(rows.drop(PART).schema), self._write_parts(folder, rows, part), split_by)
+        folders = self._write_parts(folder, rows, part, open_parts)
+        return TableFiles(name, _storable(rows.drop(PART).schema), folders, split_by)
 
     def stage_routed(self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]) -> list[TableFiles]:
         """Write for several tables in one pass: ``route`` names each row's, which has those ``columns``."""
@@ -240,8 +244,8 @@ class Warehouse:
     def _new_folder(self, name: str) -> str:
         return f"{_plain_name(name)}/{unique_name('write')}"
 
-    def _write_parts(self, folder: str, rows: DataFrame, part: Column) -> dict[str, str]:
-        with session_defaults(rows.sparkSession, SIDE_BY_SIDE_WRITES):
+    def _write_parts(self, folder: str, rows: DataFrame, part: Column, open_parts: int = OPEN_PARTS) -> dict[str, str]:
+        with side_by_side_writes(rows.sparkSession, open_parts):
             rows.withColumn(PART, part).write.partitionBy(PART).parquet((self.root / folder).uri)
         parts = (entry.path for entry in self.root.entries(folder) if f"/{PART}=" in entry.path)
         return {path.partition("=")[2]: path for path in parts}

@@ -31,6 +31,8 @@ RECORDS, FILES, EVIDENCE, HEADERLESS_FILES = "records", "indexed_files", "column
 
 # So many fields of a record get a column each. Any further ones share an array.
 FIELD_COLUMNS = 32
+# Files share a task by size, not by table. A task indexes so many tables side by side; each has write buffers.
+OPEN_TABLES = 16
 
 _RECORD_COLUMNS = (*FILE_IDENTITY, "layout", "record_no", "is_ragged")
 _NOTE = "_tables.json"
@@ -87,9 +89,8 @@ class Catalog:
 
         part = F.expr(f"left(sha2(table_name, 256), {_TABLE_DIGITS}) || '-{run}'")
         records = _by_column(files.records()).withColumn(PART, part)
-        added, file_list = run_together(
-            self.spark, [partial(store.stage, RECORDS, records, "table_name"), partial(store.stage, FILES, listed)]
-        )
+        stage_records = partial(store.stage, RECORDS, records, "table_name", OPEN_TABLES)
+        added, file_list = run_together(self.spark, [stage_records, partial(store.stage, FILES, listed)])
         evidence = column_evidence(_with_fields(store.read_staged(added)))
         evidence = merge_evidence(evidence if kept_evidence is None else evidence.unionByName(kept_evidence))
         index = replace(added, folders={**kept_parts, **added.folders})

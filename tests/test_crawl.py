@@ -3,6 +3,8 @@
 import re
 from datetime import date, datetime
 
+import pyarrow as pa
+
 from tallydock.operators.inference import column_evidence, file_layouts
 from tallydock.plans import crawl, evolve
 from tallydock.queries.schemas import crawl_mixed_delimiters
@@ -136,3 +138,22 @@ def test_the_evidence_for_column_types_does_not_grow_with_the_files(spark):
     assert evidence.count() == 6
     layouts = file_layouts(evidence).select("first_path", "files", "data_rows", "column_types")
     assert_rows(layouts, [("stock/w1/000.csv", 200, 200, ["string", "bigint", "double"])])
+
+
+def test_a_task_indexes_many_tables_without_gathering_their_records_first(spark, catalog, tmp_path, monkeypatch):
+    names = [f"t{number}" for number in range(10)]
+    files = archive_of(spark, {f"{name}.csv": "a,b\n" * 100 for name in names})
+    index_folder = tmp_path / "catalog" / RECORDS
+
+    def repeat_and_watch_the_folder(batches):
+        rows = pa.Table.from_batches(batches).drop_columns("fields")
+        for _ in range(40):
+            fields = [str(len(list(index_folder.rglob("*.parquet")))), "x" * 1000]
+            yield from rows.append_column("fields", pa.array([fields] * len(rows))).to_batches()
+
+    records = files.records().selectExpr("* EXCEPT (fields)", "fields").coalesce(1)
+    monkeypatch.setattr(files, "records", lambda: records.mapInArrow(repeat_and_watch_the_folder, records.schema))
+    catalog.index(files)
+    begun = catalog.records().selectExpr("table_name", "int(fields[0]) AS begun_files").groupBy("table_name")
+    assert_rows(begun.count(), [(name, 4000) for name in names])
+    assert_rows(begun.max("begun_files"), [(name, len(names)) for name in names])
