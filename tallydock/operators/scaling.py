@@ -75,12 +75,17 @@ class Lookup:
         self.rows = rows if known_small else materialize(rows)
         self.is_small = known_small or fits_broadcast(self.rows)
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``facts`` to the table on its keys: ``left``, ``inner``, ``semi`` or ``anti``."""
+    def attach(self, facts: DataFrame, how: str = "left", tasks: int | None = None) -> DataFrame:
+        """Join ``facts`` to the table on its keys: ``left``, ``inner``, ``semi`` or ``anti``.
+
+        If that takes a shuffle, it deals the rows over so many ``tasks``; by default, as the session does.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         salts = salts_needed(facts, self._key_hash())
         salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+        if tasks is not None:
+            salted = salted.repartition(tasks, *self.keys, _SALT)
         replicas = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(replicas.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 

@@ -56,6 +56,10 @@ class _Exceptions(NamedTuple):
     paths: Lookup | None
     stand_ins: Folder | None
 
+    @property
+    def need_shuffle(self) -> bool:
+        return self.paths is not None and not self.paths.is_small
+
 
 class DropFolder(CsvFiles):
     """The CSV files below ``path``. The folder is listed once, when first needed.
@@ -233,11 +237,14 @@ class DropFolder(CsvFiles):
         copies = self._load(source, [stand_ins.pattern], **options).withColumn("path", _path_below(stand_ins))
         return rows.where(_can_be_opened()).unionByName(copies)
 
-    def _listed(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose ``path`` is that of a listed file, and add its ``file_path``."""
+    def _listed(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Keep the rows whose ``path`` is that of a listed file, and add its ``file_path``.
+
+        With more exceptions than can be broadcast, this shuffles the rows, over so many ``tasks``.
+        """
         rows = rows.withColumn("stored_path", _path_below(self.folder)).withColumn("file_path", self.delivered_path())
         if self._exceptions.paths is not None:
-            rows = self._exceptions.paths.attach(rows)
+            rows = self._exceptions.paths.attach(rows, tasks=tasks)
             rows = rows.withColumn("file_path", F.expr("IF(is_odd, listed_as, file_path)"))
         return rows.where("file_path IS NOT NULL").drop("path", "stored_path", "is_odd", "listed_as")
 
@@ -247,7 +254,9 @@ class DropFolder(CsvFiles):
         changed = "raise_error(file_path || ' has changed since it was listed')"
         text = f"IF(octet_length(content) = size_bytes, string(content), {changed}) AS file_text"
         empty = self._listing.where("size_bytes = 0").selectExpr("file_path", "''", "0L")
-        return self._pooled(self._listed(files).selectExpr("file_path", text, "size_bytes").union(empty))
+        listed = self._listed(files, self._parse_tasks(self._survey.small_bytes))
+        texts = listed.selectExpr("file_path", text, "size_bytes").union(empty)
+        return texts.drop("size_bytes") if self._exceptions.need_shuffle else self._pooled(texts)
 
     def _pooled(self, files: DataFrame) -> DataFrame:
         """Gather whole files, by their ``size_bytes`` and without a shuffle, into tasks of up to ``PARSE_BYTES``.
@@ -268,8 +277,8 @@ class DropFolder(CsvFiles):
     @cached_property
     def _large_blocks(self) -> DataFrame:
         lines = self._read("text", lineSep="\n").where(f"size_bytes > {self._whole_bytes}")
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self._survey.large_bytes // PARSE_BYTES)
-        return materialize(self._listed(large_files.line_blocks(lines, self.options, tasks)))
+        tasks = self._parse_tasks(self._survey.large_bytes)
+        return materialize(self._listed(large_files.line_blocks(lines, self.options, tasks), tasks))
 
     @cached_property
     def _large_pieces(self) -> DataFrame:
@@ -288,6 +297,9 @@ class DropFolder(CsvFiles):
     def _tasks(self, size_bytes: int) -> int:
         return max(self.spark.sparkContext.defaultParallelism, size_bytes // TASK_BYTES)
 
+    def _parse_tasks(self, size_bytes: int) -> int:
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), size_bytes // PARSE_BYTES)
+
     def _dealt_out(self) -> DataFrame:
         size_bytes = self._listing.selectExpr("coalesce(sum(size_bytes), 0)").collect()[0][0]
         return self._listing.repartition(self._tasks(size_bytes))

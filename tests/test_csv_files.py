@@ -5,12 +5,16 @@ import hashlib
 import io
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallydock.functions.csv_text import ANY_DELIMITER, BYTE_ORDER_MARK
 from tallydock.operators import file_audit, headers
+from tallydock.operators.scaling import BROADCAST_LIMIT_SETTING
+from tallydock.session import literal_rows, session_defaults
+from tallydock.sources import drop_folder
 from tallydock.sources.csv_files import ReadOptions
 from tallydock.sources.drop_folder import DropFolder
 from tests.support import archive_of, assert_rows, plan_of, write_files
@@ -89,6 +93,24 @@ def test_the_largest_whole_files_do_not_meet_in_one_task(spark, tmp_path):
         assert sum(len(texts[row.file_path]) for row in read if row.task == task) <= 32 << 20
 
 
+def test_very_many_new_files_among_old_ones_get_as_many_tasks_as_their_bytes_need(spark, tmp_path, monkeypatch):
+    task_bytes = 10_000
+    monkeypatch.setattr(drop_folder, "MAX_NAMED_FILES", 10)
+    monkeypatch.setattr(drop_folder, "PARSE_BYTES", task_bytes)
+    old, new = ({f"stock/{age}/{n}.csv": "1234\n" * 100 for n in range(200)} for age in ("old", "new"))
+    old |= {"stock/old/large.csv": "1234\n" * 500}
+    new |= {"stock/new/large.csv": "1234\n" * 500, "stock/new/empty.csv": "", "stock/new/_hidden.csv": "a\n"}
+    files = DropFolder(spark, write_files(tmp_path, old | new), ReadOptions(chunk_bytes=2000))
+    with session_defaults(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        chunks = files.restricted_to(literal_rows(spark, [(path,) for path in new], "file_path string")).chunks()
+    lines_of_file, lines_of_task = Counter(), Counter()
+    for task, path, lines in chunks.select(F.spark_partition_id(), "file_path", "lines").collect():
+        lines_of_file[path] += lines
+        lines_of_task[task] += lines
+    assert dict(lines_of_file) == {path: text.count("\n") for path, text in new.items()}
+    assert max(lines_of_task.values()) * len("1234\n") <= 2 * task_bytes
+
+
 def test_a_large_file_is_shared_among_tasks(spark, open_files):
     text = "id,note\n" + "".join(f'{n},"{"x" * 90}\nsecond line"\n' for n in range(60_000))
     records = open_files({"big.csv": text}, ReadOptions(chunk_bytes=100_000)).records()
