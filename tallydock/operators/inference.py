@@ -25,32 +25,38 @@ SQL_TYPE_NAMES = {"double": "DOUBLE PRECISION", "float": "REAL", "timestamp_ntz"
 HEADER_OF_LAYOUT = "from_json(layout, 'array<string>') AS header"
 
 _LAYOUT = ["table_name", "layout"]
+# An aggregate has a fixed number of columns, so records of any width are ranked in runs of so many fields.
+_RUN_FIELDS = 32
 
 
 def column_evidence(records: DataFrame) -> DataFrame:
     """What the files say about each position of each table's headers, in a form that adds up.
 
     Each row gives, for a table, layout, batch and position, a ``type_rank`` seen there and a share
-    of the layout's ``files``, their ``first_path`` and their regular ``data_rows``. Records are
-    reduced to their distinct patterns of ranks before the shuffle, so few rows reach it.
+    of the layout's ``files``, their ``first_path`` and their regular ``data_rows``. A task keeps only
+    the greatest rank at each position, so what it holds doesn't grow with the records, however they vary.
     """
-    ranks = f"transform(fields, value -> {type_rank_sql('value')})"
-    patterns = (
+    rank = f"IF(record_no = 0, 0, {type_rank_sql('value')})"
+    starts = f"sequence(0, greatest(size(fields) - 1, 0), {_RUN_FIELDS})"
+    runs = f"transform({starts}, start -> transform(slice(fields, start + 1, {_RUN_FIELDS}), value -> {rank}))"
+    greatest = F.array_compact(F.array(*(F.max(F.get("ranks", place)) for place in range(_RUN_FIELDS))))
+    counts = F.expr("count_if(record_no = 0) AS files"), F.expr("count_if(record_no > 0) AS data_rows")
+    # Unlike a plain explode, an outer one brings no filter with it that would rank the values again.
+    widest = (
         records.where("NOT is_ragged")
-        .groupBy(
-            *_LAYOUT,
-            BATCH,
-            F.expr("IF(record_no = 0, file_path, NULL) AS first_path"),
-            F.expr(f"IF(record_no = 0, array_repeat(0, size(fields)), {ranks}) AS ranks"),
-        )
-        .agg(F.expr("count_if(record_no = 0) AS files"), F.expr("count_if(record_no > 0) AS data_rows"))
+        .selectExpr("*", f"posexplode_outer({runs}) AS (run, ranks)")
+        .groupBy(*_LAYOUT, BATCH, F.expr("IF(record_no = 0, file_path, NULL) AS first_path"), "run")
+        .agg(greatest.alias("ranks"), *counts)
     )
-    # Spark finds the least of texts by sorting, so the files are merged while each is one row, not one per column.
-    merged = patterns.groupBy(*_LAYOUT, BATCH, "ranks").agg(
+    # Spark finds the least of texts by sorting, so the files are merged before each becomes one row per column.
+    merged = widest.groupBy(*_LAYOUT, BATCH, "run", "ranks").agg(
         F.min("first_path").alias("first_path"), F.sum("files").alias("files"), F.sum("data_rows").alias("data_rows")
     )
-    # Unlike a plain explode, an outer one brings no filter with it that would rank the values again.
-    return merged.selectExpr("* EXCEPT (ranks)", "posexplode_outer(ranks) AS (position, type_rank)")
+    # These rows compress so well that Spark would leave it to one task to split them all into columns.
+    dealt = merged.repartition(records.sparkSession.sparkContext.defaultParallelism, *_LAYOUT, BATCH)
+    return dealt.selectExpr("*", "posexplode_outer(ranks) AS (place, type_rank)").selectExpr(
+        "* EXCEPT (run, ranks, place, type_rank)", f"run * {_RUN_FIELDS} + place AS position", "type_rank"
+    )
 
 
 def merge_evidence(evidence: DataFrame) -> DataFrame:

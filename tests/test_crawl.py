@@ -4,8 +4,9 @@ import re
 from datetime import date, datetime
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tallydock.operators.inference import column_evidence, file_layouts
+from tallydock.operators.inference import column_evidence, file_layouts, merge_evidence
 from tallydock.plans import crawl, evolve
 from tallydock.queries.schemas import crawl_mixed_delimiters
 from tallydock.sources.catalog import FIELD_COLUMNS, RECORDS, Catalog, catalog_scan, catalog_table_names
@@ -140,6 +141,36 @@ def test_the_evidence_for_column_types_does_not_grow_with_the_files(spark):
     assert_rows(layouts, [("stock/w1/000.csv", 200, 200, ["string", "bigint", "double"])])
 
 
+def test_the_evidence_for_column_types_does_not_grow_with_the_ways_to_leave_fields_empty(spark):
+    values = ["7", "1.5", "x"] * 3
+    records = (",".join(value * (number >> place & 1) for place, value in enumerate(values)) for number in range(512))
+    evidence = column_evidence(archive_of(spark, {"t.csv": "\n".join(["a,b,c,d,e,f,g,h,i", *records])}).records())
+    assert evidence.count() == 2 * len(values)
+    layouts = file_layouts(evidence).select("files", "data_rows", "column_types")
+    assert_rows(layouts, [(1, 512, ["bigint", "double", "string"] * 3)])
+
+
+def test_each_column_of_a_wide_table_gets_the_widest_type_of_its_own_values(spark):
+    kinds = [("7", "", "bigint"), ("7", "1.5", "double"), ("x", "7", "string"), ("", "", "string"), ("", "7", "bigint")]
+    texts, expected = {}, []
+    for width in (1, 32, 33, 64, 70):
+        first, second, types = zip(*(kinds * 14)[:width], strict=True)
+        header = ",".join(f"c{place}" for place in range(width))
+        for path, record in (("w1/a", first), ("w1/b", second), ("w2/c", ())):
+            texts[f"t{width}/{path}.csv"] = header + "\n" + ",".join(f'"{value}"' for value in record)
+        expected.append((f"t{width}/w1/a.csv", 3, 2, 2, list(types)))
+    layouts = file_layouts(column_evidence(archive_of(spark, texts).records()))
+    assert_rows(layouts.select("first_path", "files", "batches", "data_rows", "column_types"), expected)
+
+
+def test_the_evidence_of_many_batches_is_shared_among_tasks(spark):
+    texts = {f"stock/w{number}/a.csv": "sku,units\na,1\n" for number in range(200)}
+    evidence = merge_evidence(column_evidence(archive_of(spark, texts).records()))
+    tasks = [task for (task,) in evidence.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 400
+    assert len(set(tasks)) >= min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_a_task_indexes_many_tables_without_gathering_their_records_first(spark, catalog, tmp_path, monkeypatch):
     names = [f"t{number}" for number in range(10)]
     files = archive_of(spark, {f"{name}.csv": "a,b\n" * 100 for name in names})
